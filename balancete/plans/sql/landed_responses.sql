@@ -3,7 +3,7 @@ WITH attempts AS (
     UNION ALL SELECT 'filing', url, attempt, body FROM filing_responses
 ), chosen AS (
     SELECT *, try(decode(body)) AS decoded FROM attempts
-    QUALIFY row_number() OVER (PARTITION BY origin, url ORDER BY attempt NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY origin, url ORDER BY attempt IS NULL, attempt) = 1
 )
 SELECT origin, url, attempt,
        CASE WHEN attempt IS NULL THEN 'failed'

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -77,36 +78,33 @@ def store_of(facts: Iterable[Sequence]) -> dict[Table, list]:
     }
 
 
-def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
-    """Rows sorted by their exact columns first, so that floating-point noise cannot change the order."""
-
-    def sort_key(row: tuple) -> tuple:
-        return repr([value for value in row if not isinstance(value, float)]), repr(row)
-
-    return sorted(map(tuple, rows), key=sort_key)
-
-
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
-    return _in_order((result.select(*columns) if columns else result).collect())
-
-
-def _same(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, int | float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
-    return left == right
+    """The rows as tuples in a fixed order."""
+    return sorted(map(tuple, (result.select(*columns) if columns else result).collect()), key=repr)
+
+
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
+    """Both have the same columns and rows in any order, doubles being equal up to floating-point noise."""
+    assert found.column_names == expected.column_names
+    expected = pa.table([column.cast(field.type) for column, field in zip(expected, found.schema)], found.column_names)
+    doubles = [field.name for field in found.schema if pa.types.is_floating(field.type)]
+    order = [(name, "ascending") for name in sorted(found.column_names, key=doubles.__contains__)]
+    found, expected = found.sort_by(order), expected.sort_by(order)
+    assert found.num_rows == expected.num_rows, f"found {found[:20].to_pylist()}, expected {expected[:20].to_pylist()}"
+    for name in found.column_names:
+        left, right = found[name], expected[name]
+        if name in doubles:
+            equal = np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
+        else:
+            equal = pc.equal(left, right).fill_null(True).to_numpy()
+        wrong = np.flatnonzero(~equal | (left.is_null().to_numpy() != right.is_null().to_numpy()))[:3]
+        assert not wrong.size, f"{name}: found {found.take(wrong).to_pylist()}, not {expected.take(wrong).to_pylist()}"
 
 
 def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     """The result has exactly the expected rows, in any order."""
-    doubles = [data_type == "double" for _, data_type in result.dtypes]
-    typed = [
-        [float(value) if is_double and value is not None else value for value, is_double in zip(row, doubles, strict=True)]
-        for row in expected
-    ]
-    found, wanted = rows_of(result), _in_order(typed)
-    for left, right in zip(found, wanted):
-        assert all(map(_same, left, right)), f"{result.columns}\n   found {left}\nexpected {right}"
-    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in result.dtypes)
+    assert_same_table(result.toArrow(), _arrow_table(schema, expected))
 
 
 def run_sql(source: str, sql: str) -> duckdb.DuckDBPyRelation:
@@ -122,6 +120,4 @@ def specified_rows(source: str, name: str, columns: Sequence[str]) -> list[tuple
 
 def assert_specified(result: DataFrame, source: str, name: str) -> None:
     """The result has the columns and rows of the named SQL specification."""
-    expected = run_sql(source, specification(name))
-    assert result.columns == expected.columns
-    assert_rows(result, expected.fetchall())
+    assert_same_table(result.toArrow(), run_sql(source, specification(name)).to_arrow_table())
