@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import statistics
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from balancete.sources import tables
 from balancete.sources.tables import Table
 from balancete.specifications import specification
+from balancete.statements import ASSETS
 
 SOURCE_TABLES = (
     tables.COMPANIES,
@@ -78,6 +80,32 @@ def store_of(facts: Iterable[Sequence]) -> dict[Table, list]:
     }
 
 
+def filed_value(
+    fact_id: int,
+    value: float | None,
+    filing_date: str = "2022-12-31",
+    batch: int = 1,
+    company: int = 1,
+    title: str = ASSETS,
+    code: str | None = "1",
+    label: str = "Ativo Total",
+    landed_at: datetime = NOON,
+) -> tuple:
+    """A row of filed values for the balance date 31 December 2022."""
+    return fact_id, batch, landed_at, company, day(filing_date), title, None, day("2022-12-31"), code, label, value
+
+
+def clipped(values: Sequence[float]) -> tuple:
+    """Three-sigma clipping by brute force: sizes before and after, number of clips, mean and deviation."""
+    kept, clips = values, 0
+    while True:
+        mean, deviation = statistics.mean(kept), statistics.pstdev(kept)
+        inside = [value for value in kept if abs(value - mean) <= 3 * deviation]
+        if len(inside) == len(kept):
+            return len(values), len(kept), clips, mean, deviation
+        kept, clips = inside, clips + 1
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order."""
     return sorted(map(tuple, (result.select(*columns) if columns else result).collect()), key=repr)
