@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from balancete.operators.fetching import backlog, listing_urls, lookup_urls
-from balancete.plans.filings import landed_documents, resolved_requests
+from balancete.plans.inputs import landed_documents, resolved_requests
 from balancete.sites import DEFAULT_SITES, Sites
 from balancete.sources.tables import COMPANIES, FETCH_BACKLOG, FETCH_REQUESTS, LISTING_PAGES
 from balancete.sources.warehouse import Warehouse

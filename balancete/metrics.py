@@ -13,8 +13,11 @@ from balancete.statements import ASSETS, CASH_FLOW, INCOME, LIABILITIES
 FLOW = "flow"
 STOCK = "stock"
 
-# The registry becomes a literal in every query plan, so its size is checked when it comes from a table.
-MAX_CUSTOM_METRICS = 10_000
+# Every metric becomes a column of the query plan, so their number is checked when they come from a table.
+MAX_CUSTOM_METRICS = 1000
+
+# A statement's title and a label in it.
+Line = tuple[str, str]
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,11 @@ class Metric:
     statement: str
     labels: tuple[str | None, ...]
 
+    @property
+    def lines(self) -> dict[int, Line]:
+        """The lines that can feed the metric, by priority from 1. A null label keeps its place but matches nothing."""
+        return {place: (self.statement, label) for place, label in enumerate(self.labels, 1) if label is not None}
+
 
 Registry = tuple[Metric, ...]
 

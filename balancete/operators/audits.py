@@ -9,8 +9,8 @@ from balancete.functions.dates import is_quarter_end, quarter_number
 from balancete.metrics import FLOW_METRICS, STANDARD_METRICS
 from balancete.operators.periods import period_inputs, period_view, strict_indicators
 from balancete.operators.relational import union
-from balancete.operators.series import discrete_quarters, each_metric, metric_facts, metric_series
-from balancete.operators.store import stored_facts
+from balancete.operators.series import discrete_quarters, metric_facts, metric_list, metric_series
+from balancete.operators.store import keyed_lines
 from balancete.operators.trailing import metric_values, trailing_indicators
 
 _RECONCILED = ["roic", "roe", "margem_ebit", "margem_liquida", "ebitda", "capital_investido"]
@@ -49,7 +49,7 @@ def reconcile_families(companies: DataFrame, reports: DataFrame, lines: DataFram
         return wide.unpivot(["id_empresa", "data_fim"], _RECONCILED, "indicator", "valor")
 
     families = {
-        "ttm_value": by_indicator(trailing_indicators(stored_facts(reports, lines)).where(year_end)),
+        "ttm_value": by_indicator(trailing_indicators(keyed_lines(reports, lines)).where(year_end)),
         "strict_value": strict_indicators(period_inputs(closing, lines)).where(from_january).drop("data_inicio"),
         "view_value": by_indicator(period_view(companies, closing, lines).where(from_january)),
         "corrected_value": by_indicator(period_view(companies, closing, lines, corrected=True).where(from_january)),
@@ -76,7 +76,7 @@ def metric_coverage(facts: DataFrame) -> DataFrame:
         .groupBy("id_empresa", "metric")
         .agg(F.expr("min(priority) AS chosen_priority"), F.expr("count(*) AS filed"), F.expr("count_if(kept) AS kept"))
     )
-    expected = facts.select("id_empresa").distinct().select("id_empresa", each_metric(STANDARD_METRICS))
+    expected = facts.select("id_empresa").distinct().select("id_empresa", F.inline(metric_list(STANDARD_METRICS)))
     return expected.join(counts, ["id_empresa", "metric"], "left").selectExpr(
         "id_empresa",
         "metric",

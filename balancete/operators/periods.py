@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.functions.documents import constant
 from balancete.metrics import METRIC_NAMES, METRICS_BY_NAME, STANDARD_METRICS, Registry
 from balancete.operators.formulas import DEFAULT_CONVENTIONS, Conventions, Ratio, invested_capital, with_derived_amounts
-from balancete.operators.series import with_metric_labels
-from balancete.operators.store import align_balances, keyed_lines, report_lines
+from balancete.operators.series import line_number, lines_by_period, with_metric_labels
+from balancete.operators.store import has_period, keyed_lines, report_lines, with_aligned_start
 from balancete.sources.tables import VIEW_MEASURES
 from balancete.statements import ASSETS, INCOME, PERIOD_KEY
 
@@ -41,28 +40,38 @@ _MISPLACED_INPUTS: Registry = (
 )
 
 
-def _metric_number(metrics: Registry) -> Column:
-    """The position in the registry of the metric whose statement and first label a line has, else null."""
-    numbers: dict[str, dict[str, int]] = {}
-    for number, metric in enumerate(metrics):
-        numbers.setdefault(metric.statement, {})[metric.labels[0]] = number
-    return constant(numbers, "map<string, map<string, int>>")[F.col("tipo_relatorio")][F.col("descricao")]
+def _aligned_inputs(lines: DataFrame, if_missing: str) -> DataFrame:
+    """Each metric's first label for every period of the ``keyed_lines``, with balances aligned as in ``align_balances``.
+
+    ``has_input`` says whether the period has a line for any metric at all.
+    """
+    periods = lines_by_period(lines.where(has_period()), [metric.lines[1] for metric in STANDARD_METRICS])
+    values = [
+        F.expr(f"max_by(line_{number}, aligned) FILTER (WHERE line_{number} IS NOT NULL) AS {name}")
+        for number, name in enumerate(METRIC_NAMES)
+    ]
+    inputs = with_aligned_start(periods).groupBy(*PERIOD_KEY).agg(*values)
+    return inputs.selectExpr(
+        *PERIOD_KEY,
+        f"coalesce({', '.join(METRIC_NAMES)}) IS NOT NULL AS has_input",
+        *(f"nvl(nanvl({name}, NULL), {if_missing}) AS {name}" for name in METRIC_NAMES),
+    )
 
 
-def _sum_by_period(lines: DataFrame, metrics: Registry, if_missing: str) -> DataFrame:
-    """One row per period with each metric's sum, and ``n_inputs``, the number of lines that fed any."""
+def _summed_inputs(lines: DataFrame, metrics: Registry) -> DataFrame:
+    """The sum of each metric's first label, or 0, for every period of the ``report_lines``."""
     sums = [
-        F.expr(f"nvl(sum(valor) FILTER (WHERE number = {number}), {if_missing}) AS {metric.name}")
+        F.expr(f"nvl(sum(valor) FILTER (WHERE line = {number}), 0d) AS {metric.name}")
         for number, metric in enumerate(metrics)
     ]
-    numbered = lines.withColumn("number", _metric_number(metrics))
-    return numbered.groupBy(*PERIOD_KEY).agg(F.expr("count(number) AS n_inputs"), *sums)
+    numbered = lines.withColumn("line", line_number([metric.lines[1] for metric in metrics]))
+    return numbered.groupBy(*PERIOD_KEY).agg(*sums)
 
 
 def period_inputs(reports: DataFrame, lines: DataFrame) -> DataFrame:
     """The 14 metrics side by side for each exact period, under their first labels only and null where missing."""
-    aligned = align_balances(with_metric_labels(keyed_lines(reports, lines)))
-    return _sum_by_period(aligned, STANDARD_METRICS, "NULL").where("n_inputs > 0").drop("n_inputs")
+    inputs = _aligned_inputs(with_metric_labels(keyed_lines(reports, lines)), if_missing="NULL")
+    return inputs.where("has_input").drop("has_input")
 
 
 def strict_indicators(inputs: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
@@ -110,14 +119,14 @@ def period_view(
         "patrimonio_liquido": "own_equity",
     }
     if corrected:
-        sums = _sum_by_period(align_balances(keyed_lines(reports, lines)), STANDARD_METRICS, "0d")
+        sums = _aligned_inputs(keyed_lines(reports, lines), if_missing="0d")
         formulas |= {
             "margem_ebitda": divide("ebitda", "receita_liquida"),
             "roic": divide("ebit_after_tax", "capital_investido"),
             "roe": divide("group_profit", "patrimonio_liquido"),
         }
     else:
-        sums = _sum_by_period(report_lines(reports, lines), STANDARD_METRICS + _MISPLACED_INPUTS, "0d")
+        sums = _summed_inputs(report_lines(reports, lines), STANDARD_METRICS + _MISPLACED_INPUTS)
         formulas |= {
             "ebitda": "ebit + deprec_in_income",
             "margem_ebitda": f"ebit + {divide('deprec_in_income', 'receita_liquida')}",

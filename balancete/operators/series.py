@@ -1,4 +1,8 @@
-"""From facts to one time series per company and metric."""
+"""From facts to one time series per company and metric.
+
+Wherever a function here or in ``trailing`` takes facts, it also takes the store's ``keyed_lines``. That is cheaper:
+repeated lines are then resolved in the same aggregation that lines up the metrics, before anything is shuffled.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +13,9 @@ from pyspark.sql import functions as F
 
 from balancete.functions.dates import is_quarter_end, is_quarter_start, quarter_number
 from balancete.functions.documents import constant
-from balancete.metrics import FLOW, INVESTMENTS, STANDARD_METRICS, Metric, Registry, labels_of
+from balancete.metrics import FLOW, INVESTMENTS, STANDARD_METRICS, Line, Metric, Registry, labels_of
 from balancete.operators.relational import earliest
+from balancete.statements import PERIOD_KEY
 
 COMPANY = ("id_empresa",)
 
@@ -25,10 +30,18 @@ def with_metric_labels(facts: DataFrame, metrics: Registry = STANDARD_METRICS) -
     return facts.where(F.col("descricao").isin(labels_of(metrics)))
 
 
-def each_metric(metrics: Registry) -> Column:
-    """A generator of one row per metric, with columns ``metric`` and ``kind``."""
+def line_number(lines: Sequence[Line]) -> Column:
+    """The position of a fact's statement and label in the list, else null."""
+    numbers: dict[str, dict[str, int]] = {}
+    for number, (statement, label) in enumerate(lines):
+        numbers.setdefault(statement, {})[label] = number
+    return constant(numbers, "map<string, map<string, int>>")[F.col("tipo_relatorio")][F.col("descricao")]
+
+
+def metric_list(metrics: Registry) -> Column:
+    """The registry as an array of structs with ``metric`` and ``kind``."""
     listed = [{"metric": metric.name, "kind": metric.kind} for metric in metrics]
-    return F.inline(constant(listed, "array<struct<metric: string, kind: string>>"))
+    return constant(listed, "array<struct<metric: string, kind: string>>")
 
 
 def years_apart(column: str, years: int, by: Sequence[str] = COMPANY) -> str:
@@ -41,39 +54,75 @@ def years_apart(column: str, years: int, by: Sequence[str] = COMPANY) -> str:
 
 
 def metric_facts(facts: DataFrame, metrics: Registry = STANDARD_METRICS, by: Sequence[str] = COMPANY) -> DataFrame:
-    """The facts that match a metric's statement and one of its labels exactly, with that label's ``priority``."""
+    """The rows that match a metric's statement and one of its labels exactly, with that label's ``priority``."""
     uses: dict[str, dict[str, list[dict]]] = {}
     for metric in metrics:
-        for priority, label in enumerate(metric.labels, start=1):
-            if label is not None:
-                use = {"metric": metric.name, "priority": priority, "kind": metric.kind}
-                uses.setdefault(metric.statement, {}).setdefault(label, []).append(use)
+        for priority, (statement, label) in metric.lines.items():
+            use = {"metric": metric.name, "priority": priority, "kind": metric.kind}
+            uses.setdefault(statement, {}).setdefault(label, []).append(use)
     registry = constant(uses, "map<string, map<string, array<struct<metric: string, priority: int, kind: string>>>>")
     matches = F.inline(registry[F.col("tipo_relatorio")][F.col("descricao")])
     matched = with_metric_labels(facts, metrics).select("*", matches)
     return matched.selectExpr(*by, "metric", "priority", "data_inicio", "data_fim", "kind", "valor")
 
 
-def metric_series(facts: DataFrame, metrics: Registry = STANDARD_METRICS, by: Sequence[str] = COMPANY) -> DataFrame:
-    """One value per company, metric and period, from facts with distinct keys.
+def lines_by_period(facts: DataFrame, lines: Sequence[Line], by: Sequence[str] = COMPANY) -> DataFrame:
+    """One row per company and period of the facts, with the value of the n-th listed line in column ``line_n``.
+
+    Null means that the line is absent. A line that was filed without a value is NaN, which counts as present in
+    ``coalesce`` and spreads through arithmetic like null; results turn it back with ``nanvl``.
+    """
+    numbered = facts.withColumns({"line": line_number(lines), "valor": F.expr("nvl(valor, double('NaN'))")})
+    value = "min_by(valor, id_dado)" if "id_dado" in facts.columns else "max(valor)"
+    columns = [F.expr(f"{value} FILTER (WHERE line = {number}) AS line_{number}") for number in range(len(lines))]
+    return numbered.groupBy(*by, "data_inicio", "data_fim").agg(*columns)
+
+
+def metrics_by_period(facts: DataFrame, metrics: Registry, by: Sequence[str] = COMPANY) -> DataFrame:
+    """``lines_by_period`` with the n-th metric in ``value_n``, and the label that it came from in ``priority_n``.
 
-    The best label that a company ever used serves its whole history; other labels never fill its gaps. A stock has
-    one value per date: the one stored without a start, else the one with the earliest start.
+    The best label that a company ever used serves its whole history; other labels never fill its gaps. Financial
+    investments count only where they are stored without a start.
 
     ``by`` names what identifies a history, for callers that keep several per company. The result is partitioned by
-    it, and the trailing and quarterly calculations need no further shuffle. However many lines and reloads a company
-    has, by this point it is down to one row per metric label and period, so no partition is hot.
+    it, and the calculations that follow need no further shuffle. However many lines and reloads a company has, it is
+    down to one row per period before that partitioning, so no partition is hot.
     """
-    matched = metric_facts(facts, metrics, by).repartition(*by)
-    chosen = (
-        matched.withColumn("best", F.min("priority").over(Window.partitionBy(*by, "metric")))
-        .where("priority = best")
-        .where(f"metric != '{INVESTMENTS.name}' OR data_inicio IS NULL")
-        .withColumn("start", F.expr(f"if(kind = '{FLOW}', data_inicio, NULL)"))
+    lines = sorted({line for metric in metrics for line in metric.lines.values()})
+    priorities, values = [], []
+    for number, metric in enumerate(metrics):
+        sources = {priority: f"line_{lines.index(line)}" for priority, line in metric.lines.items()}
+        filed = "".join(f"nvl2({column}, {priority}, NULL), " for priority, column in sources.items())
+        best = f"coalesce({filed}int(NULL))"
+        if len(sources) > 1:
+            best = f"min({best}) OVER (PARTITION BY {', '.join(by)})"
+        priorities.append(f"{best} AS priority_{number}")
+
+        usable = "data_inicio IS NULL" if metric.name == INVESTMENTS.name else "true"
+        chosen = "".join(f"WHEN priority_{number} = {priority} THEN {column} " for priority, column in sources.items())
+        values.append(f"CASE WHEN NOT {usable} THEN double(NULL) {chosen}END AS value_{number}")
+    periods = lines_by_period(with_metric_labels(facts, metrics), lines, by).repartition(*by)
+    return periods.selectExpr("*", *priorities).selectExpr("*", *values)
+
+
+def closing_balance(column: str) -> str:
+    """SQL that picks a stock's value among the periods of one end date: without a start, else of the earliest one."""
+    return f"min_by({column}, nvl(unix_date(data_inicio), double('-Infinity'))) FILTER (WHERE {column} IS NOT NULL)"
+
+
+def metric_series(facts: DataFrame, metrics: Registry = STANDARD_METRICS) -> DataFrame:
+    """``metrics_by_period`` as one row per company, metric and period. A stock has one row per date and no start."""
+    cells = ", ".join(f"{number}, priority_{number}, value_{number}" for number in range(len(metrics)))
+    stacked = (
+        metrics_by_period(facts, metrics)
+        .selectExpr(*PERIOD_KEY, f"stack({len(metrics)}, {cells}) AS (number, priority, valor)")
+        .where("valor IS NOT NULL")
+        .withColumn("about", metric_list(metrics)[F.col("number")])
+        .selectExpr("*", "about.*", f"if(about.kind = '{FLOW}', data_inicio, NULL) AS start")
     )
     return (
-        chosen.groupBy(*by, "metric", "start", "data_fim", "kind", "priority")
-        .agg(F.expr("min_by(valor, nvl(unix_date(data_inicio), double('-Infinity'))) AS valor"))
+        stacked.groupBy("id_empresa", "metric", "start", "data_fim", "kind", "priority")
+        .agg(F.expr(f"nanvl({closing_balance('valor')}, NULL) AS valor"))
         .withColumnRenamed("start", "data_inicio")
     )
 

@@ -48,19 +48,23 @@ def stored_facts(reports: DataFrame, lines: DataFrame) -> DataFrame:
     return keyed_lines(reports, lines).groupBy(*FACT_KEY).agg(*first_line)
 
 
-def align_balances(lines: DataFrame) -> DataFrame:
-    """Facts in which every balance starts on 1 January, so that it lines up with the year-to-date flows.
+def has_period() -> Column:
+    """Whether a row can be placed in a period. A balance always can; a flow needs its start."""
+    return F.col("data_inicio").isNotNull() | is_balance_sheet()
 
-    Takes ``keyed_lines`` or ``stored_facts``. An aligned balance beats one already stored under that start, and flows
-    without a start are dropped.
-    """
-    started = lines.where(F.col("data_inicio").isNotNull() | is_balance_sheet()).withColumns(
+
+def with_aligned_start(rows: DataFrame) -> DataFrame:
+    """Start rows that have no start on 1 January, like the year-to-date flows, and mark them ``aligned``."""
+    return rows.withColumns(
         {"aligned": F.expr("data_inicio IS NULL"), "data_inicio": F.expr("nvl(data_inicio, trunc(data_fim, 'year'))")}
     )
-    return started.groupBy(*FACT_KEY).agg(
-        F.expr("if(bool_or(aligned), min_by(valor, id_dado) FILTER (WHERE aligned), min_by(valor, id_dado)) AS valor"),
-        F.expr("bool_or(aligned) AS aligned"),
-    )
+
+
+def align_balances(lines: DataFrame) -> DataFrame:
+    """Facts that all have a start, from ``keyed_lines``. An aligned balance beats one stored under that same start."""
+    value = "if(bool_or(aligned), min_by(valor, id_dado) FILTER (WHERE aligned), min_by(valor, id_dado))"
+    started = with_aligned_start(lines.where(has_period()))
+    return started.groupBy(*FACT_KEY).agg(F.expr(f"{value} AS valor"), F.expr("bool_or(aligned) AS aligned"))
 
 
 def distinct_reports(reports: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.metrics import METRIC_NAMES, REVENUE, STANDARD_METRICS, STOCK, Registry
+from balancete.metrics import FLOW, METRIC_NAMES, REVENUE, STANDARD_METRICS, Registry
 from balancete.operators.formulas import DEFAULT_CONVENTIONS, Conventions, Ratio, with_derived_amounts
-from balancete.operators.series import COMPANY, each_metric, metric_series, years_apart
+from balancete.operators.series import COMPANY, closing_balance, metric_list, metrics_by_period, years_apart
 from balancete.sources.tables import TRAILING_MEASURES
 
 HORIZON_MONTHS = 12
@@ -36,61 +36,66 @@ _RATIOS: dict[str, Ratio] = {
 }
 
 
-def trailing_values(series: DataFrame, by: Sequence[str] = COMPANY) -> DataFrame:
-    """At each date of each ``metric_series``: the trailing twelve months of a flow, or the balance of a stock."""
-    # Only an absent period may trigger a fallback. A period filed without a value is therefore carried as NaN, which
-    # ``coalesce`` accepts and arithmetic passes on, and becomes null again at the end.
-    cumulative = [
-        F.expr(
-            "max(nvl(valor, double('NaN'))) "
-            f"FILTER (WHERE data_inicio = add_months(trunc(data_fim, 'year'), {months})) AS {name}"
-        )
-        for name, months in _STARTS.items()
+def _trailing_flow(position: int) -> str:
+    """SQL for the trailing twelve months of one flow. Only an absent period triggers a fallback, never an empty one."""
+    return """
+        nvl2(january_year[{0}],
+             january_year[{0}] - nvl(january_to_year_ago[{0}], since_prior_january[{0}]),
+             april_year[{0}] - nvl(april_to_year_ago[{0}], since_prior_april[{0}]))
+        + nvl(since_january[{0}], if(month(data_fim) > 4, since_april[{0}], since_prior_april[{0}]))
+    """.format(position)
+
+
+def _at_reporting_dates(facts: DataFrame, metrics: Registry, by: Sequence[str]) -> DataFrame:
+    """The n-th metric as ``value_n`` on each date at which one of the company's revenue periods ends."""
+    flows = [number for number, metric in enumerate(metrics) if metric.kind == FLOW]
+    stocks = [number for number, metric in enumerate(metrics) if metric.kind != FLOW]
+    revenue = [metric.name for metric in metrics].index(REVENUE.name)
+
+    # All flows of a period travel as one array, so the number of lookups does not grow with the registry.
+    packed = f"CAST(array({', '.join(f'value_{number}' for number in flows)}) AS array<double>)"
+    aggregates = [
+        f"count(value_{revenue}) > 0 AS reported",
+        *(f"{closing_balance(f'value_{number}')} AS value_{number}" for number in stocks),
+        *(
+            f"max({packed}) FILTER (WHERE data_inicio = add_months(trunc(data_fim, 'year'), {months})) AS {name}"
+            for name, months in _STARTS.items()
+        ),
     ]
-    dated = series.groupBy(*by, "metric", "kind", "data_fim").agg(F.expr("max(valor) AS balance"), *cumulative)
+    dates = metrics_by_period(facts, metrics, by).groupBy(*by, "data_fim").agg(*map(F.expr, aggregates))
 
-    history = [*by, "metric"]
-    by_year = f"PARTITION BY {', '.join(history)} ORDER BY year(data_fim)"
+    by_year = f"PARTITION BY {', '.join(by)} ORDER BY year(data_fim)"
     last_year = f"({by_year} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
     this_year = f"({by_year} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
-    terms = dated.selectExpr(
+    terms = dates.selectExpr(
         "*",
+        f"{years_apart('since_january', -1, by)} AS january_to_year_ago",
+        f"{years_apart('since_april', -1, by)} AS april_to_year_ago",
         f"max(if(month(data_fim) = 12 AND day(data_fim) = 31, since_january, NULL)) OVER {last_year} AS january_year",
         f"max(if(month(data_fim) = 3 AND day(data_fim) = 31, since_prior_april, NULL)) OVER {this_year} AS april_year",
-        f"{years_apart('since_january', -1, history)} AS january_to_year_ago",
-        f"{years_apart('since_april', -1, history)} AS april_to_year_ago",
     )
-    rest_of_last_year = (
-        "nvl2(january_year, january_year - nvl(january_to_year_ago, since_prior_january), "
-        "april_year - nvl(april_to_year_ago, since_prior_april))"
+    return terms.where("reported").selectExpr(
+        *by,
+        "data_fim",
+        *(f"nanvl({_trailing_flow(position)}, NULL) AS value_{number}" for position, number in enumerate(flows)),
+        *(f"nanvl(value_{number}, NULL) AS value_{number}" for number in stocks),
     )
-    year_to_date = "nvl(since_january, if(month(data_fim) > 4, since_april, since_prior_april))"
-    trailing = f"nanvl({rest_of_last_year} + {year_to_date}, NULL)"
-    return terms.selectExpr(*by, "metric", "data_fim", f"if(kind = '{STOCK}', balance, {trailing}) AS valor")
-
-
-def _at_reporting_dates(values: DataFrame, by: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
-    """Aggregate the metrics of each reporting date, which is a date on which one of the company's revenue rows ends."""
-    reported = F.expr(f"bool_or(metric = '{REVENUE.name}') AS reported")
-    dates = values.groupBy(*by, "data_fim").agg(reported, *map(F.expr, aggregates))
-    return dates.where("reported").drop("reported")
 
 
 def metric_values(facts: DataFrame, metrics: Registry = STANDARD_METRICS) -> DataFrame:
     """One row per company, reporting date and metric of any registry that includes revenue; null where missing."""
-    values = trailing_values(metric_series(facts, metrics))
-    # At most one entry per metric of the registry.
-    dates = _at_reporting_dates(values, COMPANY, ["map_from_entries(collect_list(struct(metric, valor))) AS found"])
-    return dates.select("*", each_metric(metrics)).selectExpr(
-        "id_empresa", "data_fim", "metric", "kind", "found[metric] AS valor"
+    values = f"array({', '.join(f'value_{number}' for number in range(len(metrics)))})"
+    listed = _at_reporting_dates(facts, metrics, COMPANY).select(
+        "id_empresa", "data_fim", F.inline(F.arrays_zip(metric_list(metrics), F.expr(values))).alias("about", "valor")
     )
+    return listed.select("id_empresa", "data_fim", "about.*", "valor")
 
 
 def trailing_metrics(facts: DataFrame, by: Sequence[str] = COMPANY) -> DataFrame:
     """The 14 standard metrics side by side at each reporting date that has any. Balances are never carried forward."""
-    values = trailing_values(metric_series(facts, STANDARD_METRICS, by), by)
-    columns = [f"max(valor) FILTER (WHERE metric = '{name}') AS {name}" for name in METRIC_NAMES]
-    return _at_reporting_dates(values, by, columns).where(f"coalesce({', '.join(METRIC_NAMES)}) IS NOT NULL")
+    named = [f"value_{number} AS {name}" for number, name in enumerate(METRIC_NAMES)]
+    metrics = _at_reporting_dates(facts, STANDARD_METRICS, by).selectExpr(*by, "data_fim", *named)
+    return metrics.where(f"coalesce({', '.join(METRIC_NAMES)}) IS NOT NULL")
 
 
 def trailing_indicators(

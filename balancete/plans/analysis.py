@@ -4,22 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from balancete.operators import analysis, market, store
-from balancete.operators.trailing import trailing_indicators
+from balancete.operators import analysis, market
 from balancete.plans.facts import stored_facts
 from balancete.plans.indicators import ttm_metrics
-from balancete.sources.tables import CATALOGUE, COMPANIES, LINES, REPORTS
+from balancete.plans.inputs import computed_indicators
+from balancete.sources.tables import CATALOGUE, COMPANIES
 from balancete.sources.warehouse import Warehouse
 
 
-def _indicators(warehouse: Warehouse) -> DataFrame:
-    return trailing_indicators(store.stored_facts(warehouse.read(REPORTS), warehouse.read(LINES)))
-
-
 def company_scorecard(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """One line per company with its name, ticker, segment and newest usable trailing indicators."""
     warehouse = Warehouse(spark, source, output)
-    return analysis.scorecard(warehouse.read(COMPANIES), warehouse.read(CATALOGUE), _indicators(warehouse))
+    return analysis.scorecard(warehouse.read(COMPANIES), warehouse.read(CATALOGUE), computed_indicators(warehouse))
 
 
 def ttm_growth(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -34,7 +30,7 @@ def roe_breakdown(spark: SparkSession, source: str, output: str | None = None) -
 
 def quality_streaks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Companies that kept a high return and moderate debt for at least four quarters in a row."""
-    return analysis.quality_streaks(_indicators(Warehouse(spark, source, output)))
+    return analysis.quality_streaks(computed_indicators(Warehouse(spark, source, output)))
 
 
 def common_size_statements(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -50,21 +46,21 @@ def line_changes(spark: SparkSession, source: str, output: str | None = None) ->
 def segment_ranking(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The ten companies with the highest return on invested capital in each segment at each date."""
     warehouse = Warehouse(spark, source, output)
-    return market.segment_ranking(_indicators(warehouse), warehouse.read(CATALOGUE))
+    return market.segment_ranking(computed_indicators(warehouse), warehouse.read(CATALOGUE))
 
 
 def segment_totals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Trailing sums and size-weighted ratios per segment and for the whole market at each date."""
     warehouse = Warehouse(spark, source, output)
-    return market.segment_totals(_indicators(warehouse), warehouse.read(CATALOGUE))
+    return market.segment_totals(computed_indicators(warehouse), warehouse.read(CATALOGUE))
 
 
 def clipped_segment_margins(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Benchmark operating margins per segment and year, with outliers discarded until the benchmark is stable."""
     warehouse = Warehouse(spark, source, output)
-    return market.clipped_segment_margins(_indicators(warehouse), warehouse.read(CATALOGUE))
+    return market.clipped_segment_margins(computed_indicators(warehouse), warehouse.read(CATALOGUE))
 
 
 def indicator_quantiles(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Approximate market-wide percentiles of the main trailing ratios at each date."""
-    return market.indicator_quantiles(_indicators(Warehouse(spark, source, output)))
+    return market.indicator_quantiles(computed_indicators(Warehouse(spark, source, output)))

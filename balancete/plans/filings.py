@@ -5,25 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from balancete.operators import filings, pages
-from balancete.operators.companies import resolve_issuers
 from balancete.operators.relational import union
 from balancete.operators.responses import lookup_responses, page_responses, under
+from balancete.plans.inputs import landed_documents, resolved_requests
 from balancete.sites import DEFAULT_SITES, Sites
-from balancete.sources.tables import API_RESPONSES, CATALOGUE, FILING_RESPONSES, INGEST_REQUESTS
+from balancete.sources.tables import FILING_RESPONSES
 from balancete.sources.warehouse import Warehouse
 from balancete.statements import ASSETS
 
 
-def resolved_requests(warehouse: Warehouse, requests: DataFrame | None = None) -> DataFrame:
-    """The given requests, or else the landed ones, with their issuers resolved."""
-    return resolve_issuers(warehouse.read(INGEST_REQUESTS) if requests is None else requests, warehouse.read(CATALOGUE))
-
-
-def landed_documents(warehouse: Warehouse, sites: Sites = DEFAULT_SITES) -> filings.Landed:
-    """The responses that the fetcher has landed in the warehouse."""
-    return filings.Landed(warehouse.read(API_RESPONSES), warehouse.read(FILING_RESPONSES), sites)
-
-
 def _all_filing_pages(warehouse: Warehouse, sites: Sites) -> DataFrame:
     return pages.read_filing_pages(page_responses(under(warehouse.read(FILING_RESPONSES), sites.filing_page)), sites)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from balancete.metrics import FLOW_METRICS, with_custom_metrics
 from balancete.operators import periods, restatements, series, trailing
 from balancete.plans.facts import stored_facts
+from balancete.plans.inputs import stored_lines
 from balancete.sources.tables import CUSTOM_METRICS, FILED_FACTS, LINES, REPORTS
 from balancete.sources.warehouse import Warehouse
 
@@ -18,34 +19,35 @@ def metric_facts(spark: SparkSession, source: str, output: str | None = None) ->
 
 def metric_series(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """One series per company and metric, with label aliases resolved."""
-    return series.metric_series(stored_facts(spark, source, output))
+    return series.metric_series(stored_lines(Warehouse(spark, source, output)))
 
 
 def discrete_quarters(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Single-quarter flows, recovered from cumulative statements where they were not filed alone."""
-    return series.discrete_quarters(series.metric_series(stored_facts(spark, source, output), FLOW_METRICS))
+    flows = series.metric_series(stored_lines(Warehouse(spark, source, output)), FLOW_METRICS)
+    return series.discrete_quarters(flows)
 
 
 def ttm_flows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The trailing twelve months of the six flow metrics at every reporting date."""
-    values = trailing.metric_values(stored_facts(spark, source, output), FLOW_METRICS)
+    values = trailing.metric_values(stored_lines(Warehouse(spark, source, output)), FLOW_METRICS)
     return values.selectExpr("id_empresa", "data_fim", "metric", "valor AS ttm")
 
 
 def ttm_metrics(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Trailing flows and closing balances side by side at every reporting date, null where missing."""
-    return trailing.trailing_metrics(stored_facts(spark, source, output))
+    return trailing.trailing_metrics(stored_lines(Warehouse(spark, source, output)))
 
 
 def ttm_indicators(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Each company's trailing returns, margins, EBITDA and debt at every reporting date, in date order."""
-    return trailing.trailing_indicators(stored_facts(spark, source, output)).orderBy("id_empresa", "data_fim")
+    return trailing.trailing_indicators(stored_lines(Warehouse(spark, source, output))).orderBy("id_empresa", "data_fim")
 
 
 def custom_metric_values(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """User-defined and standard metrics at every reporting date: trailing for flows, closing for balances."""
     metrics = with_custom_metrics(Warehouse(spark, source, output).read(CUSTOM_METRICS))
-    return trailing.metric_values(stored_facts(spark, source, output), metrics)
+    return trailing.metric_values(stored_lines(Warehouse(spark, source, output)), metrics)
 
 
 def period_inputs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

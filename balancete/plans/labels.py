@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from balancete.operators import labels
-from balancete.plans.facts import stored_facts
+from balancete.plans.inputs import stored_lines
 from balancete.sources.tables import FILED_FACTS, LINES
 from balancete.sources.warehouse import Warehouse
 
 
 def alias_candidates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stored labels spelled almost like a standard metric's, which exact matching silently misses."""
-    return labels.alias_candidates(stored_facts(spark, source, output))
+    return labels.alias_candidates(stored_lines(Warehouse(spark, source, output)))
 
 
 def similar_labels(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """All pairs of nearly equal labels within a statement."""
-    return labels.similar_labels(stored_facts(spark, source, output))
+    return labels.similar_labels(stored_lines(Warehouse(spark, source, output)))
 
 
 def label_synonym_groups(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from balancete.operators import audits, quality
-from balancete.operators.store import keyed_lines
-from balancete.plans.facts import stored_facts
+from balancete.plans.inputs import stored_lines
 from balancete.sources.tables import COMPANIES, FILED_FACTS, LINES, REPORTS
 from balancete.sources.warehouse import Warehouse
 
@@ -29,13 +28,12 @@ def filing_gaps(spark: SparkSession, source: str, output: str | None = None) ->
 
 def balance_check(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Whether total assets equal liabilities plus equity in every stored balance sheet."""
-    warehouse = Warehouse(spark, source, output)
-    return quality.balance_check(keyed_lines(warehouse.read(REPORTS), warehouse.read(LINES)))
+    return quality.balance_check(stored_lines(Warehouse(spark, source, output)))
 
 
 def unit_error_check(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The balance sheets that look filed in the wrong unit; the store records neither unit nor currency."""
-    return quality.unit_errors(stored_facts(spark, source, output))
+    return quality.unit_errors(stored_lines(Warehouse(spark, source, output)))
 
 
 def suffix_drift(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -55,12 +53,12 @@ def filing_volume_profile(spark: SparkSession, source: str, output: str | None =
 
 def metric_coverage(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Which metrics each company lacks, and how many dates it loses to the choice of one label."""
-    return audits.metric_coverage(stored_facts(spark, source, output))
+    return audits.metric_coverage(stored_lines(Warehouse(spark, source, output)))
 
 
 def ttm_audit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Each trailing flow against its four quarters, which exposes restatements and mixed fiscal calendars."""
-    return audits.audit_trailing_flows(stored_facts(spark, source, output))
+    return audits.audit_trailing_flows(stored_lines(Warehouse(spark, source, output)))
 
 
 def indicator_reconciliation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
