@@ -99,11 +99,12 @@ def stripped_text(markup: Column) -> Column:
 
 def decode_entities(encoded: Column) -> Column:
     """Decode numeric entities, the named ones of HTML 4 and ``&apos;``."""
-    # Indentation is nearly the only entity in statement cells; replacing it first spares them the general decoder.
-    spaced = F.replace(encoded, F.lit("&nbsp;"), F.lit("\N{NO-BREAK SPACE}"))
     decoded = F.try_reflect(
         F.lit("org.apache.commons.text.StringEscapeUtils"),
         F.lit("unescapeHtml4"),
         F.replace(encoded, F.lit("&apos;"), F.lit("'")),
     )
-    return F.coalesce(F.when(spaced.contains("&"), decoded), spaced)
+    # Most cells and links have no entities but these two, and are spared the slower general decoder.
+    spaced = F.replace(encoded, F.lit("&nbsp;"), F.lit("\N{NO-BREAK SPACE}"))
+    has_others = spaced.contains("&") & spaced.rlike("&(?!amp;)")
+    return F.coalesce(F.when(has_others, decoded), F.replace(spaced, F.lit("&amp;"), F.lit("&")))

@@ -1,13 +1,14 @@
-"""The company catalogue as CSV files."""
+"""Maintaining the company catalogue and exchanging it as CSV files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from balancete.operators.listing import read_listing_pages, snapshot_completeness, snapshot_entries
+from balancete.operators.listing import catalogue_updates, current_entries, snapshot_completeness, snapshot_entries
+from balancete.plans.inputs import parsed_listing
 from balancete.sources.exchange import read_csv, write_csv
 from balancete.sources.scratch import materialize
-from balancete.sources.tables import CATALOGUE, INCOMPLETE_SNAPSHOTS, LISTING_ENTRIES, LISTING_PAGES, Table
+from balancete.sources.tables import CATALOGUE, INCOMPLETE_SNAPSHOTS, LISTING_ENTRIES, Table
 from balancete.sources.warehouse import Warehouse
 
 
@@ -23,12 +24,23 @@ def catalogue_snapshot(spark: SparkSession, source: str, output: str | None = No
     A crawl with a missing or bad page would make companies look delisted, so it goes to ``incomplete_snapshots``.
     """
     warehouse = Warehouse(spark, source, output)
-    pages = materialize(read_listing_pages(warehouse.read(LISTING_PAGES)), "listing-pages")
+    pages = parsed_listing(warehouse)
     completeness = materialize(snapshot_completeness(pages), "completeness")
     warehouse.replace(INCOMPLETE_SNAPSHOTS, completeness.where("NOT complete"))
     return _publish_csv(warehouse, LISTING_ENTRIES, snapshot_entries(pages, completeness))
 
 
+def catalogue_refresh(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Bring the catalogue in use up to date with the complete listing crawls, so that new issuers can be requested.
+
+    A code that they do not list stays, as its section may just not have been crawled completely.
+    """
+    warehouse = Warehouse(spark, source, output)
+    updates = catalogue_updates(warehouse.read(CATALOGUE), current_entries(parsed_listing(warehouse)))
+    warehouse.upsert(CATALOGUE, materialize(updates, "catalogue-updates"))
+    return warehouse.read(CATALOGUE)
+
+
 def catalogue_csv_scan(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export the catalogue in use as CSV and read it back typed, as a receiving system would."""
     warehouse = Warehouse(spark, source, output)

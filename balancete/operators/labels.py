@@ -9,7 +9,7 @@ from balancete.functions.documents import constant
 from balancete.functions.labels import jaccard, normal_form, trigrams
 from balancete.metrics import STANDARD_METRICS, Registry, labels_of
 from balancete.operators.graph import connected_groups
-from balancete.operators.relational import lookup, union
+from balancete.operators.relational import lookup, salted_join, union
 from balancete.operators.similarity import similar_sets
 from balancete.sources.scratch import materialize
 
@@ -49,16 +49,22 @@ def similar_labels(facts: DataFrame, threshold: float = 0.85) -> DataFrame:
     labels = materialize(labels, "labels").where("length(form) >= 3")
 
     # Labels with the same normal form are searched once and spelled out again afterwards.
-    forms = labels.groupBy("tipo_relatorio", "form").agg(F.count("*").alias("n_labels"))
-    near = similar_sets(forms.withColumn("grams", trigrams(F.col("form"))), ["tipo_relatorio"], "form", "grams", threshold)
-    same = forms.where("n_labels > 1").selectExpr("tipo_relatorio", "form AS name_a", "form AS name_b", "1d AS similarity")
-
-    def spell(pairs: DataFrame, side: str) -> DataFrame:
-        spellings = labels.selectExpr("tipo_relatorio", f"form AS name_{side}", f"descricao AS {side}")
-        return lookup(pairs, spellings, ["tipo_relatorio", f"name_{side}"], "inner")
-
-    spelled = spell(spell(union(near, same), "a"), "b").where("name_a != name_b OR a < b")
-    return spelled.selectExpr("tipo_relatorio", "least(a, b) AS label_a", "greatest(a, b) AS label_b", "similarity")
+    form_key = ["tipo_relatorio", "form"]
+    forms = labels.groupBy(*form_key).agg(F.count("*").alias("n_labels"))
+    sets = forms.withColumn("grams", trigrams(F.col("form")))
+    near = similar_sets(sets, ["tipo_relatorio"], "form", "grams", threshold)
+    same = forms.where("n_labels > 1").selectExpr(
+        "tipo_relatorio", "form AS name_a", "form AS name_b", "1d AS similarity"
+    )
+    pairs = union(near, same).withColumnRenamed("name_a", "form")
+    halves = lookup(labels, pairs, form_key, "inner").selectExpr(
+        "tipo_relatorio", "descricao AS other", "form = name_b AS is_same", "name_b AS form", "similarity"
+    )
+    sized_halves, sized_labels = (lookup(rows, forms, form_key, "inner") for rows in (halves, labels))
+    spelled = salted_join(sized_halves, sized_labels, form_key, "n_labels").where("NOT is_same OR other < descricao")
+    return spelled.selectExpr(
+        "tipo_relatorio", "least(other, descricao) AS label_a", "greatest(other, descricao) AS label_b", "similarity"
+    )
 
 
 def synonym_groups(filed: DataFrame) -> DataFrame:

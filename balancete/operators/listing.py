@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from balancete.functions.documents import integer_value, parse_object
 from balancete.functions.numbers import parse_code
-from balancete.operators.relational import earliest, lookup, with_column_once, with_total_before
+from balancete.operators.relational import (
+    earliest,
+    greatest_id,
+    lookup,
+    with_column_once,
+    with_new_ids,
+    with_total_before,
+)
 
 _PAGE_FIELDS = (
     "page: struct<totalPages: variant>, "
@@ -80,10 +87,25 @@ def snapshot_entries(pages: DataFrame, completeness: DataFrame) -> DataFrame:
     )
 
 
-def catalogue_changes(catalogue: DataFrame, pages: DataFrame, completeness: DataFrame) -> DataFrame:
-    """The codes that complete snapshots add, remove or rename, each judged by the newest snapshot that lists it."""
-    entries = _entries(_published_pages(pages, completeness)).where("code_cvm IS NOT NULL")
-    new = earliest(entries, ["code_cvm"], [F.desc("snapshot_id"), "page_number", "pos_on_page"]).selectExpr(
+def current_entries(pages: DataFrame) -> DataFrame:
+    """For each code in ``read_listing_pages``, its first entry in the newest complete snapshot that lists it."""
+    entries = _entries(_published_pages(pages, snapshot_completeness(pages))).where("code_cvm IS NOT NULL")
+    first = earliest(entries, ["code_cvm"], [F.desc("snapshot_id"), "page_number", "pos_on_page"])
+    return first.select("issuing_company", "code_cvm", "trading_name", "segmento")
+
+
+def catalogue_updates(catalogue: DataFrame, listed: DataFrame) -> DataFrame:
+    """``current_entries`` as catalogue rows: a known code takes the place of its first entry, a new one comes last."""
+    places = catalogue.groupBy("code_cvm").agg(F.min("listing_pos").alias("old_pos"))
+    placed = with_new_ids(
+        listed.join(places, "code_cvm", "left"), ["code_cvm"], "new_pos", greatest_id(catalogue, "listing_pos")
+    )
+    return placed.selectExpr("nvl(old_pos, new_pos) AS listing_pos", *listed.columns)
+
+
+def catalogue_changes(catalogue: DataFrame, listed: DataFrame) -> DataFrame:
+    """The codes that the ``current_entries`` add to the catalogue, drop from it or rename."""
+    new = listed.selectExpr(
         "code_cvm", "issuing_company AS new_issuer", "trading_name AS new_name", "true AS is_listed"
     )
     old = earliest(catalogue.where("code_cvm IS NOT NULL"), ["code_cvm"], ["listing_pos"]).selectExpr(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # New ids are handed out in this many independent lanes, so that no task numbers more than its share of the rows.
 ID_LANES = 1 << 16
 
-ROWS_PER_SALT = 10_000
+ROWS_PER_SALT = 1000
 
 
 def top_per_key(

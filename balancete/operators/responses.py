@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.operators.relational import earliest
+from balancete.operators.relational import earliest, lookup
 
 MAX_LOOKUP_ATTEMPTS = 3
 
@@ -35,7 +35,7 @@ def page_responses(responses: DataFrame, wanted: DataFrame | None = None) -> Dat
     attempts = responses.select("url", "attempt", "fetched_at", "body")
     if wanted is not None:
         urls = wanted.select("url").where("url IS NOT NULL").distinct()
-        attempts = attempts.join(urls, "url", "left_semi").unionByName(urls, allowMissingColumns=True)
+        attempts = lookup(attempts, urls, ["url"], "left_semi").unionByName(urls, allowMissingColumns=True)
     chosen = earliest(attempts, ["url"], [F.asc_nulls_last("attempt"), F.asc_nulls_last("fetched_at")])
     return chosen.withColumn("outcome", F.expr(_OUTCOME)).selectExpr(
         "url", "attempt", "fetched_at", "outcome", "if(outcome = 'ok', string(body), NULL) AS content"

@@ -34,22 +34,26 @@ def clip_outliers(rows: DataFrame, key: Sequence[str], value: str, deviations: f
     aggregation over the groups that still change.
     """
     values = materialize(rows.selectExpr(*key, f"{value} AS value").where("value IS NOT NULL"), "values")
-
-    def summarise(kept: DataFrame, n_values: str, n_clips: int) -> DataFrame:
-        moments = kept.groupBy(*key).agg(
-            F.expr(f"{n_values} AS n_values"),
-            F.expr("count(*) AS n_kept"),
-            F.expr("least(greatest(avg(value), min(value)), max(value)) AS mean"),
-            F.expr("if(min(value) = max(value), 0d, stddev_pop(value)) AS deviation"),
-            F.expr("array(min(value), max(value)) AS extremes"),
+    reach = f"deviation * {deviations + _LIMIT_SLACK}d"
+
+    def summarise(limited: DataFrame, n_clips: int) -> DataFrame:
+        kept = limited.withColumn("kept", F.expr("if(value < low OR value > high, NULL, value)"))
+        moments = kept.groupBy(*key, "low", "high").agg(
+            F.expr("count(value) AS n_values"),
+            F.expr("count(kept) AS n_kept"),
+            F.expr("min(kept) AS smallest"),
+            F.expr("max(kept) AS largest"),
+            F.expr("if(min(kept) = max(kept), min(kept), avg(kept)) AS mean"),
+            F.expr("if(min(kept) = max(kept), 0d, stddev_pop(kept)) AS deviation"),
+        )
+        # The limits only ever close in, so a discarded value never comes back.
+        narrowed = moments.selectExpr(
+            "* EXCEPT (low, high)", f"greatest(low, mean - {reach}) AS low", f"least(high, mean + {reach}) AS high"
         )
-        limited = moments.selectExpr("*", f"{n_clips} AS n_clips", f"deviation * {deviations + _LIMIT_SLACK}d AS reach")
-        return materialize(limited.selectExpr("*", "exists(extremes, x -> abs(x - mean) > reach) AS open"), "moments")
-
-    passes = [summarise(values, "count(*)", 0)]
-    while not passes[-1].where("open").isEmpty():
-        limits = passes[-1].where("open").select(*key, "n_values", "mean", "reach")
-        kept = lookup(values.select(*key, "value"), limits, key, "inner").where("abs(value - mean) <= reach")
-        values = materialize(kept.select(*key, "value", "n_values"), "values")
-        passes.append(summarise(values, "max(n_values)", len(passes)))
+        judged = narrowed.selectExpr("*", f"{n_clips} AS n_clips", "smallest < low OR largest > high AS open")
+        return materialize(judged, "moments")
+
+    passes = [summarise(values.selectExpr("*", "double(NULL) AS low", "double(NULL) AS high"), 0)]
+    while not (limits := passes[-1].where("open").select(*key, "low", "high")).isEmpty():
+        passes.append(summarise(lookup(values, limits, key, "inner"), len(passes)))
     return union(*passes).where("NOT open").select(*key, "n_values", "n_kept", "n_clips", "mean", "deviation")

@@ -27,7 +27,7 @@ def period_dates(period: Column) -> tuple[Column, Column]:
 
 def of_companies(rows: DataFrame, companies: DataFrame | None) -> DataFrame:
     """The rows of the companies whose ``id_empresa`` is listed; all rows without a list."""
-    return rows if companies is None else rows.join(companies, "id_empresa", "left_semi")
+    return rows if companies is None else lookup(rows, companies, ["id_empresa"], "left_semi")
 
 
 def report_lines(reports: DataFrame, lines: DataFrame) -> DataFrame:

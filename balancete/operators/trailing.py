@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from balancete.metrics import FLOW, METRIC_NAMES, REVENUE, STANDARD_METRICS, Registry
 from balancete.operators.formulas import DEFAULT_CONVENTIONS, Conventions, Ratio, with_derived_amounts
+from balancete.operators.relational import with_column_once
 from balancete.operators.series import COMPANY, closing_balance, metric_list, metrics_by_period, years_apart
 from balancete.sources.tables import TRAILING_MEASURES
 
@@ -26,6 +27,13 @@ HORIZON_MONTHS = 12
 # The period starts that the calculation can use, in months from 1 January of the year in which the period ends.
 _STARTS = {"since_january": 0, "since_april": 3, "since_prior_january": -12, "since_prior_april": -9}
 
+# The trailing twelve months of flow number ``i``. Only an absent period triggers a fallback, never an empty one.
+_TRAILING_FLOW = """
+    nvl2(january_year[i],
+         january_year[i] - nvl(january_to_year_ago[i], since_prior_january[i]),
+         april_year[i] - nvl(april_to_year_ago[i], since_prior_april[i]))
+    + nvl(since_january[i], if(month(data_fim) > 4, since_april[i], since_prior_april[i]))"""
+
 _RATIOS: dict[str, Ratio] = {
     "roic": ("ebit_after_tax", "capital_investido"),
     "roe": ("group_profit", "patrimonio_liquido"),
@@ -36,16 +44,6 @@ _RATIOS: dict[str, Ratio] = {
 }
 
 
-def _trailing_flow(position: int) -> str:
-    """SQL for the trailing twelve months of one flow. Only an absent period triggers a fallback, never an empty one."""
-    return """
-        nvl2(january_year[{0}],
-             january_year[{0}] - nvl(january_to_year_ago[{0}], since_prior_january[{0}]),
-             april_year[{0}] - nvl(april_to_year_ago[{0}], since_prior_april[{0}]))
-        + nvl(since_january[{0}], if(month(data_fim) > 4, since_april[{0}], since_prior_april[{0}]))
-    """.format(position)
-
-
 def _at_reporting_dates(facts: DataFrame, metrics: Registry, by: Sequence[str]) -> DataFrame:
     """The n-th metric as ``value_n`` on each date at which one of the company's revenue periods ends."""
     flows = [number for number, metric in enumerate(metrics) if metric.kind == FLOW]
@@ -74,10 +72,11 @@ def _at_reporting_dates(facts: DataFrame, metrics: Registry, by: Sequence[str])
         f"max(if(month(data_fim) = 12 AND day(data_fim) = 31, since_january, NULL)) OVER {last_year} AS january_year",
         f"max(if(month(data_fim) = 3 AND day(data_fim) = 31, since_prior_april, NULL)) OVER {this_year} AS april_year",
     )
-    return terms.where("reported").selectExpr(
+    trailing = F.expr(f"transform(array_repeat(0, {len(flows)}), (_, i) -> nanvl({_TRAILING_FLOW}, NULL))")
+    return with_column_once(terms.where("reported"), "trailing_flows", trailing).selectExpr(
         *by,
         "data_fim",
-        *(f"nanvl({_trailing_flow(position)}, NULL) AS value_{number}" for position, number in enumerate(flows)),
+        *(f"trailing_flows[{position}] AS value_{number}" for position, number in enumerate(flows)),
         *(f"nanvl(value_{number}, NULL) AS value_{number}" for number in stocks),
     )
 

@@ -5,26 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from balancete.operators import companies, listing
+from balancete.plans.inputs import parsed_listing
 from balancete.sites import DEFAULT_SITES, Sites
-from balancete.sources.scratch import materialize
-from balancete.sources.tables import API_RESPONSES, CATALOGUE, COMPANIES, LISTING_PAGES
+from balancete.sources.tables import API_RESPONSES, CATALOGUE, COMPANIES
 from balancete.sources.warehouse import Warehouse
 
 
-def _listing_pages(warehouse: Warehouse) -> DataFrame:
-    return materialize(listing.read_listing_pages(warehouse.read(LISTING_PAGES)), "listing-pages")
-
-
 def listing_completeness(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Whether each crawl of the company listing has all its pages, and the first one that is missing or bad."""
-    return listing.snapshot_completeness(_listing_pages(Warehouse(spark, source, output)))
+    return listing.snapshot_completeness(parsed_listing(Warehouse(spark, source, output)))
 
 
 def catalogue_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The companies that fresh, complete listings add to the catalogue in use, drop from it or rename."""
     warehouse = Warehouse(spark, source, output)
-    pages = _listing_pages(warehouse)
-    return listing.catalogue_changes(warehouse.read(CATALOGUE), pages, listing.snapshot_completeness(pages))
+    return listing.catalogue_changes(warehouse.read(CATALOGUE), listing.current_entries(parsed_listing(warehouse)))
 
 
 def company_details(

@@ -44,6 +44,11 @@ def ttm_indicators(spark: SparkSession, source: str, output: str | None = None)
     return trailing.trailing_indicators(stored_lines(Warehouse(spark, source, output))).orderBy("id_empresa", "data_fim")
 
 
+def ttm_indicators_unfilled(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The trailing indicators with missing inputs left null, so that an unknown return does not read as zero."""
+    return trailing.trailing_indicators(stored_lines(Warehouse(spark, source, output)), fill_missing=False)
+
+
 def custom_metric_values(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """User-defined and standard metrics at every reporting date: trailing for flows, closing for balances."""
     metrics = with_custom_metrics(Warehouse(spark, source, output).read(CUSTOM_METRICS))

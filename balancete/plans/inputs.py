@@ -6,10 +6,20 @@ from pyspark.sql import DataFrame
 
 from balancete.operators.companies import resolve_issuers
 from balancete.operators.filings import Landed
+from balancete.operators.listing import read_listing_pages
 from balancete.operators.store import keyed_lines, of_companies
 from balancete.operators.trailing import trailing_indicators
 from balancete.sites import DEFAULT_SITES, Sites
-from balancete.sources.tables import API_RESPONSES, CATALOGUE, FILING_RESPONSES, INGEST_REQUESTS, LINES, REPORTS
+from balancete.sources.scratch import materialize
+from balancete.sources.tables import (
+    API_RESPONSES,
+    CATALOGUE,
+    FILING_RESPONSES,
+    INGEST_REQUESTS,
+    LINES,
+    LISTING_PAGES,
+    REPORTS,
+)
 from balancete.sources.warehouse import Warehouse
 
 
@@ -23,6 +33,11 @@ def computed_indicators(warehouse: Warehouse) -> DataFrame:
     return trailing_indicators(stored_lines(warehouse))
 
 
+def parsed_listing(warehouse: Warehouse) -> DataFrame:
+    """The landed listing pages, parsed once for the several steps that read them."""
+    return materialize(read_listing_pages(warehouse.read(LISTING_PAGES)), "listing-pages")
+
+
 def resolved_requests(warehouse: Warehouse, requests: DataFrame | None = None) -> DataFrame:
     """The given requests, or else the landed ones, with their issuers resolved."""
     return resolve_issuers(warehouse.read(INGEST_REQUESTS) if requests is None else requests, warehouse.read(CATALOGUE))

@@ -15,6 +15,14 @@ SETTINGS = {
     # Statement lines compress to about five bytes each, so a split of the default size holds far too many rows.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    # Pages are so alike that a megabyte of shuffle data is seconds of parsing; do not merge such partitions.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # An ingest compiles several hundred classes and a stream needs the same ones in every increment. Keep them all,
+    # under one class loader.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a location."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
-    file_system, path = _resolve(spark, folder)
+    """The names in a folder; none if the folder does not exist."""
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)]

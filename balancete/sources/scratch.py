@@ -1,12 +1,23 @@
-"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor.
+
+Each application makes a folder of its own there, which goes when the application ends.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balancete.sources import files
+
+_application_folders: dict[tuple[str, str], str] = {}
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -19,9 +30,21 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _application_folders:
+        folder = f"{shared}/balancete-{uuid.uuid4().hex}"
+        file_system, path = files.resolve(spark, folder)
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        _application_folders[owner] = folder
+    return _application_folders[owner]
+
+
 def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    return f"{_shared_folder(spark)}/balancete-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path that lasts as long as the application."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -31,5 +54,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     location = scratch_location(spark, purpose)
+    _short_lived.get([]).append(location)
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+@contextmanager
+def short_lived_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that ``materialize`` makes within the block when it ends, so that a stream leaves none."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for location in made:
+            file_system, path = files.resolve(spark, location)
+            file_system.delete(path, True)

@@ -14,7 +14,8 @@ class Table:
 
     ``schema`` lists its columns, separated by a comma and a space. An upsert replaces the rows that share a ``key``,
     unless there is a ``precedence``: then the row with the greatest such values stands, whenever it was written.
-    A ``landed`` table is delivered by another system and must exist; all others start out empty.
+    A ``landed`` table is delivered by another system and must exist; all others start out empty. A ``clustered`` one
+    is kept in key order, so that the rows of a few companies can be read without scanning the rest.
     """
 
     name: str
@@ -22,6 +23,7 @@ class Table:
     key: tuple[str, ...]
     precedence: tuple[str, ...] = ()
     landed: bool = False
+    clustered: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -168,6 +170,7 @@ LIVE_FACTS = Table(
     f"{_FACT_KEY}, valor double, filing_date date, batch_id bigint, fact_id bigint",
     FACT_KEY,
     precedence=BY_FILING,
+    clustered=True,
 )
 LIVE_INDICATORS = Table(
     "live_indicators", f"id_empresa bigint, data_fim date, {_doubles(TRAILING_MEASURES)}", ("id_empresa",)

@@ -12,7 +12,7 @@ Nothing is ever deleted; folders before the newest ``whole`` one can be expired.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.operators.relational import latest, lookup
@@ -23,6 +23,8 @@ from balancete.sources.tables import Table
 # After this many folders of changes, the next upsert writes the whole table again to keep reading cheap.
 MAX_CHANGE_FOLDERS = 8
 
+MAX_PUSHED_VALUES = 200
+
 _WHOLE = "whole"
 _CHANGES = "changes"
 
@@ -59,9 +61,10 @@ class Warehouse:
         folders = self._current_folders(table) or self._source_folders(table)
         if not folders:
             return self.spark.createDataFrame([], table.schema).limit(0)
+        likely = _scan_filter(table, within)
 
         def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if within is None else lookup(rows, within, within.columns, "left_semi")
+            return rows if within is None else lookup(rows.where(likely), within, within.columns, "left_semi")
 
         whole = narrowed(self.spark.read.schema(table.schema).parquet(folders[0]))
         if len(folders) == 1:
@@ -102,6 +105,8 @@ class Warehouse:
         return 0 < len(self._current_folders(table)) <= MAX_CHANGE_FOLDERS
 
     def _write(self, table: Table, rows: DataFrame, version: int, kind: str) -> None:
+        if table.clustered and kind == _WHOLE:
+            rows = rows.orderBy(*table.key)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.output}/{table.name}/{version:06d}-{kind}")
 
@@ -135,6 +140,16 @@ class Warehouse:
         return []
 
 
+def _scan_filter(table: Table, within: DataFrame | None) -> Column:
+    """A filter with which Parquet can skip most of a clustered table, if few values of its leading key are wanted."""
+    if within is not None and table.clustered:
+        leading = table.key[0]
+        values = [row[leading] for row in within.select(leading).take(MAX_PUSHED_VALUES + 1)]
+        if len(values) <= MAX_PUSHED_VALUES and None not in values:
+            return F.col(leading).isin(values)
+    return F.lit(True)
+
+
 def _apply_changes(table: Table, whole: DataFrame, changes: DataFrame) -> DataFrame:
     rows = whole.selectExpr("*", "0 AS _version", "false AS _removed").unionByName(changes)
     if table.precedence:

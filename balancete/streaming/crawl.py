@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from balancete.concurrency import meanwhile
 from balancete.operators import pages
-from balancete.operators.relational import union
+from balancete.operators.relational import lookup
 from balancete.operators.responses import page_responses, under
 from balancete.sites import DEFAULT_SITES, Sites
 from balancete.sources.scratch import materialize
@@ -33,6 +34,23 @@ def _read_pages(responses: DataFrame, sites: Sites) -> DataFrame:
     return both.withColumn("earliness", F.expr("-bigint(attempt)"))
 
 
+def _update_unreadable(warehouse: Warehouse, urls: DataFrame) -> None:
+    """Bring the quarantine in line with the pages that now count for these URLs."""
+    warehouse.upsert(UNREADABLE_PAGES, warehouse.read(LIVE_PAGES, within=urls).where("fault IS NOT NULL"), clear=urls)
+
+
+def _update_facts(warehouse: Warehouse, urls: DataFrame, sites: Sites) -> None:
+    """Redo the facts of every filing that has one of these URLs or links to one."""
+    filing_pages = under(warehouse.read(LIVE_PAGES), sites.filing_page).select("url", "links")
+    reach = filing_pages.selectExpr("url AS filing_url", "explode(array_append(nvl(links.statement_url, array()), url)) AS url")
+    changed = lookup(reach, urls, ["url"], "left_semi").selectExpr("filing_url AS url")
+    touched = materialize(filing_pages.join(changed, "url", "left_semi"), "touched")
+
+    linked = pages.statement_links(touched, STATEMENTS).selectExpr("statement_url AS url").distinct()
+    facts = pages.statement_facts(touched, warehouse.read(LIVE_PAGES, within=linked))
+    warehouse.upsert(LIVE_STATEMENT_FACTS, facts, clear=touched.selectExpr("url AS filing_url"))
+
+
 def start_page_extraction(
     warehouse: Warehouse, responses: DataFrame, interval: str | None = None, sites: Sites = DEFAULT_SITES
 ) -> StreamingQuery:
@@ -45,17 +63,8 @@ def start_page_extraction(
     def apply(increment: DataFrame) -> None:
         arrived = materialize(_read_pages(increment, sites), "pages")
         warehouse.upsert(LIVE_PAGES, arrived)
-        urls = arrived.select("url")
-        warehouse.upsert(UNREADABLE_PAGES, warehouse.read(LIVE_PAGES, within=urls).where("fault IS NOT NULL"), clear=urls)
-
-        filing_pages = under(warehouse.read(LIVE_PAGES), sites.filing_page)
-        relinked = pages.statement_links(filing_pages).join(urls.toDF("statement_url"), "statement_url", "left_semi")
-        changed = union(urls, relinked.selectExpr("filing_url AS url"))
-        touched = materialize(filing_pages.select("url", "links").join(changed, "url", "left_semi"), "touched")
-
-        linked = pages.statement_links(touched, STATEMENTS).selectExpr("statement_url AS url")
-        facts = pages.statement_facts(touched, warehouse.read(LIVE_PAGES, within=linked))
-        warehouse.upsert(LIVE_STATEMENT_FACTS, facts, clear=touched.selectExpr("url AS filing_url"))
+        with meanwhile(warehouse.spark, lambda: _update_unreadable(warehouse, arrived.select("url"))):
+            _update_facts(warehouse, arrived.select("url"), sites)
 
     return start(warehouse, "page_extraction", responses, apply, interval)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from balancete.sources import files
+from balancete.sources.scratch import short_lived_copies
 from balancete.sources.tables import Table
 from balancete.sources.warehouse import Warehouse
 
@@ -34,11 +35,12 @@ def landing_stream(spark: SparkSession, folder: str, table: Table, files_per_inc
 def replay(warehouse: Warehouse, table: Table, increments: int = REPLAY_INCREMENTS) -> DataFrame:
     """A whole source table as a stream of several increments, to backfill a stream's tables.
 
-    A table of many files is streamed where it lies. One of a few files is first copied into smaller ones.
+    A table of many files is streamed where it lies. One of a few files is first copied into smaller ones; if that copy
+    was interrupted it is made again, as repeated rows do no harm.
     """
     spark, rows = warehouse.spark, warehouse.read(table)
     folder = warehouse.source_location(table)
-    if len(rows.inputFiles()) < max(increments, 2):
+    if len(rows.inputFiles()) < 2 * increments - 1:
         folder = f"{warehouse.output}/replay/{table.name}"
         if not files.exists(spark, f"{folder}/_SUCCESS"):
             rows_per_file = math.ceil(rows.count() / (increments * _FILES_PER_REPLAYED_INCREMENT))
@@ -54,9 +56,14 @@ def start(
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running. Without, it ends once it has caught up.
     """
+
+    def apply_and_tidy(increment: DataFrame, _: int) -> None:
+        with short_lived_copies(warehouse.spark):
+            apply(increment)
+
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda increment, _: apply(increment))
+        .foreachBatch(apply_and_tidy)
         .option("checkpointLocation", f"{warehouse.output}/checkpoints/{name}")
     )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

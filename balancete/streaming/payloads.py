@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from balancete.jobs.payloads import check_and_quarantine
-from balancete.operators.payloads import latest_payload_facts
+from balancete.concurrency import meanwhile
+from balancete.jobs.payloads import quarantine
+from balancete.operators.payloads import check_payloads, latest_payload_facts
+from balancete.sources.scratch import materialize
 from balancete.sources.tables import LIVE_PAYLOAD_FACTS, PAYLOADS
 from balancete.sources.warehouse import Warehouse
 from balancete.streaming.increments import replay, start
@@ -16,7 +18,9 @@ def start_payload_ingest(warehouse: Warehouse, payloads: DataFrame, interval: st
     """Quarantine bad payloads and keep ``live_payload_facts`` at the value received last, whenever it is read."""
 
     def apply(increment: DataFrame) -> None:
-        warehouse.upsert(LIVE_PAYLOAD_FACTS, latest_payload_facts(check_and_quarantine(warehouse, increment)))
+        checked = materialize(check_payloads(increment), "payloads")
+        with meanwhile(warehouse.spark, lambda: quarantine(warehouse, checked)):
+            warehouse.upsert(LIVE_PAYLOAD_FACTS, latest_payload_facts(checked))
 
     return start(warehouse, "payload_ingest", payloads, apply, interval)
 
