@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from balancete.functions.numbers import finite
 from balancete.metrics import FLOW, STANDARD_METRICS, TOTAL_CLAIMS
 from balancete.operators.companies import with_segment
-from balancete.operators.relational import earliest, lookup, with_total_before
+from balancete.operators.relational import earliest, lookup
 from balancete.operators.series import metric_facts
+from balancete.operators.statistics import with_place
 from balancete.sources.scratch import materialize
 from balancete.statements import FILING_KEY
 
@@ -94,7 +95,5 @@ def score_filings(filed: DataFrame, catalogue: DataFrame) -> DataFrame:
         )
     )
     filings = with_segment(filed.select(*FILING_KEY).distinct(), catalogue)
-    scored = materialize(filings.join(scores, list(FILING_KEY), "left").fillna(0, ["n_features", "anomaly_score"]), "scores")
-    sortable = scored.selectExpr("*", f"struct(-anomaly_score, {', '.join(FILING_KEY)}) AS sort_key", "1 AS one")
-    ranked = with_total_before(sortable, [], "sort_key", F.expr("-floor(asinh(anomaly_score) * 4096)"), "one", "n_above")
-    return ranked.selectExpr(*scored.columns, "n_above + 1 AS place")
+    scored = filings.join(scores, list(FILING_KEY), "left").fillna(0, ["n_features", "anomaly_score"])
+    return with_place(materialize(scored, "scores"), "anomaly_score")

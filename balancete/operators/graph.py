@@ -52,4 +52,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other edge."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    return ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS open")).where("open").isEmpty()
+    return ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS open")).where("open").count() == 0

@@ -14,19 +14,35 @@ from balancete.sources.scratch import materialize
 _LIMIT_SLACK = 1e-12
 
 
+def _value_counts(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    return rows.where(f"{value} IS NOT NULL").groupBy(*key, value).agg(F.count("*").alias("n_equal"))
+
+
+def _with_count_below(counts: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """Add ``n_below`` to ``_value_counts``. The blocks are narrow near zero and widen, so there are few in all."""
+    return with_total_before(counts, key, value, F.expr(f"floor(asinh({value}) * 1024)"), "n_equal", "n_below")
+
+
 def exact_medians(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """``n_values`` and the ``median`` of each group's non-null values.
 
     Spark's own exact median gathers a group's values in one task. Here equal values are counted, the counts are
     accumulated in narrow blocks of the value range, and only the one or two values in the middle go on.
     """
-    counts = rows.where(f"{value} IS NOT NULL").groupBy(*key, value).agg(F.count("*").alias("n_equal"))
-    ranked = with_total_before(counts, key, value, F.expr(f"floor(asinh({value}) * 1024)"), "n_equal", "n_below")
+    counts = _value_counts(rows, key, value)
     sizes = counts.groupBy(*key).agg(F.sum("n_equal").alias("n_values"))
-    middle = lookup(ranked, sizes, key, "inner").where("n_values BETWEEN 2 * n_below AND 2 * (n_below + n_equal)")
+    ranked = lookup(_with_count_below(counts, key, value), sizes, key, "inner")
+    middle = ranked.where("n_values BETWEEN 2 * n_below AND 2 * (n_below + n_equal)")
     return middle.groupBy(*key, "n_values").agg(F.avg(value).alias("median"))
 
 
+def with_place(rows: DataFrame, score: str) -> DataFrame:
+    """Add each row's ``place`` among all rows, 1 for the highest score. Equal scores share a place."""
+    flipped = rows.withColumn("_flipped", -F.col(score))
+    ranked = _with_count_below(_value_counts(flipped, [], "_flipped"), [], "_flipped")
+    return lookup(flipped, ranked.selectExpr("_flipped", "n_below + 1 AS place"), ["_flipped"]).drop("_flipped")
+
+
 def clip_outliers(rows: DataFrame, key: Sequence[str], value: str, deviations: float = 3.0) -> DataFrame:
     """Discard the values too many standard deviations from their group's mean, again and again until none is.
 

@@ -12,6 +12,6 @@ FROM (
            ebit / nullif(receita_liquida, 0) AS margem_ebit,
            (lucro_liquido + participacao_nao_controladora) / nullif(receita_liquida, 0) AS margem_liquida,
            divida_liquida / nullif(ebitda, 0) AS divida_liquida_ebitda
-    FROM (SELECT id_empresa, data_fim, coalesce(COLUMNS(* EXCLUDE (id_empresa, data_fim)), 0) FROM ttm_metrics) m
+    FROM zero_filled_metrics m
 )
 ORDER BY id_empresa, data_fim

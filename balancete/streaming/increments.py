@@ -40,7 +40,7 @@ def replay(warehouse: Warehouse, table: Table, increments: int = REPLAY_INCREMEN
     """
     spark, rows = warehouse.spark, warehouse.read(table)
     folder = warehouse.source_location(table)
-    if len(rows.inputFiles()) < 2 * increments - 1:
+    if len(rows.inputFiles()) < 2 * increments:
         folder = f"{warehouse.output}/replay/{table.name}"
         if not files.exists(spark, f"{folder}/_SUCCESS"):
             rows_per_file = math.ceil(rows.count() / (increments * _FILES_PER_REPLAYED_INCREMENT))

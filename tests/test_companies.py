@@ -3,7 +3,7 @@
 import json
 from datetime import timedelta
 
-from balancete.jobs.catalogue import catalogue_csv_scan, catalogue_snapshot
+from balancete.jobs.catalogue import catalogue_csv_scan, catalogue_refresh, catalogue_snapshot
 from balancete.jobs.companies import company_enrichment, company_registration
 from balancete.plans.companies import listing_completeness
 from balancete.sources import tables
@@ -52,6 +52,17 @@ def test_only_complete_snapshots_are_published(spark, tmp_path):
     assert rows_of(incomplete, "snapshot_id") == [(2,), (3,), (4,), (5,), (7,)]
 
 
+def test_refresh_updates_listed_codes_in_place_and_appends_new_ones(spark, tmp_path):
+    contents = {
+        tables.CATALOGUE: [(position, "OLD", code, None, None) for position, code in enumerate((7, 9, 7))],
+        tables.LISTING_PAGES: [listing_page(1, 1, ["7", "8", "x"], total=1), listing_page(2, 1, ["9", "10"], total=2)],
+    }
+    source, output = write_source(tmp_path / "source", contents), str(tmp_path / "output")
+    first, second = (catalogue_refresh(spark, source, output).orderBy("listing_pos").collect() for _ in range(2))
+    assert [(row.code_cvm, row.issuing_company) for row in first] == [(7, None), (9, "OLD"), (7, "OLD"), (8, None)]
+    assert second == first
+
+
 def test_awkward_names_survive_csv_and_a_second_export_replaces_the_first(spark, tmp_path):
     names = ["a,b", '"a" b', '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", " a ", " ", "#a", "null", "Ação", None, ""]
     rows = [(position, name, position, name, name) for position, name in enumerate(names)]

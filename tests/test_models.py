@@ -115,6 +115,14 @@ def test_label_classifier_never_learns_from_the_company_itself(spark):
     assert rows_of(account_groups.classify_held_out(examples.where("id_empresa = 1")), "predicted_group") == [(None,)]
 
 
+def test_every_stored_label_gets_the_group_under_which_it_is_usually_filed(spark, small_source):
+    found = {row[:2]: row[2] for row in learning.stored_label_groups(spark, small_source).collect()}
+    assert set(found) == set(specified_rows(small_source, "stored_facts", ["tipo_relatorio", "descricao"]))
+    assert None not in found.values()
+    assert found[ASSETS, "Caixa e Equivalentes de Caixa"] == "1.01"
+    assert found[LIABILITIES, "Empréstimos e Financiamentos3"] == "2.02"
+
+
 def test_planted_errors_lead_the_anomaly_ranking(spark):
     # Made-up balance sheets: one filed in the wrong unit, one that does not balance, one without any known line.
     generator = random.Random(5)
@@ -134,7 +142,7 @@ def test_planted_errors_lead_the_anomaly_ranking(spark):
     catalogue = frame(spark, CATALOGUE.schema, [(company, None, company, None, "Energia") for company in range(10)])
 
     ranked = anomalies.score_filings(frame(spark, FILED_FACTS.schema, filed), catalogue).orderBy("place").collect()
-    assert [row.place for row in ranked] == list(range(1, 162))
-    assert [row.anomaly_score for row in ranked] == sorted((row.anomaly_score for row in ranked), reverse=True)
+    assert len(ranked) == 161
+    assert all(row.place == 1 + sum(other.anomaly_score > row.anomaly_score for other in ranked) for row in ranked)
     ends = [((row.id_empresa, row.filing_date), row.main_feature) for row in (*ranked[:2], ranked[-1])]
     assert ends == [(wrong_unit, "size"), (unbalanced, "imbalance"), (blank, None)]

@@ -1,12 +1,36 @@
 """Every query that has a SQL specification returns exactly what that says."""
 
+import pyarrow as pa
 import pytest
 
+from balancete import plans
 from balancete.cli import commands
 from balancete.specifications import is_specified
-from tests.support import assert_specified
+from tests.odd_tables import OddTables
+from tests.support import assert_same_table, assert_specified, write_source
 
+SPECIFIED = {name: query for name, query in commands().items() if is_specified(name)}
 
-@pytest.mark.parametrize("name", [name for name in commands() if is_specified(name)])
+# Jobs and streams are made of the same operators, and meet odd rows in their own tests.
+READ_ONLY = [name for name, query in SPECIFIED.items() if query.__module__.startswith(plans.__name__)]
+
+
+@pytest.fixture(scope="module")
+def odd_source(spark, tmp_path_factory):
+    return write_source(tmp_path_factory.mktemp("odd"), OddTables(seed=2).contents())
+
+
+@pytest.mark.parametrize("name", SPECIFIED)
 def test_query_matches_its_specification(spark, source, name):
-    assert_specified(commands()[name](spark, source), source, name)
+    assert_specified(SPECIFIED[name](spark, source), source, name)
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_query_matches_its_specification_on_odd_rows(spark, odd_source, name):
+    assert_specified(SPECIFIED[name](spark, odd_source), odd_source, name)
+
+
+@pytest.mark.parametrize("other", [[1.0, 2.0], [1.001, None], [1.0, float("nan")], [1.0], [1.0, None, None]])
+def test_the_comparison_notices_a_difference(other):
+    with pytest.raises(AssertionError):
+        assert_same_table(pa.table({"x": [1.0, None]}), pa.table({"x": other}))

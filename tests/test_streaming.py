@@ -113,7 +113,7 @@ def test_a_response_counts_once_in_its_own_clock_hour(spark, warehouse, land):
     assert_rows(warehouse.read(tables.FETCH_HEALTH), [("index", hour, 2, 1, 1, 0, 1, 2), ("other", NOON, 1, 0, 0, 1, 0, 0)])
 
 
-@pytest.mark.parametrize("n_files", [1, 5])
+@pytest.mark.parametrize("n_files", [1, 6])
 def test_a_replay_delivers_every_row_once_in_several_increments(spark, tmp_path, n_files):
     for part in range(n_files):
         rows = [(number, NOON, None) for number in range(part, 60, n_files)]

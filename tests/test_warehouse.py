@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from balancete.concurrency import meanwhile
+from balancete.sources import files
 from balancete.sources import warehouse as warehouse_module
-from balancete.sources.scratch import materialize, scratch_location
+from balancete.sources.scratch import materialize, scratch_location, short_lived_copies
 from balancete.sources.tables import PAYLOADS, Table
 from balancete.sources.warehouse import Warehouse
 from tests.support import assert_rows, frame, write_rows
@@ -48,6 +50,15 @@ def test_precedence_beats_writing_order(spark, warehouse):
     assert_rows(warehouse.read(NEWEST_NOTES), [("a", 9), ("b", 5), (None, 6)])
 
 
+@pytest.mark.parametrize("topics", [[], ["a"], ["a", None], ["a", "b", "x"]])
+def test_a_clustered_table_gives_the_wanted_rows_however_many_keys_are_asked_for(spark, warehouse, monkeypatch, topics):
+    monkeypatch.setattr(warehouse_module, "MAX_PUSHED_VALUES", 2)
+    clustered = Table("notes", NOTES.schema, NOTES.key, clustered=True)
+    warehouse.upsert(clustered, notes(spark, ("c", 5)))
+    wanted = frame(spark, "topic string", [(topic,) for topic in topics])
+    assert_rows(warehouse.read(clustered, within=wanted), [(topic, 5) for topic in topics if topic != "x"])
+
+
 def test_a_failed_write_leaves_the_table_and_earlier_frames_as_they_were(spark, warehouse):
     warehouse.replace(NOTES, notes(spark, ("a", 1)))
     before = warehouse.read(NOTES)
@@ -71,8 +82,22 @@ def test_only_maintained_tables_may_be_absent(spark, tmp_path):
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    files = materialize(spark.range(3), "numbers").inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    written = materialize(spark.range(3), "numbers").inputFiles()
+    assert written and all(spark.conf.get("spark.checkpoint.dir") in file for file in written)
+
+
+def test_short_lived_copies_go_and_others_stay(spark):
+    lasting = materialize(spark.range(3), "lasting")
+    with short_lived_copies(spark):
+        (passing,) = materialize(spark.range(3, numPartitions=1), "passing").inputFiles()
+        assert files.exists(spark, passing)
+    assert not files.exists(spark, passing)
+    assert lasting.count() == 3
+
+
+def test_a_failure_on_the_side_fails_the_job(spark):
+    with pytest.raises(ZeroDivisionError), meanwhile(spark, lambda: 1 / 0):
+        pass
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
