@@ -11,7 +11,7 @@ from balancete.operators.companies import with_segment
 from balancete.operators.relational import latest, lookup
 from balancete.operators.series import is_main_line, years_apart
 from balancete.operators.store import is_balance_sheet
-from balancete.statements import BALANCE_SHEETS, FACT_KEY, INCOME, PERIOD_KEY
+from balancete.statements import FACT_KEY, INCOME, PERIOD_KEY
 
 # Trailing indicators are zero-filled, so a row is only meaningful if it has both revenue and assets.
 OPERATING = "receita_liquida > 0 AND ativo_total > 0"
@@ -92,7 +92,7 @@ def quality_streaks(
 
 def common_sizes(facts: DataFrame) -> DataFrame:
     """Balance-sheet lines as a fraction of total assets, and income lines as a fraction of revenue."""
-    lines = facts.where(F.col("tipo_relatorio").isin(*BALANCE_SHEETS, INCOME)).withColumn("is_balance", is_balance_sheet())
+    lines = facts.withColumn("is_balance", is_balance_sheet()).where(f"is_balance OR tipo_relatorio = '{INCOME}'")
     bases = lines.where(is_main_line(TOTAL_ASSETS) | is_main_line(REVENUE))
     key = [*PERIOD_KEY, "is_balance"]
     return lookup(lines, bases.selectExpr(*key, "valor AS base_valor"), key).selectExpr(
@@ -102,12 +102,11 @@ def common_sizes(facts: DataFrame) -> DataFrame:
 
 def line_changes(facts: DataFrame) -> DataFrame:
     """Every fact beside the same line of the period exactly one year earlier."""
-    current = facts.selectExpr(
-        "*", "add_months(data_inicio, -12) AS prior_start", "add_months(data_fim, -12) AS prior_end"
-    )
-    prior = facts.withColumnsRenamed({"data_inicio": "prior_start", "data_fim": "prior_end", "valor": "prior_valor"})
-    key = ["id_empresa", "tipo_relatorio", "descricao", "prior_start", "prior_end"]
-    return lookup(current, prior.select(*key, "prior_valor"), key).selectExpr(
+    # One line over the same stretch of every year. A start on 29 February looks back to the 28th, never the reverse.
+    same_stretch = ["month(data_inicio)", "day(add_months(data_inicio, -12))", "year(data_fim) - year(data_inicio)"]
+    comparable = "if(month(data_inicio) = 2 AND day(data_inicio) = 29, NULL, valor)"
+    prior = years_apart(comparable, -1, by=["id_empresa", "tipo_relatorio", "descricao", *same_stretch])
+    return facts.withColumn("prior_valor", F.expr(prior)).selectExpr(
         *FACT_KEY,
         "valor",
         "prior_valor",

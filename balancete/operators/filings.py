@@ -66,7 +66,8 @@ class Crawl:
     indexes: DataFrame
     filings: DataFrame
     filing_pages: DataFrame
-    statement_pages: DataFrame
+    links: DataFrame
+    statements: DataFrame
 
 
 def index_requests(requests: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
@@ -81,8 +82,8 @@ def read_indexes(responses: DataFrame) -> DataFrame:
     """Turn ``lookup_responses`` into each index's ``annual_url`` and ``quarterly`` entries, or its ``fault``."""
 
     def as_filing(entry: Column) -> Column:
-        date = parse_date_part(entry.dateTimeReference)
-        return F.struct(F.lit(QUARTERLY).alias("kind"), date.alias("reference_date"), entry.urlSearch.alias("filing_url"))
+        date = parse_date_part(entry.dateTimeReference).alias("reference_date")
+        return F.struct(F.lit(QUARTERLY).alias("kind"), date, entry.urlSearch.alias("filing_url"))
 
     return with_column_once(responses, "index", parse_object(F.col("content"), _INDEX_FIELDS)).select(
         "url",
@@ -129,13 +130,14 @@ def follow_requests(
     indexes = materialize(landed.indexes(wanted), "indexes")
     filings = materialize(discover_filings(wanted, indexes, stop_at_unusable), "filings")
     filing_pages = materialize(landed.filing_pages(filings.selectExpr("filing_url AS url")), "filing-pages")
-    links = pages.statement_links(filing_pages, titles).selectExpr("statement_url AS url")
-    return Crawl(requests, indexes, filings, filing_pages, materialize(landed.statement_pages(links), "statement-pages"))
+    links = pages.statement_links(filing_pages, titles)
+    statements = pages.with_layout(landed.statement_pages(links.selectExpr("statement_url AS url")))
+    return Crawl(requests, indexes, filings, filing_pages, links, materialize(statements, "statement-pages"))
 
 
 def _balance_dates(crawl: Crawl) -> DataFrame:
     """The index does not date an annual filing; the first column of its assets sheet does."""
-    assets = pages.statement_outlines(crawl.filing_pages, crawl.statement_pages, [ASSETS])
+    assets = pages.statement_outlines(crawl.links.where(F.col("title") == ASSETS), crawl.statements)
     return assets.selectExpr("filing_url", "first_date AS balance_date")
 
 
@@ -156,7 +158,7 @@ def select_filings(crawl: Crawl) -> DataFrame:
 
 
 def _facts_of(filings: DataFrame, crawl: Crawl) -> DataFrame:
-    return lookup(pages.statement_facts(crawl.filing_pages, crawl.statement_pages), filings, ["filing_url"], "inner")
+    return pages.statement_facts(lookup(filings, crawl.links, ["filing_url"], "inner"), crawl.statements)
 
 
 def crawled_facts(crawl: Crawl) -> DataFrame:
@@ -172,10 +174,11 @@ def legacy_crawled_facts(crawl: Crawl) -> DataFrame:
     if it falls outside the requested year, is stretched to the end of its own year.
     """
     issuers = crawl.requests.select("issuer", *COMPANY_YEAR).distinct()
+    year_end = "try_to_date(concat(fiscal_year, '-12-31'))"
     filings = (
         crawl.filings.join(issuers, list(COMPANY_YEAR))
-        .where(f"kind = '{ANNUAL}' OR reference_date != try_to_date(concat(fiscal_year, '-12-31'))")
-        .withColumn("filing_date", F.expr("nvl(reference_date, try_to_date(concat(fiscal_year, '-12-31')))"))
+        .where(f"kind = '{ANNUAL}' OR reference_date != {year_end}")
+        .withColumn("filing_date", F.expr(f"nvl(reference_date, {year_end})"))
     )
     stretched = is_balance_sheet() & F.expr("year(data_fim) != fiscal_year")
     facts = _facts_of(filings, crawl).withColumns(
@@ -190,7 +193,7 @@ def legacy_crawled_facts(crawl: Crawl) -> DataFrame:
 
 def crawl_rejects(crawl: Crawl) -> DataFrame:
     """Every request and document that cannot be used in full: its ``stage``, ``subject`` and first ``reason``."""
-    statements = pages.statement_outlines(crawl.filing_pages, crawl.statement_pages)
+    statements = pages.statement_outlines(crawl.links, crawl.statements)
     judged = union(
         crawl.requests.selectExpr("'request' AS stage", "string(request_id) AS subject", f"{REQUEST_FAULT} AS reason"),
         crawl.indexes.selectExpr("'index' AS stage", "url AS subject", "fault AS reason"),

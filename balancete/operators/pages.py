@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions import html
@@ -13,7 +13,6 @@ from balancete.functions.numbers import parse_amount
 from balancete.operators.relational import lookup, with_column_once
 from balancete.operators.store import accepts_period, period_dates
 from balancete.sites import DEFAULT_SITES, Sites
-from balancete.statements import STATEMENTS
 
 # Element ids and column headers of the regulator's pages.
 STATEMENT_MENU_ID = "cmbQuadro"
@@ -27,7 +26,7 @@ _LINK_TOKEN = r"(?s)Versao=(.*)"
 
 
 def read_filing_pages(responses: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
-    """Turn ``page_responses`` into each page's ``links`` (title and statement URL), or the ``fault`` that hides them."""
+    """Turn ``page_responses`` into each page's ``links`` (title and statement URL), or else its ``fault``."""
     content = F.col("content")
     frame_address = F.regexp_extract(html.last_script(content), _FRAME_ADDRESS, 1)
     token = F.get(F.regexp_extract_all(frame_address, F.lit(_LINK_TOKEN), 1), 0)
@@ -80,7 +79,7 @@ def read_statement_pages(responses: DataFrame) -> DataFrame:
     )
     has_cells = "size(headers) > 0 AND size(rows) > 0 AND forall(rows, cells -> size(cells) <= size(headers))"
     judged = split.withColumn("fault", F.expr(f"nvl(nullif(outcome, 'ok'), if({has_cells}, NULL, 'no_cells'))"))
-    return judged.selectExpr("url", "attempt", "fetched_at", "fault", "headers", "if(fault IS NULL, rows, NULL) AS rows")
+    return judged.withColumn("rows", F.expr("if(fault IS NULL, rows, NULL)")).drop("outcome")
 
 
 def statement_cells(statement_pages: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -91,72 +90,80 @@ def statement_cells(statement_pages: DataFrame, keep: Sequence[str]) -> DataFram
     )
 
 
-def _with_layout(statement_pages: DataFrame) -> DataFrame:
-    """Find the label and code columns (-1 if absent) and read every other header as a period."""
-    located = statement_pages.withColumnRenamed("url", "statement_url").selectExpr(
-        "*",
+def with_layout(statement_pages: DataFrame) -> DataFrame:
+    """Find each page's label and code columns (-1 if absent), and read its other headers as periods."""
+
+    def as_column(header: Column, position: Column) -> Column:
+        return F.struct(position.alias("col_pos"), parse_period(header).alias("period"))
+
+    def holds_amounts(column: Column) -> Column:
+        return ~column.col_pos.isin(F.col("label_pos"), F.col("code_pos"))
+
+    located = statement_pages.selectExpr(
+        "url AS statement_url",
+        "fetched_at AS landed_at",
+        "fault",
+        "headers",
+        "rows",
         f"int(array_position(headers, '{LABEL_HEADER}')) - 1 AS label_pos",
         f"int(array_position(headers, '{CODE_HEADER}')) - 1 AS code_pos",
     )
-    columns = F.transform("headers", lambda header, i: F.struct(i.alias("col_pos"), parse_period(header).alias("period")))
-    amounts = F.filter(columns, lambda column: ~column.col_pos.isin(F.col("label_pos"), F.col("code_pos")))
-    return with_column_once(located, "amount_columns", amounts)
+    amount_columns = F.filter(F.transform("headers", as_column), holds_amounts)
+    return with_column_once(located, "amount_columns", amount_columns).drop("headers")
+
+
+def _numbered_lines(laid_out: DataFrame) -> DataFrame:
+    """One row per labelled ``line`` of each page, with the number of ``earlier`` lines that have its label.
+
+    The counting is done inside the page's own row, by sorting its lines into runs of equal labels, to save a shuffle.
+    """
+    lines = "transform(rows, (cells, i) -> struct(get(cells, label_pos) AS label, i AS row_pos, cells))"
+    is_repeat = "line.label <=> get(lines, i - 1).label"
+    run_length = "nvl(get(run_starts, i + 1), size(lines)) - start"
+    counts = f"flatten(transform(run_starts, (start, i) -> sequence(0, {run_length} - 1)))"
+    return (
+        laid_out.selectExpr("*", f"sort_array(filter({lines}, line -> line.label IS NOT NULL)) AS lines")
+        .selectExpr("*", f"array_compact(transform(lines, (line, i) -> if({is_repeat}, NULL, i))) AS run_starts")
+        .selectExpr("*", f"inline(arrays_zip(lines, {counts})) AS (line, earlier)")
+    )
 
 
-def _titled(filing_pages: DataFrame, titles: Sequence[str]) -> DataFrame:
-    return statement_links(filing_pages, titles).withColumnRenamed("title", "tipo_relatorio")
+def _linked_pages(links: DataFrame, laid_out: DataFrame) -> DataFrame:
+    # Pages compress so well that Spark would otherwise judge far too many of them small enough to broadcast.
+    return lookup(laid_out.hint("merge"), links.withColumnRenamed("title", "tipo_relatorio"), ["statement_url"], "inner")
 
 
-def statement_facts(
-    filing_pages: DataFrame, statement_pages: DataFrame, titles: Sequence[str] = STATEMENTS
-) -> DataFrame:
-    """One dated amount per filing, statement, row and period column, with the time its page ``landed_at``.
+def statement_facts(links: DataFrame, laid_out: DataFrame) -> DataFrame:
+    """One dated amount per ``statement_links`` row, line and period column of the pages in ``with_layout``.
 
     A label that repeats on a page gets the number of its earlier occurrences: ``X``, ``X1``, ``X2``. A column whose
-    header is not a period of that statement is dropped alone.
+    header is not a period of that statement is dropped alone. Further columns of the links are kept, so that all
+    joining is done while a statement is still one row.
     """
-    labelled = (
-        _with_layout(statement_pages)
-        .where("label_pos >= 0")
-        .selectExpr("*", "posexplode(rows) AS (row_pos, cells)")
-        .withColumn("label", F.expr("get(cells, label_pos)"))
-        .where("label IS NOT NULL")
-    )
-    earlier = F.row_number().over(Window.partitionBy("statement_url", "label").orderBy("row_pos")) - 1
-    lines = labelled.withColumn("earlier", earlier).selectExpr(
-        "statement_url",
-        "fetched_at AS landed_at",
-        "row_pos",
-        "get(cells, code_pos) AS conta",
-        "if(earlier = 0, label, concat(label, earlier)) AS descricao",
-        "cells",
-        "amount_columns",
-    )
-    linked = lookup(lines, _titled(filing_pages, titles), ["statement_url"], "inner")
-    cells = linked.selectExpr("*", "inline(amount_columns)").where(accepts_period(F.col("period")))
+    lines = _numbered_lines(_linked_pages(links, laid_out))
+    cells = lines.selectExpr("*", "inline(amount_columns)").where(accepts_period(F.col("period")))
     return cells.select(
-        "filing_url",
+        *links.drop("title", "statement_url").columns,
         "tipo_relatorio",
-        "row_pos",
+        "line.row_pos",
         "col_pos",
-        "conta",
-        "descricao",
+        F.expr("get(line.cells, code_pos) AS conta"),
+        F.expr("if(earlier = 0, line.label, concat(line.label, earlier)) AS descricao"),
         *period_dates(F.col("period")),
-        parse_amount(F.expr("get(cells, col_pos)")).alias("valor"),
+        parse_amount(F.expr("get(line.cells, col_pos)")).alias("valor"),
         "landed_at",
     )
 
 
-def statement_outlines(
-    filing_pages: DataFrame, statement_pages: DataFrame, titles: Sequence[str] = STATEMENTS
-) -> DataFrame:
+def statement_outlines(links: DataFrame, laid_out: DataFrame) -> DataFrame:
     """What ``statement_facts`` will make of each linked page, told from the page as a whole.
 
     ``fault`` says why it cannot be used in full. ``first_date`` is the end of its leftmost period, or null if it gives
     no facts.
     """
-    linked = lookup(_titled(filing_pages, titles), _with_layout(statement_pages), ["statement_url"], "inner")
-    return linked.withColumn("periods", F.filter(F.col("amount_columns.period"), accepts_period)).selectExpr(
+    periods = F.filter(F.col("amount_columns.period"), accepts_period)
+    judged = _linked_pages(links, laid_out).withColumn("periods", periods)
+    return judged.selectExpr(
         "filing_url",
         "statement_url",
         """CASE WHEN fault IS NOT NULL THEN fault

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.numbers import finite
 from balancete.operators.relational import greatest_id, lookup, union, with_new_ids
+from balancete.sources.scratch import materialize
 from balancete.statements import BALANCE_SHEETS, FACT_KEY, REPORT_KEY
 
 
@@ -88,16 +89,21 @@ def line_upserts(reports: DataFrame, lines: DataFrame, facts: DataFrame) -> Data
     The facts have distinct keys and their reports exist. A stored fact is overwritten in the very line that
     ``stored_facts`` reads; any other gets a new line.
     """
-    touched = lookup(reports, facts.select(*REPORT_KEY).distinct(), REPORT_KEY, "left_semi")
+    needed = lookup(reports, facts.select(*REPORT_KEY).distinct(), REPORT_KEY, "left_semi")
+    # Repeated reports count as one, under the lowest of their ids. Written out, the reports of a daily load are seen
+    # to be few, and the line table is only scanned for them instead of shuffled.
+    firsts = needed.groupBy(*REPORT_KEY).agg(F.min("id_relatorio").alias("report"))
+    touched = materialize(lookup(needed, firsts, REPORT_KEY, "inner"), "touched-reports")
+    line_key = ["report", "descricao"]
     stored = (
-        keyed_lines(touched, lines)
-        .groupBy(*FACT_KEY)
+        lines.join(touched, "id_relatorio")
+        .groupBy(*line_key)
         .agg(F.expr("min(id_dado) AS stored_line"), F.expr("min_by(id_relatorio, id_dado) AS stored_report"))
     )
-    placed = lookup(lookup(facts, distinct_reports(touched), REPORT_KEY, "inner"), stored, FACT_KEY)
-    return with_new_ids(placed, ["id_relatorio", "descricao"], "new_line", greatest_id(lines, "id_dado")).selectExpr(
+    placed = lookup(facts, touched.where("id_relatorio = report"), REPORT_KEY, "inner").join(stored, line_key, "left")
+    return with_new_ids(placed, line_key, "new_line", greatest_id(lines, "id_dado")).selectExpr(
         "nvl(stored_line, new_line) AS id_dado",
-        "nvl(stored_report, id_relatorio) AS id_relatorio",
+        "nvl(stored_report, report) AS id_relatorio",
         "descricao",
         "valor",
         "if(stored_line IS NULL, 'inserted', 'updated') AS merge_action",
@@ -131,5 +137,5 @@ def overlay_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def broken_ids(reports: DataFrame, lines: DataFrame) -> DataFrame:
     """The line and report ids that repeat, and the report ids that lines point to in vain."""
     line_ids = lines.groupBy(F.col("id_dado").alias("id")).count().where("count > 1")
-    report_ids = union(reports.selectExpr("id_relatorio AS id", "1 AS n"), lines.selectExpr("id_relatorio AS id", "0 AS n"))
-    return union(line_ids, report_ids.groupBy("id").agg(F.sum("n").alias("count")).where("count != 1"))
+    uses = union(reports.selectExpr("id_relatorio AS id", "1 AS n"), lines.selectExpr("id_relatorio AS id", "0 AS n"))
+    return union(line_ids, uses.groupBy("id").agg(F.sum("n").alias("count")).where("count != 1"))

@@ -11,7 +11,7 @@ from balancete.plans.inputs import landed_documents, resolved_requests
 from balancete.sites import DEFAULT_SITES, Sites
 from balancete.sources.tables import FILING_RESPONSES
 from balancete.sources.warehouse import Warehouse
-from balancete.statements import ASSETS
+from balancete.statements import ASSETS, STATEMENTS
 
 
 def _all_filing_pages(warehouse: Warehouse, sites: Sites) -> DataFrame:
@@ -76,5 +76,5 @@ def statement_facts(
 ) -> DataFrame:
     """The six statements of every landed filing as numbered labels, periods and amounts."""
     warehouse = Warehouse(spark, source, output)
-    facts = pages.statement_facts(_all_filing_pages(warehouse, sites), _all_statement_pages(warehouse, sites))
-    return facts.drop("landed_at")
+    links = pages.statement_links(_all_filing_pages(warehouse, sites), STATEMENTS)
+    return pages.statement_facts(links, pages.with_layout(_all_statement_pages(warehouse, sites))).drop("landed_at")

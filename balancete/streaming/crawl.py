@@ -42,12 +42,14 @@ def _update_unreadable(warehouse: Warehouse, urls: DataFrame) -> None:
 def _update_facts(warehouse: Warehouse, urls: DataFrame, sites: Sites) -> None:
     """Redo the facts of every filing that has one of these URLs or links to one."""
     filing_pages = under(warehouse.read(LIVE_PAGES), sites.filing_page).select("url", "links")
-    reach = filing_pages.selectExpr("url AS filing_url", "explode(array_append(nvl(links.statement_url, array()), url)) AS url")
+    own_and_linked = "array_append(nvl(links.statement_url, array()), url)"
+    reach = filing_pages.selectExpr("url AS filing_url", f"explode({own_and_linked}) AS url")
     changed = lookup(reach, urls, ["url"], "left_semi").selectExpr("filing_url AS url")
     touched = materialize(filing_pages.join(changed, "url", "left_semi"), "touched")
 
-    linked = pages.statement_links(touched, STATEMENTS).selectExpr("statement_url AS url").distinct()
-    facts = pages.statement_facts(touched, warehouse.read(LIVE_PAGES, within=linked))
+    links = pages.statement_links(touched, STATEMENTS)
+    linked = warehouse.read(LIVE_PAGES, within=links.selectExpr("statement_url AS url").distinct())
+    facts = pages.statement_facts(links, pages.with_layout(linked))
     warehouse.upsert(LIVE_STATEMENT_FACTS, facts, clear=touched.selectExpr("url AS filing_url"))
 
 
