@@ -4,5 +4,3 @@
 ``sources`` all reading and writing, ``jobs`` and ``streaming`` the runs that maintain tables, and ``plans`` the
 named queries over a folder of tables.
 """
-
-__version__ = "0.1.0"

@@ -53,8 +53,8 @@ def _features(filed: DataFrame) -> DataFrame:
     wide = figures.groupBy(*FILING_KEY).agg(
         *(F.expr(f"max({yearly}) FILTER (WHERE metric = '{metric.name}') AS {metric.name}") for metric in _METRICS)
     )
-    pairs = ", ".join(f"'{name}', {formula}" for name, formula in _FEATURES.items())
-    return wide.selectExpr(*FILING_KEY, f"stack({len(_FEATURES)}, {pairs}) AS (feature, value)").dropna(subset=["value"])
+    features = [F.expr(formula).alias(name) for name, formula in _FEATURES.items()]
+    return wide.unpivot(list(FILING_KEY), features, "feature", "value").where("value IS NOT NULL")
 
 
 def _departures(features: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def _examples(quarters: DataFrame) -> DataFrame:
     def change(to: str, since: str) -> str:
         return f"if(abs(ln({to}) - ln({since})) < {_PLAUSIBLE_CHANGE}, ln({to}) - ln({since}), 0d)"
 
-    revenue = quarters.where(f"metric = '{REVENUE.name}' AND valor > 0").withColumn("quarter", quarter_number("quarter_end"))
+    numbered = quarters.withColumn("quarter", quarter_number("quarter_end"))
+    revenue = numbered.where(f"metric = '{REVENUE.name}' AND valor > 0")
     lagged = revenue.selectExpr("*", *map(earlier, range(1, 9))).dropna(subset=["lag1", "lag2", "lag3", "lag4"])
     since_baseline = [change(f"lag{lag}", "lag4") for lag in (1, 2, 3)]
     yearly_growth = [change(f"lag{lag}", f"lag{lag + 4}") for lag in (1, 2, 3, 4)]
@@ -54,4 +55,5 @@ def forecast_revenue(quarters: DataFrame, learn_until: date) -> DataFrame:
         scored = later.withColumn("prediction", F.lit(0.0))
     else:
         scored = LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(later)
-    return scored.selectExpr("id_empresa", "quarter_end", "actual", "baseline", "baseline * exp(prediction) AS forecast")
+    forecast = F.expr("baseline * exp(prediction) AS forecast")
+    return scored.select("id_empresa", "quarter_end", "actual", "baseline", forecast)

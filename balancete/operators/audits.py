@@ -39,7 +39,9 @@ def audit_trailing_flows(facts: DataFrame, tolerance: float = 0.5) -> DataFrame:
     )
 
 
-def reconcile_families(companies: DataFrame, reports: DataFrame, lines: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+def reconcile_families(
+    companies: DataFrame, reports: DataFrame, lines: DataFrame, tolerance: float = 1e-4
+) -> DataFrame:
     """The trailing, strict and view indicators side by side on full calendar years, where they ought to agree."""
     year_end = "month(data_fim) = 12 AND day(data_fim) = 31"
     from_january = "data_inicio = trunc(data_fim, 'year')"

@@ -28,7 +28,8 @@ def read_listing_pages(landed: DataFrame) -> DataFrame:
 
     A good page has status 200 and a results array. Page 1 must also say how many pages there are: ``total_pages``.
     """
-    parsed = with_column_once(landed, "document", F.when(F.col("status") == 200, parse_object(F.col("body"), _PAGE_FIELDS)))
+    document = F.when(F.col("status") == 200, parse_object(F.col("body"), _PAGE_FIELDS))
+    parsed = with_column_once(landed, "document", document)
     counted = parsed.withColumn("announced", integer_value(F.col("document.page.totalPages")).try_cast("int"))
     pages = counted.selectExpr(
         "snapshot_id",
@@ -43,7 +44,8 @@ def snapshot_completeness(pages: DataFrame) -> DataFrame:
     """Per snapshot of ``read_listing_pages``: how many expected pages are good, and the first one that is not."""
     # The first bad page is page 1 or follows a page that landed, so the announced pages need not all be listed.
     suspects = pages.selectExpr(
-        "snapshot_id", "stack(3, bigint(page_number), array_size(results), page_number + 1L, NULL, 1L, NULL) AS (page, entries)"
+        "snapshot_id",
+        "stack(3, bigint(page_number), array_size(results), page_number + 1L, NULL, 1L, NULL) AS (page, entries)",
     )
     per_page = suspects.groupBy("snapshot_id", "page").agg(F.max("entries").alias("entries"))
     totals = pages.groupBy("snapshot_id").agg(F.max("total_pages").alias("total_pages"))

@@ -16,7 +16,10 @@ from balancete.operators.relational import lookup, top_per_key
 from balancete.sources.scratch import materialize
 
 # How far to look along the curve. This only tunes the size of the radius, never the result.
-_CURVE_REACH = 32
+_CURVE_REACH = 16
+
+# Keeps a neighbour right on the radius from being lost to floating-point error.
+_SLACK = 1e-9
 
 
 def nearest_neighbours(points: DataFrame, id_column: str, axes: Sequence[str], count: int) -> DataFrame:
@@ -67,8 +70,8 @@ def _with_search_radius(locations: DataFrame, axes: Sequence[str], count: int) -
     )
     distances = f"sort_array(transform(seen, other -> {distance_to('other', axes)}))"
     whole_space = 2 * len(axes) ** 0.5
-    radius = f"nvl(get({distances}, {count}), {whole_space}d) + 1e-9"
-    return seen.selectExpr(*axes, "members", f"{radius} AS radius").withColumn("level", F.expr("int(ceil(log2(radius)))"))
+    bounded = seen.selectExpr(*axes, "members", f"nvl(get({distances}, {count}), {whole_space}d) + {_SLACK} AS radius")
+    return bounded.withColumn("level", F.expr("int(ceil(log2(radius)))"))
 
 
 def _within_radius(locations: DataFrame, axes: Sequence[str]) -> DataFrame:
@@ -86,5 +89,6 @@ def _within_radius(locations: DataFrame, axes: Sequence[str]) -> DataFrame:
     for axis in axes:
         span = f"sequence(floor(({axis} - radius) / pow(2, level)), floor(({axis} + radius) / pow(2, level)))"
         searchers = searchers.selectExpr("*", f"explode({span}) AS cell_{axis}")
-    paired = searchers.join(residents, ["level", *cells])
+    # Spark does not count the copies made by ``explode`` when it judges a side small enough to broadcast.
+    paired = searchers.join(residents.hint("merge"), ["level", *cells])
     return paired.withColumn("distance", F.expr(distance_to("other", axes))).where("distance <= radius")

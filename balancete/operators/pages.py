@@ -24,6 +24,8 @@ LABEL_HEADER = "Descrição"
 _FRAME_ADDRESS = r"location=[^']*+'([^']*+)'"
 _LINK_TOKEN = r"(?s)Versao=(.*)"
 
+_MAX_PRINTED_COLUMNS = 1000
+
 
 def read_filing_pages(responses: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
     """Turn ``page_responses`` into each page's ``links`` (title and statement URL), or else its ``fault``."""
@@ -90,6 +92,16 @@ def statement_cells(statement_pages: DataFrame, keep: Sequence[str]) -> DataFram
     )
 
 
+def as_printed(cells: DataFrame) -> DataFrame:
+    """The ``statement_cells`` of one statement laid out as on its page, one column per header, for display."""
+    headers = cells.select("col_pos", "header").distinct().orderBy("col_pos").take(_MAX_PRINTED_COLUMNS + 1)
+    positions = [column.col_pos for column in headers]
+    if len(headers) > _MAX_PRINTED_COLUMNS or len(set(positions)) < len(positions):
+        raise ValueError("the cells must come from a single statement")
+    printed = cells.groupBy("row_pos").pivot("col_pos", positions).agg(F.first("cell")).orderBy("row_pos")
+    return printed.drop("row_pos").toDF(*(column.header for column in headers))
+
+
 def with_layout(statement_pages: DataFrame) -> DataFrame:
     """Find each page's label and code columns (-1 if absent), and read its other headers as periods."""
 
@@ -130,7 +142,8 @@ def _numbered_lines(laid_out: DataFrame) -> DataFrame:
 
 def _linked_pages(links: DataFrame, laid_out: DataFrame) -> DataFrame:
     # Pages compress so well that Spark would otherwise judge far too many of them small enough to broadcast.
-    return lookup(laid_out.hint("merge"), links.withColumnRenamed("title", "tipo_relatorio"), ["statement_url"], "inner")
+    linked = lookup(laid_out.hint("merge"), links, ["statement_url"], "inner")
+    return linked.withColumnRenamed("title", "tipo_relatorio")
 
 
 def statement_facts(links: DataFrame, laid_out: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ _MISPLACED_INPUTS: Registry = (
 
 
 def _aligned_inputs(lines: DataFrame, if_missing: str) -> DataFrame:
-    """Each metric's first label for every period of the ``keyed_lines``, with balances aligned as in ``align_balances``.
+    """Each metric's first label for every period of the ``keyed_lines``, aligned as in ``align_balances``.
 
     ``has_input`` says whether the period has a line for any metric at all.
     """

@@ -72,9 +72,10 @@ def fiscal_calendars(reports: DataFrame) -> DataFrame:
     full_year = (
         f"tipo_relatorio = '{INCOME}' AND day(data_inicio) = 1 AND data_fim = date_sub(add_months(data_inicio, 12), 1)"
     )
-    starts = reports.where("id_empresa IS NOT NULL").selectExpr("id_empresa", f"if({full_year}, data_inicio, NULL) AS start")
     months = (
-        starts.distinct()
+        reports.where("id_empresa IS NOT NULL")
+        .selectExpr("id_empresa", f"if({full_year}, data_inicio, NULL) AS start")
+        .distinct()
         .repartition("id_empresa")
         .groupBy("id_empresa", F.month("start").alias("month"))
         .agg(F.count("start").alias("years"), F.max("start").alias("last_start"))

@@ -6,7 +6,7 @@ repeated lines are then resolved in the same aggregation that lines up the metri
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,7 +75,8 @@ def lines_by_period(facts: DataFrame, lines: Sequence[Line], by: Sequence[str] =
     numbered = facts.withColumns({"line": line_number(lines), "valor": F.expr("nvl(valor, double('NaN'))")})
     value = "min_by(valor, id_dado)" if "id_dado" in facts.columns else "max(valor)"
     columns = [F.expr(f"{value} FILTER (WHERE line = {number}) AS line_{number}") for number in range(len(lines))]
-    return numbered.groupBy(*by, "data_inicio", "data_fim").agg(*columns)
+    period = [*by, "data_inicio", "data_fim"]
+    return numbered.groupBy(*period).agg(*columns) if columns else facts.select(*period).distinct()
 
 
 def metrics_by_period(facts: DataFrame, metrics: Registry, by: Sequence[str] = COMPANY) -> DataFrame:
@@ -91,20 +92,26 @@ def metrics_by_period(facts: DataFrame, metrics: Registry, by: Sequence[str] = C
     lines = sorted({line for metric in metrics for line in metric.lines.values()})
     priorities, values = [], []
     for number, metric in enumerate(metrics):
-        sources = {priority: f"line_{lines.index(line)}" for priority, line in metric.lines.items()}
-        filed = "".join(f"nvl2({column}, {priority}, NULL), " for priority, column in sources.items())
-        best = f"coalesce({filed}int(NULL))"
-        if len(sources) > 1:
-            best = f"min({best}) OVER (PARTITION BY {', '.join(by)})"
-        priorities.append(f"{best} AS priority_{number}")
-
-        usable = "data_inicio IS NULL" if metric.name == INVESTMENTS.name else "true"
-        chosen = "".join(f"WHEN priority_{number} = {priority} THEN {column} " for priority, column in sources.items())
-        values.append(f"CASE WHEN NOT {usable} THEN double(NULL) {chosen}END AS value_{number}")
+        columns = {priority: f"line_{lines.index(line)}" for priority, line in metric.lines.items()}
+        best_filed = _first_case({f"{column} IS NOT NULL": priority for priority, column in columns.items()}, "int")
+        if len(columns) > 1:
+            best_filed = f"min({best_filed}) OVER (PARTITION BY {', '.join(by)})"
+        by_priority = {f"priority_{number} = {priority}": column for priority, column in columns.items()}
+        value = _first_case(by_priority, "double")
+        if metric.name == INVESTMENTS.name:
+            value = f"if(data_inicio IS NULL, {value}, NULL)"
+        priorities.append(f"{best_filed} AS priority_{number}")
+        values.append(f"{value} AS value_{number}")
     periods = lines_by_period(with_metric_labels(facts, metrics), lines, by).repartition(*by)
     return periods.selectExpr("*", *priorities).selectExpr("*", *values)
 
 
+def _first_case(results: Mapping[str, object], data_type: str) -> str:
+    """SQL for the result of the first condition that holds, else null."""
+    cases = " ".join(f"WHEN {condition} THEN {result}" for condition, result in results.items())
+    return f"CASE {cases} END" if cases else f"CAST(NULL AS {data_type})"
+
+
 def closing_balance(column: str) -> str:
     """SQL that picks a stock's value among the periods of one end date: without a start, else of the earliest one."""
     return f"min_by({column}, nvl(unix_date(data_inicio), double('-Infinity'))) FILTER (WHERE {column} IS NOT NULL)"

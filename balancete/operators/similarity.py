@@ -43,7 +43,7 @@ def similar_sets(sets: DataFrame, scope: Sequence[str], name: str, tokens: str,
 
 def _rarest_first(sets: DataFrame, scope: Sequence[str], name: str, tokens: str) -> DataFrame:
     """Each set's tokens as numbers, ordered by how many sets of the scope hold them."""
-    held = sets.selectExpr(*scope, f"{name} AS name", f"explode({tokens}) AS token").withColumn("token", F.xxhash64("token"))
+    held = sets.selectExpr(*scope, f"{name} AS name", f"explode(transform({tokens}, each -> xxhash64(each))) AS token")
     frequencies = held.groupBy(*scope, "token").agg(F.count("*").alias("frequency"))
     return (
         lookup(held, frequencies, [*scope, "token"], "inner")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from balancete.metrics import FLOW_METRICS, with_custom_metrics
 from balancete.operators import periods, restatements, series, trailing
 from balancete.plans.facts import stored_facts
-from balancete.plans.inputs import stored_lines
+from balancete.plans.inputs import computed_indicators, stored_lines
 from balancete.sources.tables import CUSTOM_METRICS, FILED_FACTS, LINES, REPORTS
 from balancete.sources.warehouse import Warehouse
 
@@ -41,7 +41,7 @@ def ttm_metrics(spark: SparkSession, source: str, output: str | None = None) ->
 
 def ttm_indicators(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Each company's trailing returns, margins, EBITDA and debt at every reporting date, in date order."""
-    return trailing.trailing_indicators(stored_lines(Warehouse(spark, source, output))).orderBy("id_empresa", "data_fim")
+    return computed_indicators(Warehouse(spark, source, output)).orderBy("id_empresa", "data_fim")
 
 
 def ttm_indicators_unfilled(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

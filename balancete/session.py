@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for. They also run, more slowly, in any other session."""
 
 from __future__ import annotations
 
@@ -6,23 +6,29 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These must be known when the application starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # An ingest compiles several hundred classes and a stream needs the same ones in every increment. Keep them all,
+    # under one class loader.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to whatever the cluster or ``spark-submit`` sets.
+_DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins are written so that adaptive execution can split a hot key; let it do so even at the price of a shuffle.
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Statement lines compress to about five bytes each, so a split of the default size holds far too many rows.
+    # Statement lines compress to about five bytes each. Judged by file size alone, a split would hold far too many
+    # rows, and tables of millions of rows would be broadcast.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.fileCompressionFactor": "4",
     # Pages are so alike that a megabyte of shuffle data is seconds of parsing; do not merge such partitions.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # An ingest compiles several hundred classes and a stream needs the same ones in every increment. Keep them all,
-    # under one class loader.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every column expression takes longer than building it.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -30,5 +36,15 @@ def build_session(
     name: str = "balancete", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, _DEFAULT_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session has no value of its own for, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

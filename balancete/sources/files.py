@@ -24,3 +24,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(path):
         return []
     return [entry.getPath().getName() for entry in file_system.listStatus(path)]
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in a folder's files."""
+    file_system, path = resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()

@@ -109,7 +109,9 @@ CUSTOM_METRICS = Table(
 
 # The statement store.
 COMPANIES = Table(
-    "empresa", "id_empresa bigint, nome_empresa string, ticker string, data_ipo date, url_imagem string", ("id_empresa",)
+    "empresa", "id_empresa bigint, nome_empresa string, ticker string, data_ipo date, url_imagem string", (
+        "id_empresa",
+    )
 )
 REPORTS = Table(
     "relatorio",
@@ -157,11 +159,15 @@ FETCH_BACKLOG = Table(
 
 # Quarantine: what a job could not use, and why.
 INGEST_REJECTS = Table("ingest_rejects", "stage string, subject string, reason string", ("stage", "subject"))
-UNSERVED_REQUESTS = Table("unserved_requests", "request_id bigint, title string, reason string", ("request_id", "title"))
+UNSERVED_REQUESTS = Table(
+    "unserved_requests", "request_id bigint, title string, reason string", ("request_id", "title")
+)
 REJECTED_PAYLOADS = Table("rejected_payloads", f"{PAYLOADS.schema}, verdict string", ("payload_id",))
 REFUSED_HEADERS = Table("refused_headers", "payload_id bigint, tipo_relatorio string, header string", ("payload_id",))
 INCOMPLETE_SNAPSHOTS = Table(
-    "incomplete_snapshots", "snapshot_id bigint, total_pages int, good_pages bigint, first_bad_page int", ("snapshot_id",)
+    "incomplete_snapshots", "snapshot_id bigint, total_pages int, good_pages bigint, first_bad_page int", (
+        "snapshot_id",
+    )
 )
 
 # Kept current by the streams.

@@ -20,9 +20,13 @@ from balancete.sources import files
 from balancete.sources.scratch import scratch_location
 from balancete.sources.tables import Table
 
-# After this many folders of changes, the next upsert writes the whole table again to keep reading cheap.
-MAX_CHANGE_FOLDERS = 8
+# Changes make reading dearer, so once there are more than a few folders of them and they are large next to the table,
+# or there are very many, the next upsert writes the whole table again.
+FEW_CHANGE_FOLDERS = 8
+MANY_CHANGE_FOLDERS = 500
+LARGE_CHANGE_SHARE = 0.25
 
+# A read of up to this many companies names them in the scan's filter.
 MAX_PUSHED_VALUES = 200
 
 _WHOLE = "whole"
@@ -102,7 +106,13 @@ class Warehouse:
             self._write(table, _apply_changes(table, self.read(table), changes), version, _WHOLE)
 
     def _takes_changes(self, table: Table) -> bool:
-        return 0 < len(self._current_folders(table)) <= MAX_CHANGE_FOLDERS
+        folders = self._current_folders(table)
+        if not 0 < len(folders) <= MANY_CHANGE_FOLDERS:
+            return False
+        if len(folders) <= FEW_CHANGE_FOLDERS:
+            return True
+        whole, *changes = (files.size_of(self.spark, folder) for folder in folders)
+        return sum(changes) < LARGE_CHANGE_SHARE * whole
 
     def _write(self, table: Table, rows: DataFrame, version: int, kind: str) -> None:
         if table.clustered and kind == _WHOLE:

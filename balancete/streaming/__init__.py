@@ -4,6 +4,7 @@ A restatement can arrive years late, so no stream has a watermark and nothing is
 ends in upserts that can be repeated without effect. The tables therefore do not depend on how the input is cut or
 ordered, on repeated rows, or on stops and restarts.
 
-Each stream has a ``start_...`` function for a live landing folder, and a ``stream_...`` function that replays a whole
-table through it and returns the result.
+Each stream has a ``start_...`` function that takes any streaming DataFrame and returns the running query, and a
+``stream_...`` function that waits for it and returns the table. That one reads the files in a ``landing`` folder or,
+without one, replays the source table. With an ``interval`` it keeps running; otherwise it ends once it has caught up.
 """

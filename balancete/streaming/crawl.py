@@ -23,7 +23,7 @@ from balancete.sources.tables import (
 )
 from balancete.sources.warehouse import Warehouse
 from balancete.statements import STATEMENTS
-from balancete.streaming.increments import replay, start
+from balancete.streaming.increments import feed, start
 
 
 def _read_pages(responses: DataFrame, sites: Sites) -> DataFrame:
@@ -72,11 +72,16 @@ def start_page_extraction(
 
 
 def stream_page_extraction(
-    spark: SparkSession, source: str, output: str | None = None, sites: Sites = DEFAULT_SITES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    landing: str | None = None,
+    interval: str | None = None,
+    sites: Sites = DEFAULT_SITES,
 ) -> DataFrame:
     """Stream the landed pages and return the facts of every statement whose two pages are there."""
     warehouse = Warehouse(spark, source, output)
-    start_page_extraction(warehouse, replay(warehouse, FILING_RESPONSES), sites=sites).awaitTermination()
+    start_page_extraction(warehouse, feed(warehouse, FILING_RESPONSES, landing), interval, sites).awaitTermination()
     return warehouse.read(LIVE_STATEMENT_FACTS)
 
 
@@ -118,9 +123,14 @@ def start_fetch_health(
 
 
 def stream_fetch_health(
-    spark: SparkSession, source: str, output: str | None = None, sites: Sites = DEFAULT_SITES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    landing: str | None = None,
+    interval: str | None = None,
+    sites: Sites = DEFAULT_SITES,
 ) -> DataFrame:
     """Stream the landed lookups and return the crawl's health per kind and hour."""
     warehouse = Warehouse(spark, source, output)
-    start_fetch_health(warehouse, replay(warehouse, API_RESPONSES), sites=sites).awaitTermination()
+    start_fetch_health(warehouse, feed(warehouse, API_RESPONSES, landing), interval, sites).awaitTermination()
     return warehouse.read(FETCH_HEALTH)

@@ -24,7 +24,7 @@ from balancete.sources.tables import (
 )
 from balancete.sources.warehouse import Warehouse
 from balancete.statements import BY_FILING, FILING_KEY
-from balancete.streaming.increments import replay, start
+from balancete.streaming.increments import feed, start
 
 # The four statements that feed the indicators.
 _REQUIRED_STATEMENTS = sorted({metric.statement for metric in STANDARD_METRICS})
@@ -50,10 +50,16 @@ def start_ingest_refresh(warehouse: Warehouse, filed: DataFrame, interval: str |
     return start(warehouse, "ingest_refresh", filed, apply, interval)
 
 
-def stream_ingest_refresh(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_ingest_refresh(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    landing: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """Stream the filed values into the store and return the indicators of the companies that they touched."""
     warehouse = Warehouse(spark, source, output)
-    start_ingest_refresh(warehouse, replay(warehouse, FILED_FACTS)).awaitTermination()
+    start_ingest_refresh(warehouse, feed(warehouse, FILED_FACTS, landing), interval).awaitTermination()
     return warehouse.read(LIVE_INDICATORS)
 
 
@@ -76,10 +82,16 @@ def start_restatement_alerts(
     return start(warehouse, "restatement_alerts", varied, apply, interval)
 
 
-def stream_restatement_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_restatement_alerts(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    landing: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """Stream the filed values and return the figures that a later filing moved by more than one percent."""
     warehouse = Warehouse(spark, source, output)
-    start_restatement_alerts(warehouse, replay(warehouse, FILED_FACTS)).awaitTermination()
+    start_restatement_alerts(warehouse, feed(warehouse, FILED_FACTS, landing), interval).awaitTermination()
     return warehouse.read(RESTATEMENT_ALERTS)
 
 
@@ -109,8 +121,14 @@ def start_filing_completeness(warehouse: Warehouse, filed: DataFrame, interval:
     return start(warehouse, "filing_completeness", filed, apply, interval)
 
 
-def stream_filing_completeness(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_filing_completeness(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    landing: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """Stream the filed values and return whether each filing is complete and how long that took."""
     warehouse = Warehouse(spark, source, output)
-    start_filing_completeness(warehouse, replay(warehouse, FILED_FACTS)).awaitTermination()
+    start_filing_completeness(warehouse, feed(warehouse, FILED_FACTS, landing), interval).awaitTermination()
     return warehouse.read(FILING_STATUS)

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from balancete.session import set_defaults
 from balancete.sources import files
 from balancete.sources.scratch import short_lived_copies
 from balancete.sources.tables import Table
@@ -49,6 +50,11 @@ def replay(warehouse: Warehouse, table: Table, increments: int = REPLAY_INCREMEN
     return landing_stream(spark, folder, table, math.ceil(n_files / increments))
 
 
+def feed(warehouse: Warehouse, table: Table, landing: str | None) -> DataFrame:
+    """The table's rows as they arrive in the ``landing`` folder or, without one, as a ``replay`` of the source."""
+    return landing_stream(warehouse.spark, landing, table) if landing else replay(warehouse, table)
+
+
 def start(
     warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame], None], interval: str | None = None
 ) -> StreamingQuery:
@@ -69,12 +75,9 @@ def start(
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
     # A query copies the session's settings when it starts, so they need to hold only until then.
-    conf = stream.sparkSession.conf
-    defaults = {key: value for key, value in _STATE_SETTINGS.items() if conf.get(key, None) is None}
+    applied = set_defaults(stream.sparkSession, _STATE_SETTINGS)
     try:
-        for key, value in defaults.items():
-            conf.set(key, value)
         return writer.start()
     finally:
-        for key in defaults:
-            conf.unset(key)
+        for key in applied:
+            stream.sparkSession.conf.unset(key)

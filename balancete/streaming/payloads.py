@@ -11,7 +11,7 @@ from balancete.operators.payloads import check_payloads, latest_payload_facts
 from balancete.sources.scratch import materialize
 from balancete.sources.tables import LIVE_PAYLOAD_FACTS, PAYLOADS
 from balancete.sources.warehouse import Warehouse
-from balancete.streaming.increments import replay, start
+from balancete.streaming.increments import feed, start
 
 
 def start_payload_ingest(warehouse: Warehouse, payloads: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -25,8 +25,14 @@ def start_payload_ingest(warehouse: Warehouse, payloads: DataFrame, interval: st
     return start(warehouse, "payload_ingest", payloads, apply, interval)
 
 
-def stream_payload_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_payload_ingest(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    landing: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """Stream the payloads and return the newest value of every fact with the payload that sent it."""
     warehouse = Warehouse(spark, source, output)
-    start_payload_ingest(warehouse, replay(warehouse, PAYLOADS)).awaitTermination()
+    start_payload_ingest(warehouse, feed(warehouse, PAYLOADS, landing), interval).awaitTermination()
     return warehouse.read(LIVE_PAYLOAD_FACTS).drop("received_at")

@@ -110,7 +110,15 @@ class OddTables:
         values = []
         for company, title, position in itertools.product(COMPANIES[:4], TITLES, range(len(ENDS))):
             for end in [ENDS[position], *self._some(ENDS[max(0, position - 6) : position + 1], 2)]:
-                column = (self._mostly(2, -1, 1, 3), self._time(), company, ENDS[position], title, self._start(title, end), end)
+                column = (
+                    self._mostly(2, -1, 1, 3),
+                    self._time(),
+                    company,
+                    ENDS[position],
+                    title,
+                    self._start(title, end),
+                    end,
+                )
                 values += [(*column, self._pick(*CODES), label, self._amount()) for label in self._labels(title)]
         return [(number - 5, *value) for number, value in enumerate(self._with_copies(values))]
 
@@ -140,13 +148,19 @@ class OddTables:
 
         pages = []
         for snapshot, page in itertools.product(range(12), range(4)):
-            document = {"page": {"totalPages": self._pick(0, 1, 2, 3, 4, None)}, "results": [entry() for _ in range(page)]}
-            pages.append((snapshot, page, self._mostly(200, None), NOON, self._mostly(json.dumps(document), None, "{}")))
+            document = {
+                "page": {"totalPages": self._pick(0, 1, 2, 3, 4, None)}, "results": [entry() for _ in range(page)]
+            }
+            pages.append(
+                (snapshot, page, self._mostly(200, None), NOON, self._mostly(json.dumps(document), None, "{}"))
+            )
         return pages
 
     def _requests(self) -> list:
         return [
-            (number, self._pick(*NAMES), self._pick(None, *YEARS), self._pick(None, *TITLES), NOON) for number in range(40)
+            (number, self._pick(*NAMES), self._pick(None, *YEARS), self._pick(None, *TITLES), NOON) for number in range(
+                40
+            )
         ]
 
     def _attempted(self, responses: list) -> list:
@@ -172,11 +186,15 @@ class OddTables:
 
     def _pages(self) -> list:
         def table() -> list[list[str]]:
-            headers = [self._mostly("Conta", "Descrição"), self._mostly("Descrição", "Item"), self._header(), self._header()]
+            headers = [
+                self._mostly("Conta", "Descrição"), self._mostly("Descrição", "Item"), self._header(), self._header()
+            ]
             rows = [
                 ["1", self._pick("Ativo Total", "X", "X1", ""), *self.random.choices(["1.234,5", "-7", "", "(1)"], k=2)]
                 for _ in range(5)
             ]
             return [headers, *(self._mostly(row, row[:1], row[:3], []) for row in rows)]
 
-        return [page for number in range(60) for page in documents.filing(str(number), {title: table() for title in TITLES})]
+        return [
+            page for number in range(60) for page in documents.filing(str(number), {title: table() for title in TITLES})
+        ]

@@ -36,7 +36,9 @@ SOURCE_TABLES = (
     tables.CUSTOM_METRICS,
 )
 
-FACT_SCHEMA = "id_empresa bigint, tipo_relatorio string, data_inicio date, data_fim date, descricao string, valor double"
+FACT_SCHEMA = (
+    "id_empresa bigint, tipo_relatorio string, data_inicio date, data_fim date, descricao string, valor double"
+)
 NOON = datetime(2024, 5, 6, 12)
 
 

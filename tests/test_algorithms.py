@@ -31,7 +31,9 @@ def test_new_ids_are_distinct_and_do_not_depend_on_partitioning(spark, monkeypat
 
 
 def test_running_totals_cross_blocks(spark, generator):
-    rows = [(key, position, generator.randrange(9)) for key in ("a", None) for position in generator.sample(range(99), 40)]
+    rows = [
+        (key, position, generator.randrange(9)) for key in ("a", None) for position in generator.sample(range(99), 40)
+    ]
     given = frame(spark, "key string, position int, amount int", rows)
     totals = relational.with_total_before(given, ["key"], "position", F.expr("position div 7"), "amount", "before")
     assert_rows(totals, [(*row, sum(n for key, at, n in rows if key == row[0] and at < row[1])) for row in rows])
@@ -48,7 +50,9 @@ def test_connected_groups_of_chains_hubs_and_random_links(spark, generator):
         members = {member for member, shared in memberships if shared == value}
         groups = [members.union(*(g for g in groups if g & members)), *(g for g in groups if not g & members)]
     expected = [(member, min(group), len(group)) for group in groups if len(group) > 1 for member in group]
-    assert_rows(connected_groups(frame(spark, "member bigint, value string", memberships), "member", ["value"]), expected)
+    assert_rows(
+        connected_groups(frame(spark, "member bigint, value string", memberships), "member", ["value"]), expected
+    )
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.85])
@@ -65,10 +69,14 @@ def test_similar_sets_finds_exactly_the_true_pairs(spark, generator, monkeypatch
         for a, b in itertools.combinations(sets, 2)
         if a[0] == b[0] and (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= threshold
     ]
-    given = frame(spark, "scope int, name string, tokens array<int>", [(*key, list(held)) for key, held in sets.items()])
+    given = frame(
+        spark, "scope int, name string, tokens array<int>", [(*key, list(held)) for key, held in sets.items()]
+    )
     pairs = similar_sets(given, ["scope"], "name", "tokens", threshold)
     assert any(similarity == threshold for *_, similarity in expected)
-    assert_rows(pairs.selectExpr("scope", "least(name_a, name_b) AS a", "greatest(name_a, name_b) AS b", "similarity"), expected)
+    assert_rows(
+        pairs.selectExpr("scope", "least(name_a, name_b) AS a", "greatest(name_a, name_b) AS b", "similarity"), expected
+    )
 
 
 @pytest.mark.parametrize("size", [4, 700])
@@ -93,7 +101,9 @@ def test_exact_medians(spark, generator):
     groups = {size: [round(generator.gauss(0, 0.01), 3) for _ in range(size)] for size in (1, 2, 3, 4, 50, 501)}
     groups[0] = [-1e12, 0.0, 1e-9, 5e11]
     given = frame(spark, "key int, x double", [(key, x) for key, values in groups.items() for x in [*values, None]])
-    assert_rows(exact_medians(given, ["key"], "x"), [(key, len(xs), statistics.median(xs)) for key, xs in groups.items()])
+    assert_rows(
+        exact_medians(given, ["key"], "x"), [(key, len(xs), statistics.median(xs)) for key, xs in groups.items()]
+    )
 
 
 def test_clipping_goes_on_until_nothing_is_discarded(spark, generator):

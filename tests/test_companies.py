@@ -64,7 +64,25 @@ def test_refresh_updates_listed_codes_in_place_and_appends_new_ones(spark, tmp_p
 
 
 def test_awkward_names_survive_csv_and_a_second_export_replaces_the_first(spark, tmp_path):
-    names = ["a,b", '"a" b', '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", " a ", " ", "#a", "null", "Ação", None, ""]
+    names = [
+        "a,b",
+        '"a" b',
+        '"',
+        '""',
+        "a\\",
+        '\\"',
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "\n",
+        " a ",
+        " ",
+        "#a",
+        "null",
+        "Ação",
+        None,
+        "",
+    ]
     rows = [(position, name, position, name, name) for position, name in enumerate(names)]
     source = write_source(tmp_path / "source", {tables.CATALOGUE: rows})
     for _ in range(2):
@@ -73,7 +91,9 @@ def test_awkward_names_survive_csv_and_a_second_export_replaces_the_first(spark,
 
 
 def test_csv_columns_are_found_by_header_and_unknown_ones_are_kept(spark, tmp_path):
-    (tmp_path / "catalogue.csv").write_text("status,segmento,code_cvm,trading_name,issuing_company,listing_pos\nA,S,7,N,I,1\n")
+    (tmp_path / "catalogue.csv").write_text(
+        "status,segmento,code_cvm,trading_name,issuing_company,listing_pos\nA,S,7,N,I,1\n"
+    )
     read = read_csv(spark, str(tmp_path / "catalogue.csv"), tables.CATALOGUE)
     assert rows_of(read, *tables.CATALOGUE.columns, "status") == [(1, "I", 7, "N", "S", "A")]
 
@@ -89,7 +109,9 @@ def test_enrichment_fills_only_gaps(spark, tmp_path):
         (6, "complete", "", stored_ipo, ""),
     ]
     dates = {1: "05/02/2010", 2: "5/2/2010", 3: "2010-02-05", 4: "", 6: "05/02/2010"}
-    lookups = [response(detail_url(code), json.dumps({"code": "alfa3", "dateQuotation": text})) for code, text in dates.items()]
+    lookups = [
+        response(detail_url(code), json.dumps({"code": "alfa3", "dateQuotation": text})) for code, text in dates.items()
+    ]
     lookups.append(response("https://quotes.example/symbols/ALFA3", '<img class="logo xlarge" src="alfa.svg">'))
     source = write_source(tmp_path / "source", {tables.COMPANIES: companies, tables.API_RESPONSES: lookups})
     expected = [
@@ -102,7 +124,9 @@ def test_enrichment_fills_only_gaps(spark, tmp_path):
     ]
     output = str(tmp_path / "output")
     assert_rows(company_enrichment(spark, source, output).drop("nome_empresa"), expected)
-    assert_rows(company_enrichment(spark, source, output).drop("nome_empresa", "outcome"), [row[:-1] for row in expected])
+    assert_rows(
+        company_enrichment(spark, source, output).drop("nome_empresa", "outcome"), [row[:-1] for row in expected]
+    )
 
 
 def test_registration_goes_by_id_and_reports_name_conflicts(spark, tmp_path):

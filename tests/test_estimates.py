@@ -18,7 +18,9 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, source):
                 bisect.insort(groups[date, name], value)
 
     found = indicator_quantiles(spark, source).collect()
-    assert {(row.data_fim, row.indicator): row.n_values for row in found} == {key: len(xs) for key, xs in groups.items()}
+    assert {(row.data_fim, row.indicator): row.n_values for row in found} == {
+        key: len(xs) for key, xs in groups.items()
+    }
     for row, percentile in itertools.product(found, (10, 25, 50, 75, 90)):
         ranks = [rank for rank, x in enumerate(groups[row.data_fim, row.indicator], 1) if x == row[f"p{percentile}"]]
         assert min(abs(rank - percentile / 100 * row.n_values) for rank in ranks) <= 0.01 * row.n_values + 1

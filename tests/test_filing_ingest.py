@@ -2,8 +2,10 @@
 
 import pytest
 
+from balancete.cli import main
 from balancete.jobs import filings
 from balancete.jobs.fetching import fetch_backlog
+from balancete.operators.pages import as_printed
 from balancete.sources import tables
 from balancete.sources.warehouse import Warehouse
 from balancete.statements import ASSETS, CASH_FLOW, INCOME, LIABILITIES, VALUE_ADDED
@@ -50,7 +52,9 @@ def crawl(spark, tmp_path_factory):
         filing_page("no assets", [VALUE_ADDED]),
         response(filing_url("error page"), "<h1>Erro</h1>", status=500),
     ]
-    asked = [("ALFA", 2023), ("ALFA", 2023), ("BETA", 2023), ("GAMA", 2023), ("alfa", 2023), ("ALFA", None), ("ALFA", 2024)]
+    asked = [
+        ("ALFA", 2023), ("ALFA", 2023), ("BETA", 2023), ("GAMA", 2023), ("alfa", 2023), ("ALFA", None), ("ALFA", 2024)
+    ]
     listed = [("ALFA", 1), ("ALFA", 9), ("BETA", 2), ("GAMA", 3)]
     stored = [(1, ASSETS, None, day("2023-03-31"), label, 99.0) for label in ("Total", "Omitted")]
     contents = {
@@ -77,7 +81,9 @@ def test_ingest_merges_what_it_can_quarantines_the_rest_and_can_be_rerun(spark,
         ],
     )
     warehouse = Warehouse(spark, crawl, str(tmp_path))
-    assert rows_of(warehouse.read(tables.COMPANIES), "id_empresa", "nome_empresa") == [(1, "Company 1"), (2, "BETA S.A.")]
+    assert rows_of(warehouse.read(tables.COMPANIES), "id_empresa", "nome_empresa") == [
+        (1, "Company 1"), (2, "BETA S.A.")
+    ]
     assert_rows(
         warehouse.read(tables.INGEST_REJECTS),
         [
@@ -121,13 +127,21 @@ def test_legacy_ingest_stops_at_an_unusable_entry_and_gives_balances_a_start(spa
 
 def test_annual_statement_is_raw_text_and_unserved_requests_get_a_reason(spark, crawl, tmp_path):
     cells = filings.annual_statement_as_filed(spark, crawl, str(tmp_path))
-    assert [row.cell for row in cells.orderBy("row_pos", "col_pos").collect()] == ["1", "Total", "1.200", "2", "Total", None]
+    printed = as_printed(cells)
+    assert printed.columns == ["Conta", "Descrição", "31/12/2023"]
+    assert printed.collect() == [("1", "Total", "1.200"), ("2", "Total", None)]
     assert_rows(
         Warehouse(spark, crawl, str(tmp_path)).read(tables.UNSERVED_REQUESTS).drop("title"),
         [*[(request, "no_annual_filing") for request in range(4)], (4, "unknown_issuer"), (5, "no_year")],
     )
 
 
+def test_one_statement_can_be_asked_for_on_the_command_line(crawl, tmp_path, capsys):
+    locations = ["--source", crawl, "--output", str(tmp_path)]
+    main(["annual_statement_as_filed", *locations, "--request", f"ALFA:2024:{ASSETS}", "--show", "9"])
+    assert "1.200" in capsys.readouterr().out
+
+
 def test_backlog_lists_what_never_landed_but_not_what_is_unreadable(spark, crawl):
     assert_rows(
         fetch_backlog(spark, crawl).where("kind != 'detail'"),

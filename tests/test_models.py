@@ -46,7 +46,9 @@ def test_without_training_data_the_models_fall_back(spark, small_source):
 
 
 def test_loss_probabilities_rank_later_losses_first(spark, source):
-    results = {row[:2]: row[2] for row in specified_rows(source, "ttm_metrics", ["id_empresa", "data_fim", "lucro_liquido"])}
+    results = {
+        row[:2]: row[2] for row in specified_rows(source, "ttm_metrics", ["id_empresa", "data_fim", "lucro_liquido"])
+    }
     expected = []
     for (company, end), result in results.items():
         outcome = results.get((company, date(end.year + 1, end.month, min(end.day, 28) if end.month == 2 else end.day)))

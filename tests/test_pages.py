@@ -47,10 +47,14 @@ def test_lookups_take_the_first_success_and_pages_the_first_attempt(spark):
         [("retried", 2, "ok", "second"), ("too late", None, "failed", None), *unusable],
     )
     assert_rows(
-        page_responses(responses).select(columns), [("retried", 1, "ok", "busy"), ("too late", 1, "empty", None), *unusable]
+        page_responses(responses).select(columns), [
+            ("retried", 1, "ok", "busy"), ("too late", 1, "empty", None), *unusable
+        ]
     )
     wanted = frame(spark, "url string", [("too late",), ("absent",), ("absent",), (None,)])
-    assert_rows(lookup_responses(responses, wanted).select("url", "outcome"), [("too late", "failed"), ("absent", "not_landed")])
+    assert_rows(
+        lookup_responses(responses, wanted).select("url", "outcome"), [("too late", "failed"), ("absent", "not_landed")]
+    )
 
 
 def test_table_layouts(spark):
@@ -122,7 +126,8 @@ def test_statement_links(spark):
 
 def test_logo_is_the_first_image_of_exactly_that_class(spark):
     bodies = {
-        "A": '<img class="logo" src="no"><img class="logo xlarge ad" src="no"><img class="logo xlarge" src="a?x=1&amp;y">',
+        "A": '<img class="logo" src="no"><img class="logo xlarge ad" src="no">'
+        '<img class="logo xlarge" src="a?x=1&amp;y">',
         "B": "<!-- <img class='logo xlarge' src='no'> --><IMG data-src='no' alt=' src=no' SRC=b CLASS='logo xlarge'/>",
         "C": '<img class="logo xlarge"><img class="logo xlarge" src="no">',
         "d": '<img class="LOGO XLARGE" src="no">',

@@ -44,8 +44,12 @@ def test_replaying_a_bulk_load_changes_nothing(spark, small_source, tmp_path):
 def test_reports_are_registered_once_and_stored_ones_keep_id_and_time(spark, tmp_path):
     earlier = NOON - timedelta(days=1)
     contents = {
-        tables.REPORTS: [(7, 1, None, END, ASSETS, None), (8, 1, None, END, ASSETS, NOON), (9, None, None, END, None, NOON)],
-        tables.FILED_FACTS: [filed_value(1, 1), filed_value(2, 1, company=2), filed_value(3, 1, company=2, landed_at=earlier)],
+        tables.REPORTS: [
+            (7, 1, None, END, ASSETS, None), (8, 1, None, END, ASSETS, NOON), (9, None, None, END, None, NOON)
+        ],
+        tables.FILED_FACTS: [
+            filed_value(1, 1), filed_value(2, 1, company=2), filed_value(3, 1, company=2, landed_at=earlier)
+        ],
     }
     source, output = write_source(tmp_path / "source", contents), str(tmp_path / "output")
     first = report_registration(spark, source, output)
@@ -74,7 +78,10 @@ def test_export_holds_the_resolved_facts_under_the_same_ids_on_every_run(spark,
     columns = [*FACT_KEY, "valor"]
     assert_rows(exported.select(columns), specified_rows(small_source, "restatements_by_filing", columns))
     assert exported.select("id_dado").distinct().count() == exported.count()
-    report_counts = {exported.select(*key).distinct().count() for key in (REPORT_KEY, ["id_relatorio"], [*REPORT_KEY, "id_relatorio"])}
+    report_counts = {
+        exported.select(*key).distinct().count()
+        for key in (REPORT_KEY, ["id_relatorio"], [*REPORT_KEY, "id_relatorio"])
+    }
     assert len(report_counts) == 1
     assert rows_of(store_export(spark, small_source)) == rows_of(exported)
 

@@ -67,7 +67,9 @@ def test_a_filing_completes_over_several_loads(warehouse, land):
         return warehouse.read(tables.FILING_STATUS).drop("id_empresa", "filing_date")
 
     first, second = datetime(2023, 1, 5, 8), datetime(2023, 1, 10, 23)
-    three = [filed_value(n, None, title=title, landed_at=first) for n, title in enumerate((ASSETS, LIABILITIES, INCOME))]
+    three = [
+        filed_value(n, None, title=title, landed_at=first) for n, title in enumerate((ASSETS, LIABILITIES, INCOME))
+    ]
     assert_rows(status_after(*three), [(1, 3, first, None, None)])
     rest = [filed_value(4, 1, batch=2, title=CASH_FLOW, landed_at=second), filed_value(5, 1, batch=3)]
     assert_rows(status_after(*three, *rest), [(3, 4, first, second, 10)])
@@ -90,12 +92,18 @@ def test_pages_wait_for_their_partner_and_a_late_lower_attempt_replaces_a_higher
         return rows_of(warehouse.read(tables.LIVE_STATEMENT_FACTS), "descricao")
 
     def statement(document, labels, attempt):
-        return statement_page(document, ASSETS, [["Descrição", "31/12/2022"], *[[label, "1"] for label in labels]], attempt)
+        return statement_page(
+            document, ASSETS, [["Descrição", "31/12/2022"], *[[label, "1"] for label in labels]], attempt
+        )
 
-    assert facts_after(statement("a", ["a1", "a2"], 2), filing_page("b", [ASSETS], 2), response(filing_url("a"), "", 2)) == []
+    assert facts_after(
+        statement("a", ["a1", "a2"], 2), filing_page("b", [ASSETS], 2), response(filing_url("a"), "", 2)
+    ) == []
     assert rows_of(warehouse.read(tables.UNREADABLE_PAGES)) == [(filing_url("a"), "empty")]
     assert facts_after(filing_page("a", [ASSETS]), statement("b", ["b1"], 1)) == [("a1",), ("a2",), ("b1",)]
-    assert facts_after(statement("a", ["first"], 1), filing_page("a", [], 3), response(filing_url("b"), "Erro")) == [("first",)]
+    assert facts_after(statement("a", ["first"], 1), filing_page("a", [], 3), response(filing_url("b"), "Erro")) == [
+        ("first",)
+    ]
     assert rows_of(warehouse.read(tables.UNREADABLE_PAGES)) == [(filing_url("b"), "no_links")]
 
 
@@ -103,14 +111,18 @@ def test_a_response_counts_once_in_its_own_clock_hour(spark, warehouse, land):
     # This hour does not exist in São Paulo, where the clocks went forward that night.
     hour = datetime(2018, 11, 4, 0)
     url = index_url(1, 2018)
-    throttled, answered = (url, 1, 429, hour + timedelta(minutes=5), None), (url, 2, 200, hour + timedelta(minutes=59), b"{}")
+    throttled, answered = (url, 1, 429, hour + timedelta(minutes=5), None), (
+        url, 2, 200, hour + timedelta(minutes=59), b"{}"
+    )
     spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     try:
         land(crawl.start_fetch_health, tables.API_RESPONSES, answered, answered, ("other", 1, None, NOON, None))
         land(crawl.start_fetch_health, tables.API_RESPONSES, throttled, answered)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert_rows(warehouse.read(tables.FETCH_HEALTH), [("index", hour, 2, 1, 1, 0, 1, 2), ("other", NOON, 1, 0, 0, 1, 0, 0)])
+    assert_rows(
+        warehouse.read(tables.FETCH_HEALTH), [("index", hour, 2, 1, 1, 0, 1, 2), ("other", NOON, 1, 0, 0, 1, 0, 0)]
+    )
 
 
 @pytest.mark.parametrize("n_files", [1, 6])

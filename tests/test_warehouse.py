@@ -30,7 +30,7 @@ def notes(spark, *rows):
 
 
 def test_upserts_replace_and_clear_whole_keys_across_compactions(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(warehouse_module, "FEW_CHANGE_FOLDERS", 2)
     warehouse.upsert(NOTES, notes(spark, ("a", 1), ("a", 2), ("c", 1)))
     warehouse.upsert(NOTES, notes(spark, (None, 6)), clear=notes(spark, ("b", 0), (None, 0)))
     warehouse.upsert(NOTES, notes(spark, ("c", 2), (None, 7)))
@@ -62,7 +62,9 @@ def test_a_clustered_table_gives_the_wanted_rows_however_many_keys_are_asked_for
 def test_a_failed_write_leaves_the_table_and_earlier_frames_as_they_were(spark, warehouse):
     warehouse.replace(NOTES, notes(spark, ("a", 1)))
     before = warehouse.read(NOTES)
-    failing = spark.range(4).select(F.lit("x").alias("topic"), F.expr("if(id < 3, 1, raise_error('lost'))").alias("revision"))
+    failing = spark.range(4).select(
+        F.lit("x").alias("topic"), F.expr("if(id < 3, 1, raise_error('lost'))").alias("revision")
+    )
     with pytest.raises(Exception, match="lost"):
         warehouse.replace(NOTES, failing)
     write_rows(Path(warehouse.output, "notes", "000007-whole", "part-0.parquet"), NOTES, [("half written", 1)])
