@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +39,9 @@ def predict_losses(metrics: DataFrame, learn_until: date) -> DataFrame:
 
     n_losses, n_examples = training.selectExpr("count_if(had_loss)", "count(*)").first()
     if 0 < n_losses < n_examples:
-        model = LogisticRegression(regParam=0.02, tol=1e-4).fit(training)
-        scored = model.transform(later).withColumn("probability", vector_to_array(F.col("probability"))[1])
+        # With so few signals, reweighted least squares needs far fewer passes over the data than a gradient method.
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-2, predictionCol="probability")
+        scored = logistic.fit(training).transform(later)
     else:
         # With only one outcome there is nothing to tell apart; the smoothed loss rate is all that can be said.
         scored = later.withColumn("probability", F.lit((n_losses + 1) / (n_examples + 2)))

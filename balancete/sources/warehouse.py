@@ -12,6 +12,8 @@ Nothing is ever deleted; folders before the newest ``whole`` one can be expired.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,14 +45,18 @@ class Warehouse:
         self.spark = spark
         self.source = source.rstrip("/")
         self._output = output and output.rstrip("/")
+        self._choosing_output = threading.Lock()
 
     @property
     def output(self) -> str:
-        if self._output is None:
-            self._output = scratch_location(self.spark, "output")
+        """Where tables are written. A scratch location is chosen on first use, so that reading needs none."""
+        with self._choosing_output:
+            if self._output is None:
+                self._output = scratch_location(self.spark, "output")
         return self._output
 
     def source_location(self, table: Table) -> str:
+        """Where the table lies in the source folder."""
         return f"{self.source}/{table.name}.parquet"
 
     def is_written(self, table: Table) -> bool:
@@ -106,6 +112,7 @@ class Warehouse:
             self._write(table, _apply_changes(table, self.read(table), changes), version, _WHOLE)
 
     def _takes_changes(self, table: Table) -> bool:
+        """Whether the next upsert may write just its changes, rather than the whole table."""
         folders = self._current_folders(table)
         if not 0 < len(folders) <= MANY_CHANGE_FOLDERS:
             return False

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from balancete.concurrency import meanwhile
 from balancete.functions.numbers import finite
 from balancete.metrics import STANDARD_METRICS
 from balancete.operators.restatements import first_and_latest, resolve
@@ -30,20 +31,22 @@ from balancete.streaming.increments import feed, start
 _REQUIRED_STATEMENTS = sorted({metric.statement for metric in STANDARD_METRICS})
 
 
-def start_ingest_refresh(warehouse: Warehouse, filed: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Merge filed values into ``live_facts`` and recompute ``live_indicators`` for the companies that they touch.
-
-    The fact table starts from the statement store. Those facts have no filing date, so any filed value beats them.
-    """
+def _seed_live_facts(warehouse: Warehouse) -> None:
+    """Start ``live_facts`` from the statement store. Those facts have no filing date, so any filed value beats them."""
     if not warehouse.is_written(LIVE_FACTS):
         stored = stored_facts(warehouse.read(REPORTS), warehouse.read(LINES))
         unfiled = ["date(NULL) AS filing_date", "bigint(NULL) AS batch_id", "bigint(NULL) AS fact_id"]
         warehouse.replace(LIVE_FACTS, stored.selectExpr("*", *unfiled))
 
+
+def start_ingest_refresh(warehouse: Warehouse, filed: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Merge filed values into ``live_facts`` and recompute ``live_indicators`` for the companies that they touch."""
+    _seed_live_facts(warehouse)
+
     def apply(increment: DataFrame) -> None:
-        warehouse.upsert(LIVE_FACTS, resolve(increment, BY_FILING))
+        with meanwhile(warehouse.spark, lambda: warehouse.upsert(LIVE_FACTS, resolve(increment, BY_FILING))):
+            touched = materialize(increment.select("id_empresa").distinct(), "touched")
         # A restated value also moves later dates and can change the choice of label, so whole histories are redone.
-        touched = materialize(increment.select("id_empresa").distinct(), "touched")
         indicators = trailing_indicators(warehouse.read(LIVE_FACTS, within=touched))
         warehouse.upsert(LIVE_INDICATORS, indicators, clear=touched)
 
@@ -59,7 +62,9 @@ def stream_ingest_refresh(
 ) -> DataFrame:
     """Stream the filed values into the store and return the indicators of the companies that they touched."""
     warehouse = Warehouse(spark, source, output)
-    start_ingest_refresh(warehouse, feed(warehouse, FILED_FACTS, landing), interval).awaitTermination()
+    with meanwhile(spark, lambda: _seed_live_facts(warehouse)):
+        filed = feed(warehouse, FILED_FACTS, landing)
+    start_ingest_refresh(warehouse, filed, interval).awaitTermination()
     return warehouse.read(LIVE_INDICATORS)
 
 

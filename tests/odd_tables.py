@@ -176,7 +176,7 @@ class OddTables:
         found = []
         for company, year in itertools.product(COMPANIES, YEARS):
             dates = self._some([None, "x", f"{year}-12-31", *map(str, ENDS[10:14])], 4)
-            quarterly = [(reference, self._mostly(next(unused), None)) for reference in dates]
+            quarterly = [(end, self._mostly(next(unused), None)) for end in dates]
             found.append(documents.index(company, year, self._mostly([next(unused)], []), quarterly))
         for company in range(-1, 28):
             detail = {"code": self._pick(*NAMES), "dateQuotation": self._pick("5/2/2010", "31/02/2010", "", None)}
