@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.numbers import finite
-from balancete.operators.relational import greatest_id, lookup, union, with_new_ids
-from balancete.sources.scratch import materialize
+from balancete.operators.relational import lookup, union, with_new_ids
 from balancete.statements import BALANCE_SHEETS, FACT_KEY, REPORT_KEY
 
 
@@ -76,32 +75,36 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
     )
 
 
-def missing_reports(reports: DataFrame, facts: DataFrame) -> DataFrame:
-    """The reports that the facts need and the store lacks, with new ids and their first ``landed_at`` as audit time."""
+def needed_reports(reports: DataFrame, facts: DataFrame, after_id: Column) -> DataFrame:
+    """The reports that the facts belong in: the stored ones, and those marked ``is_new`` that must be inserted.
+
+    A new report gets an id above ``after_id`` and its first ``landed_at`` as audit time. Repeated reports count as
+    one, whose ``report`` is the lowest of their ids.
+    """
     needed = facts.groupBy(*REPORT_KEY).agg(F.min("landed_at").alias("ultima_atualizacao"))
-    missing = lookup(needed, reports.select(*REPORT_KEY), REPORT_KEY, "left_anti")
-    return with_new_ids(missing, REPORT_KEY, "id_relatorio", greatest_id(reports, "id_relatorio"))
+    stored = lookup(reports, needed, REPORT_KEY, "left_semi")
+    firsts = stored.groupBy(*REPORT_KEY).agg(F.min("id_relatorio").alias("report"))
+    new = with_new_ids(lookup(needed, firsts, REPORT_KEY, "left_anti"), REPORT_KEY, "id_relatorio", after_id)
+    return union(
+        lookup(stored, firsts, REPORT_KEY, "inner").selectExpr("*", "false AS is_new"),
+        new.selectExpr("*", "id_relatorio AS report", "true AS is_new"),
+    )
 
 
-def line_upserts(reports: DataFrame, lines: DataFrame, facts: DataFrame) -> DataFrame:
-    """The lines to write so that the store holds these facts, each with its ``merge_action``.
+def line_upserts(needed: DataFrame, lines: DataFrame, facts: DataFrame, after_id: Column) -> DataFrame:
+    """The lines to write so that the ``needed_reports`` hold these facts, each with its ``merge_action``.
 
-    The facts have distinct keys and their reports exist. A stored fact is overwritten in the very line that
-    ``stored_facts`` reads; any other gets a new line.
+    The facts have distinct keys. A stored fact is overwritten in the very line that ``stored_facts`` reads; any other
+    gets a new line with an id above ``after_id``.
     """
-    needed = lookup(reports, facts.select(*REPORT_KEY).distinct(), REPORT_KEY, "left_semi")
-    # Repeated reports count as one, under the lowest of their ids. Written out, the reports of a daily load are seen
-    # to be few, and the line table is only scanned for them instead of shuffled.
-    firsts = needed.groupBy(*REPORT_KEY).agg(F.min("id_relatorio").alias("report"))
-    touched = materialize(lookup(needed, firsts, REPORT_KEY, "inner"), "touched-reports")
     line_key = ["report", "descricao"]
     stored = (
-        lines.join(touched, "id_relatorio")
+        lines.join(needed, "id_relatorio")
         .groupBy(*line_key)
         .agg(F.expr("min(id_dado) AS stored_line"), F.expr("min_by(id_relatorio, id_dado) AS stored_report"))
     )
-    placed = lookup(facts, touched.where("id_relatorio = report"), REPORT_KEY, "inner").join(stored, line_key, "left")
-    return with_new_ids(placed, line_key, "new_line", greatest_id(lines, "id_dado")).selectExpr(
+    placed = lookup(facts, needed.where("id_relatorio = report"), REPORT_KEY).join(stored, line_key, "left")
+    return with_new_ids(placed, line_key, "new_line", after_id).selectExpr(
         "nvl(stored_line, new_line) AS id_dado",
         "nvl(stored_report, report) AS id_relatorio",
         "descricao",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from balancete.operators.companies import resolve_issuers
 from balancete.operators.filings import Landed
 from balancete.operators.listing import read_listing_pages
-from balancete.operators.store import keyed_lines, of_companies
+from balancete.operators.store import keyed_lines
 from balancete.operators.trailing import trailing_indicators
 from balancete.sites import DEFAULT_SITES, Sites
 from balancete.sources.scratch import materialize
@@ -25,7 +25,11 @@ from balancete.sources.warehouse import Warehouse
 
 def stored_lines(warehouse: Warehouse, companies: DataFrame | None = None) -> DataFrame:
     """The store's lines with their fact keys, optionally of some companies only."""
-    return keyed_lines(of_companies(warehouse.read(REPORTS), companies), warehouse.read(LINES))
+    if companies is None:
+        return keyed_lines(warehouse.read(REPORTS), warehouse.read(LINES))
+    # Written out, the reports of a few companies are seen to be few, and lines are scanned for them without a shuffle.
+    reports = materialize(warehouse.read(REPORTS, within=companies.select("id_empresa")), "reports")
+    return keyed_lines(reports, warehouse.read(LINES, within=reports.select("id_relatorio")))
 
 
 def computed_indicators(warehouse: Warehouse) -> DataFrame:

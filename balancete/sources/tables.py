@@ -220,7 +220,7 @@ FILING_STATUS = Table(
 FETCH_ATTEMPTS = Table(
     "fetch_attempts",
     "url string, attempt int, kind string, hour_start timestamp_ntz, status int, n_bytes bigint",
-    ("kind", "hour_start", "url", "attempt"),
+    ("url", "attempt"),
 )
 FETCH_HEALTH = Table(
     "fetch_health",

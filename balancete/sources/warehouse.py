@@ -17,7 +17,7 @@ import threading
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.operators.relational import latest, lookup
+from balancete.operators.relational import greatest_id, latest, lookup
 from balancete.sources import files
 from balancete.sources.scratch import scratch_location
 from balancete.sources.tables import Table
@@ -66,22 +66,29 @@ class Warehouse:
     def read(self, table: Table, within: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame.
 
-        ``within`` holds values of some key columns. Only matching rows are read, and only their changes are applied.
+        ``within`` holds values of columns that never change for a key. Only matching rows are read, so that applying
+        the changes costs in proportion to them and not to the table.
         """
-        folders = self._current_folders(table) or self._source_folders(table)
-        if not folders:
-            return self.spark.createDataFrame([], table.schema).limit(0)
+        folders = self._readable_folders(table)
         likely = _scan_filter(table, within)
 
         def narrowed(rows: DataFrame) -> DataFrame:
             return rows if within is None else lookup(rows.where(likely), within, within.columns, "left_semi")
 
-        whole = narrowed(self.spark.read.schema(table.schema).parquet(folders[0]))
-        if len(folders) == 1:
+        whole = narrowed(self._scan(table.schema, folders[:1]))
+        if len(folders) <= 1:
             return whole
-        changes = self.spark.read.schema(f"{table.schema}, _version int, _removed boolean").parquet(*folders[1:])
+        changes = self._scan(f"{table.schema}, _version int, _removed boolean", folders[1:])
         return _apply_changes(table, whole, narrowed(changes))
 
+    def read_unmerged(self, table: Table) -> DataFrame:
+        """A plain scan of the table's rows, possibly along with some that have since been replaced or removed."""
+        return self._scan(table.schema, self._readable_folders(table))
+
+    def greatest_id(self, table: Table) -> Column:
+        """The greatest value of the table's key column so far, or 0."""
+        return greatest_id(self.read_unmerged(table), table.key[0])
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         self._write(table, rows.selectExpr(*table.columns), self._next_version(table), _WHOLE)
@@ -98,7 +105,7 @@ class Warehouse:
 
         The keys in ``clear`` lose their stored rows even where ``rows`` brings none.
         """
-        if not (self._current_folders(table) or self._source_folders(table)):
+        if not self._readable_folders(table):
             self.replace(table, rows)
             return
         version = self._next_version(table)
@@ -121,6 +128,12 @@ class Warehouse:
         whole, *changes = (files.size_of(self.spark, folder) for folder in folders)
         return sum(changes) < LARGE_CHANGE_SHARE * whole
 
+    def _scan(self, schema: str, folders: list[str]) -> DataFrame:
+        if folders:
+            return self.spark.read.schema(schema).parquet(*folders)
+        # The limit tells the optimizer that there are no rows, so it drops the joins with them.
+        return self.spark.createDataFrame([], schema).limit(0)
+
     def _write(self, table: Table, rows: DataFrame, version: int, kind: str) -> None:
         if table.clustered and kind == _WHOLE:
             rows = rows.orderBy(*table.key)
@@ -148,7 +161,10 @@ class Warehouse:
                     break
         return current
 
-    def _source_folders(self, table: Table) -> list[str]:
+    def _readable_folders(self, table: Table) -> list[str]:
+        """The current folders or, if the table was never written, its place in the source."""
+        if current := self._current_folders(table):
+            return current
         location = self.source_location(table)
         if table.landed or files.exists(self.spark, location):
             return [location]

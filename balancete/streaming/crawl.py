@@ -41,11 +41,11 @@ def _update_unreadable(warehouse: Warehouse, urls: DataFrame) -> None:
 
 def _update_facts(warehouse: Warehouse, urls: DataFrame, sites: Sites) -> None:
     """Redo the facts of every filing that has one of these URLs or links to one."""
-    filing_pages = under(warehouse.read(LIVE_PAGES), sites.filing_page).select("url", "links")
     own_and_linked = "array_append(nvl(links.statement_url, array()), url)"
+    filing_pages = under(warehouse.read_unmerged(LIVE_PAGES), sites.filing_page)
     reach = filing_pages.selectExpr("url AS filing_url", f"explode({own_and_linked}) AS url")
-    changed = lookup(reach, urls, ["url"], "left_semi").selectExpr("filing_url AS url")
-    touched = materialize(filing_pages.join(changed, "url", "left_semi"), "touched")
+    changed = lookup(reach, urls, ["url"], "left_semi").selectExpr("filing_url AS url").distinct()
+    touched = warehouse.read(LIVE_PAGES, within=materialize(changed, "touched"))
 
     links = pages.statement_links(touched, STATEMENTS)
     linked = warehouse.read(LIVE_PAGES, within=links.selectExpr("statement_url AS url").distinct())
