@@ -1,7 +1,7 @@
 """Picking elements, attributes and text out of HTML with Spark's regular expressions, so pages stay in the JVM.
 
 Tag case, quote style, attribute order and omitted end tags do not matter. Repetition in the patterns is possessive,
-which keeps matching linear and off the stack however long a page is.
+so a long page causes neither backtracking nor deep recursion.
 """
 
 from __future__ import annotations

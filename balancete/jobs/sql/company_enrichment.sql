@@ -1,6 +1,6 @@
 WITH detailed AS (
-    SELECT id_empresa, nome_empresa, coalesce(e.ticker, d.ticker) AS ticker, coalesce(e.data_ipo, d.data_ipo) AS data_ipo,
-           url_imagem,
+    SELECT id_empresa, nome_empresa, coalesce(e.ticker, d.ticker) AS ticker,
+           coalesce(e.data_ipo, d.data_ipo) AS data_ipo, url_imagem,
            CASE WHEN e.ticker IS NOT NULL AND e.data_ipo IS NOT NULL AND url_imagem IS NOT NULL THEN 'complete'
                 WHEN NOT found THEN 'lookup_failed'
                 WHEN e.data_ipo IS NULL AND bad_date THEN 'bad_date'

@@ -9,7 +9,9 @@ WITH inputs AS (
 SELECT id_empresa, nome_empresa, data_inicio, data_fim,
        coalesce(COLUMNS(* EXCLUDE (id_empresa, nome_empresa, data_inicio, data_fim)), 0)
 FROM (
-    PIVOT (SELECT * FROM report_lines JOIN empresa USING (id_empresa) LEFT JOIN inputs USING (tipo_relatorio, descricao))
+    PIVOT (
+        SELECT * FROM report_lines JOIN empresa USING (id_empresa) LEFT JOIN inputs USING (tipo_relatorio, descricao)
+    )
     ON metric IN (
         'receita_liquida', 'ebit', 'resultado_liquido', 'participacao_nao_controladora', 'lucro_liquido', 'deprec',
         'ativo_total', 'passivo_circulante', 'total_emprestimos_e_financiamentos', 'caixa_e_equivalentes',

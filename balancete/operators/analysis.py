@@ -11,6 +11,7 @@ from balancete.operators.companies import with_segment
 from balancete.operators.relational import latest, lookup
 from balancete.operators.series import is_main_line, years_apart
 from balancete.operators.store import is_balance_sheet
+from balancete.sources.scratch import materialize
 from balancete.statements import FACT_KEY, INCOME, PERIOD_KEY
 
 # Trailing indicators are zero-filled, so a row is only meaningful if it has both revenue and assets.
@@ -93,9 +94,9 @@ def quality_streaks(
 def common_sizes(facts: DataFrame) -> DataFrame:
     """Balance-sheet lines as a fraction of total assets, and income lines as a fraction of revenue."""
     lines = facts.withColumn("is_balance", is_balance_sheet()).where(f"is_balance OR tipo_relatorio = '{INCOME}'")
-    bases = lines.where(is_main_line(TOTAL_ASSETS) | is_main_line(REVENUE))
     key = [*PERIOD_KEY, "is_balance"]
-    return lookup(lines, bases.selectExpr(*key, "valor AS base_valor"), key).selectExpr(
+    bases = lines.where(is_main_line(TOTAL_ASSETS) | is_main_line(REVENUE)).selectExpr(*key, "valor AS base_valor")
+    return lookup(lines, materialize(bases, "bases"), key).selectExpr(
         *FACT_KEY, "valor", "base_valor", "try_divide(valor, base_valor) AS fraction"
     )
 

@@ -12,6 +12,7 @@ from balancete.operators.relational import latest, lookup, union
 from balancete.operators.restatements import LOAD_ORDER, newest_loads
 from balancete.operators.series import is_main_line, metric_series
 from balancete.operators.store import is_balance_sheet
+from balancete.sources.scratch import materialize
 from balancete.statements import FILING_KEY, INCOME, PERIOD_KEY, REPORT_KEY
 
 # Filed amounts are rounded, so totals may be off by this much.
@@ -35,7 +36,7 @@ def _problems(rows: DataFrame, id_column: str, repeated: str, checks: dict[str,
 def _with_first_id(rows: DataFrame, candidates: DataFrame, key: list[str], id_column: str) -> DataFrame:
     """Add the lowest id of the row's key wherever several candidates share that key."""
     groups = candidates.groupBy(*key).agg(F.min(id_column).alias("first_id"), F.count("*").alias("n_rows"))
-    return lookup(rows, groups.where("n_rows > 1"), key)
+    return lookup(rows, materialize(groups.where("n_rows > 1"), "repeated-keys"), key)
 
 
 def integrity_problems(companies: DataFrame, reports: DataFrame, lines: DataFrame) -> DataFrame:

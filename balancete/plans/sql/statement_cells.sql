@@ -12,7 +12,8 @@ WITH found AS (
     ] AS lines
     FROM found
 ), split AS (
-    SELECT url, masks, masked, if(sectioned, regexp_extract_all(head, '(?is)<th[^>]*>(.*?)</th>', 1), lines[1]) AS headers,
+    SELECT url, masks, masked,
+           if(sectioned, regexp_extract_all(head, '(?is)<th[^>]*>(.*?)</th>', 1), lines[1]) AS headers,
            if(sectioned, lines, lines[2:]) AS data_rows
     FROM parsed
 ), cells AS (

@@ -6,7 +6,8 @@ WITH menus AS (
 )
 SELECT url AS filing_url, translate(regexp_replace(choice, '<[^>]*>', '', 'g'), masks, masked) AS title,
        'https://filings.example/' || arg_max(
-           replace(translate(regexp_extract(choice, '(?i) value=["'']([^"'']*)', 1), masks, masked), ' ', '%20') || token,
+           replace(translate(regexp_extract(choice, '(?i) value=["'']([^"'']*)', 1), masks, masked), ' ', '%20')
+               || token,
            pos
        ) AS statement_url
 FROM menus, unnest(regexp_extract_all(menu, '(?is)<option[^>]* value=.*?</option>')) WITH ORDINALITY AS o(choice, pos)

@@ -51,6 +51,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and continue from a written copy.
 
     Compared with a cache this cuts the lineage, survives the loss of executors and tells the optimizer the true size.
+    The last matters for a summary that is joined back to its large input: if it turns out small, the input is not
+    shuffled at all.
     """
     spark = rows.sparkSession
     location = scratch_location(spark, purpose)

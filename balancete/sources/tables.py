@@ -15,7 +15,8 @@ class Table:
     ``schema`` lists its columns, separated by a comma and a space. An upsert replaces the rows that share a ``key``,
     unless there is a ``precedence``: then the row with the greatest such values stands, whenever it was written.
     A ``landed`` table is delivered by another system and must exist; all others start out empty. A ``clustered`` one
-    is kept in key order, so that the rows of a few companies can be read without scanning the rest.
+    is kept in key order, so that the rows of a few companies can be read without scanning the rest. One that is
+    ``always_whole`` is rewritten by every upsert, so that its newest folder can be read as plain Parquet.
     """
 
     name: str
@@ -24,6 +25,7 @@ class Table:
     precedence: tuple[str, ...] = ()
     landed: bool = False
     clustered: bool = False
+    always_whole: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -80,12 +82,6 @@ LISTING_PAGES = Table(
     ("snapshot_id", "page_number"),
     landed=True,
 )
-CATALOGUE = Table(
-    "catalogue",
-    "listing_pos bigint, issuing_company string, code_cvm bigint, trading_name string, segmento string",
-    ("listing_pos",),
-    landed=True,
-)
 INGEST_REQUESTS = Table(
     "ingest_requests",
     "request_id bigint, issuer string, fiscal_year int, statement_title string, requested_at timestamp_ntz",
@@ -107,6 +103,13 @@ CUSTOM_METRICS = Table(
     landed=True,
 )
 
+# The issuer listing in use.
+CATALOGUE = Table(
+    "catalogue",
+    "listing_pos bigint, issuing_company string, code_cvm bigint, trading_name string, segmento string",
+    ("listing_pos",),
+)
+
 # The statement store.
 COMPANIES = Table(
     "empresa", "id_empresa bigint, nome_empresa string, ticker string, data_ipo date, url_imagem string", (
@@ -136,8 +139,8 @@ LEGACY_REPORTS = replace(REPORTS, name="legacy_relatorio")
 LEGACY_LINES = replace(LINES, name="legacy_dados_relatorio")
 
 # Published for other consumers.
-EXPORTED_REPORTS = replace(REPORTS, name="export_relatorio")
-EXPORTED_LINES = replace(LINES, name="export_dados_relatorio")
+EXPORTED_REPORTS = replace(REPORTS, name="export_relatorio", always_whole=True)
+EXPORTED_LINES = replace(LINES, name="export_dados_relatorio", always_whole=True)
 PERIOD_VIEW = Table(
     "period_indicators",
     f"id_empresa bigint, nome_empresa string, data_inicio date, data_fim date, {_doubles(VIEW_MEASURES)}",

@@ -85,9 +85,9 @@ class Warehouse:
         """A plain scan of the table's rows, possibly along with some that have since been replaced or removed."""
         return self._scan(table.schema, self._readable_folders(table))
 
-    def greatest_id(self, table: Table) -> Column:
-        """The greatest value of the table's key column so far, or 0."""
-        return greatest_id(self.read_unmerged(table), table.key[0])
+    def greatest_id(self, table: Table, id_column: str) -> Column:
+        """The greatest id in a column so far, or 0, as a scalar subquery."""
+        return greatest_id(self.read_unmerged(table), id_column)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -121,7 +121,7 @@ class Warehouse:
     def _takes_changes(self, table: Table) -> bool:
         """Whether the next upsert may write just its changes, rather than the whole table."""
         folders = self._current_folders(table)
-        if not 0 < len(folders) <= MANY_CHANGE_FOLDERS:
+        if table.always_whole or not 0 < len(folders) <= MANY_CHANGE_FOLDERS:
             return False
         if len(folders) <= FEW_CHANGE_FOLDERS:
             return True

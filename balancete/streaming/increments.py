@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,19 +30,28 @@ _STATE_SETTINGS = {
 
 
 def landing_stream(spark: SparkSession, folder: str, table: Table, files_per_increment: int = 1000) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream of the table's rows."""
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_increment).parquet(folder)
+    """The Parquet files that appear in a folder or below it, as a stream of the table's rows."""
+    reader = spark.readStream.schema(table.schema).options(
+        maxFilesPerTrigger=files_per_increment,
+        # By default Spark ignores a file that was written over a week before the newest one it has seen.
+        maxFileAge="36500d",
+        # Without partition discovery a checkpoint is not tied to one folder, so a stream can go live after a replay.
+        recursiveFileLookup=True,
+    )
+    return reader.parquet(folder)
 
 
 def replay(warehouse: Warehouse, table: Table, increments: int = REPLAY_INCREMENTS) -> DataFrame:
     """A whole source table as a stream of several increments, to backfill a stream's tables.
 
-    A table of many files is streamed where it lies. One of a few files is first copied into smaller ones; if that copy
-    was interrupted it is made again, as repeated rows do no harm.
+    A table of many files is streamed where it lies. One of a few files, or with columns in its folder names, is first
+    copied into suitable files. If that copy was interrupted it is made again, as repeated rows do no harm.
     """
     spark, rows = warehouse.spark, warehouse.read(table)
     folder = warehouse.source_location(table)
-    if len(rows.inputFiles()) < 2 * increments:
+    stored = rows.inputFiles()
+    is_partitioned = any("=" in PurePosixPath(file).parent.name for file in stored)
+    if is_partitioned or len(stored) < 2 * increments:
         folder = f"{warehouse.output}/replay/{table.name}"
         if not files.exists(spark, f"{folder}/_SUCCESS"):
             rows_per_file = math.ceil(rows.count() / (increments * _FILES_PER_REPLAYED_INCREMENT))

@@ -3,16 +3,39 @@
 import math
 from datetime import timedelta
 
-from balancete.jobs.store import fact_upsert, merge_into_store, report_registration, store_export
-from balancete.operators import restatements, store
+from balancete.jobs.store import (
+    fact_upsert,
+    merge_into_store,
+    prepare_merge,
+    report_registration,
+    store_after_merge,
+    store_export,
+)
+from balancete.operators import relational, restatements, store
 from balancete.sources import tables
 from balancete.sources.warehouse import Warehouse
 from balancete.statements import ASSETS, FACT_KEY, REPORT_KEY
-from tests.support import FACT_SCHEMA, NOON, assert_rows, day, filed_value, frame, rows_of, specified_rows, write_source
+from tests.support import (
+    FACT_SCHEMA,
+    NOON,
+    assert_rows,
+    day,
+    filed_value,
+    frame,
+    rows_of,
+    specified_rows,
+    store_of,
+    write_source,
+)
 
 END = day("2022-12-31")
 
 
+def incoming(spark, *labels):
+    facts = [(1, ASSETS, None, END, label, 3.0, NOON) for label in labels]
+    return frame(spark, f"{FACT_SCHEMA}, landed_at timestamp_ntz", facts)
+
+
 def test_a_reloaded_old_filing_wins_by_arrival_but_not_by_filing(spark):
     filed = frame(
         spark,
@@ -68,11 +91,28 @@ def test_a_merge_overwrites_the_line_that_is_read_even_in_a_repeated_report(spar
         tables.LINES: [(1, 2, "Total", 1.0), (2, 1, "Total", 2.0)],
     }
     warehouse = Warehouse(spark, write_source(tmp_path, contents))
-    incoming = [(1, ASSETS, None, END, "Total", 3.0, NOON)]
-    merge_into_store(warehouse, frame(spark, f"{FACT_SCHEMA}, landed_at timestamp_ntz", incoming))
+    merge_into_store(warehouse, incoming(spark, "Total"))
     assert_rows(warehouse.read(tables.LINES), [(1, 2, "Total", 3), (2, 1, "Total", 2)])
 
 
+def test_a_new_report_does_not_adopt_orphaned_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "ID_LANES", 1)
+    warehouse = Warehouse(spark, write_source(tmp_path, {tables.LINES: [(1, 1, "Orphan", 1.0)]}))
+    merged = store_after_merge(warehouse, merge_into_store(warehouse, incoming(spark, "Total")))
+    assert rows_of(merged, "descricao", "merge_action") == [("Total", "inserted")]
+
+
+def test_a_merge_stopped_between_reports_and_lines_ends_like_an_unbroken_one(spark, tmp_path):
+    source = write_source(tmp_path, store_of([(2, ASSETS, None, END, "Total", 1.0)]))
+    facts = incoming(spark, "Total", "Caixa")
+    unbroken, stopped = Warehouse(spark, source), Warehouse(spark, source)
+    prepare_merge(stopped, facts)
+    for warehouse in (unbroken, stopped):
+        merge_into_store(warehouse, facts)
+    for table in (tables.REPORTS, tables.LINES):
+        assert rows_of(stopped.read(table)) == rows_of(unbroken.read(table))
+
+
 def test_export_holds_the_resolved_facts_under_the_same_ids_on_every_run(spark, small_source):
     exported = store_export(spark, small_source)
     columns = [*FACT_KEY, "valor"]

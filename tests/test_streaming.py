@@ -1,6 +1,7 @@
 """Streams fed one file at a time, restarted after each, with late and repeated rows."""
 
 import itertools
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -137,3 +138,12 @@ def test_a_replay_delivers_every_row_once_in_several_increments(spark, tmp_path,
         start(warehouse, "ids", stream, lambda rows: increments.append(rows_of(rows, "payload_id"))).awaitTermination()
     assert len(increments) == 3
     assert sorted(itertools.chain(*increments)) == [(number,) for number in range(60)]
+
+
+def test_a_stream_goes_live_after_a_backfill_and_takes_even_old_files(spark, tmp_path):
+    source = write_source(tmp_path / "source", {tables.API_RESPONSES: [response("a", "x")]})
+    output, landing = str(tmp_path / "output"), tmp_path / "landing"
+    crawl.stream_fetch_health(spark, source, output)
+    write_rows(landing / "old.parquet", tables.API_RESPONSES, [response("a", "x"), response("b", "x")])
+    os.utime(landing / "old.parquet", (1e9, 1e9))
+    assert rows_of(crawl.stream_fetch_health(spark, source, output, str(landing)), "n_attempts") == [(2,)]
