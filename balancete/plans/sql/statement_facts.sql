@@ -2,9 +2,8 @@ WITH lines AS (
     SELECT statement_url, row_pos, list(cell ORDER BY col_pos) AS cells FROM statement_cells GROUP BY ALL
 ), amounts AS (
     SELECT *, cells[label_pos + 1] AS wording, replace(replace(cells[col_pos + 1], '.', ''), ',', '.') AS amount,
-           row_number(
-               ) OVER (PARTITION BY filing_url, title, col_pos, cells[label_pos + 1] ORDER BY row_pos) - 1 AS see
-           )
+           row_number() OVER (PARTITION BY filing_url, title, col_pos, cells[label_pos + 1] ORDER BY row_pos) - 1
+               AS seen
     FROM statement_columns JOIN lines USING (statement_url)
 )
 SELECT filing_url, title AS tipo_relatorio, row_pos, col_pos, cells[code_pos + 1] AS conta,
