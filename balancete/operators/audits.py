@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.dates import is_quarter_end, quarter_number
-from balancete.metrics import FLOW_METRICS, STANDARD_METRICS
+from balancete.metrics import FLOW_METRICS, METRIC_NAMES, STANDARD_METRICS
 from balancete.operators.periods import period_inputs, period_view, strict_indicators
 from balancete.operators.relational import union
-from balancete.operators.series import discrete_quarters, metric_facts, metric_list, metric_series
+from balancete.operators.series import discrete_quarters, metric_list, metric_series, metrics_by_period
 from balancete.operators.store import keyed_lines
 from balancete.operators.trailing import metric_values, trailing_indicators
 
@@ -68,21 +68,23 @@ def reconcile_families(
 
 def metric_coverage(facts: DataFrame) -> DataFrame:
     """Per company and metric: the dates filed under any label, and those lost because one label serves all history."""
-    dates = union(
-        metric_facts(facts).selectExpr("id_empresa", "metric", "priority", "data_fim", "false AS kept"),
-        metric_series(facts).selectExpr("id_empresa", "metric", "priority", "data_fim", "true AS kept"),
+    cells = ", ".join(
+        f"'{name}', priority_{n}, filed_{n}, value_{n} IS NOT NULL" for n, name in enumerate(METRIC_NAMES)
     )
     counts = (
-        dates.groupBy("id_empresa", "metric", "data_fim")
-        .agg(F.expr("min(priority) AS priority"), F.expr("bool_or(kept) AS kept"))
-        .groupBy("id_empresa", "metric")
-        .agg(F.expr("min(priority) AS chosen_priority"), F.expr("count(*) AS filed"), F.expr("count_if(kept) AS kept"))
+        metrics_by_period(facts, STANDARD_METRICS)
+        .selectExpr("id_empresa", "data_fim", f"stack({len(METRIC_NAMES)}, {cells}) AS (metric, priority, filed, kept)")
+        .where("filed")
+        .groupBy("id_empresa", "metric", "priority", "data_fim")
+        .agg(F.expr("bool_or(kept) AS kept"))
+        .groupBy("id_empresa", "metric", "priority")
+        .agg(F.expr("count(*) AS filed"), F.expr("count_if(kept) AS kept"))
     )
     expected = facts.select("id_empresa").distinct().select("id_empresa", F.inline(metric_list(STANDARD_METRICS)))
     return expected.join(counts, ["id_empresa", "metric"], "left").selectExpr(
         "id_empresa",
         "metric",
-        "chosen_priority",
+        "priority AS chosen_priority",
         "nvl(filed, 0) AS dates_filed",
         "nvl(kept, 0) AS dates_kept",
         "nvl(filed - kept, 0) AS dates_lost",

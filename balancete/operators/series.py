@@ -83,7 +83,8 @@ def metrics_by_period(facts: DataFrame, metrics: Registry, by: Sequence[str] = C
     """``lines_by_period`` with the n-th metric in ``value_n``, and the label that it came from in ``priority_n``.
 
     The best label that a company ever used serves its whole history; other labels never fill its gaps. Financial
-    investments count only where they are stored without a start.
+    investments count only where they are stored without a start. ``filed_n`` says whether the period has any label
+    of the metric at all.
 
     ``by`` names what identifies a history, for callers that keep several per company. The result is partitioned by
     it, and the calculations that follow need no further shuffle. However many lines and reloads a company has, it is
@@ -94,13 +95,12 @@ def metrics_by_period(facts: DataFrame, metrics: Registry, by: Sequence[str] = C
     for number, metric in enumerate(metrics):
         columns = {priority: f"line_{lines.index(line)}" for priority, line in metric.lines.items()}
         best_filed = _first_case({f"{column} IS NOT NULL": priority for priority, column in columns.items()}, "int")
-        if len(columns) > 1:
-            best_filed = f"min({best_filed}) OVER (PARTITION BY {', '.join(by)})"
+        best_ever = f"min({best_filed}) OVER (PARTITION BY {', '.join(by)})" if len(columns) > 1 else best_filed
         by_priority = {f"priority_{number} = {priority}": column for priority, column in columns.items()}
         value = _first_case(by_priority, "double")
         if metric.name == INVESTMENTS.name:
             value = f"if(data_inicio IS NULL, {value}, NULL)"
-        priorities.append(f"{best_filed} AS priority_{number}")
+        priorities += [f"{best_ever} AS priority_{number}", f"{best_filed} IS NOT NULL AS filed_{number}"]
         values.append(f"{value} AS value_{number}")
     periods = lines_by_period(with_metric_labels(facts, metrics), lines, by).repartition(*by)
     return periods.selectExpr("*", *priorities).selectExpr("*", *values)

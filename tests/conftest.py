@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from balancete.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import OddTables
+from tests.support import write_source
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +34,13 @@ def small_source() -> str:
 @pytest.fixture(scope="session")
 def source() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_source(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_source(tmp_path_factory.mktemp("odd"), OddTables(seed=2).contents())
+
+
+@pytest.fixture(params=["source", "odd_source"])
+def any_source(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)

@@ -9,15 +9,16 @@ from balancete.plans.quality import filing_volume_profile
 from tests.support import assert_rows, clipped, run_sql, specified_rows
 
 
-def test_quantiles_are_values_of_nearly_the_right_rank(spark, source):
+def test_quantiles_are_values_of_nearly_the_right_rank(spark, any_source):
     ratios = ["roic", "roe", "margem_ebit", "divida_liquida_ebitda"]
     groups = defaultdict(list)
-    for date, revenue, *values in specified_rows(source, "ttm_indicators", ["data_fim", "receita_liquida", *ratios]):
+    indicators = specified_rows(any_source, "ttm_indicators", ["data_fim", "receita_liquida", *ratios])
+    for date, revenue, *values in indicators:
         for name, value in zip(ratios, values):
             if revenue > 0 and value is not None:
                 bisect.insort(groups[date, name], value)
 
-    found = indicator_quantiles(spark, source).collect()
+    found = indicator_quantiles(spark, any_source).collect()
     assert {(row.data_fim, row.indicator): row.n_values for row in found} == {
         key: len(xs) for key, xs in groups.items()
     }
@@ -26,25 +27,27 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, source):
         assert min(abs(rank - percentile / 100 * row.n_values) for rank in ranks) <= 0.01 * row.n_values + 1
 
 
-def test_volume_estimates_are_close(spark, source):
+def test_volume_estimates_are_close(spark, any_source):
     exact = run_sql(
-        source,
+        any_source,
         """SELECT tipo_relatorio, year(filing_date), count(*), count(DISTINCT id_empresa), count(DISTINCT descricao),
                   count(DISTINCT (id_empresa, data_inicio, data_fim, descricao))
            FROM filed_facts GROUP BY tipo_relatorio, ROLLUP (year(filing_date))""",
     ).fetchall()
-    found = {row[:2]: row[2:] for row in filing_volume_profile(spark, source).collect()}
+    found = {row[:2]: row[2:] for row in filing_volume_profile(spark, any_source).collect()}
     assert len(found) == len(exact)
     for title, year, n_rows, *distinct in exact:
         assert found[title, year][0] == n_rows
         assert all(abs(estimate - n) <= max(2, 0.05 * n) for estimate, n in zip(found[title, year][1:], distinct))
 
 
-def test_segment_margins_are_clipped_per_segment_and_year(spark, source):
-    segments = dict(specified_rows(source, "company_segments", ["id_empresa", "segmento"]))
+def test_segment_margins_are_clipped_per_segment_and_year(spark, any_source):
+    segments = dict(specified_rows(any_source, "company_segments", ["id_empresa", "segmento"]))
     columns = ["id_empresa", "data_fim", "receita_liquida", "margem_ebit"]
     groups = defaultdict(list)
-    for company, date, revenue, margin in specified_rows(source, "ttm_indicators", columns):
+    for company, date, revenue, margin in specified_rows(any_source, "ttm_indicators", columns):
         if revenue > 0 and segments.get(company) is not None:
             groups[segments[company], date.year].append(margin)
-    assert_rows(clipped_segment_margins(spark, source), [(*key, *clipped(margins)) for key, margins in groups.items()])
+    assert_rows(
+        clipped_segment_margins(spark, any_source), [(*key, *clipped(margins)) for key, margins in groups.items()]
+    )

@@ -1,15 +1,16 @@
 """The learned queries: accuracy on held-out data, no peeking, and sensible answers without training data."""
 
+import itertools
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from balancete.models import account_groups, anomalies, forecast, peers
+from balancete.metrics import METRIC_NAMES
+from balancete.models import account_groups, anomalies, forecast, losses, peers
 from balancete.plans import learning
-from balancete.plans.indicators import discrete_quarters
 from balancete.sources.tables import CATALOGUE, FILED_FACTS
 from balancete.statements import ASSETS, INCOME, LIABILITIES
 from tests.support import NOON, assert_rows, filed_value, frame, rows_of, specified_rows
@@ -20,22 +21,51 @@ def profiles(source):
     return {company: np.clip(point, -1, 1) for company, *point in rows if None not in point}
 
 
+def error_against_baseline(found):
+    errors = {name: ((found[name] - found.actual).abs() / found.actual).median() for name in ("forecast", "baseline")}
+    return errors["forecast"] / errors["baseline"]
+
+
 def test_revenue_forecast_beats_last_years_quarter(spark, source):
     found = learning.revenue_forecast(spark, source).toPandas()
-    errors = {name: ((found[name] - found.actual).abs() / found.actual).median() for name in ("forecast", "baseline")}
     assert len(found) >= 100 and found.quarter_end.min() > date(2022, 12, 31) and (found.forecast > 0).all()
-    assert errors["forecast"] <= 0.75 * errors["baseline"]
+    assert error_against_baseline(found) <= 0.75
+
+
+def test_revenue_forecast_learns_despite_odd_quarters_and_never_looks_ahead(spark):
+    # Made-up seasonal revenue with steady growth, in which some quarters are negative, zero or in the wrong unit.
+    generator = random.Random(7)
+    ends = [date(year, month, 1) - timedelta(days=1) for year in range(2019, 2025) for month in (1, 4, 7, 10)]
+    rows, expected = [], []
+    for company in range(60):
+        growth, seasons = generator.uniform(0.95, 1.08), [generator.uniform(0.9, 1.1) for _ in range(4)]
+        errors = generator.choices([1, -1, 0, 1000], weights=[97, 1, 1, 1], k=len(ends))
+        values = [100 * growth**n * seasons[n % 4] * error for n, error in enumerate(errors)]
+        rows += [(company, "receita_liquida", end, value) for end, value in zip(ends, values)]
+        later = [n for n, end in enumerate(ends) if end.year > 2022 and min(values[n - 4 : n + 1]) > 0]
+        expected += [(company, ends[n], values[n], values[n - 4]) for n in later]
+    quarters = frame(spark, "id_empresa bigint, metric string, quarter_end date, valor double", rows)
+
+    forecasts = forecast.forecast_revenue(quarters, date(2022, 12, 31))
+    assert_rows(forecasts.drop("forecast"), expected)
+    assert error_against_baseline(forecasts.toPandas()) <= 0.5
 
-
-def test_revenue_forecast_ignores_its_own_and_later_quarters(spark, small_source):
-    quarters = discrete_quarters(spark, small_source)
     altered = quarters.withColumn("valor", F.expr("if(quarter_end >= '2023-06-30', valor * 1.2, valor)"))
-    first, second = (
-        forecast.forecast_revenue(given, date(2022, 12, 31)).where("quarter_end <= '2023-06-30'").drop("actual")
-        for given in (quarters, altered)
+    unaffected = forecast.forecast_revenue(altered, date(2022, 12, 31)).where("quarter_end <= '2023-06-30'")
+    assert_rows(unaffected.drop("actual"), forecasts.where("quarter_end <= '2023-06-30'").drop("actual").collect())
+
+
+def test_loss_model_copes_with_missing_metrics_and_perfectly_separate_outcomes(spark):
+    schema = "id_empresa bigint, data_fim date, " + ", ".join(f"{name} double" for name in METRIC_NAMES)
+    rows = []
+    for company, year in itertools.product(range(12), range(2019, 2024)):
+        figures = {"lucro_liquido": None if company == 0 else (-1) ** company, "receita_liquida": company % 3}
+        rows.append((company, date(year, 12, 31), *map(figures.get, METRIC_NAMES)))
+    predicted = losses.predict_losses(frame(spark, schema, rows), date(2021, 12, 31))
+    assert_rows(
+        predicted.selectExpr("id_empresa", "had_loss", "probability > 0.5 AS likely"),
+        [(company, company % 2 == 1, company % 2 == 1) for company in range(1, 12)],
     )
-    assert not first.where("quarter_end = '2023-06-30'").isEmpty()
-    assert_rows(first, second.collect())
 
 
 def test_without_training_data_the_models_fall_back(spark, small_source):
@@ -58,9 +88,9 @@ def test_loss_probabilities_rank_later_losses_first(spark, source):
     assert_rows(predicted.drop("probability"), expected)
 
     found = predicted.toPandas()
-    losses, profits = found.probability[found.had_loss].to_numpy(), found.probability[~found.had_loss].to_numpy()
+    lost, earned = found.probability[found.had_loss].to_numpy(), found.probability[~found.had_loss].to_numpy()
     assert found.probability.between(0, 1).all()
-    assert np.greater.outer(losses, profits).mean() >= 0.8
+    assert np.greater.outer(lost, earned).mean() >= 0.8
 
 
 def test_nearest_peers_are_the_true_ones(spark, source):

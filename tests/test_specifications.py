@@ -6,8 +6,7 @@ import pytest
 from balancete import plans
 from balancete.cli import commands
 from balancete.specifications import is_specified
-from tests.odd_tables import OddTables
-from tests.support import assert_same_table, assert_specified, write_source
+from tests.support import assert_same_table, assert_specified
 
 SPECIFIED = {name: query for name, query in commands().items() if is_specified(name)}
 
@@ -15,11 +14,6 @@ SPECIFIED = {name: query for name, query in commands().items() if is_specified(n
 READ_ONLY = [name for name, query in SPECIFIED.items() if query.__module__.startswith(plans.__name__)]
 
 
-@pytest.fixture(scope="module")
-def odd_source(spark, tmp_path_factory):
-    return write_source(tmp_path_factory.mktemp("odd"), OddTables(seed=2).contents())
-
-
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_query_matches_its_specification(spark, source, name):
     assert_specified(SPECIFIED[name](spark, source), source, name)

@@ -19,6 +19,7 @@ from tests.support import (
     FACT_SCHEMA,
     NOON,
     assert_rows,
+    assert_specified,
     day,
     filed_value,
     frame,
@@ -56,11 +57,11 @@ def test_history_merges_equal_neighbours_and_counts_a_returning_value_anew(spark
     )
 
 
-def test_replaying_a_bulk_load_changes_nothing(spark, small_source, tmp_path):
-    warehouse = Warehouse(spark, small_source, str(tmp_path))
-    assert not fact_upsert(spark, small_source, warehouse.output).isEmpty()
+def test_replaying_a_bulk_load_changes_nothing(spark, odd_source, tmp_path):
+    warehouse = Warehouse(spark, odd_source, str(tmp_path))
+    assert not fact_upsert(spark, odd_source, warehouse.output).isEmpty()
     merged = rows_of(warehouse.read(tables.FACTS), *FACT_KEY, "valor")
-    assert fact_upsert(spark, small_source, warehouse.output).isEmpty()
+    assert fact_upsert(spark, odd_source, warehouse.output).isEmpty()
     assert rows_of(warehouse.read(tables.FACTS), *FACT_KEY, "valor") == merged
 
 
@@ -85,6 +86,12 @@ def test_reports_are_registered_once_and_stored_ones_keep_id_and_time(spark, tmp
     assert Warehouse(spark, source, output).read(tables.REPORTS).count() == 4
 
 
+def test_every_report_is_registered_under_an_id_of_its_own(spark, any_source):
+    registered = report_registration(spark, any_source)
+    assert_specified(registered.drop("id_relatorio"), any_source, "registered_reports")
+    assert registered.selectExpr("count(DISTINCT id_relatorio) = count(*)").first()[0]
+
+
 def test_a_merge_overwrites_the_line_that_is_read_even_in_a_repeated_report(spark, tmp_path):
     contents = {
         tables.REPORTS: [(1, 1, None, END, ASSETS, NOON), (2, 1, None, END, ASSETS, NOON)],
@@ -113,17 +120,17 @@ def test_a_merge_stopped_between_reports_and_lines_ends_like_an_unbroken_one(spa
         assert rows_of(stopped.read(table)) == rows_of(unbroken.read(table))
 
 
-def test_export_holds_the_resolved_facts_under_the_same_ids_on_every_run(spark, small_source):
-    exported = store_export(spark, small_source)
+def test_export_holds_the_resolved_facts_under_the_same_ids_on_every_run(spark, odd_source):
+    exported = store_export(spark, odd_source)
     columns = [*FACT_KEY, "valor"]
-    assert_rows(exported.select(columns), specified_rows(small_source, "restatements_by_filing", columns))
+    assert_rows(exported.select(columns), specified_rows(odd_source, "restatements_by_filing", columns))
     assert exported.select("id_dado").distinct().count() == exported.count()
     report_counts = {
         exported.select(*key).distinct().count()
         for key in (REPORT_KEY, ["id_relatorio"], [*REPORT_KEY, "id_relatorio"])
     }
     assert len(report_counts) == 1
-    assert rows_of(store_export(spark, small_source)) == rows_of(exported)
+    assert rows_of(store_export(spark, odd_source)) == rows_of(exported)
 
 
 def test_repeated_and_dangling_ids_are_found(spark):
