@@ -15,6 +15,7 @@ from balancete.functions.dates import is_quarter_end, is_quarter_start, quarter_
 from balancete.functions.documents import constant
 from balancete.metrics import FLOW, INVESTMENTS, STANDARD_METRICS, Line, Metric, Registry, labels_of
 from balancete.operators.relational import earliest
+from balancete.operators.store import FIRST_VALUE
 from balancete.statements import PERIOD_KEY
 
 COMPANY = ("id_empresa",)
@@ -73,7 +74,7 @@ def lines_by_period(facts: DataFrame, lines: Sequence[Line], by: Sequence[str] =
     ``coalesce`` and spreads through arithmetic like null; results turn it back with ``nanvl``.
     """
     numbered = facts.withColumns({"line": line_number(lines), "valor": F.expr("nvl(valor, double('NaN'))")})
-    value = "min_by(valor, id_dado)" if "id_dado" in facts.columns else "max(valor)"
+    value = FIRST_VALUE if "id_dado" in facts.columns else "max(valor)"
     columns = [F.expr(f"{value} FILTER (WHERE line = {number}) AS line_{number}") for number in range(len(lines))]
     period = [*by, "data_inicio", "data_fim"]
     return numbered.groupBy(*period).agg(*columns) if columns else facts.select(*period).distinct()

@@ -9,6 +9,9 @@ from balancete.functions.numbers import finite
 from balancete.operators.relational import lookup, union, with_new_ids
 from balancete.statements import BALANCE_SHEETS, FACT_KEY, REPORT_KEY
 
+# The store does not enforce the fact key. Where lines share one, the line inserted first counts.
+FIRST_VALUE = "min_by(valor, id_dado)"
+
 
 def is_balance_sheet() -> Column:
     """Whether a row's statement holds values at a date rather than over a period."""
@@ -43,8 +46,8 @@ def keyed_lines(reports: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def stored_facts(reports: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per fact key. The store does not enforce that key, so the line inserted first counts."""
-    first_line = [F.expr("min_by(valor, id_dado) AS valor"), F.expr("min(id_dado) AS id_dado")]
+    """One row per fact key, with the value and id of the line that counts."""
+    first_line = [F.expr(f"{FIRST_VALUE} AS valor"), F.expr("min(id_dado) AS id_dado")]
     return keyed_lines(reports, lines).groupBy(*FACT_KEY).agg(*first_line)
 
 
@@ -62,7 +65,7 @@ def with_aligned_start(rows: DataFrame) -> DataFrame:
 
 def align_balances(lines: DataFrame) -> DataFrame:
     """Facts that all have a start, from ``keyed_lines``. An aligned balance beats one stored under that same start."""
-    value = "if(bool_or(aligned), min_by(valor, id_dado) FILTER (WHERE aligned), min_by(valor, id_dado))"
+    value = f"if(bool_or(aligned), {FIRST_VALUE} FILTER (WHERE aligned), {FIRST_VALUE})"
     started = with_aligned_start(lines.where(has_period()))
     return started.groupBy(*FACT_KEY).agg(F.expr(f"{value} AS valor"), F.expr("bool_or(aligned) AS aligned"))
 
@@ -92,7 +95,7 @@ def needed_reports(reports: DataFrame, facts: DataFrame, after_id: Column) -> Da
 
 
 def line_upserts(needed: DataFrame, lines: DataFrame, facts: DataFrame, after_id: Column) -> DataFrame:
-    """The lines to write so that the ``needed_reports`` hold these facts, each with its ``merge_action``.
+    """The lines to write so that the ``needed_reports`` hold these facts, each saying whether it ``is_new``.
 
     The facts have distinct keys. A stored fact is overwritten in the very line that ``stored_facts`` reads; any other
     gets a new line with an id above ``after_id``.
@@ -109,14 +112,16 @@ def line_upserts(needed: DataFrame, lines: DataFrame, facts: DataFrame, after_id
         "nvl(stored_report, report) AS id_relatorio",
         "descricao",
         "valor",
-        "if(stored_line IS NULL, 'inserted', 'updated') AS merge_action",
+        "stored_line IS NULL AS is_new",
     )
 
 
-def with_merge_actions(facts: DataFrame, upserts: DataFrame) -> DataFrame:
-    """``stored_facts`` read after a merge, each marked ``inserted``, ``updated`` or ``kept``."""
-    marked = facts.join(upserts.select("id_dado", "merge_action"), "id_dado", "left")
-    return marked.selectExpr(*FACT_KEY, "valor", "nvl(merge_action, 'kept') AS merge_action")
+def facts_after_merge(reports: DataFrame, lines: DataFrame, upserts: DataFrame) -> DataFrame:
+    """``stored_facts`` once the ``line_upserts`` are written, each marked ``inserted``, ``updated`` or ``kept``."""
+    # The upserts are copies of stored lines, so they can bring their mark into the aggregation without a join.
+    marked = keyed_lines(reports, lines.unionByName(upserts, allowMissingColumns=True))
+    action = "CASE bool_or(is_new) WHEN true THEN 'inserted' WHEN false THEN 'updated' ELSE 'kept' END"
+    return marked.groupBy(*FACT_KEY).agg(F.expr(f"{FIRST_VALUE} AS valor"), F.expr(f"{action} AS merge_action"))
 
 
 def overlay_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
