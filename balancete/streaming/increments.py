@@ -19,12 +19,12 @@ REPLAY_INCREMENTS = 3
 
 _FILES_PER_REPLAYED_INCREMENT = 4
 
-# Without a watermark state never expires, so it has to live on disk rather than on the heap.
+# Without a watermark state never expires, so it has to live on disk rather than on the heap. Changelog checkpointing
+# stays off: with it, Spark 4.1 can fail every retry of a task that was killed while writing state.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
