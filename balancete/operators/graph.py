@@ -24,15 +24,21 @@ def connected_groups(rows: DataFrame, member: str, shared: Sequence[str]) -> Dat
     # Linking each member to the least one with the same value connects as much as linking all pairs.
     hubs = rows.groupBy(*shared).agg(F.min(member).alias("low"))
     linked = lookup(rows, hubs, shared, "inner").selectExpr(f"{member} AS high", "low").where("high != low")
-    edges = materialize(linked.distinct(), "edges")
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+    edges = contract_to_stars(linked)
 
     sizes = edges.groupBy("low").agg(F.expr("count(*) + 1 AS group_size"))
     members = union(lookup(edges, sizes, ["low"], "inner"), sizes.withColumn("high", F.col("low")))
     return members.selectExpr(f"high AS {member}", "low AS least_member", "group_size")
 
 
+def contract_to_stars(edges: DataFrame) -> DataFrame:
+    """Turn edges from ``high`` to ``low`` into one edge from each node to the least other node of its component."""
+    edges = materialize(edges.distinct(), "edges")
+    while not _only_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)), "edges")
+    return edges
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least"))
 

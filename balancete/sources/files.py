@@ -1,7 +1,9 @@
-"""Looking at folders on whatever file system Spark is configured for."""
+"""Folders and small files on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -30,3 +32,16 @@ def size_of(spark: SparkSession, folder: str) -> int:
     """The bytes in a folder's files."""
     file_system, path = resolve(spark, folder)
     return file_system.getContentSummary(path).getLength()
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as a full URI, which means the same on every machine."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
