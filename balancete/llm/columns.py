@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 from balancete.operators.relational import with_column_once
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def text_or_empty(column: str = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def words_of(text: Column) -> Column:
+    """The runs of characters between ASCII white space. Plain replacing and splitting is faster than a pattern."""
+    for white_space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(white_space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``, which may use it inside loops over arrays."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.llm.columns import WORD, text_or_empty
+from balancete.llm.columns import text_or_empty, words_of
 from balancete.llm.partitioning import attach, attach_summary, draw_block, seeded_draw, task_count
 from balancete.operators.relational import with_total_before
 from balancete.sources.scratch import materialize
@@ -38,7 +38,7 @@ def mix_sources(
 def measure(documents: DataFrame, seed: int = 0) -> DataFrame:
     """Add ``size`` in words and ``draw``, the place in the seeded order. Without an id, the text decides the place."""
     draw = seeded_draw(seed, "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    return documents.withColumns({"size": F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint"), "draw": draw})
+    return documents.withColumns({"size": F.size(words_of(text_or_empty())).cast("bigint"), "draw": draw})
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:

@@ -3,7 +3,7 @@
 A reference is two histograms: of character classes, and of the language's commonest words with one bin for all the
 others. Shouting, tables, markup and symbol noise show in the first; keyword lists and text in another language show in
 the second. Both are compared by Jensen-Shannon distance, from 0 to 1. A short text's histograms are mostly chance, so
-each test needs a minimum length, and the word test allows for the noise of a sample.
+each test needs a minimum length and allows for the noise of a sample beyond it.
 
 A null text counts as empty and fails the base rules. Whole texts are read, in time that grows as n log n. A document
 whose language is null or has too little reference text is compared with the characters of all languages, and not on
@@ -20,18 +20,16 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.llm.columns import WORD, let, spare_name, text_or_empty, with_fields
+from balancete.llm.columns import let, spare_name, text_or_empty, with_fields, words_of
 from balancete.llm.partitioning import attach_summary
-from balancete.operators.relational import top_per_key
+from balancete.operators.relational import top_per_key, with_column_once
 from balancete.sources.scratch import materialize
 
-# Small or caseless letters, white space, capitals, sentence punctuation and digits. All else is one more class.
-CHARACTER_CLASSES = (r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]", r"[\s\p{Z}]", r"\p{L}", r"""[.,;:'"()?\-‘’“”«»。、，]""", r"\p{N}")
-SYMBOL = "[#*$%&|<>]"
+# Small or caseless letters, capitals, sentence punctuation and digits. White space and all else are two more classes.
+CHARACTER_CLASSES = (r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]", r"\p{L}", r"""[.,;:'"()?\-‘’“”«»。、，]""", r"\p{N}")
+SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 
-_LETTER = r"[\p{L}\p{M}]"
-
 
 @dataclass(frozen=True)
 class Limits:
@@ -39,150 +37,180 @@ class Limits:
 
     min_words: int = 20
     max_repeated_percent: int = 30
-    max_char_distance: float = 0.25
-    max_word_distance: float = 0.25
+    max_char_distance: float = 0.2
+    max_word_distance: float = 0.2
     char_test_from_chars: int = 100
     word_test_from_words: int = 50
 
 
 @dataclass(frozen=True)
 class References:
-    """``languages`` has ``lang``, ``char_counts``, ``common_words`` and ``word_counts``; ``all_chars`` spans them."""
+    """``languages`` has ``lang``, ``char_shares``, ``common_words`` and ``word_counts``; ``all_chars`` spans them."""
 
     languages: DataFrame
-    all_chars: Sequence[int]
+    all_chars: Sequence[float]
 
 
 def learn_references(documents: DataFrame, common_words: int = 16, min_reference_words: int = 2000) -> References:
-    """Count the histograms of each ``lang`` over all documents. Trusted text makes sharper references than a crawl."""
+    """The histograms of each ``lang``, over all documents.
+
+    Words are counted. A character class has its median share per document, which junk in the corpus does not shift.
+    """
     texts = documents.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
-    bins = range(len(CHARACTER_CLASSES) + 1)
-    classified = with_fields(texts, F.struct(_char_counts(F.col("text")).alias("char_counts")))
-    summed = F.array(*(F.coalesce(F.sum(F.col("char_counts")[place]), F.lit(0)) for place in bins)).alias("char_counts")
-    characters = materialize(classified.groupBy("lang").agg(summed), "character-references")
-
-    tokens = texts.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"{_LETTER}+"), 0)).alias("word"))
-    counts = tokens.groupBy("lang", "word").count()
-    counts = materialize(counts, "word-counts")
+    text, bins = F.col("text"), range(len(CHARACTER_CLASSES) + 2)
+    shares = with_column_once(texts, "shares", _shares(_char_counts(text, words_of(text))))
+    # Rounding leaves the exact median at most a thousand and one values to keep count of.
+    medians = F.array(*(F.median(F.rint(F.col("shares")[place] * 1000)) / 1000 for place in bins))
+    characters = shares.groupBy("lang").agg(medians.alias("char_shares"), F.count("*").alias("texts"))
+    characters = materialize(characters, "character-references")
+    pooled = (F.coalesce(F.sum(F.col("char_shares")[place] * F.col("texts")), F.lit(0.0)) for place in bins)
+
+    words = texts.where("lang IS NOT NULL").select("lang", F.explode(words_of(text)).alias("word"))
+    counts = materialize(words.groupBy("lang", "word").count(), "word-counts")
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total")).where(F.col("total") >= min_reference_words)
     commonest = top_per_key(counts, ["lang"], [F.desc("count"), "word"], common_words).groupBy("lang")
     commonest = commonest.agg(F.expr("sort_array(collect_list(struct(place, word, count))) AS common"))
-    word_counts = F.array_append(F.col("common.count"), F.col("total") - _total(F.col("common.count")))
-    languages = characters.join(totals, "lang").join(commonest, "lang")
-    languages = languages.select("lang", "char_counts", F.col("common.word").alias("common_words"), word_counts.alias("word_counts"))
-    return References(materialize(languages, "references"), characters.agg(summed).first()[0])
+    languages = characters.join(totals, "lang").join(commonest, "lang").select(
+        "lang",
+        "char_shares",
+        F.col("common.word").alias("common_words"),
+        _with_others(F.col("common.count"), F.col("total")).alias("word_counts"),
+    )
+    return References(materialize(languages, "references"), characters.agg(*pooled).first())
 
 
 def assess_quality(documents: DataFrame, references: References, limits: Limits = Limits()) -> DataFrame:
-    """Add the base measures, ``base_failed``, ``char_distance``, ``word_distance`` and ``kept``.
+    """Add the base measures and ``base_failed``, then ``char_distance``, ``word_distance`` and ``kept``.
 
-    A distance is null where its test does not apply. The texts are not shuffled unless there are very many languages.
+    The base measures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
+    earlier one) and ``n_repeat_words`` (words in a window of eight that occurs more than once). A distance is null
+    where its test does not apply. The texts are not shuffled unless there are very many languages.
     """
     name = spare_name(documents, "reference")
-    table = references.languages.select("lang", F.struct("char_counts", "common_words", "word_counts").alias(name))
+    table = references.languages.select("lang", F.struct("char_shares", "common_words", "word_counts").alias(name))
     text, reference = text_or_empty(), F.col(name)
-    measured = with_base_measures(attach_summary(documents, table, ["lang"], "doc_id"))
+    usual_chars = F.coalesce(reference.char_shares, F.lit(list(references.all_chars)))
 
-    usual_chars = F.coalesce(reference.char_counts, F.lit(list(references.all_chars)))
-    char_distance = F.when(
-        F.length(text) >= limits.char_test_from_chars, jensen_shannon_distance(_char_counts(text), usual_chars)
-    )
-    word_counts = F.when(
-        reference.isNotNull() & (F.col("n_words") >= limits.word_test_from_words),
-        _word_counts(F.lower(text), reference.common_words),
-    )
+    def measures(words: Column) -> Column:
+        char_distance = jensen_shannon_distance(_char_counts(text, words), usual_chars)
+        word_distance = jensen_shannon_distance(_word_counts(words, reference.common_words), reference.word_counts)
+        return F.struct(
+            *(value.cast("bigint").alias(measure) for measure, value in _base_measures(text, words).items()),
+            F.when(F.length(text) >= limits.char_test_from_chars, char_distance).alias("char_distance"),
+            F.when(F.size(words) >= limits.word_test_from_words, word_distance).alias("word_distance"),
+        )
 
-    def distances(counts: Column) -> Column:
-        word_distance = jensen_shannon_distance(counts, reference.word_counts)
-        return F.struct(char_distance.alias("char_distance"), word_distance.alias("word_distance"))
-
-    compared = with_fields(measured, let(word_counts, distances))
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    base_failed = (words < limits.min_words) | (100 * repeated > limits.max_repeated_percent * words)
-    # Chance alone puts a sample of n words at a squared distance of about bins / (8 n ln 2). Twice that is allowed.
-    noise = F.try_divide(F.size(reference.common_words), 4 * log(2) * words)
-    is_unusual = (F.col("char_distance") > limits.max_char_distance) | (
-        F.col("word_distance") ** 2 > limits.max_word_distance**2 + noise
-    )
-    kept = ~base_failed & ~F.coalesce(is_unusual, F.lit(False))
-    return compared.withColumns({"base_failed": base_failed, "kept": kept}).drop(name)
+    def exceeds(distance: str, limit: float, bins: Column) -> Column:
+        # Chance alone puts a sample of n words at a squared distance of about bins / (8 n ln 2). Twice that is allowed.
+        noise = F.try_divide(F.array_size(bins), 4 * log(2) * F.col("n_words"))
+        return F.coalesce(F.col(distance) ** 2 > limit**2 + noise, F.lit(False))
 
+    measured = with_fields(attach_summary(documents, table, ["lang"], "doc_id"), let(words_of(text), measures))
+    n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
+    base_failed = (n_words < limits.min_words) | (100 * n_repeated > limits.max_repeated_percent * n_words)
+    odd_chars = exceeds("char_distance", limits.max_char_distance, usual_chars)
+    odd_words = exceeds("word_distance", limits.max_word_distance, reference.word_counts)
+    return measured.withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_chars | odd_words)}).drop(name)
 
-def with_base_measures(documents: DataFrame) -> DataFrame:
-    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``.
 
-    Words are split at ASCII white space. A duplicate line has a word and equals an earlier line. A repeated word lies
-    in a window of eight words that occurs more than once.
-    """
-    text = text_or_empty()
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+def jensen_shannon_distance(histogram: Column, other: Column) -> Column:
+    """The distance, in base 2, between two histograms of any scale; null if either is null or all zero."""
 
-    def measures(words: Column) -> Column:
-        found = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
-            "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, let(_windows(words), _repeated_words)).otherwise(0),
-        }
-        return F.struct(*(value.cast("bigint").alias(name) for name, value in found.items()))
+    def term(share: Column, other_share: Column) -> Column:
+        return F.when(share == 0, 0.0).otherwise(share * F.log2(2 * share / (share + other_share)))
 
-    return with_fields(documents, let(F.regexp_extract_all(text, F.lit(WORD), 0), measures))
+    terms = F.zip_with(_shares(histogram), _shares(other), lambda p, q: (term(p, q) + term(q, p)) / 2)
+    return F.sqrt(F.abs(_total(terms)))
 
 
-def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
-    """The distance, in base 2, between two histograms of counts; null if either is null or all zero."""
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
-    def shares(histogram: Column) -> Column:
-        return let(histogram, lambda bins: let(_total(bins), lambda all_: F.transform(bins, lambda n: F.try_divide(n, all_))))
 
-    def term(share: Column, other: Column) -> Column:
-        return F.when(share == 0, 0.0).otherwise(share * F.log2(2 * share / (share + other)))
+def _shares(histogram: Column) -> Column:
+    def divided(bins: Column) -> Column:
+        return let(_total(bins), lambda total: F.transform(bins, lambda count: F.try_divide(count, total)))
 
-    terms = F.zip_with(shares(counts), shares(other_counts), lambda p, q: (term(p, q) + term(q, p)) / 2)
-    return F.sqrt(F.abs(F.aggregate(terms, F.lit(0.0), lambda total, value: total + value)))
+    return let(histogram, divided)
 
 
-def _total(counts: Column) -> Column:
-    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
+def _with_others(counts: Column, total: Column) -> Column:
+    return let(counts.cast("array<double>"), lambda known: F.array_append(known, total - _total(known)))
 
 
-def _char_counts(text: Column, classes: Sequence[str] = CHARACTER_CLASSES) -> Column:
-    """Each class is counted by removing it. The commonest go first, so that only one pattern reads the whole text."""
-    if not classes:
-        return F.array(F.length(text))
-    return let(
-        F.regexp_replace(text, f"{classes[0]}+", ""),
-        lambda rest: F.concat(F.array(F.length(text) - F.length(rest)), _char_counts(rest, classes[1:])),
-    )
+def _char_counts(text: Column, words: Column) -> Column:
+    """Each class is counted by removing it. The commonest go first, so that only one pattern reads most of the text."""
 
+    def count(before: Column, after: Column, classes: Sequence[str]) -> Column:
+        def onward(rest: Column) -> Column:
+            removed = F.array(F.length(before) - F.length(rest))
+            if not classes:
+                return F.array_append(removed, F.length(rest))
+            return F.concat(removed, count(rest, F.regexp_replace(rest, f"{classes[0]}+", ""), classes[1:]))
 
-def _word_counts(lower_text: Column, common_words: Column) -> Column:
+        return let(after, onward)
+
+    return count(text, F.array_join(words, ""), CHARACTER_CLASSES)
+
+
+def _word_counts(words: Column, common_words: Column) -> Column:
     """How often each common word occurs, and then all other words together."""
 
-    def histogram(words: Column) -> Column:
-        counts = F.transform(common_words, lambda word: F.size(words) - F.size(F.array_remove(words, word)))
-        return let(counts, lambda common: F.array_append(common, F.size(words) - _total(common).cast("int")))
+    def counts(common: Column) -> Column:
+        return F.transform(common_words, lambda word: F.size(common) - F.size(F.array_remove(common, word)))
+
+    def short_enough(longest: Column) -> Column:
+        return F.filter(words, lambda word: F.octet_length(word) <= longest)
+
+    candidates = let(F.array_max(F.transform(common_words, lambda word: F.octet_length(word))), short_enough)
+    return _with_others(let(candidates, counts), F.size(words))
 
-    return let(F.regexp_extract_all(lower_text, F.lit(f"{_LETTER}+"), 0), histogram)
 
+def _base_measures(text: Column, words: Column) -> dict[str, Column]:
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+    plain = text
+    for symbol in SYMBOLS:
+        plain = F.replace(plain, F.lit(symbol), F.lit(""))
+    may_repeat = F.when(F.size(words) > REPEAT_WINDOW, _may_repeat(words))
+    return {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.octet_length(text) - F.octet_length(plain),
+        "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
+        "n_repeat_words": F.when(may_repeat, _repeated_words(words)).otherwise(0),
+    }
 
-def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, REPEAT_WINDOW), " "))
 
+def _may_repeat(words: Column) -> Column:
+    """Whether two windows have the same hash. In most texts none do, which spares them the exact count."""
 
-def _repeated_words(windows: Column) -> Column:
+    def widened(hashes: Column, width: int) -> Column:
+        def joined(own: Column) -> Column:
+            following = F.slice(own, width + 1, F.size(own))
+            return F.zip_with(own, following, lambda left, right: F.shiftleft(left, width).bitwiseXOR(right))
+
+        return hashes if width == REPEAT_WINDOW else widened(let(hashes, joined), 2 * width)
+
+    windows = F.size(words) - (REPEAT_WINDOW - 1)
+    hashes = widened(F.transform(words, lambda word: F.xxhash64(word)), 1)
+    return F.size(F.array_distinct(F.slice(hashes, 1, windows))) < windows
+
+
+def _repeated_words(words: Column) -> Column:
     """Sorting brings equal windows together. Each then covers the words up to the next one, at most its own length."""
 
-    def starts(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            return (window.words == F.get(ordered, place - 1).words) | (window.words == F.get(ordered, place + 1).words)
+    def window(start: Column) -> Column:
+        return F.struct(F.array_join(F.slice(words, start, REPEAT_WINDOW), " ").alias("words"), start.alias("start"))
+
+    def repeated_starts(ordered: Column) -> Column:
+        def has_twin(own: Column, place: Column) -> Column:
+            return own.words.isin(F.get(ordered, place - 1).words, F.get(ordered, place + 1).words)
 
         return F.sort_array(F.filter(ordered, has_twin).getField("start"))
 
-    def covered(found: Column) -> Column:
-        return _total(F.transform(found, lambda start, place: F.least(F.get(found, place + 1) - start, F.lit(REPEAT_WINDOW))))
+    def covered(starts: Column) -> Column:
+        gaps = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(REPEAT_WINDOW)))
+        return _total(gaps)
 
-    ordered = F.sort_array(F.transform(windows, lambda words, start: F.struct(words.alias("words"), start.alias("start"))))
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(let(ordered, starts), covered))
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1)), window)
+    return let(let(F.sort_array(windows), repeated_starts), covered)
