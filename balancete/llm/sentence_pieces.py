@@ -103,18 +103,20 @@ class PieceCodec:
         return pa.array(texts, pa.string())
 
     def _text(self, ids: np.ndarray) -> str:
+        """A control id ends a run of bytes, and the space that encoding put in front is taken off again."""
+        kinds, rules = self._kinds[ids], self._model.normalizer_spec
+        text = "".join(map(self._spell, np.split(ids, np.flatnonzero(kinds == _Piece.CONTROL))))
+        if next((kind for kind in kinds if kind != _Piece.CONTROL), None) != _Piece.NORMAL:
+            return text
+        return text.lstrip(" ") if rules.remove_extra_whitespaces else text.removeprefix(" " * rules.add_dummy_prefix)
+
+    def _spell(self, ids: np.ndarray) -> str:
         surfaces = self._surfaces.take(ids)
-        content = (surfaces.buffers()[2] or pa.py_buffer(b"")).to_pybytes()[: surfaces.total_values_length]
-        rules = self._model.normalizer_spec
-        first = next((self._kinds[number] for number in ids if self._kinds[number] != _Piece.CONTROL), None)
-        if first == _Piece.NORMAL and rules.remove_extra_whitespaces:
-            content = content.lstrip(b" ")
-        elif first == _Piece.NORMAL and rules.add_dummy_prefix:
-            content = content.removeprefix(b" ")
+        content = bytes(surfaces.buffers()[2] or b"")[: surfaces.total_values_length]
         try:
             return content.decode()
         except UnicodeDecodeError:
-            return _ESCAPED_BYTE.sub("�", content.decode(errors="surrogateescape"))
+            return _ESCAPED_BYTE.sub("\N{REPLACEMENT CHARACTER}", content.decode(errors="surrogateescape"))
 
     def _normalize(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts as the model sees them, still with spaces, and whether ``sentencepiece`` sees the same."""
@@ -170,8 +172,8 @@ class PieceCodec:
         return WordCache(partial(_encode_words, _rebuild_tokenizer(self._model), witness))
 
     @cached_property
-    def _kinds(self) -> list[int]:
-        return [piece.type for piece in self._model.pieces]
+    def _kinds(self) -> np.ndarray:
+        return np.array([piece.type for piece in self._model.pieces], np.int8)
 
     @cached_property
     def _surfaces(self) -> pa.Array:
