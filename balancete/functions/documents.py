@@ -17,12 +17,27 @@ def parse_exactly(text: Column, fields: str) -> Column:
     return F.from_json(text, f"{fields}, {MISFIT} string", _STRICT)
 
 
+def parse_flawless(text: Column, *fields: str) -> Column:
+    """A struct of the declared fields if the text is one JSON object in which all have their type, else null.
+
+    The parser stops after the first value and so misses trailing text. The text is therefore parsed in an array,
+    between two seals. They hold its own digest, so no text can close the array and forge them.
+    """
+    seal = F.concat(F.lit('{"_seal":"'), F.md5(text), F.lit('"}'))
+    sealed = F.concat(F.lit('{"parts":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    parsed = parse_exactly(sealed, f"parts array<struct<{', '.join([*fields, '_seal string'])}>>")
+
+    def if_intact(found: Column) -> Column:
+        seals = found["parts"]["_seal"]
+        intact = (F.array_size(seals) == 3) & (F.get(seals, 0) == F.md5(text)) & (F.get(seals, 0) == F.get(seals, 2))
+        return F.when(found[MISFIT].isNull() & intact, F.get(found["parts"], 1))
+
+    return F.transform(F.array(parsed), if_intact)[0]
+
+
 def is_object(text: Column) -> Column:
     """Whether the text is one complete JSON object and nothing else. Never null."""
-    well_formed = parse_exactly(text, "_unused string")[MISFIT].isNull()
-    # The parser stops after the first value, so trailing text only shows once the value is put into an array.
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.coalesce(well_formed & alone, F.lit(False))
+    return parse_flawless(text).isNotNull()
 
 
 def parse_object(text: Column, fields: str) -> Column:
