@@ -1,110 +1,131 @@
-"""Picking elements, attributes and text out of HTML with Spark's regular expressions, so pages stay in the JVM.
+"""Picking elements, attributes and text out of HTML pages, which reach Python once each, in Arrow batches.
 
-Tag case, quote style, attribute order and omitted end tags do not matter. Repetition in the patterns is possessive,
-so a long page causes neither backtracking nor deep recursion.
+Tag case, quote style, attribute order, omitted end tags and the depth of nested tables do not matter, and character
+references are decoded as in HTML5. Repetition in the patterns is possessive, so a long page causes no backtracking.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-_NAME_END = r"(?=[\s/>])"
-_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
-_TAG_REST = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+>"
-_ATTRIBUTES_BEFORE = rf"(?:[\s/]*+[^\s/>=]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+)*?[\s/]*+"
-_ANY_TAG = rf"</?[a-zA-Z]{_TAG_REST}|<[!?][^>]*+>"
-_COMMENT_OR_CODE = rf"(?s)<(?:!--.*?(?:-->|\z)|(?i:(script|style){_NAME_END}.*?(?:</\1\s*>|\z)))"
-
-# The tags, opening or closing, at which an element ends. Any other element ends at its own tag.
-_ENDED_BY = {
-    "td": "td|th",
-    "th": "td|th",
-    "tr": "tr|thead|tbody|tfoot",
-    "thead": "thead|tbody|tfoot",
-    "tbody": "thead|tbody|tfoot",
-    "option": "option|optgroup",
-}
-_NESTED_TABLE_DEPTH = 3
-
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
-
-
-def _content(ended_by: str, depth: int = _NESTED_TABLE_DEPTH) -> str:
-    """Pattern for everything up to the next of the given tags, stepping over inner tables."""
-    inner_table = rf"(?i:<table){_NAME_END}{_content('table', depth - 1)}(?i:</table\s*>)?+|" if depth else ""
-    return rf"(?:[^<]++|{inner_table}<(?!/?(?i:{ended_by}){_NAME_END}))*+"
-
-
-def _start_tag(tag: str, having: tuple[str, str] | None) -> str:
-    opening = rf"<(?i:{tag}){_NAME_END}"
-    if having is None:
-        return opening + _TAG_REST
-    name, value = having
-    spellings = [rf'"\Q{value}\E"', rf"'\Q{value}\E'"] + ([] if " " in value else [rf"\Q{value}\E(?=[\s>])"])
-    return rf"{opening}{_ATTRIBUTES_BEFORE}(?i:{name})\s*=\s*(?:{'|'.join(spellings)}){_TAG_REST}"
-
-
-def _element(tag: str, having: tuple[str, str] | None = None) -> Column:
-    return F.lit(f"{_start_tag(tag, having)}({_content(_ENDED_BY.get(tag, tag))})")
-
-
-def markup_of(page: Column) -> Column:
-    """The page without comments, scripts and styles. The other functions expect this as their input."""
-    return F.regexp_replace(page, _COMMENT_OR_CODE, "")
-
-
-def last_script(page: Column) -> Column:
-    """The code of the page's last script that is not commented out, or null."""
-    blocks = F.regexp_extract_all(page, F.lit(_COMMENT_OR_CODE), 0)
-    script = F.try_element_at(F.filter(blocks, lambda block: block.rlike("^(?i)<script")), F.lit(-1))
-    return F.regexp_replace(script, rf"(?i)^<script{_TAG_REST}|</script\s*>\z", "")
+import re
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from html import unescape
+from html.entities import html5
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-def start_tag(markup: Column, tag: str, having: tuple[str, str] | None = None) -> Column:
-    """The first start tag of a name, optionally with a given attribute and value, or null."""
-    return F.regexp_substr(markup, F.lit(_start_tag(tag, having)))
-
-
-def elements(markup: Column, tag: str) -> Column:
-    """Every element of a name in document order, each with its start tag."""
-    return F.regexp_extract_all(markup, _element(tag), 0)
-
-
-def contents(markup: Column, tag: str, having: tuple[str, str] | None = None) -> Column:
-    """The inner markup of every element of a name, in document order."""
-    return F.regexp_extract_all(markup, _element(tag, having), 1)
-
-
-def first_content(markup: Column, tag: str, having: tuple[str, str] | None = None) -> Column:
-    """The inner markup of the first such element, or null."""
-    return F.get(contents(markup, tag, having), 0)
-
-
-def attribute(element: Column, name: str) -> Column:
-    """The decoded value of an attribute of the element's start tag, or null."""
-    pattern = rf"""^<[^\s/>]++{_ATTRIBUTES_BEFORE}(?i:{name})\s*=\s*+["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
-    return F.get(F.transform(F.regexp_extract_all(element, F.lit(pattern), 1), decode_entities), 0)
-
-
-def text(markup: Column) -> Column:
-    """The text of some markup: tags removed and entities decoded."""
-    return decode_entities(F.when(markup.contains("<"), F.regexp_replace(markup, _ANY_TAG, "")).otherwise(markup))
-
-
-def stripped_text(markup: Column) -> Column:
-    """``text`` without white space of any kind at either end."""
-    return F.btrim(text(markup), F.lit(_WHITE_SPACE))
-
+from balancete.operators.relational import with_column_once
+from balancete.shipping import ship_package
 
-def decode_entities(encoded: Column) -> Column:
-    """Decode numeric entities, the named ones of HTML 4 and ``&apos;``."""
-    decoded = F.try_reflect(
-        F.lit("org.apache.commons.text.StringEscapeUtils"),
-        F.lit("unescapeHtml4"),
-        F.replace(encoded, F.lit("&apos;"), F.lit("'")),
-    )
-    # Most cells and links have no entities but these two, and are spared the slower general decoder.
-    spaced = F.replace(encoded, F.lit("&nbsp;"), F.lit("\N{NO-BREAK SPACE}"))
-    has_others = spaced.contains("&") & spaced.rlike("&(?!amp;)")
-    return F.coalesce(F.when(has_others, decoded), F.replace(spaced, F.lit("&amp;"), F.lit("&")))
+_FLAGS = re.ASCII | re.IGNORECASE | re.DOTALL
+_NAME_END = r"(?=[\s/>])"
+_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+
+_ANY_TAG = re.compile(rf"</?[a-z]{_TAG_REST}|<[!?][^>]*+>", _FLAGS)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?""", _FLAGS)
+_COMMENT_OR_CODE = re.compile(rf"<(?:!--.*?(?:-->|\Z)|(script|style){_NAME_END}{_TAG_REST}(.*?)(?:</\1\s*>|\Z))", _FLAGS)
+_MENU_TAG = re.compile(rf"<(/?(?:select|optgroup|option)){_NAME_END}({_TAG_REST})", _FLAGS)
+_TABLE_TAG = re.compile(rf"<(/?t(?:d|r|h|head|body|foot|able)){_NAME_END}{_TAG_REST}", _FLAGS)
+_REFERENCE = re.compile(r"&(?:#x?[0-9a-f]+;?|([a-z0-9]+[;=]?))", _FLAGS)
+
+
+@dataclass
+class Section:
+    """A ``thead``, ``tbody`` or ``tfoot``, or a stretch of a table outside them, with the markup of its cells."""
+
+    tag: str
+    headings: list[str] = field(default_factory=list)
+    rows: list[list[str]] = field(default_factory=list)
+
+
+def with_extracted(pages: DataFrame, name: str, data_type: str, extract: Callable[[str], object]) -> DataFrame:
+    """Add a column with what ``extract`` finds in each page's ``content``. A page without content gives null."""
+    ship_package(pages.sparkSession)
+    spark_type = DataType.fromDDL(data_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    @F.arrow_udf(spark_type)
+    def extract_all(contents: pa.Array) -> pa.Array:
+        return pa.array((extract(page.as_py()) if page.is_valid else None for page in contents), arrow_type)
+
+    return with_column_once(pages, name, extract_all("content"))
+
+
+def markup_of(page: str) -> str:
+    """The page without comments, scripts and styles. The functions that take markup expect this."""
+    return _COMMENT_OR_CODE.sub("", page)
+
+
+def last_script(page: str) -> str:
+    """The code of the page's last script that is not commented out; empty if there is none."""
+    return next((code for tag, code in reversed(_COMMENT_OR_CODE.findall(page)) if tag.lower() == "script"), "")
+
+
+def text(markup: str) -> str:
+    """The text of some markup: tags removed and references decoded."""
+    return "".join(map(unescape, _ANY_TAG.split(markup))) if "<" in markup else unescape(markup)
+
+
+def find(markup: str, tag: str, attribute: str, value: str) -> tuple[dict[str, str | None], str]:
+    """The attributes of the first such element and all that follows its start tag; both empty if there is none."""
+    for start in re.finditer(rf"<{tag}{_NAME_END}({_TAG_REST})", markup, _FLAGS):
+        if (found := _attributes(start[1])).get(attribute) == value:
+            return found, markup[start.end() :]
+    return {}, ""
+
+
+def options(markup: str, select_id: str) -> list[tuple[str, str]]:
+    """The text and value of every option that has a value, in the first ``select`` with this id."""
+    pieces, found = _MENU_TAG.split(find(markup, "select", "id", select_id)[1]), []
+    for tag, rest, following in zip(map(str.lower, pieces[1::3]), pieces[2::3], pieces[3::3]):
+        if tag.endswith("select"):
+            break
+        if tag == "option" and (value := _attributes(rest).get("value")) is not None:
+            found.append((text(following), value))
+    return found
+
+
+def table_sections(markup: str, table_id: str) -> list[Section]:
+    """The sections of the first table with this id. A table inside a cell is part of that cell."""
+    pieces = _TABLE_TAG.split(find(markup, "table", "id", table_id)[1])
+    sections, depth = [Section("")], 0
+    # ``row`` is the open row and ``cells`` the list that ends in the open cell, if there are such.
+    row = cells = None
+    for tag, following in zip(map(str.lower, pieces[1::2]), pieces[2::2]):
+        if depth or tag in ("table", "/table"):
+            depth += (tag == "table") - (tag == "/table")
+            if depth < 0:
+                break
+            if cells:
+                cells[-1] += following
+        elif tag in ("td", "th"):
+            cells = row if tag == "td" else sections[-1].headings
+            if cells is not None:
+                cells.append(following)
+        elif tag in ("/td", "/th"):
+            cells = None
+        else:
+            row = cells = None
+            if tag == "tr":
+                sections[-1].rows.append(row := [])
+            elif tag != "/tr":
+                sections.append(Section(tag))
+    return sections
+
+
+def _attributes(tag_rest: str) -> dict[str, str | None]:
+    """Decoded values by lower-case name. The first of a repeated name counts."""
+    found = {}
+    for name, value in (match.groups() for match in _ATTRIBUTE.finditer(tag_rest)):
+        unquoted = value[1:-1] if value and value[0] in "\"'" else value
+        found.setdefault(name.lower(), unquoted and _REFERENCE.sub(_decode_in_attribute, unquoted))
+    return found
+
+
+def _decode_in_attribute(reference: re.Match) -> str:
+    """In an attribute only a whole name is a reference, so that a query such as ``?a=1&copy=2`` survives."""
+    return html5.get(reference[1], reference[0]) if reference[1] else unescape(reference[0])

@@ -4,44 +4,49 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from balancete.operators.listing import catalogue_updates, current_entries, snapshot_completeness, snapshot_entries
-from balancete.plans.inputs import parsed_listing
+from balancete.operators.listing import catalogue_updates, newest_first, snapshot_completeness, snapshot_entries
+from balancete.plans.inputs import parsed_listing, read_catalogue
 from balancete.sources.exchange import read_csv, write_csv
 from balancete.sources.scratch import materialize
-from balancete.sources.tables import CATALOGUE, INCOMPLETE_SNAPSHOTS, LISTING_ENTRIES, Table
+from balancete.sources.tables import CATALOGUE, INCOMPLETE_SNAPSHOTS, LISTING_ENTRIES
 from balancete.sources.warehouse import Warehouse
 
 
-def _publish_csv(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    folder = f"{warehouse.output}/{table.name}.csv"
-    write_csv(rows, folder)
-    return read_csv(warehouse.spark, folder, table)
-
-
-def catalogue_snapshot(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Publish the entries of every complete crawl of the company listing as CSV.
-
-    A crawl with a missing or bad page would make companies look delisted, so it goes to ``incomplete_snapshots``.
-    """
-    warehouse = Warehouse(spark, source, output)
+def _complete_entries(warehouse: Warehouse) -> DataFrame:
+    """A crawl with a missing or bad page would make companies look delisted, so it goes to ``incomplete_snapshots``."""
     pages = parsed_listing(warehouse)
     completeness = materialize(snapshot_completeness(pages), "completeness")
     warehouse.replace(INCOMPLETE_SNAPSHOTS, completeness.where("NOT complete"))
-    return _publish_csv(warehouse, LISTING_ENTRIES, snapshot_entries(pages, completeness))
+    return snapshot_entries(pages, completeness)
+
+
+def publish_snapshot(warehouse: Warehouse) -> str:
+    """Export the entries of the complete listing crawls as CSV, and return where the files are."""
+    return write_csv(_complete_entries(warehouse), f"{warehouse.output}/{LISTING_ENTRIES.name}.csv")
+
+
+def catalogue_snapshot(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Publish the entries of every complete crawl of the company listing as CSV, and note the incomplete crawls."""
+    return read_csv(spark, publish_snapshot(Warehouse(spark, source, output)), LISTING_ENTRIES)
 
 
-def catalogue_refresh(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Bring the catalogue in use up to date with the complete listing crawls, so that new issuers can be requested.
+def catalogue_refresh(
+    spark: SparkSession, source: str, output: str | None = None, catalogue_csv: str | None = None
+) -> DataFrame:
+    """Update the catalogue in use from the complete listing crawls or a CSV, so that new issuers can be requested.
 
-    A code that they do not list stays, as its section may just not have been crawled completely.
+    An entry that they do not list stays, as its section may just not have been crawled completely.
     """
     warehouse = Warehouse(spark, source, output)
-    updates = catalogue_updates(warehouse.read(CATALOGUE), current_entries(parsed_listing(warehouse)))
-    warehouse.upsert(CATALOGUE, materialize(updates, "catalogue-updates"))
+    if catalogue_csv:
+        listed = read_catalogue(warehouse, catalogue_csv)
+    else:
+        listed = newest_first(materialize(_complete_entries(warehouse), "entries"))
+    warehouse.upsert(CATALOGUE, catalogue_updates(warehouse.read(CATALOGUE), listed))
     return warehouse.read(CATALOGUE)
 
 
 def catalogue_csv_scan(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export the catalogue in use as CSV and read it back typed, as a receiving system would."""
     warehouse = Warehouse(spark, source, output)
-    return _publish_csv(warehouse, CATALOGUE, warehouse.read(CATALOGUE))
+    return read_csv(spark, write_csv(warehouse.read(CATALOGUE), f"{warehouse.output}/{CATALOGUE.name}.csv"), CATALOGUE)

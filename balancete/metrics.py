@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from balancete.functions.documents import constant
 from balancete.operators.relational import latest
 from balancete.statements import ASSETS, CASH_FLOW, INCOME, LIABILITIES
 
 FLOW = "flow"
 STOCK = "stock"
 
-# Every metric becomes a column of the query plan, so their number is checked when they come from a table.
-MAX_CUSTOM_METRICS = 1000
-
 # A statement's title and a label in it.
 Line = tuple[str, str]
 
@@ -87,13 +86,19 @@ def extend(metrics: Registry, additions: Iterable[Metric]) -> Registry:
     return tuple({metric.name: metric for metric in (*metrics, *additions)}.values())
 
 
-def with_custom_metrics(definitions: DataFrame, metrics: Registry = STANDARD_METRICS) -> Registry:
-    """The registry extended by the newest definition of each name in a table of user-defined metrics."""
-    current = latest(definitions, ["nome_metrica"], ["definition_id"]).take(MAX_CUSTOM_METRICS + 1)
-    if len(current) > MAX_CUSTOM_METRICS:
-        raise ValueError(f"more than {MAX_CUSTOM_METRICS} custom metrics are defined")
-    custom = [
-        Metric(row.nome_metrica, STOCK if row.ajustada else FLOW, row.tipo_relatorio, tuple(row.descricoes))
-        for row in sorted(current, key=lambda row: row.definition_id)
-    ]
-    return extend(metrics, custom)
+def registry_table(spark: SparkSession, definitions: DataFrame | None = None) -> DataFrame:
+    """The standard metrics as rows of ``metric``, ``kind``, ``tipo_relatorio`` and ``descricoes``.
+
+    The newest definition of each name in a table of user-defined metrics is added, or replaces the standard one.
+    """
+    columns = ["metric", "kind", "tipo_relatorio", "descricoes"]
+    listed = constant(
+        [dict(zip(columns, astuple(metric))) for metric in STANDARD_METRICS],
+        "array<struct<metric: string, kind: string, tipo_relatorio: string, descricoes: array<string>>>",
+    )
+    standard = spark.range(1, numPartitions=1).select(F.inline(listed))
+    if definitions is None:
+        return standard
+    kind = f"if(ajustada, '{STOCK}', '{FLOW}') AS kind"
+    custom = definitions.selectExpr("nome_metrica AS metric", kind, "tipo_relatorio", "descricoes", "definition_id")
+    return latest(custom.unionByName(standard, allowMissingColumns=True), ["metric"], ["definition_id"]).select(columns)

@@ -11,7 +11,7 @@ from balancete.functions import html
 from balancete.functions.dates import parse_day_first
 from balancete.functions.documents import parse_object
 from balancete.operators.graph import connected_groups
-from balancete.operators.relational import earliest, lookup, union, with_column_once
+from balancete.operators.relational import earliest, lookup, lookup_if_keyed, union, with_column_once
 from balancete.operators.responses import lookup_responses, under
 from balancete.sites import DEFAULT_SITES, Sites
 
@@ -48,11 +48,14 @@ def with_details(companies: DataFrame, responses: DataFrame, sites: Sites = DEFA
 
 def logo_urls(responses: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
     """For every readable ticker page, the address of its first image with the logo's class, or null."""
+
+    def logo(page: str) -> str | None:
+        attributes, _ = html.find(html.markup_of(page), "img", "class", sites.logo_class)
+        return attributes.get("src")
+
     pages = lookup_responses(under(responses, sites.ticker)).where("outcome = 'ok'")
-    image = html.start_tag(html.markup_of(F.col("content")), "img", having=("class", sites.logo_class))
-    return pages.select(
-        F.expr(f"substr(url, {len(sites.ticker) + 1}) AS ticker"), html.attribute(image, "src").alias("url_imagem")
-    )
+    logos = html.with_extracted(pages, "url_imagem", "string", logo)
+    return logos.selectExpr(f"substr(url, {len(sites.ticker) + 1}) AS ticker", "url_imagem")
 
 
 def enrich_incomplete(companies: DataFrame, responses: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
@@ -72,7 +75,7 @@ def enrich_incomplete(companies: DataFrame, responses: DataFrame, sites: Sites =
                 ELSE 'looked_up' END AS outcome""",
     )
     logos = logo_urls(responses, sites).selectExpr("ticker AS symbol", "url_imagem AS logo")
-    with_logo = lookup(detailed.withColumn("symbol", F.upper("ticker")), logos, ["symbol"])
+    with_logo = lookup_if_keyed(detailed.withColumn("symbol", F.upper("ticker")), logos, "symbol", "id_empresa")
     filled = with_logo.withColumn("url_imagem", F.expr("nvl(url_imagem, if(outcome = 'looked_up', logo, NULL))"))
     return filled.drop("symbol", "logo")
 

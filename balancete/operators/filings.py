@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from balancete.functions.dates import parse_date_part
 from balancete.functions.documents import parse_object
 from balancete.operators import pages
-from balancete.operators.relational import latest, lookup, union, with_column_once
+from balancete.operators.relational import latest, lookup, lookup_if_keyed, union, with_column_once, with_new_ids
 from balancete.operators.responses import lookup_responses, page_responses, under
 from balancete.operators.store import is_balance_sheet
 from balancete.sites import DEFAULT_SITES, Sites
@@ -53,9 +53,14 @@ class Landed:
         return pages.read_statement_pages(self._pages(wanted, self.sites.statement_page))
 
     def _pages(self, wanted: DataFrame, prefix: str) -> DataFrame:
+        """Only bodies under the prefix are scanned, unless some link leads elsewhere."""
+        expected = page_responses(under(self.pages, prefix), under(wanted, prefix))
+        is_elsewhere = ~F.col("url").startswith(prefix)
+        if wanted.where(is_elsewhere).isEmpty():
+            return expected
         # A link that leads to another kind of page has landed all the same, but holds nothing to read.
-        content = F.when(F.col("url").startswith(prefix), F.col("content"))
-        return page_responses(self.pages, wanted).withColumn("content", content)
+        strays = page_responses(self.pages.where(is_elsewhere), wanted.where(is_elsewhere))
+        return union(expected, strays.withColumn("content", F.lit(None)))
 
 
 @dataclass(frozen=True)
@@ -167,6 +172,21 @@ def crawled_facts(crawl: Crawl) -> DataFrame:
     return latest(facts, FACT_KEY, _FILING_ORDER).select(*FACT_KEY, "valor", "landed_at")
 
 
+def filed_values(crawl: Crawl) -> DataFrame:
+    """Every value of the selected filings, unmerged. It has landed once both of its pages have."""
+    landings = crawl.filing_pages.selectExpr("url AS filing_url", "fetched_at")
+    values = _facts_of(lookup(select_filings(crawl), landings, ["filing_url"]), crawl)
+    return values.withColumn("landed_at", F.greatest("landed_at", "fetched_at")).drop("fetched_at", "kind", "filing_url")
+
+
+def as_loads(values: DataFrame, last_batch: int, last_fact: int) -> DataFrame:
+    """Make each filing of ``filed_values`` a load of its own, numbered so that the last arrival is the ingest's choice."""
+    filing = [*COMPANY_YEAR, "filing_date"]
+    loads = with_new_ids(values.select(*filing).distinct(), filing[:1], "batch_id", last_batch, filing[1:])
+    statement = ["batch_id", "tipo_relatorio"]
+    return with_new_ids(lookup(values, loads, filing), statement, "fact_id", last_fact, ["col_pos", "row_pos"])
+
+
 def legacy_crawled_facts(crawl: Crawl) -> DataFrame:
     """``crawled_facts`` by the earlier generation's rules, keyed by ``issuer`` instead of company code.
 
@@ -203,6 +223,16 @@ def crawl_rejects(crawl: Crawl) -> DataFrame:
     return judged.where("reason IS NOT NULL").distinct()
 
 
+def examined_subjects(crawl: Crawl) -> DataFrame:
+    """The ``stage`` and ``subject`` of everything that ``crawl_rejects`` looks at, rejected or not."""
+    return union(
+        crawl.requests.selectExpr("'request' AS stage", "string(request_id) AS subject"),
+        crawl.indexes.selectExpr("'index' AS stage", "url AS subject"),
+        crawl.filing_pages.selectExpr("'filing' AS stage", "url AS subject"),
+        crawl.statements.selectExpr("'statement' AS stage", "statement_url AS subject"),
+    )
+
+
 def annual_statements(requests: DataFrame, landed: Landed) -> DataFrame:
     """Per ``resolve_issuers`` row and wanted title: the page's ``headers`` and ``rows``, or the ``reason`` for none.
 
@@ -211,7 +241,7 @@ def annual_statements(requests: DataFrame, landed: Landed) -> DataFrame:
     """
 
     def follow(routes: DataFrame, documents: DataFrame, stage: str) -> DataFrame:
-        arrived = lookup(routes, documents, ["url"])
+        arrived = lookup_if_keyed(routes, documents, "url", "request_id")
         return arrived.withColumn("reason", F.expr(f"nvl(reason, concat('{stage}_', fault))")).drop("fault")
 
     def turn_to(routes: DataFrame, url: str, if_absent: str) -> DataFrame:

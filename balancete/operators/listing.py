@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 
 from balancete.functions.documents import integer_value, parse_object
 from balancete.functions.numbers import parse_code
-from balancete.operators.relational import (
-    earliest,
-    greatest_id,
-    lookup,
-    with_column_once,
-    with_new_ids,
-    with_total_before,
-)
+from balancete.operators.relational import earliest, greatest_id, lookup, union, with_column_once, with_total_before
+from balancete.sources.scratch import materialize
 
 _PAGE_FIELDS = (
     "page: struct<totalPages: variant>, "
     "results: array<struct<codeCVM: string, issuingCompany: string, tradingName: string, segment: string>>"
 )
 _PAGES_PER_BLOCK = 4096
+_ENTRIES_PER_BLOCK = 100_000
+
+# The catalogue's columns under the names that the exchange gives them.
+_EXCHANGE_NAMES = {
+    "issuingCompany": "issuing_company",
+    "codeCVM": "code_cvm",
+    "tradingName": "trading_name",
+    "segment": "segmento",
+}
 
 
 def read_listing_pages(landed: DataFrame) -> DataFrame:
@@ -96,13 +99,50 @@ def current_entries(pages: DataFrame) -> DataFrame:
     return first.select("issuing_company", "code_cvm", "trading_name", "segmento")
 
 
+def _in_listing_order(entries: DataFrame, part: str, position: str) -> DataFrame:
+    """Number entries from 1 as ``listing_pos``, by part and then by their position in it."""
+    ordered = entries.selectExpr("*", f"{part} AS _part", f"bigint({position}) AS _position", "1 AS _one")
+    block = F.expr(f"struct(_part, _position div {_ENTRIES_PER_BLOCK} AS stretch)")
+    numbered = with_total_before(ordered, [], "_position", block, "_one", "_before")
+    return numbered.selectExpr("_before + 1 AS listing_pos", *_EXCHANGE_NAMES.values())
+
+
+def newest_first(entries: DataFrame) -> DataFrame:
+    """``snapshot_entries`` as one catalogue, in which a later snapshot comes before an earlier one."""
+    return _in_listing_order(entries, "~bigint(snapshot_id)", "entry_pos")
+
+
+def as_catalogue(csv: DataFrame) -> DataFrame:
+    """The catalogue in the text columns of CSV files, whose headers are its own names or those of the exchange.
+
+    The order is that of ``listing_pos``, or of ``snapshot_id`` and ``entry_pos``, or else that of the files and their
+    lines. Names and segments may be absent.
+    """
+    has_snapshots = {"snapshot_id", "entry_pos"} <= set(csv.columns)
+    if not has_snapshots and "listing_pos" not in csv.columns:
+        lines = csv.selectExpr("*", "_metadata.file_path AS _file", "monotonically_increasing_id() AS _line")
+        csv = materialize(lines, "catalogue-lines")
+    entries = csv.withColumnsRenamed(_EXCHANGE_NAMES)
+    absent = {name: F.lit(None).cast("string") for name in ("trading_name", "segmento") if name not in entries.columns}
+    entries = entries.withColumns({"code_cvm": F.col("code_cvm").try_cast("bigint"), **absent})
+    if "listing_pos" in entries.columns:
+        return entries.selectExpr("bigint(listing_pos)", *_EXCHANGE_NAMES.values())
+    return newest_first(entries) if has_snapshots else _in_listing_order(entries, "_file", "_line")
+
+
 def catalogue_updates(catalogue: DataFrame, listed: DataFrame) -> DataFrame:
-    """``current_entries`` as catalogue rows: a known code takes the place of its first entry, a new one comes last."""
-    places = catalogue.groupBy("code_cvm").agg(F.min("listing_pos").alias("old_pos"))
-    placed = with_new_ids(
-        listed.join(places, "code_cvm", "left"), ["code_cvm"], "new_pos", greatest_id(catalogue, "listing_pos")
-    )
-    return placed.selectExpr("nvl(old_pos, new_pos) AS listing_pos", *listed.columns)
+    """What a newer catalogue changes in the one in use. It counts once for each code and issuer, by its first entry.
+
+    A known pair is updated in its first place. New pairs follow all known ones in the order in which they are listed,
+    so an issuer under several codes resolves to the first.
+    """
+    pair = ["code_cvm", "issuing_company"]
+    places = catalogue.groupBy(*pair).agg(F.min("listing_pos").alias("old_pos"))
+    placed = lookup(earliest(listed.where("code_cvm IS NOT NULL"), pair, ["listing_pos"]), places, pair)
+    placed = materialize(placed, "listed-pairs")
+    known = placed.where("old_pos IS NOT NULL").selectExpr("old_pos AS listing_pos", *_EXCHANGE_NAMES.values())
+    new = _in_listing_order(placed.where("old_pos IS NULL"), "0", "listing_pos")
+    return union(known, new.withColumn("listing_pos", F.col("listing_pos") + greatest_id(catalogue, "listing_pos")))
 
 
 def catalogue_changes(catalogue: DataFrame, listed: DataFrame) -> DataFrame:

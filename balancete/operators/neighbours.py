@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.operators.relational import lookup, top_per_key
+from balancete.operators.relational import ROWS_PER_SALT, lookup, salted_join, top_per_key
 from balancete.sources.scratch import materialize
 
 # How far to look along the curve. This only tunes the size of the radius, never the result.
@@ -89,6 +89,10 @@ def _within_radius(locations: DataFrame, axes: Sequence[str]) -> DataFrame:
     for axis in axes:
         span = f"sequence(floor(({axis} - radius) / pow(2, level)), floor(({axis} + radius) / pow(2, level)))"
         searchers = searchers.selectExpr("*", f"explode({span}) AS cell_{axis}")
-    # Spark does not count the copies made by ``explode`` when it judges a side small enough to broadcast.
-    paired = searchers.join(residents.hint("merge"), ["level", *cells])
+    # An outlier searches a coarse cell that may hold nearly all locations, so crowded cells are split between tasks.
+    cell = ["level", *cells]
+    sizes = residents.groupBy(*cell).agg(F.count("*").alias("crowd"))
+    crowds = materialize(sizes.where(F.col("crowd") >= ROWS_PER_SALT), "crowds")
+    residents, searchers = (lookup(side, crowds, cell).fillna(0, ["crowd"]) for side in (residents, searchers))
+    paired = salted_join(residents, searchers, cell, "crowd")
     return paired.withColumn("distance", F.expr(distance_to("other", axes))).where("distance <= radius")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,34 +22,41 @@ CODE_HEADER = "Conta"
 LABEL_HEADER = "Descrição"
 
 # A filing page's script points a frame at the first statement. That address ends in a token that all links need.
-_FRAME_ADDRESS = r"location=[^']*+'([^']*+)'"
-_LINK_TOKEN = r"(?s)Versao=(.*)"
+_FRAME_ADDRESS = re.compile(r"location=[^']*+'([^']*+)'")
+_BEFORE_TOKEN = "Versao="
 
-_MAX_PRINTED_COLUMNS = 1000
+
+def _links(page: str, regulator: str) -> list[tuple[str, str]]:
+    """The title and URL of each statement on offer. The last option wins a repeated title."""
+    address = _FRAME_ADDRESS.search(html.last_script(page))
+    if not address or _BEFORE_TOKEN not in address[1]:
+        return []
+    token = address[1].partition(_BEFORE_TOKEN)[2]
+    paths = dict(html.options(html.markup_of(page), STATEMENT_MENU_ID))
+    return [(title, regulator + path.replace(" ", "%20") + token) for title, path in paths.items()]
+
+
+def _grid(page: str) -> tuple[list[str], list[list[str]]] | None:
+    """The data table's headers and rows, unless it has none or a row is longer than the headers."""
+    sections = html.table_sections(html.markup_of(page), DATA_TABLE_ID)
+    first = {section.tag: section for section in reversed(sections)}
+    # Without both a head and a body, the first row holds the headers.
+    if "thead" in first and "tbody" in first:
+        rows = [first["thead"].headings, *first["tbody"].rows]
+    else:
+        rows = [row for section in sections for row in section.rows]
+    if len(rows) < 2 or not 0 < max(map(len, rows)) <= len(rows[0]):
+        return None
+    headers, *texts = ([html.text(cell).strip() for cell in row] for row in rows)
+    return headers, texts
 
 
 def read_filing_pages(responses: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
     """Turn ``page_responses`` into each page's ``links`` (title and statement URL), or else its ``fault``."""
-    content = F.col("content")
-    frame_address = F.regexp_extract(html.last_script(content), _FRAME_ADDRESS, 1)
-    token = F.get(F.regexp_extract_all(frame_address, F.lit(_LINK_TOKEN), 1), 0)
-    menu = html.first_content(html.markup_of(content), "select", having=("id", STATEMENT_MENU_ID))
-
-    def as_link(option: Column) -> Column:
-        path = F.replace(html.attribute(option, "value"), F.lit(" "), F.lit("%20"))
-        url = F.concat(F.lit(sites.regulator), path, F.col("token"))
-        return F.struct(html.text(option).alias("title"), url.alias("statement_url"))
-
-    offered = F.filter(F.transform(html.elements(menu, "option"), as_link), lambda link: link.statement_url.isNotNull())
-    pages = with_column_once(responses.withColumn("token", token), "offered", offered)
-    return pages.selectExpr(
-        "url",
-        "attempt",
-        "nvl(nullif(outcome, 'ok'), if(array_size(offered) > 0, NULL, 'no_links')) AS fault",
-        # The last option wins a repeated title.
-        "filter(offered, (link, i) -> NOT array_contains(slice(offered.title, i + 2, size(offered)), link.title)) "
-        "AS links",
-    )
+    links = "array<struct<title: string, statement_url: string>>"
+    pages = html.with_extracted(responses, "links", links, lambda page: _links(page, sites.regulator))
+    fault = "nvl(nullif(outcome, 'ok'), if(array_size(links) > 0, NULL, 'no_links'))"
+    return pages.selectExpr("url", "attempt", "fetched_at", f"{fault} AS fault", "links")
 
 
 def statement_links(filing_pages: DataFrame, titles: Sequence[str] | None = None) -> DataFrame:
@@ -59,29 +67,9 @@ def statement_links(filing_pages: DataFrame, titles: Sequence[str] | None = None
 
 def read_statement_pages(responses: DataFrame) -> DataFrame:
     """Turn ``page_responses`` into each page's ``headers`` and ``rows`` of text, or the ``fault`` that hides them."""
-
-    def texts(markup: Column, tag: str) -> Column:
-        return F.transform(html.contents(markup, tag), html.stripped_text)
-
-    table = html.first_content(html.markup_of(F.col("content")), "table", having=("id", DATA_TABLE_ID))
-    sections = (
-        with_column_once(responses, "table", table)
-        .withColumn("head", html.first_content(F.col("table"), "thead"))
-        .withColumn("body", F.when(F.col("head").isNotNull(), html.first_content(F.col("table"), "tbody")))
-    )
-    grid = F.transform(html.contents(F.coalesce("body", "table"), "tr"), lambda row: texts(row, "td"))
-    # Without both a head and a body, the first row holds the headers.
-    split = sections.withColumns({"grid": grid, "heading": texts(F.col("head"), "th")}).selectExpr(
-        "url",
-        "attempt",
-        "fetched_at",
-        "outcome",
-        "nvl2(body, heading, get(grid, 0)) AS headers",
-        "nvl2(body, grid, slice(grid, 2, size(grid))) AS rows",
-    )
-    has_cells = "size(headers) > 0 AND size(rows) > 0 AND forall(rows, cells -> size(cells) <= size(headers))"
-    judged = split.withColumn("fault", F.expr(f"nvl(nullif(outcome, 'ok'), if({has_cells}, NULL, 'no_cells'))"))
-    return judged.withColumn("rows", F.expr("if(fault IS NULL, rows, NULL)")).drop("outcome")
+    pages = html.with_extracted(responses, "grid", "struct<headers: array<string>, rows: array<array<string>>>", _grid)
+    fault = "nvl(nullif(outcome, 'ok'), if(grid IS NULL, 'no_cells', NULL))"
+    return pages.selectExpr("url", "attempt", "fetched_at", "grid.headers", "grid.rows", f"{fault} AS fault")
 
 
 def statement_cells(statement_pages: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -92,14 +80,19 @@ def statement_cells(statement_pages: DataFrame, keep: Sequence[str]) -> DataFram
     )
 
 
-def as_printed(cells: DataFrame) -> DataFrame:
-    """The ``statement_cells`` of one statement laid out as on its page, one column per header, for display."""
-    headers = cells.select("col_pos", "header").distinct().orderBy("col_pos").take(_MAX_PRINTED_COLUMNS + 1)
-    positions = [column.col_pos for column in headers]
-    if len(headers) > _MAX_PRINTED_COLUMNS or len(set(positions)) < len(positions):
-        raise ValueError("the cells must come from a single statement")
-    printed = cells.groupBy("row_pos").pivot("col_pos", positions).agg(F.first("cell")).orderBy("row_pos")
-    return printed.drop("row_pos").toDF(*(column.header for column in headers))
+def statement_sheets(statement_pages: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per data row of each page, with all ``headers`` and as many ``cells``, beside the ``keep`` columns."""
+    rows = statement_pages.selectExpr(*keep, "headers", "posexplode(rows) AS (row_pos, cells)")
+    return rows.selectExpr(*keep, "row_pos", "headers", "transform(headers, (_, i) -> get(cells, i)) AS cells")
+
+
+def as_printed(sheet: DataFrame) -> DataFrame:
+    """The ``statement_sheets`` rows of one statement laid out as on its page, with one column per header."""
+    statements = sheet.drop("row_pos", "cells").distinct().take(2)
+    if len(statements) != 1:
+        raise ValueError("a table can be printed for exactly one statement")
+    headers = statements[0].headers
+    return sheet.orderBy("row_pos").selectExpr(*(f"cells[{place}]" for place in range(len(headers)))).toDF(*headers)
 
 
 def with_layout(statement_pages: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 ID_LANES = 1 << 16
 
 ROWS_PER_SALT = 1000
+LOOKUP_SALTS = 1024
 
 
 def top_per_key(
@@ -46,6 +47,22 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def lookup_if_keyed(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left ``lookup`` in which a null key matches nothing. Such rows are spread over all tasks by another column."""
+    spread = rows.withColumn("_spread", F.when(F.col(key).isNull(), F.xxhash64(spread_by)))
+    return lookup(spread, table.withColumn("_spread", F.lit(None).cast("bigint")), [key, "_spread"]).drop("_spread")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Left ``lookup`` with each key's rows dealt over many tasks by a hash of other columns.
+
+    The table's rows are copied only to the salts that their key's rows have, so a rare key costs nothing extra.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(LOOKUP_SALTS)))
+    copies = lookup(salted.select(*key, "_salt").distinct(), table, key, "inner")
+    return lookup(salted, copies, [*key, "_salt"]).drop("_salt")
+
+
 def salted_join(rows: DataFrame, partners: DataFrame, key: Sequence[str], key_size: str) -> DataFrame:
     """Inner join for keys that are common on both sides, where few input bytes can still mean much work.
 
@@ -76,16 +93,18 @@ def greatest_id(table: DataFrame, id_column: str) -> Column:
     return table.selectExpr(f"greatest(max({id_column}), 0)").scalar()
 
 
-def with_new_ids(rows: DataFrame, key: Sequence[str], id_column: str, after: Column) -> DataFrame:
-    """Give rows with distinct keys distinct ids above ``after``, the same however the rows are partitioned.
+def with_new_ids(
+    rows: DataFrame, key: Sequence[str], id_column: str, after: int, rising_with: Sequence[str] = ()
+) -> DataFrame:
+    """Give distinct rows distinct ids above ``after``, the same however the rows are partitioned.
 
     A row's lane is a hash of its key, and lane ``n`` owns the ids that leave the remainder ``n``. Unlike a plain hash
-    these cannot collide, and unlike a global row number they need no common order.
+    these cannot collide, and unlike a global row number they need no common order. A few rows may share a key if
+    they differ in ``rising_with``; their ids then rise with those columns.
     """
     lanes = rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(ID_LANES)))
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("bigint") - 1
-    numbered = lanes.withColumn(id_column, turn * ID_LANES + F.col("_lane") + 1)
-    return numbered.withColumn(id_column, after + F.col(id_column)).drop("_lane")
+    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*key, *rising_with)).cast("bigint") - 1
+    return lanes.withColumn(id_column, turn * ID_LANES + F.col("_lane") + (after + 1)).drop("_lane")
 
 
 def with_total_before(

@@ -78,7 +78,7 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
     )
 
 
-def needed_reports(reports: DataFrame, facts: DataFrame, after_id: Column) -> DataFrame:
+def needed_reports(reports: DataFrame, facts: DataFrame, after_id: int) -> DataFrame:
     """The reports that the facts belong in: the stored ones, and those marked ``is_new`` that must be inserted.
 
     A new report gets an id above ``after_id`` and its first ``landed_at`` as audit time. Repeated reports count as
@@ -94,54 +94,33 @@ def needed_reports(reports: DataFrame, facts: DataFrame, after_id: Column) -> Da
     )
 
 
-def line_upserts(needed: DataFrame, lines: DataFrame, facts: DataFrame, after_id: Column) -> DataFrame:
-    """The lines to write so that the ``needed_reports`` hold these facts, each saying whether it ``is_new``.
+def line_upserts(needed: DataFrame, lines: DataFrame, facts: DataFrame, after_id: int) -> DataFrame:
+    """The lines to write so that the ``needed_reports`` hold these facts, with fact key, ``is_new`` and ``old_valor``.
 
     The facts have distinct keys. A stored fact is overwritten in the very line that ``stored_facts`` reads; any other
-    gets a new line with an id above ``after_id``.
+    gets a new line with an id above ``after_id``. Only the new lines are sorted to be numbered.
     """
     line_key = ["report", "descricao"]
-    stored = (
-        lines.join(needed, "id_relatorio")
-        .groupBy(*line_key)
-        .agg(F.expr("min(id_dado) AS stored_line"), F.expr("min_by(id_relatorio, id_dado) AS stored_report"))
+    first_line = F.min(F.struct("id_dado", "id_relatorio", finite("valor").alias("valor"))).alias("stored")
+    stored = lines.join(needed, "id_relatorio").groupBy(*line_key).agg(first_line)
+    placed = lookup(facts.select(*FACT_KEY, "valor"), needed.where("id_relatorio = report"), REPORT_KEY)
+    updates = placed.join(stored, line_key).selectExpr(
+        "stored.id_dado", "stored.id_relatorio", *FACT_KEY, "valor", "stored.valor AS old_valor", "false AS is_new"
     )
-    placed = lookup(facts, needed.where("id_relatorio = report"), REPORT_KEY).join(stored, line_key, "left")
-    return with_new_ids(placed, line_key, "new_line", after_id).selectExpr(
-        "nvl(stored_line, new_line) AS id_dado",
-        "nvl(stored_report, report) AS id_relatorio",
-        "descricao",
-        "valor",
-        "stored_line IS NULL AS is_new",
+    inserts = with_new_ids(placed.join(stored, line_key, "left_anti"), line_key, "id_dado", after_id).selectExpr(
+        "id_dado", "id_relatorio", *FACT_KEY, "valor", "double(NULL) AS old_valor", "true AS is_new"
     )
+    return union(updates, inserts)
 
 
 def facts_after_merge(reports: DataFrame, lines: DataFrame, upserts: DataFrame) -> DataFrame:
     """``stored_facts`` once the ``line_upserts`` are written, each marked ``inserted``, ``updated`` or ``kept``."""
     # The upserts are copies of stored lines, so they can bring their mark into the aggregation without a join.
-    marked = keyed_lines(reports, lines.unionByName(upserts, allowMissingColumns=True))
+    marked = keyed_lines(reports, lines.unionByName(upserts.select(*lines.columns, "is_new"), True))
     action = "CASE bool_or(is_new) WHEN true THEN 'inserted' WHEN false THEN 'updated' ELSE 'kept' END"
     return marked.groupBy(*FACT_KEY).agg(F.expr(f"{FIRST_VALUE} AS valor"), F.expr(f"{action} AS merge_action"))
 
 
-def overlay_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """All facts of both sides, the incoming value winning, with the stored one as ``old_valor``.
-
-    ``merge_action`` is ``inserted`` for a new key, ``updated`` for a changed value and ``kept`` otherwise.
-    """
-    sides = union(
-        stored.selectExpr(*FACT_KEY, "valor", "false AS is_incoming"),
-        incoming.selectExpr(*FACT_KEY, "valor", "true AS is_incoming"),
-    )
-    merged = sides.groupBy(*FACT_KEY).agg(
-        F.expr("max(valor) FILTER (WHERE NOT is_incoming) AS old_valor"),
-        F.expr("max_by(valor, is_incoming) AS valor"),
-        F.expr("bool_and(is_incoming) AS is_new"),
-    )
-    action = "CASE WHEN is_new THEN 'inserted' WHEN valor <=> old_valor THEN 'kept' ELSE 'updated' END"
-    return merged.selectExpr(*FACT_KEY, "old_valor", "valor", f"{action} AS merge_action")
-
-
 def broken_ids(reports: DataFrame, lines: DataFrame) -> DataFrame:
     """The line and report ids that repeat, and the report ids that lines point to in vain."""
     line_ids = lines.groupBy(F.col("id_dado").alias("id")).count().where("count > 1")

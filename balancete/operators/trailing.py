@@ -93,7 +93,11 @@ def metric_values(facts: DataFrame, metrics: Registry = STANDARD_METRICS) -> Dat
 def trailing_metrics(facts: DataFrame, by: Sequence[str] = COMPANY) -> DataFrame:
     """The 14 standard metrics side by side at each reporting date that has any. Balances are never carried forward."""
     named = [f"value_{number} AS {name}" for number, name in enumerate(METRIC_NAMES)]
-    metrics = _at_reporting_dates(facts, STANDARD_METRICS, by).selectExpr(*by, "data_fim", *named)
+    return with_any_metric(_at_reporting_dates(facts, STANDARD_METRICS, by).selectExpr(*by, "data_fim", *named))
+
+
+def with_any_metric(metrics: DataFrame) -> DataFrame:
+    """The rows in which not all standard metrics are missing."""
     return metrics.where(f"coalesce({', '.join(METRIC_NAMES)}) IS NOT NULL")
 
 
@@ -103,18 +107,25 @@ def trailing_indicators(
     conventions: Conventions = DEFAULT_CONVENTIONS,
     fill_missing: bool = True,
 ) -> DataFrame:
-    """Returns, margins, EBITDA and debt at each reporting date, rounded to four places with ties to even.
+    """The ``indicators_of`` the trailing metrics at each reporting date."""
+    return indicators_of(trailing_metrics(facts, by), conventions, fill_missing)
+
+
+def indicators_of(
+    metrics: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS, fill_missing: bool = True
+) -> DataFrame:
+    """Returns, margins, EBITDA and debt from the standard metrics, rounded to four places with ties to even.
 
     Missing metrics count as 0 unless ``fill_missing`` is off. ``patrimonio_liquido`` is returned without minority
     interests, while return on equity sets the whole group's profit against the whole group's equity.
     """
-    metrics = trailing_metrics(facts, by)
+    key = [column for column in metrics.columns if column not in METRIC_NAMES]
     if fill_missing:
-        metrics = metrics.selectExpr(*by, "data_fim", *(f"nvl({name}, 0d) AS {name}" for name in METRIC_NAMES))
+        metrics = metrics.selectExpr(*key, *(f"nvl({name}, 0d) AS {name}" for name in METRIC_NAMES))
     formulas = {"patrimonio_liquido": "own_equity", **conventions.ratios(_RATIOS)}
     # ``round`` and ``bround`` work in decimal and break ties differently. Adding 0 turns -0 into 0.
     rounded = [f"rint({formulas.get(name, name)} * 1e4) / 1e4 + 0d AS {name}" for name in TRAILING_MEASURES]
-    return with_derived_amounts(metrics, conventions).selectExpr(*by, "data_fim", *rounded)
+    return with_derived_amounts(metrics, conventions).selectExpr(*key, *rounded)
 
 
 def indicator_rows(facts: DataFrame, run_time: datetime | None = None) -> DataFrame:

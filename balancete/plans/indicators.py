@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from balancete.metrics import FLOW_METRICS, with_custom_metrics
-from balancete.operators import periods, restatements, series, trailing
+from balancete.metrics import FLOW_METRICS, registry_table
+from balancete.operators import histories, periods, restatements, series, trailing
+from balancete.operators.quality import fiscal_calendars
 from balancete.plans.facts import stored_facts
 from balancete.plans.inputs import computed_indicators, stored_lines
+from balancete.sources.scratch import materialize
 from balancete.sources.tables import CUSTOM_METRICS, FILED_FACTS, LINES, REPORTS
 from balancete.sources.warehouse import Warehouse
 
@@ -49,10 +51,23 @@ def ttm_indicators_unfilled(spark: SparkSession, source: str, output: str | None
     return trailing.trailing_indicators(stored_lines(Warehouse(spark, source, output)), fill_missing=False)
 
 
+def ttm_indicators_any_calendar(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The trailing indicators by each company's own fiscal year, whatever month it starts in, in date order."""
+    warehouse = Warehouse(spark, source, output)
+    metrics = histories.own_calendar_metrics(stored_lines(warehouse), fiscal_calendars(warehouse.read(REPORTS)))
+    return trailing.indicators_of(metrics).orderBy("id_empresa", "data_fim")
+
+
+def indicator_lineage(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The stored line behind every input of the trailing indicators, and the inputs that have none."""
+    return histories.indicator_lineage(stored_lines(Warehouse(spark, source, output)))
+
+
 def custom_metric_values(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """User-defined and standard metrics at every reporting date: trailing for flows, closing for balances."""
-    metrics = with_custom_metrics(Warehouse(spark, source, output).read(CUSTOM_METRICS))
-    return trailing.metric_values(stored_lines(Warehouse(spark, source, output)), metrics)
+    warehouse = Warehouse(spark, source, output)
+    registry = materialize(registry_table(spark, warehouse.read(CUSTOM_METRICS)), "registry")
+    return histories.metric_values(stored_lines(warehouse), registry)
 
 
 def period_inputs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

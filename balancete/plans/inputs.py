@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from balancete.operators.companies import resolve_issuers
 from balancete.operators.filings import Landed
-from balancete.operators.listing import read_listing_pages
+from balancete.operators.listing import as_catalogue, read_listing_pages
 from balancete.operators.store import keyed_lines
 from balancete.operators.trailing import trailing_indicators
 from balancete.sites import DEFAULT_SITES, Sites
+from balancete.sources.exchange import read_csv
 from balancete.sources.scratch import materialize
 from balancete.sources.tables import (
     API_RESPONSES,
@@ -23,13 +24,18 @@ from balancete.sources.tables import (
 from balancete.sources.warehouse import Warehouse
 
 
-def stored_lines(warehouse: Warehouse, companies: DataFrame | None = None) -> DataFrame:
-    """The store's lines with their fact keys, optionally of some companies only."""
+def store_of_companies(warehouse: Warehouse, companies: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The store's reports and lines, optionally from the buckets of some companies only."""
     if companies is None:
-        return keyed_lines(warehouse.read(REPORTS), warehouse.read(LINES))
+        return warehouse.read(REPORTS), warehouse.read(LINES)
     # Written out, the reports of a few companies are seen to be few, and lines are scanned for them without a shuffle.
     reports = materialize(warehouse.read(REPORTS, within=companies.select("id_empresa")), "reports")
-    return keyed_lines(reports, warehouse.read(LINES, within=reports.select("id_relatorio")))
+    return reports, warehouse.read(LINES, within=reports.select("id_empresa", "id_relatorio"))
+
+
+def stored_lines(warehouse: Warehouse, companies: DataFrame | None = None) -> DataFrame:
+    """The store's lines with their fact keys, optionally of some companies only."""
+    return keyed_lines(*store_of_companies(warehouse, companies))
 
 
 def computed_indicators(warehouse: Warehouse) -> DataFrame:
@@ -42,9 +48,17 @@ def parsed_listing(warehouse: Warehouse) -> DataFrame:
     return materialize(read_listing_pages(warehouse.read(LISTING_PAGES)), "listing-pages")
 
 
-def resolved_requests(warehouse: Warehouse, requests: DataFrame | None = None) -> DataFrame:
-    """The given requests, or else the landed ones, with their issuers resolved."""
-    return resolve_issuers(warehouse.read(INGEST_REQUESTS) if requests is None else requests, warehouse.read(CATALOGUE))
+def read_catalogue(warehouse: Warehouse, catalogue_csv: str | None = None) -> DataFrame:
+    """The catalogue in the given CSV files, or else the one in use."""
+    return as_catalogue(read_csv(warehouse.spark, catalogue_csv)) if catalogue_csv else warehouse.read(CATALOGUE)
+
+
+def resolved_requests(
+    warehouse: Warehouse, requests: DataFrame | None = None, catalogue_csv: str | None = None
+) -> DataFrame:
+    """The given requests, or else the landed ones, with their issuers resolved by ``read_catalogue``."""
+    asked = warehouse.read(INGEST_REQUESTS) if requests is None else requests
+    return resolve_issuers(asked, read_catalogue(warehouse, catalogue_csv))
 
 
 def landed_documents(warehouse: Warehouse, sites: Sites = DEFAULT_SITES) -> Landed:

@@ -1,11 +1,15 @@
-"""CSV and JSON files exchanged with other systems."""
+"""CSV and JSON files exchanged with other systems.
+
+Every export is a new numbered folder that counts once Spark has marked it finished, so a failed one destroys nothing.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from balancete.sources import files
 from balancete.sources.tables import Table
 
 # Standard CSV: a quote is escaped by doubling it, and white space is part of a value.
@@ -21,19 +25,36 @@ _CSV_DIALECT = {
 _ROWS_PER_CSV_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write CSV files with a header row in place of an earlier export. Empty text is written like null."""
+def write_csv(rows: DataFrame, folder: str) -> str:
+    """Export CSV files with a header row, and return where they are. Empty text is written like null."""
     options = {**_CSV_DIALECT, "emptyValue": "", "maxRecordsPerFile": _ROWS_PER_CSV_FILE}
-    rows.write.mode("overwrite").options(**options).csv(folder)
+    return _export(rows.sparkSession, rows.write.format("csv").options(**options), folder)
 
 
-def read_csv(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    """Read CSV files, finding the table's columns by header and typing them. Other columns stay as text."""
-    raw = spark.read.options(**_CSV_DIALECT, multiLine="true", enforceSchema="false").csv(location)
-    fields = StructType.fromDDL(table.schema).fields
+def read_csv(spark: SparkSession, location: str, table: Table | None = None) -> DataFrame:
+    """Read CSV files or the newest export, finding a table's columns by header and typing them. Others stay as text."""
+    reader = spark.read.options(**_CSV_DIALECT, multiLine="true", enforceSchema="false")
+    raw = reader.csv(newest_export(spark, location) or location)
+    fields = StructType.fromDDL(table.schema).fields if table else []
     return raw.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in fields})
 
 
-def write_json_lines(documents: DataFrame, column: str, folder: str) -> None:
-    """Write a column of JSON documents, one per line, in place of an earlier export."""
-    documents.select(column).write.mode("overwrite").text(folder)
+def write_json_lines(documents: DataFrame, column: str, folder: str) -> str:
+    """Export a column of JSON documents, one per line, and return where they are."""
+    return _export(documents.sparkSession, documents.select(column).write.format("text"), folder)
+
+
+def newest_export(spark: SparkSession, folder: str) -> str | None:
+    """Where the files of the folder's last finished export are, if it has one."""
+    exports = (f"{folder}/{number:06d}" for number in sorted(_export_numbers(spark, folder), reverse=True))
+    return next((export for export in exports if files.exists(spark, f"{export}/_SUCCESS")), None)
+
+
+def _export_numbers(spark: SparkSession, folder: str) -> list[int]:
+    return [int(name) for name in files.list_names(spark, folder) if name.isdecimal()]
+
+
+def _export(spark: SparkSession, writer: DataFrameWriter, folder: str) -> str:
+    location = f"{folder}/{max(_export_numbers(spark, folder), default=0) + 1:06d}"
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(location)
+    return location

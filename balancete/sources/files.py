@@ -41,7 +41,18 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
-    """Write a small new file."""
-    file_system, path = resolve(spark, location)
-    with closing(file_system.create(path, False)) as stream:
+    """Write a small new file, which appears under its name only once it is complete."""
+    file_system, draft = resolve(spark, f"{location}.open")
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(content)
+    if not file_system.rename(draft, resolve(spark, location)[1]):
+        raise OSError(f"could not write {location}")
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes | None:
+    """The content of a small file, or ``None`` if there is none."""
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())

@@ -19,6 +19,12 @@ _application_folders: dict[tuple[str, str], str] = {}
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
 
+def _remove_at_exit(spark: SparkSession, new_folder: str) -> None:
+    file_system, path = files.resolve(spark, new_folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -26,7 +32,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="balancete-"))
+    folder = tempfile.mkdtemp(prefix="balancete-")
+    _remove_at_exit(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -35,9 +43,7 @@ def _application_folder(spark: SparkSession) -> str:
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
         folder = f"{shared}/balancete-{uuid.uuid4().hex}"
-        file_system, path = files.resolve(spark, folder)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
+        _remove_at_exit(spark, folder)
         _application_folders[owner] = folder
     return _application_folders[owner]
 

@@ -14,9 +14,11 @@ class Table:
 
     ``schema`` lists its columns, separated by a comma and a space. An upsert replaces the rows that share a ``key``,
     unless there is a ``precedence``: then the row with the greatest such values stands, whenever it was written.
-    A ``landed`` table is delivered by another system and must exist; all others start out empty. A ``clustered`` one
-    is kept in key order, so that the rows of a few companies can be read without scanning the rest. One that is
+    A ``landed`` table is delivered by another system and must exist; all others start out empty. One that is
     ``always_whole`` is rewritten by every upsert, so that its newest folder can be read as plain Parquet.
+
+    A table is partitioned by a hash of ``bucketed_by``, which is a column of its own or of its ``parent``. ``ids`` are
+    the columns whose greatest value can be had without a scan.
     """
 
     name: str
@@ -24,8 +26,10 @@ class Table:
     key: tuple[str, ...]
     precedence: tuple[str, ...] = ()
     landed: bool = False
-    clustered: bool = False
     always_whole: bool = False
+    bucketed_by: str | None = None
+    parent: Table | None = None
+    ids: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -95,6 +99,7 @@ FILED_FACTS = Table(
     "tipo_relatorio string, data_inicio date, data_fim date, conta string, descricao string, valor double",
     ("fact_id",),
     landed=True,
+    ids=("fact_id", "batch_id"),
 )
 CUSTOM_METRICS = Table(
     "custom_metrics",
@@ -112,17 +117,26 @@ CATALOGUE = Table(
 
 # The statement store.
 COMPANIES = Table(
-    "empresa", "id_empresa bigint, nome_empresa string, ticker string, data_ipo date, url_imagem string", (
-        "id_empresa",
-    )
+    "empresa",
+    "id_empresa bigint, nome_empresa string, ticker string, data_ipo date, url_imagem string",
+    ("id_empresa",),
 )
 REPORTS = Table(
     "relatorio",
     "id_relatorio bigint, id_empresa bigint, data_inicio date, data_fim date, tipo_relatorio string, "
     "ultima_atualizacao timestamp_ntz",
     ("id_relatorio",),
+    bucketed_by="id_empresa",
+    ids=("id_relatorio",),
+)
+LINES = Table(
+    "dados_relatorio",
+    "id_dado bigint, id_relatorio bigint, descricao string, valor double",
+    ("id_dado",),
+    bucketed_by="id_empresa",
+    parent=REPORTS,
+    ids=("id_dado", "id_relatorio"),
 )
-LINES = Table("dados_relatorio", "id_dado bigint, id_relatorio bigint, descricao string, valor double", ("id_dado",))
 INDICATORS = Table(
     "indicadores",
     f"id_empresa bigint, data_fim date, tempo_analisado int, {_doubles(TRAILING_MEASURES)}, "
@@ -130,17 +144,29 @@ INDICATORS = Table(
     ("id_empresa", "data_fim", "tempo_analisado"),
 )
 
-# The denormalised store that bulk loads are merged into. Its last two columns say what the latest merge did.
-FACTS = Table("facts", f"{_FACT_KEY}, valor double, old_valor double, merge_action string", FACT_KEY)
+# The filings that crawls have added to the filed values, each as it was last added.
+CRAWLED_FILINGS = Table(
+    "crawled_filings",
+    f"{FILED_FACTS.schema}, fiscal_year int, row_pos int, col_pos int",
+    ("id_empresa", "fiscal_year", "filing_date"),
+    bucketed_by="id_empresa",
+)
+
+# A run of several loads: the steps that it has finished so far, and the route that last refreshed each indicator row.
+FINISHED_LOADS = Table("finished_loads", "routes string, n_finished int", ("routes",), always_whole=True)
+INDICATOR_LOADS = Table(
+    "indicator_loads", "id_empresa bigint, data_fim date, tempo_analisado int, last_load string", INDICATORS.key
+)
 
 # The store of the earlier generation, in which balance sheets have a start date and companies generated ids.
-LEGACY_COMPANIES = Table("legacy_empresa", "id_empresa bigint, nome_empresa string", ("id_empresa",))
+LEGACY_COMPANIES = Table("legacy_empresa", "id_empresa bigint, nome_empresa string", COMPANIES.key, ids=COMPANIES.key)
 LEGACY_REPORTS = replace(REPORTS, name="legacy_relatorio")
-LEGACY_LINES = replace(LINES, name="legacy_dados_relatorio")
+LEGACY_LINES = replace(LINES, name="legacy_dados_relatorio", parent=LEGACY_REPORTS)
 
 # Published for other consumers.
-EXPORTED_REPORTS = replace(REPORTS, name="export_relatorio", always_whole=True)
-EXPORTED_LINES = replace(LINES, name="export_dados_relatorio", always_whole=True)
+FACTS = Table("facts", f"{_FACT_KEY}, valor double, store_version int", ("id_empresa",), ids=("store_version",))
+EXPORTED_REPORTS = replace(REPORTS, name="export_relatorio", always_whole=True, bucketed_by=None)
+EXPORTED_LINES = replace(LINES, name="export_dados_relatorio", always_whole=True, bucketed_by=None)
 PERIOD_VIEW = Table(
     "period_indicators",
     f"id_empresa bigint, nome_empresa string, data_inicio date, data_fim date, {_doubles(VIEW_MEASURES)}",
@@ -168,10 +194,12 @@ UNSERVED_REQUESTS = Table(
 REJECTED_PAYLOADS = Table("rejected_payloads", f"{PAYLOADS.schema}, verdict string", ("payload_id",))
 REFUSED_HEADERS = Table("refused_headers", "payload_id bigint, tipo_relatorio string, header string", ("payload_id",))
 INCOMPLETE_SNAPSHOTS = Table(
-    "incomplete_snapshots", "snapshot_id bigint, total_pages int, good_pages bigint, first_bad_page int", (
-        "snapshot_id",
-    )
+    "incomplete_snapshots",
+    "snapshot_id bigint, total_pages int, good_pages bigint, first_bad_page int",
+    ("snapshot_id",),
 )
+REMOVED_REPORTS = Table("removed_relatorio", f"{REPORTS.schema}, reason string", REPORTS.key)
+REMOVED_LINES = Table("removed_dados_relatorio", f"{LINES.schema}, reason string", LINES.key)
 
 # Kept current by the streams.
 LIVE_FACTS = Table(
@@ -179,7 +207,7 @@ LIVE_FACTS = Table(
     f"{_FACT_KEY}, valor double, filing_date date, batch_id bigint, fact_id bigint",
     FACT_KEY,
     precedence=BY_FILING,
-    clustered=True,
+    bucketed_by="id_empresa",
 )
 LIVE_INDICATORS = Table(
     "live_indicators", f"id_empresa bigint, data_fim date, {_doubles(TRAILING_MEASURES)}", ("id_empresa",)
@@ -189,6 +217,7 @@ LIVE_PAYLOAD_FACTS = Table(
     f"{_FACT_KEY}, valor double, payload_id bigint, received_at timestamp_ntz",
     FACT_KEY,
     precedence=("received_at", "payload_id"),
+    bucketed_by="id_empresa",
 )
 LIVE_PAGES = Table(
     "live_pages",
@@ -196,6 +225,10 @@ LIVE_PAGES = Table(
     "links array<struct<title:string,statement_url:string>>, headers array<string>, rows array<array<string>>",
     ("url",),
     precedence=("earliness",),
+    bucketed_by="url",
+)
+LIVE_LINKS = Table(
+    "live_links", "statement_url string, filing_url string", ("statement_url", "filing_url"), bucketed_by="statement_url"
 )
 LIVE_STATEMENT_FACTS = Table(
     "live_statement_facts",
@@ -213,6 +246,7 @@ STATEMENT_ARRIVALS = Table(
     "statement_arrivals",
     "id_empresa bigint, filing_date date, batch_id bigint, tipo_relatorio string, landed_at timestamp_ntz",
     (*FILING_KEY, "batch_id", "tipo_relatorio", "landed_at"),
+    bucketed_by="id_empresa",
 )
 FILING_STATUS = Table(
     "filing_status",
@@ -224,6 +258,7 @@ FETCH_ATTEMPTS = Table(
     "fetch_attempts",
     "url string, attempt int, kind string, hour_start timestamp_ntz, status int, n_bytes bigint",
     ("url", "attempt"),
+    bucketed_by="hour_start",
 )
 FETCH_HEALTH = Table(
     "fetch_health",

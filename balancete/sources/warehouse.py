@@ -1,23 +1,29 @@
 """Parquet tables that jobs can update safely without a table format.
 
-Parquet cannot be changed in place, so every write goes to a new numbered folder and counts only once Spark has marked
-it finished::
+Parquet cannot be changed in place, so every write goes to a new numbered folder and counts only once it is finished::
 
-    <output>/<table>/000001-whole      the whole table
-    <output>/<table>/000002-changes    rows upserted since
+    <source>/<table>.parquet                      the table as it was delivered, if it was
+    <output>/<table>/000001-changes/bucket=N      rows upserted since
+    <output>/<table>/000002-whole/bucket=N        the whole table, which supersedes all that came before
 
-A run that stops half way therefore leaves the earlier table readable, and a daily run writes only what changed.
-Nothing is ever deleted; folders before the newest ``whole`` one can be expired. A table has one writer at a time.
+A run that stops half way therefore leaves the earlier table readable, and a daily run writes only what changed. Tables
+that are read a few companies or addresses at a time are partitioned into buckets, of which such a read opens only its
+own. Nothing is ever deleted; folders before the newest ``whole`` one can be expired. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import threading
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from balancete.operators.relational import greatest_id, latest, lookup
+from balancete.operators.relational import latest, lookup, union
 from balancete.sources import files
 from balancete.sources.scratch import scratch_location
 from balancete.sources.tables import Table
@@ -28,11 +34,25 @@ FEW_CHANGE_FOLDERS = 8
 MANY_CHANGE_FOLDERS = 500
 LARGE_CHANGE_SHARE = 0.25
 
-# A read of up to this many companies names them in the scan's filter.
-MAX_PUSHED_VALUES = 200
+# A row's lane is a hash of the table's ``bucketed_by`` column. A bucket holds some lanes, sorted so that Parquet can
+# skip the others. Every folder has its own number of buckets, which grows with the cluster that writes it.
+LANES = 4096
+MIN_BUCKETS = 8
+TASKS_PER_BUCKET = 8
 
 _WHOLE = "whole"
 _CHANGES = "changes"
+_SUMMARY = "_summary.json"
+
+
+@dataclass
+class _Folder:
+    """A finished write or, as version 0, the table's place in the source."""
+
+    version: int
+    location: str
+    buckets: int | None = None
+    greatest_ids: Mapping[str, int] | None = None
 
 
 class Warehouse:
@@ -46,6 +66,8 @@ class Warehouse:
         self.source = source.rstrip("/")
         self._output = output and output.rstrip("/")
         self._choosing_output = threading.Lock()
+        self._finished: dict[str, _Folder] = {}
+        self._open_commit: str | None = None
 
     @property
     def output(self) -> str:
@@ -59,39 +81,57 @@ class Warehouse:
         """Where the table lies in the source folder."""
         return f"{self.source}/{table.name}.parquet"
 
+    def version(self, table: Table) -> int:
+        """The number of the table's latest finished write, or 0."""
+        return max((folder.version for folder in self._folders(table)), default=0)
+
     def is_written(self, table: Table) -> bool:
-        """Whether a finished copy of the table lies under ``output``."""
-        return bool(self._current_folders(table))
+        """Whether any write of the table under ``output`` has finished."""
+        return self.version(table) > 0
 
     def read(self, table: Table, within: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame.
 
-        ``within`` holds values of columns that never change for a key. Only matching rows are read, so that applying
-        the changes costs in proportion to them and not to the table.
+        ``within`` holds values of columns that never change for a key, and only matching rows are returned. If it has
+        the table's ``bucketed_by`` column, only their buckets are read.
         """
-        folders = self._readable_folders(table)
-        likely = _scan_filter(table, within)
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if within is None else lookup(rows.where(likely), within, within.columns, "left_semi")
-
-        whole = narrowed(self._scan(table.schema, folders[:1]))
+        folders = self._folders(table)
+        lanes = None
+        if within is not None and table.bucketed_by in within.columns and any(folder.buckets for folder in folders):
+            lanes = within.agg(F.collect_set(_lane(table))).first()[0]
+
+        def narrowed(schema: str, scanned: Sequence[_Folder]) -> DataFrame:
+            rows = self._scan(schema, scanned, lanes)
+            if within is None:
+                return rows
+            return lookup(rows, within, [column for column in within.columns if column in table.columns], "left_semi")
+
+        whole = narrowed(table.schema, folders[:1])
         if len(folders) <= 1:
             return whole
-        changes = self._scan(f"{table.schema}, _version int, _removed boolean", folders[1:])
-        return _apply_changes(table, whole, narrowed(changes))
-
-    def read_unmerged(self, table: Table) -> DataFrame:
-        """A plain scan of the table's rows, possibly along with some that have since been replaced or removed."""
-        return self._scan(table.schema, self._readable_folders(table))
-
-    def greatest_id(self, table: Table, id_column: str) -> Column:
-        """The greatest id in a column so far, or 0, as a scalar subquery."""
-        return greatest_id(self.read_unmerged(table), id_column)
+        changes = narrowed(f"{table.schema}, _version int, _removed boolean", folders[1:])
+        return _apply_changes(table, whole, changes, overlapping=len(folders) > 2)
+
+    def changed_since(self, table: Table, version: int) -> DataFrame | None:
+        """The rows written after a version, or ``None`` if the table has been rewritten as a whole since."""
+        later = [folder for folder in self._folders(table) if folder.version > version]
+        return None if later and later[0].location.endswith(_WHOLE) else self._scan(table.schema, later)
+
+    def greatest_id(self, table: Table, id_column: str) -> int:
+        """The greatest value so far in one of the table's ``ids``, or 0. It is kept beside every write."""
+        return self._greatest_ids(table)[id_column]
+
+    def start_empty(self, table: Table) -> None:
+        """Begin the table without the rows that the source has, unless it has been written before."""
+        if not self.is_written(table):
+            folder = f"{self.output}/{table.name}/{self._next_version(table):06d}-{_WHOLE}"
+            summary = {"buckets": MIN_BUCKETS, "greatest_ids": dict.fromkeys(table.ids, 0)}
+            files.write_bytes(self.spark, f"{folder}/{_SUMMARY}", json.dumps(summary).encode())
+            files.write_bytes(self.spark, f"{folder}/_SUCCESS", b"")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._write(table, rows.selectExpr(*table.columns), self._next_version(table), _WHOLE)
+        self._write(table, self._placed(table, rows, table.columns), self._next_version(table), _WHOLE)
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys the table is known to lack."""
@@ -105,40 +145,99 @@ class Warehouse:
 
         The keys in ``clear`` lose their stored rows even where ``rows`` brings none.
         """
-        if not self._readable_folders(table):
+        if not self._folders(table):
             self.replace(table, rows)
             return
         version = self._next_version(table)
-        changes = rows.selectExpr(*table.columns, f"{version} AS _version", "false AS _removed")
+        changes = self._placed(table, rows, [*table.columns, f"{version} AS _version", "false AS _removed"])
         if clear is not None:
-            removals = clear.selectExpr(*table.key, f"{version} AS _version", "true AS _removed")
+            removals = self._placed(table, clear, [*table.key, f"{version} AS _version", "true AS _removed"])
             changes = changes.unionByName(removals, allowMissingColumns=True)
         if self._takes_changes(table):
             self._write(table, changes, version, _CHANGES)
         else:
-            self._write(table, _apply_changes(table, self.read(table), changes), version, _WHOLE)
+            self.replace(table, _apply_changes(table, self.read(table), changes, overlapping=False))
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Let the block's writes, at most one per table, all count from the moment that it ends without an error."""
+        commit = self._open_commit = f"commits/{uuid.uuid4().hex}"
+        try:
+            yield
+        finally:
+            self._open_commit = None
+        files.write_bytes(self.spark, f"{self.output}/{commit}", b"")
 
     def _takes_changes(self, table: Table) -> bool:
         """Whether the next upsert may write just its changes, rather than the whole table."""
-        folders = self._current_folders(table)
+        folders = self._folders(table)
+        # A whole copy of a landed table would hide whatever is delivered later.
+        if table.landed:
+            return True
         if table.always_whole or not 0 < len(folders) <= MANY_CHANGE_FOLDERS:
             return False
         if len(folders) <= FEW_CHANGE_FOLDERS:
             return True
-        whole, *changes = (files.size_of(self.spark, folder) for folder in folders)
+        whole, *changes = (files.size_of(self.spark, folder.location) for folder in folders)
         return sum(changes) < LARGE_CHANGE_SHARE * whole
 
-    def _scan(self, schema: str, folders: list[str]) -> DataFrame:
-        if folders:
-            return self.spark.read.schema(schema).parquet(*folders)
-        # The limit tells the optimizer that there are no rows, so it drops the joins with them.
-        return self.spark.createDataFrame([], schema).limit(0)
+    def _scan(self, schema: str, folders: Sequence[_Folder], lanes: Sequence[int] | None = None) -> DataFrame:
+        is_pruned = lanes is not None and all(folder.buckets for folder in folders)
+        if is_pruned:
+            locations = [location for folder in folders for location in self._bucket_locations(folder, lanes)]
+        else:
+            locations = [folder.location for folder in folders]
+        if not locations:
+            # The limit tells the optimizer that there are no rows, so it drops the joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.option("recursiveFileLookup", folders[0].version > 0)
+        if not is_pruned:
+            return reader.schema(schema).parquet(*locations)
+        return reader.schema(f"{schema}, _lane int").parquet(*locations).where(_is_among("_lane", lanes)).drop("_lane")
+
+    def _bucket_locations(self, folder: _Folder, lanes: Sequence[int]) -> list[str]:
+        wanted = {f"bucket={lane % folder.buckets}" for lane in lanes}
+        return [f"{folder.location}/{name}" for name in files.list_names(self.spark, folder.location) if name in wanted]
+
+    def _placed(self, table: Table, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The given columns of the rows and, for a bucketed table, their lanes."""
+        if not table.bucketed_by:
+            return rows.selectExpr(*columns)
+        if table.bucketed_by not in rows.columns:
+            rows = lookup(rows, self.read(table.parent).select(*table.parent.key, table.bucketed_by), table.parent.key)
+        return rows.withColumn("_lane", _lane(table)).selectExpr(*columns, "_lane")
 
     def _write(self, table: Table, rows: DataFrame, version: int, kind: str) -> None:
-        if table.clustered and kind == _WHOLE:
-            rows = rows.orderBy(*table.key)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.output}/{table.name}/{version:06d}-{kind}")
+        location = f"{self.output}/{table.name}/{version:06d}-{kind}"
+        summary, greatest = {}, Observation()
+        if table.bucketed_by:
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            summary["buckets"] = min(max(tasks // TASKS_PER_BUCKET, MIN_BUCKETS), LANES)
+            rows = rows.withColumn("bucket", F.col("_lane") % summary["buckets"])
+            # Rebalancing splits the bucket of a hot company between tasks.
+            rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "_lane")
+        if table.ids:
+            before = self._greatest_ids(table)
+            rows = rows.observe(greatest, *(F.greatest(F.max(id_), F.lit(before[id_])).alias(id_) for id_ in table.ids))
+
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", not self._open_commit)
+        writer.partitionBy(["bucket"] if table.bucketed_by else []).parquet(location)
+        if table.ids:
+            summary["greatest_ids"] = greatest.get
+        if self._open_commit:
+            summary["commit"] = self._open_commit
+        if summary:
+            files.write_bytes(self.spark, f"{location}/{_SUMMARY}", json.dumps(summary).encode())
+
+    def _greatest_ids(self, table: Table) -> Mapping[str, int]:
+        folders = self._folders(table)
+        if not folders:
+            return dict.fromkeys(table.ids, 0)
+        if folders[-1].greatest_ids is None:
+            rows = union(self._scan(table.schema, folders[:1]), self._scan(table.schema, folders[1:]))
+            found = rows.selectExpr(*(f"greatest(max({column}), 0) AS {column}" for column in table.ids))
+            folders[-1].greatest_ids = found.first().asDict()
+        return folders[-1].greatest_ids
 
     def _versions(self, table: Table) -> list[tuple[int, str]]:
         """Number and location of the table's folders, finished or not, oldest first."""
@@ -151,43 +250,45 @@ class Warehouse:
     def _next_version(self, table: Table) -> int:
         return max((number for number, _ in self._versions(table)), default=0) + 1
 
-    def _current_folders(self, table: Table) -> list[str]:
-        """The newest finished whole copy, followed by the finished changes made since."""
-        current = []
-        for _, folder in reversed(self._versions(table)):
-            if files.exists(self.spark, f"{folder}/_SUCCESS"):
-                current.insert(0, folder)
-                if folder.endswith(_WHOLE):
-                    break
-        return current
-
-    def _readable_folders(self, table: Table) -> list[str]:
-        """The current folders or, if the table was never written, its place in the source."""
-        if current := self._current_folders(table):
-            return current
+    def _if_finished(self, version: int, location: str) -> _Folder | None:
+        """A folder counts once Spark has marked it or its joint commit exists. Without a summary it is scanned whole."""
+        if location not in self._finished:
+            summary = json.loads(files.read_bytes(self.spark, f"{location}/{_SUMMARY}") or "{}")
+            mark = f"{self._output}/{summary.pop('commit')}" if "commit" in summary else f"{location}/_SUCCESS"
+            if files.exists(self.spark, mark):
+                self._finished[location] = _Folder(version, location, **summary)
+        return self._finished.get(location)
+
+    def _folders(self, table: Table) -> list[_Folder]:
+        """The newest finished whole copy, or else the table in the source, followed by the changes made since."""
+        folders = []
+        for version, location in reversed(self._versions(table)):
+            if folder := self._if_finished(version, location):
+                folders.insert(0, folder)
+                if location.endswith(_WHOLE):
+                    return folders
         location = self.source_location(table)
-        if table.landed or files.exists(self.spark, location):
-            return [location]
+        if folders or table.landed or files.exists(self.spark, location):
+            return [self._finished.setdefault(location, _Folder(0, location)), *folders]
         if not files.exists(self.spark, self.source):
             raise FileNotFoundError(f"there is no source folder {self.source}")
         return []
 
 
-def _scan_filter(table: Table, within: DataFrame | None) -> Column:
-    """A filter with which Parquet can skip most of a clustered table, if few values of its leading key are wanted."""
-    if within is not None and table.clustered:
-        leading = table.key[0]
-        values = [row[leading] for row in within.select(leading).take(MAX_PUSHED_VALUES + 1)]
-        if len(values) <= MAX_PUSHED_VALUES and None not in values:
-            return F.col(leading).isin(values)
-    return F.lit(True)
+def _lane(table: Table) -> Column:
+    return F.expr(f"int(pmod(xxhash64(string({table.bucketed_by})), {LANES}))")
+
+
+def _is_among(column: str, numbers: Sequence[int]) -> str:
+    return f"{column} IN ({', '.join(map(str, sorted(numbers)))})"
 
 
-def _apply_changes(table: Table, whole: DataFrame, changes: DataFrame) -> DataFrame:
-    rows = whole.selectExpr("*", "0 AS _version", "false AS _removed").unionByName(changes)
+def _apply_changes(table: Table, whole: DataFrame, changes: DataFrame, overlapping: bool) -> DataFrame:
+    """``overlapping`` changes come from several writes, so a key may be in more than one."""
     if table.precedence:
-        current = latest(rows, table.key, table.precedence)
-    else:
-        newest = changes.groupBy(*table.key).agg(F.max("_version").alias("_newest"))
-        current = lookup(rows, newest, table.key).where("_version = coalesce(_newest, 0)")
-    return current.where("NOT _removed").selectExpr(*table.columns)
+        return latest(union(whole, changes.selectExpr(*table.columns)), table.key, table.precedence)
+    kept = lookup(whole, changes.select(*table.key), table.key, "left_anti")
+    if overlapping:
+        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
+        changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+    return union(kept, changes.where("NOT _removed").selectExpr(*table.columns))

@@ -6,5 +6,5 @@ ordered, on repeated rows, or on stops and restarts.
 
 Each stream has a ``start_...`` function that takes any streaming DataFrame and returns the running query, and a
 ``stream_...`` function that waits for it and returns the table. That one reads the files in a ``landing`` folder or,
-without one, replays the source table. With an ``interval`` it keeps running; otherwise it ends once it has caught up.
+without one, those of the source table. With an ``interval`` it keeps running; otherwise it ends once it has caught up.
 """

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from balancete.concurrency import meanwhile
 from balancete.operators import pages
-from balancete.operators.relational import lookup
+from balancete.operators.relational import union
 from balancete.operators.responses import page_responses, under
 from balancete.sites import DEFAULT_SITES, Sites
 from balancete.sources.scratch import materialize
@@ -17,6 +17,7 @@ from balancete.sources.tables import (
     FETCH_ATTEMPTS,
     FETCH_HEALTH,
     FILING_RESPONSES,
+    LIVE_LINKS,
     LIVE_PAGES,
     LIVE_STATEMENT_FACTS,
     UNREADABLE_PAGES,
@@ -34,25 +35,21 @@ def _read_pages(responses: DataFrame, sites: Sites) -> DataFrame:
     return both.withColumn("earliness", F.expr("-bigint(attempt)"))
 
 
-def _update_unreadable(warehouse: Warehouse, urls: DataFrame) -> None:
-    """Bring the quarantine in line with the pages that now count for these URLs."""
-    warehouse.upsert(UNREADABLE_PAGES, warehouse.read(LIVE_PAGES, within=urls).where("fault IS NOT NULL"), clear=urls)
-
-
 def _update_facts(warehouse: Warehouse, urls: DataFrame, sites: Sites) -> None:
-    """Redo the facts of every filing that has one of these URLs or links to one."""
-    own_and_linked = "array_append(nvl(links.statement_url, array()), url)"
-    filing_pages = under(warehouse.read_unmerged(LIVE_PAGES), sites.filing_page)
-    reach = filing_pages.selectExpr("url AS filing_url", f"explode({own_and_linked}) AS url")
-    changed = lookup(reach, urls, ["url"], "left_semi").selectExpr("filing_url AS url").distinct()
-    touched = warehouse.read(LIVE_PAGES, within=materialize(changed, "touched"))
-
-    links = pages.statement_links(touched, STATEMENTS)
+    """Redo the facts of every filing that has one of these URLs or has ever linked to one."""
+    linking = warehouse.read(LIVE_LINKS, within=urls.selectExpr("url AS statement_url")).selectExpr("filing_url AS url")
+    touched = materialize(union(under(urls, sites.filing_page), linking).distinct(), "touched")
+    links = materialize(pages.statement_links(warehouse.read(LIVE_PAGES, within=touched), STATEMENTS), "links")
     linked = warehouse.read(LIVE_PAGES, within=links.selectExpr("statement_url AS url").distinct())
     facts = pages.statement_facts(links, pages.with_layout(linked))
     warehouse.upsert(LIVE_STATEMENT_FACTS, facts, clear=touched.selectExpr("url AS filing_url"))
 
 
+def _update_unreadable(warehouse: Warehouse, urls: DataFrame) -> None:
+    """Bring the quarantine in line with the pages that now count for these URLs."""
+    warehouse.upsert(UNREADABLE_PAGES, warehouse.read(LIVE_PAGES, within=urls).where("fault IS NOT NULL"), clear=urls)
+
+
 def start_page_extraction(
     warehouse: Warehouse, responses: DataFrame, interval: str | None = None, sites: Sites = DEFAULT_SITES
 ) -> StreamingQuery:
@@ -64,7 +61,8 @@ def start_page_extraction(
 
     def apply(increment: DataFrame) -> None:
         arrived = materialize(_read_pages(increment, sites), "pages")
-        warehouse.upsert(LIVE_PAGES, arrived)
+        with meanwhile(warehouse.spark, lambda: warehouse.upsert(LIVE_PAGES, arrived)):
+            warehouse.upsert(LIVE_LINKS, pages.statement_links(arrived, STATEMENTS))
         with meanwhile(warehouse.spark, lambda: _update_unreadable(warehouse, arrived.select("url"))):
             _update_facts(warehouse, arrived.select("url"), sites)
 

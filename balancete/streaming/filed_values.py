@@ -1,4 +1,4 @@
-"""Streams over filed values: the live fact and indicator tables, restatement alerts and filing status."""
+"""Streams over filed values: the store and its indicators, restatement alerts and filing status."""
 
 from __future__ import annotations
 
@@ -6,20 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from balancete.concurrency import meanwhile
 from balancete.functions.numbers import finite
+from balancete.jobs.indicators import refresh_indicators
+from balancete.jobs.store import load_filed_values
 from balancete.metrics import STANDARD_METRICS
 from balancete.operators.restatements import first_and_latest, resolve
-from balancete.operators.store import stored_facts
-from balancete.operators.trailing import trailing_indicators
 from balancete.sources.scratch import materialize
 from balancete.sources.tables import (
     FILED_FACTS,
     FILING_STATUS,
-    LINES,
     LIVE_FACTS,
     LIVE_INDICATORS,
-    REPORTS,
     RESTATEMENT_ALERTS,
     STATEMENT_ARRIVALS,
 )
@@ -31,24 +28,20 @@ from balancete.streaming.increments import feed, start
 _REQUIRED_STATEMENTS = sorted({metric.statement for metric in STANDARD_METRICS})
 
 
-def _seed_live_facts(warehouse: Warehouse) -> None:
-    """Start ``live_facts`` from the statement store. Those facts have no filing date, so any filed value beats them."""
-    if not warehouse.is_written(LIVE_FACTS):
-        stored = stored_facts(warehouse.read(REPORTS), warehouse.read(LINES))
-        unfiled = ["date(NULL) AS filing_date", "bigint(NULL) AS batch_id", "bigint(NULL) AS fact_id"]
-        warehouse.replace(LIVE_FACTS, stored.selectExpr("*", *unfiled))
-
-
 def start_ingest_refresh(warehouse: Warehouse, filed: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Merge filed values into ``live_facts`` and recompute ``live_indicators`` for the companies that they touch."""
-    _seed_live_facts(warehouse)
+    """Merge filed values into the statement store and refresh the indicators of the companies that they touch.
+
+    ``live_facts`` remembers the newest filing of each fact, so a late older one never reaches the store.
+    ``live_indicators`` holds just the touched companies' current rows, while the indicator table never loses one.
+    """
 
     def apply(increment: DataFrame) -> None:
-        with meanwhile(warehouse.spark, lambda: warehouse.upsert(LIVE_FACTS, resolve(increment, BY_FILING))):
-            touched = materialize(increment.select("id_empresa").distinct(), "touched")
+        arrived = materialize(resolve(increment, BY_FILING), "arrived")
+        touched = arrived.select("id_empresa").distinct()
+        warehouse.upsert(LIVE_FACTS, arrived)
+        load_filed_values(warehouse, arrived.join(warehouse.read(LIVE_FACTS, within=touched), "fact_id", "left_semi"))
         # A restated value also moves later dates and can change the choice of label, so whole histories are redone.
-        indicators = trailing_indicators(warehouse.read(LIVE_FACTS, within=touched))
-        warehouse.upsert(LIVE_INDICATORS, indicators, clear=touched)
+        warehouse.upsert(LIVE_INDICATORS, refresh_indicators(warehouse, touched), clear=touched)
 
     return start(warehouse, "ingest_refresh", filed, apply, interval)
 
@@ -62,9 +55,7 @@ def stream_ingest_refresh(
 ) -> DataFrame:
     """Stream the filed values into the store and return the indicators of the companies that they touched."""
     warehouse = Warehouse(spark, source, output)
-    with meanwhile(spark, lambda: _seed_live_facts(warehouse)):
-        filed = feed(warehouse, FILED_FACTS, landing)
-    start_ingest_refresh(warehouse, filed, interval).awaitTermination()
+    start_ingest_refresh(warehouse, feed(warehouse, FILED_FACTS, landing), interval).awaitTermination()
     return warehouse.read(LIVE_INDICATORS)
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
-from pathlib import PurePosixPath
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from balancete.session import set_defaults
@@ -15,9 +15,11 @@ from balancete.sources.scratch import short_lived_copies
 from balancete.sources.tables import Table
 from balancete.sources.warehouse import Warehouse
 
-REPLAY_INCREMENTS = 3
+# An increment holds up to this many bytes of files for each task of a shuffle, and at least one file.
+BYTES_PER_TASK = 16 << 20
 
-_FILES_PER_REPLAYED_INCREMENT = 4
+# How Spark and Hive name the partition of a null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Without a watermark state never expires, so it has to live on disk rather than on the heap. Changelog checkpointing
 # stays off: with it, Spark 4.1 can fail every retry of a task that was killed while writing state.
@@ -29,40 +31,35 @@ _STATE_SETTINGS = {
 }
 
 
-def landing_stream(spark: SparkSession, folder: str, table: Table, files_per_increment: int = 1000) -> DataFrame:
-    """The Parquet files that appear in a folder or below it, as a stream of the table's rows."""
+def landing_stream(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    """The Parquet files at a location or below it, as a stream of the table's rows.
+
+    Files are read where they lie, whatever their number and layout, and a restart takes up every one that is new.
+    """
     reader = spark.readStream.schema(table.schema).options(
-        maxFilesPerTrigger=files_per_increment,
+        maxBytesPerTrigger=BYTES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")),
         # By default Spark ignores a file that was written over a week before the newest one it has seen.
         maxFileAge="36500d",
         # Without partition discovery a checkpoint is not tied to one folder, so a stream can go live after a replay.
         recursiveFileLookup=True,
     )
-    return reader.parquet(folder)
+    rows = reader.parquet(location)
+    root = urlsplit(files.qualified(spark, location)).path
+    path = F.substring_index(F.col("_metadata.file_path"), root, -1)
+    return rows.select([F.coalesce(name, _partition_value(path, name).cast(kind)).alias(name) for name, kind in rows.dtypes])
 
 
-def replay(warehouse: Warehouse, table: Table, increments: int = REPLAY_INCREMENTS) -> DataFrame:
-    """A whole source table as a stream of several increments, to backfill a stream's tables.
+def _partition_value(path: Column, column: str) -> Column:
+    """The value in a ``column=value`` folder of a file's URI, where it is percent-encoded twice; else null."""
+    value = F.substring_index(F.substring_index(path, f"/{column}=", -1), "/", 1)
+    for _ in range(2):
+        value = F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains(f"/{column}=") & ~path.contains(f"/{column}={_NULL_PARTITION}/"), value)
 
-    A table of many files is streamed where it lies. One of a few files, or with columns in its folder names, is first
-    copied into suitable files. If that copy was interrupted it is made again, as repeated rows do no harm.
-    """
-    spark, rows = warehouse.spark, warehouse.read(table)
-    folder = warehouse.source_location(table)
-    stored = rows.inputFiles()
-    is_partitioned = any("=" in PurePosixPath(file).parent.name for file in stored)
-    if is_partitioned or len(stored) < 2 * increments:
-        folder = f"{warehouse.output}/replay/{table.name}"
-        if not files.exists(spark, f"{folder}/_SUCCESS"):
-            rows_per_file = math.ceil(rows.count() / (increments * _FILES_PER_REPLAYED_INCREMENT))
-            rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return landing_stream(spark, folder, table, math.ceil(n_files / increments))
-
-
-def feed(warehouse: Warehouse, table: Table, landing: str | None) -> DataFrame:
-    """The table's rows as they arrive in the ``landing`` folder or, without one, as a ``replay`` of the source."""
-    return landing_stream(warehouse.spark, landing, table) if landing else replay(warehouse, table)
+
+def feed(warehouse: Warehouse, table: Table, landing: str | None = None) -> DataFrame:
+    """The table's rows as they arrive in the ``landing`` folder or, without one, in the source."""
+    return landing_stream(warehouse.spark, landing or warehouse.source_location(table), table)
 
 
 def start(

@@ -5,22 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from balancete.concurrency import meanwhile
-from balancete.jobs.payloads import quarantine
+from balancete.jobs.payloads import merge_payloads
 from balancete.operators.payloads import check_payloads, latest_payload_facts
+from balancete.operators.relational import lookup
 from balancete.sources.scratch import materialize
 from balancete.sources.tables import LIVE_PAYLOAD_FACTS, PAYLOADS
 from balancete.sources.warehouse import Warehouse
+from balancete.statements import FACT_KEY
 from balancete.streaming.increments import feed, start
 
 
 def start_payload_ingest(warehouse: Warehouse, payloads: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Quarantine bad payloads and keep ``live_payload_facts`` at the value received last, whenever it is read."""
+    """Quarantine bad payloads and merge the others into the statement store.
+
+    ``live_payload_facts`` remembers the value received last, so an older payload that is read later does not win.
+    """
 
     def apply(increment: DataFrame) -> None:
         checked = materialize(check_payloads(increment), "payloads")
-        with meanwhile(warehouse.spark, lambda: quarantine(warehouse, checked)):
-            warehouse.upsert(LIVE_PAYLOAD_FACTS, latest_payload_facts(checked))
+        arrived = materialize(latest_payload_facts(checked), "arrived")
+        warehouse.upsert(LIVE_PAYLOAD_FACTS, arrived)
+        standing = warehouse.read(LIVE_PAYLOAD_FACTS, within=arrived.select("id_empresa").distinct())
+        merge_payloads(warehouse, checked, lookup(arrived, standing, [*FACT_KEY, "payload_id"], "left_semi"))
 
     return start(warehouse, "payload_ingest", payloads, apply, interval)
 

@@ -63,3 +63,9 @@ def filing(document: str, statements: dict[str, Sequence[Sequence[str]]]) -> lis
 
 def payload(code: object, data: object, name: object = "ALFA") -> str:
     return json.dumps({"company_name": name, "code_cvm": code, "data": data})
+
+
+def listing_of(snapshot: int, entries: Sequence[tuple]) -> tuple:
+    """A complete listing crawl of one page; an entry is a code, an issuer and a name."""
+    results = [{"codeCVM": str(code), "issuingCompany": issuer, "tradingName": name} for code, issuer, name in entries]
+    return snapshot, 1, 200, NOON, json.dumps({"page": {"totalPages": 1}, "results": results})

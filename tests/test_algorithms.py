@@ -8,7 +8,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from balancete.operators import relational
+from balancete.operators import neighbours, relational
 from balancete.operators.graph import connected_groups
 from balancete.operators.neighbours import nearest_neighbours
 from balancete.operators.similarity import similar_sets
@@ -24,7 +24,7 @@ def generator():
 def test_new_ids_are_distinct_and_do_not_depend_on_partitioning(spark, monkeypatch):
     monkeypatch.setattr(relational, "ID_LANES", 16)
     keys = spark.range(500).selectExpr("nullif(id, 0) AS code")
-    numbered = [rows_of(relational.with_new_ids(keys.repartition(n), ["code"], "id", F.lit(40))) for n in (1, 7)]
+    numbered = [rows_of(relational.with_new_ids(keys.repartition(n), ["code"], "id", 40)) for n in (1, 7)]
     assert numbered[0] == numbered[1]
     ids = {number for _, number in numbered[0]}
     assert len(ids) == 500 and min(ids) > 40
@@ -97,6 +97,31 @@ def test_nearest_neighbours_are_exact(spark, generator, size):
     assert_rows(nearest_neighbours(given, "id", ["x", "y", "w"], 5), expected)
 
 
+def test_the_coarse_cell_that_outliers_search_is_split(spark, generator, monkeypatch):
+    spreads = [1 if number % 100 == 0 else 0.001 for number in range(5000)]
+    points = [(n, *(0.3 + spread * generator.uniform(-1, 0.7) for _ in range(2))) for n, spread in enumerate(spreads)]
+    given, largest, join = frame(spark, "id bigint, x double, y double", points), [], type(spark.range(0)).join
+
+    def watched(rows, other, on=None, how=None):
+        if isinstance(on, list) and "_salt" in on:
+            largest.extend(rows.groupBy(key).count().agg(F.max("count")).first()[0] for key in (on[:-1], on))
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(type(given), "join", watched)
+    split = rows_of(nearest_neighbours(given, "id", ["x", "y"], 5))
+    assert largest[0] > 4900 and largest[1] < 1.2 * relational.ROWS_PER_SALT
+    monkeypatch.setattr(neighbours, "ROWS_PER_SALT", 10_000)
+    assert rows_of(nearest_neighbours(given, "id", ["x", "y"], 5)) == split
+
+
+def test_a_salted_lookup_is_a_plain_left_join(spark):
+    rows = spark.range(3000).selectExpr("id", "nullif(least(id, 5), 0) AS key")
+    table = frame(spark, "key bigint, value string", [(5, "hot"), (5, "twice"), (None, "null"), (1, "rare")])
+    assert rows_of(relational.salted_lookup(rows, table, ["key"], ["id"])) == rows_of(
+        relational.lookup(rows, table, ["key"])
+    )
+
+
 def test_exact_medians(spark, generator):
     groups = {size: [round(generator.gauss(0, 0.01), 3) for _ in range(size)] for size in (1, 2, 3, 4, 50, 501)}
     groups[0] = [-1e12, 0.0, 1e-9, 5e11]

@@ -3,13 +3,15 @@
 import json
 from datetime import timedelta
 
+import pytest
+
 from balancete.jobs.catalogue import catalogue_csv_scan, catalogue_refresh, catalogue_snapshot
 from balancete.jobs.companies import company_enrichment, company_registration
 from balancete.plans.companies import listing_completeness
 from balancete.sources import tables
-from balancete.sources.exchange import read_csv
+from balancete.sources.exchange import read_csv, write_csv
 from balancete.sources.warehouse import Warehouse
-from tests.documents import detail_url, payload, response
+from tests.documents import detail_url, listing_of, payload, response
 from tests.support import NOON, assert_rows, day, rows_of, write_source
 
 
@@ -52,17 +54,27 @@ def test_only_complete_snapshots_are_published(spark, tmp_path):
     assert rows_of(incomplete, "snapshot_id") == [(2,), (3,), (4,), (5,), (7,)]
 
 
-def test_refresh_updates_listed_codes_in_place_and_appends_new_ones(spark, tmp_path):
+def test_refresh_updates_known_pairs_in_place_and_appends_new_ones_in_listing_order(spark, tmp_path):
+    twins = [(code, f"NEW{code % 10}", "Twin") for code in range(120, 100, -1)]
+    listed = [(7, "OLD", "Renamed"), *twins, (7, "SECOND", "Second"), ("x", "BAD", "Bad"), *twins]
     contents = {
         tables.CATALOGUE: [(position, "OLD", code, None, None) for position, code in enumerate((7, 9, 7))],
-        tables.LISTING_PAGES: [listing_page(1, 1, ["7", "8", "x"], total=1), listing_page(2, 1, ["9", "10"], total=2)],
+        tables.LISTING_PAGES: [listing_of(1, listed), listing_page(2, 1, ["9", "10"], total=2)],
     }
     source, output = write_source(tmp_path / "source", contents), str(tmp_path / "output")
     first, second = (catalogue_refresh(spark, source, output).orderBy("listing_pos").collect() for _ in range(2))
-    assert [(row.code_cvm, row.issuing_company) for row in first] == [(7, None), (9, "OLD"), (7, "OLD"), (8, None)]
+    known = [(7, "OLD", "Renamed"), (9, "OLD", None), (7, "OLD", None)]
+    assert [(row.code_cvm, row.issuing_company, row.trading_name) for row in first] == [*known, *listed[1:22]]
     assert second == first
 
 
+def test_a_failed_export_leaves_the_last_good_one(spark, tmp_path):
+    write_csv(spark.range(2), str(tmp_path))
+    with pytest.raises(Exception, match="lost"):
+        write_csv(spark.range(4).selectExpr("if(id < 3, id, raise_error('lost')) AS id"), str(tmp_path))
+    assert rows_of(read_csv(spark, str(tmp_path))) == [("0",), ("1",)]
+
+
 def test_awkward_names_survive_csv_and_a_second_export_replaces_the_first(spark, tmp_path):
     names = [
         "a,b",

@@ -5,7 +5,6 @@ import pytest
 from balancete.cli import main
 from balancete.jobs import filings
 from balancete.jobs.fetching import fetch_backlog
-from balancete.operators.pages import as_printed
 from balancete.sources import tables
 from balancete.sources.warehouse import Warehouse
 from balancete.statements import ASSETS, CASH_FLOW, INCOME, LIABILITIES, VALUE_ADDED
@@ -127,7 +126,8 @@ def test_legacy_ingest_stops_at_an_unusable_entry_and_gives_balances_a_start(spa
 
 def test_annual_statement_is_raw_text_and_unserved_requests_get_a_reason(spark, crawl, tmp_path):
     cells = filings.annual_statement_as_filed(spark, crawl, str(tmp_path))
-    printed = as_printed(cells)
+    assert rows_of(cells.where("col_pos = 2"), "header", "cell") == [("31/12/2023", "1.200"), ("31/12/2023", None)]
+    printed = filings.statement_sheets(spark, crawl, printed=True)
     assert printed.columns == ["Conta", "Descrição", "31/12/2023"]
     assert printed.collect() == [("1", "Total", "1.200"), ("2", "Total", None)]
     assert_rows(

@@ -3,6 +3,8 @@
 import html
 import random
 
+import pytest
+
 from balancete.operators import pages
 from balancete.operators.companies import logo_urls
 from balancete.operators.responses import lookup_responses, page_responses
@@ -72,6 +74,25 @@ def test_table_layouts(spark):
     assert tables_of(spark, bodies) == dict.fromkeys(bodies, [["h"], ["x"]])
 
 
+def test_tables_nested_fifty_deep_stay_inside_their_cell(spark):
+    nested = "<table><tr><td>" * 50 + "7" + "</td></tr></table>" * 50
+    body = f"{TABLE}<tr><td>a<td>b<tr><td>{nested}</td><td>x</td></tr><tr><td>y<td>z</table><tr><td>outside"
+    assert tables_of(spark, {"deep": body}) == {"deep": [["a", "b"], ["7", "x"], ["y", "z"]]}
+
+
+def test_character_references_are_decoded_as_in_html5(spark, tmp_path):
+    decoded = {
+        "Servi&#231os": "Serviços",
+        "e&sol;ou &AMP; &#150;": "e/ou & \N{EN DASH}",
+        "Descri&ccedil;&atilde;o &#1114112;": "Descrição \N{REPLACEMENT CHARACTER}",
+        "&amp;lt; &unknown;": "&lt; &unknown;",
+    }
+    amounts = ["1.234,50&nbsp", "1&period;234&comma;50"]
+    rows = [["Descrição", "31/12/2023", "31/12/2022"], *[[label, *amounts] for label in decoded]]
+    facts = statement_facts(spark, write_source(tmp_path, {FILING_RESPONSES: filing("1", {ASSETS: rows})}))
+    assert_rows(facts.select("descricao", "valor"), [(label, 1234.5) for label in decoded.values()] * 2)
+
+
 def test_pages_without_usable_cells(spark):
     bodies = {
         "no table": "<p>Erro</p>",
@@ -130,11 +151,12 @@ def test_logo_is_the_first_image_of_exactly_that_class(spark):
         '<img class="logo xlarge" src="a?x=1&amp;y">',
         "B": "<!-- <img class='logo xlarge' src='no'> --><IMG data-src='no' alt=' src=no' SRC=b CLASS='logo xlarge'/>",
         "C": '<img class="logo xlarge"><img class="logo xlarge" src="no">',
+        "E": '<img class="logo&#32;xlarge" src="e&sol;&#231?a=1&copy=2&AMP;b&notes&lt">',
         "d": '<img class="LOGO XLARGE" src="no">',
     }
     responses = [response(f"https://quotes.example/symbols/{ticker}", body) for ticker, body in bodies.items()]
     found = logo_urls(frame(spark, API_RESPONSES.schema, responses))
-    assert_rows(found, [("A", "a?x=1&y"), ("B", "b"), ("C", None), ("d", None)])
+    assert_rows(found, [("A", "a?x=1&y"), ("B", "b"), ("C", None), ("E", "e/ç?a=1&copy=2&b&notes<"), ("d", None)])
 
 
 def test_facts_number_labels_and_drop_only_refused_columns(spark, tmp_path):
@@ -154,3 +176,13 @@ def test_facts_number_labels_and_drop_only_refused_columns(spark, tmp_path):
             (INCOME, 1, 2, None, "Z", start, end, 0),
         ],
     )
+
+
+def test_a_statement_of_any_width_is_printed_under_its_own_headers(spark):
+    headers = ["Conta", "", "", *map(str, range(1200))]
+    schema = "title string, headers array<string>, rows array<array<string>>"
+    sheets = pages.statement_sheets(frame(spark, schema, [(title, headers, [headers, ["1"]]) for title in "AB"]), ["title"])
+    printed = pages.as_printed(sheets.where("title = 'A'"))
+    assert printed.columns == headers and list(map(list, printed.collect())) == [headers, ["1"] + [None] * 1202]
+    with pytest.raises(ValueError, match="one statement"):
+        pages.as_printed(sheets)

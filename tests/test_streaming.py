@@ -3,18 +3,32 @@
 import itertools
 import os
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from balancete.jobs.store import merge_into_store
 from balancete.metrics import REVENUE
+from balancete.plans.inputs import stored_lines
 from balancete.sources import tables
 from balancete.sources.warehouse import Warehouse
 from balancete.statements import ASSETS, CASH_FLOW, INCOME, LIABILITIES
-from balancete.streaming import crawl, filed_values, payloads
-from balancete.streaming.increments import landing_stream, replay, start
+from balancete.streaming import crawl, filed_values, increments, payloads
+from balancete.streaming.increments import feed, landing_stream, start
 from tests.documents import filing_page, filing_url, index_url, payload, response, statement_page
-from tests.support import NOON, assert_rows, day, filed_value, rows_of, store_of, write_rows, write_source
+from tests.support import (
+    FACT_SCHEMA,
+    NOON,
+    assert_rows,
+    day,
+    filed_value,
+    frame,
+    rows_of,
+    store_of,
+    write_rows,
+    write_source,
+)
 
 
 @pytest.fixture
@@ -42,16 +56,60 @@ def test_indicators_follow_the_newest_filing_and_survive_a_stop_between_the_two_
         land(filed_values.start_ingest_refresh, tables.FILED_FACTS, *rows)
         return rows_of(warehouse.read(tables.LIVE_INDICATORS), "id_empresa", "ativo_total")
 
-    def lose_executor(_):
+    def lose_executor(*_):
         raise RuntimeError("lost")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
-        patch.setattr(filed_values, "trailing_indicators", lose_executor)
+        patch.setattr(filed_values, "refresh_indicators", lose_executor)
         assets_after(filed_value(1, 110, filing_date="2023-12-31"))
     assert assets_after(filed_value(2, 105, batch=2), filed_value(3, 200, company=2)) == [(1, 110), (2, 200)]
     assert assets_after(filed_value(4, None, batch=2, company=2)) == [(1, 110)]
 
 
+def test_a_stream_writes_to_the_store_and_sees_what_other_loads_wrote_meanwhile(spark, warehouse, land):
+    land(filed_values.start_ingest_refresh, tables.FILED_FACTS, filed_value(1, 110))
+    assert (1, 110) in rows_of(stored_lines(warehouse), "id_empresa", "valor")
+    other_load = [(1, ASSETS, None, day("2022-12-31"), "Ativo Total", 120.0, NOON)]
+    merge_into_store(warehouse, frame(spark, f"{FACT_SCHEMA}, landed_at timestamp_ntz", other_load))
+    land(filed_values.start_ingest_refresh, tables.FILED_FACTS, filed_value(2, 5, label="Caixa"))
+    assert rows_of(warehouse.read(tables.INDICATORS), "id_empresa", "ativo_total") == [(1, 120)]
+
+
+def _fetched(number):
+    return index_url(1, number), 1, 200, NOON + timedelta(hours=number), None
+
+
+@pytest.mark.parametrize(
+    "start_stream, table, state, make_row",
+    [
+        (crawl.start_fetch_health, tables.API_RESPONSES, tables.FETCH_ATTEMPTS, _fetched),
+        (crawl.start_page_extraction, tables.FILING_RESPONSES, tables.LIVE_PAGES, lambda n: filing_page(str(n), [])),
+        *[
+            (start_stream, tables.FILED_FACTS, state, lambda number: filed_value(number, 1, company=number))
+            for start_stream, state in (
+                (filed_values.start_filing_completeness, tables.STATEMENT_ARRIVALS),
+                (filed_values.start_ingest_refresh, tables.LIVE_FACTS),
+            )
+        ],
+    ],
+)
+def test_an_increment_opens_only_the_state_buckets_that_it_touches(
+    warehouse, land, monkeypatch, start_stream, table, state, make_row
+):
+    land(start_stream, table, *map(make_row, range(40)))
+    assert len({Path(file).parent.name for file in warehouse.read(state).inputFiles()}) > 4
+    opened, read = set(), warehouse.read
+
+    def watched(wanted, within=None):
+        rows = read(wanted, within)
+        opened.update(Path(file).parent.name for file in rows.inputFiles() if f"/{state.name}/" in file)
+        return rows
+
+    monkeypatch.setattr(warehouse, "read", watched)
+    land(start_stream, table, make_row(7))
+    assert len(opened) == 1
+
+
 def test_an_alert_is_raised_and_withdrawn(warehouse, land):
     def alerts_after(*rows):
         land(filed_values.start_restatement_alerts, tables.FILED_FACTS, *rows)
@@ -84,6 +142,7 @@ def test_an_older_payload_read_later_does_not_win_and_rejects_are_kept_once(ware
     land(payloads.start_payload_ingest, tables.PAYLOADS, older, rejected)
     facts = warehouse.read(tables.LIVE_PAYLOAD_FACTS)
     assert rows_of(facts, "descricao", "valor", "payload_id") == [("Caixa", 2, 2), ("Total", None, 1)]
+    assert {("Caixa", 2), ("Total", None)} <= set(rows_of(stored_lines(warehouse), "descricao", "valor"))
     assert rows_of(warehouse.read(tables.REJECTED_PAYLOADS), "payload_id") == [(3,)]
 
 
@@ -126,18 +185,28 @@ def test_a_response_counts_once_in_its_own_clock_hour(spark, warehouse, land):
     )
 
 
-@pytest.mark.parametrize("n_files", [1, 6])
-def test_a_replay_delivers_every_row_once_in_several_increments(spark, tmp_path, n_files):
-    for part in range(n_files):
-        rows = [(number, NOON, None) for number in range(part, 60, n_files)]
-        write_rows(tmp_path / "payloads.parquet" / f"{part}.parquet", tables.PAYLOADS, rows)
-    warehouse = Warehouse(spark, str(tmp_path))
-    increments = []
-    for _ in range(2):
-        stream = replay(warehouse, tables.PAYLOADS)
-        start(warehouse, "ids", stream, lambda rows: increments.append(rows_of(rows, "payload_id"))).awaitTermination()
-    assert len(increments) == 3
-    assert sorted(itertools.chain(*increments)) == [(number,) for number in range(60)]
+@pytest.mark.parametrize("n_files", [1, 2, 6])
+def test_every_source_file_is_delivered_once_even_if_added_between_runs(spark, tmp_path, monkeypatch, n_files):
+    monkeypatch.setattr(increments, "BYTES_PER_TASK", 1)
+    warehouse, seen = Warehouse(spark, str(tmp_path)), []
+    for parts in (range(n_files), [n_files], []):
+        for part in parts:
+            write_rows(tmp_path / "payloads.parquet" / f"{part}.parquet", tables.PAYLOADS, [(part, NOON, None)])
+        stream = feed(warehouse, tables.PAYLOADS)
+        start(warehouse, "ids", stream, lambda rows: seen.append(rows_of(rows, "payload_id"))).awaitTermination()
+    assert sorted(seen) == [[(part,)] for part in range(n_files + 1)]
+
+
+def test_a_partitioned_source_keeps_its_folder_columns_and_its_new_partitions(spark, tmp_path):
+    source, seen = tmp_path / "body=not a partition", []
+    runs = [[(1, NOON, "a/b+c 100%=ç"), (2, NOON, None)], [(3, NOON + timedelta(days=1), "d")]]
+    warehouse = Warehouse(spark, str(source))
+    for rows in runs:
+        writer = frame(spark, tables.PAYLOADS.schema, rows).write.mode("append").partitionBy("received_at", "body")
+        writer.parquet(warehouse.source_location(tables.PAYLOADS))
+        stream = feed(warehouse, tables.PAYLOADS)
+        start(warehouse, "rows", stream, lambda increment: seen.append(rows_of(increment))).awaitTermination()
+    assert seen == runs
 
 
 def test_a_stream_goes_live_after_a_backfill_and_takes_even_old_files(spark, tmp_path):

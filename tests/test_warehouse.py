@@ -17,6 +17,7 @@ from tests.support import assert_rows, frame, write_rows
 
 NOTES = Table("notes", "topic string, revision int", ("topic",))
 NEWEST_NOTES = Table("notes", NOTES.schema, NOTES.key, precedence=("revision",))
+BUCKETED_NOTES = Table("notes", NOTES.schema, NOTES.key, bucketed_by="topic", ids=("revision",))
 
 
 @pytest.fixture
@@ -41,7 +42,7 @@ def test_upserts_replace_and_clear_whole_keys_across_compactions(spark, warehous
     warehouse.insert(NOTES, notes(spark, ("d", 1)))
     assert_rows(warehouse.read(NOTES), [("a", 3), ("b", 1), ("c", 2), ("d", 1), (None, 7)])
     kinds = [folder.name.partition("-")[2] for folder in sorted(Path(warehouse.output, "notes").iterdir())]
-    assert kinds == ["whole", "changes", "changes", "whole", "changes"]
+    assert kinds == ["changes", "changes", "whole", "changes", "changes"]
 
 
 def test_precedence_beats_writing_order(spark, warehouse):
@@ -51,12 +52,22 @@ def test_precedence_beats_writing_order(spark, warehouse):
 
 
 @pytest.mark.parametrize("topics", [[], ["a"], ["a", None], ["a", "b", "x"]])
-def test_a_clustered_table_gives_the_wanted_rows_however_many_keys_are_asked_for(spark, warehouse, monkeypatch, topics):
-    monkeypatch.setattr(warehouse_module, "MAX_PUSHED_VALUES", 2)
-    clustered = Table("notes", NOTES.schema, NOTES.key, clustered=True)
-    warehouse.upsert(clustered, notes(spark, ("c", 5)))
+def test_a_bucketed_table_gives_the_wanted_rows_before_and_after_it_is_laid_out(spark, warehouse, topics):
+    warehouse.upsert(BUCKETED_NOTES, notes(spark, ("c", 5), ("b", 5)))
     wanted = frame(spark, "topic string", [(topic,) for topic in topics])
-    assert_rows(warehouse.read(clustered, within=wanted), [(topic, 5) for topic in topics if topic != "x"])
+    expected = [(topic, 5) for topic in topics if topic != "x"]
+    assert_rows(warehouse.read(BUCKETED_NOTES, within=wanted), expected)
+    warehouse.replace(BUCKETED_NOTES, warehouse.read(BUCKETED_NOTES))
+    assert_rows(warehouse.read(BUCKETED_NOTES, within=wanted), expected)
+    assert len(warehouse.read(BUCKETED_NOTES, within=wanted).inputFiles()) <= len(topics)
+
+
+def test_the_greatest_id_is_kept_beside_each_write_and_never_falls(spark, warehouse):
+    assert warehouse.greatest_id(BUCKETED_NOTES, "revision") == 5
+    warehouse.upsert(BUCKETED_NOTES, notes(spark, ("a", 9)))
+    warehouse.upsert(BUCKETED_NOTES, notes(spark))
+    warehouse.replace(BUCKETED_NOTES, notes(spark, ("a", 1)))
+    assert Warehouse(spark, warehouse.source, warehouse.output).greatest_id(BUCKETED_NOTES, "revision") == 9
 
 
 def test_a_failed_write_leaves_the_table_and_earlier_frames_as_they_were(spark, warehouse):
