@@ -17,10 +17,8 @@ def text_or_empty(column: str = "text") -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space. Plain replacing and splitting is faster than a pattern."""
-    for white_space in "\t\n\v\f\r":
-        text = F.replace(text, F.lit(white_space), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    """The runs of characters between ASCII white space."""
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -13,7 +13,7 @@ equal verdicts. An empty table stays empty, and without any reference only the b
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import log
 
@@ -25,11 +25,14 @@ from balancete.llm.partitioning import attach_summary
 from balancete.operators.relational import top_per_key, with_column_once
 from balancete.sources.scratch import materialize
 
-# Small or caseless letters, capitals, sentence punctuation and digits. White space and all else are two more classes.
-CHARACTER_CLASSES = (r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]", r"\p{L}", r"""[.,;:'"()?\-‘’“”«»。、，]""", r"\p{N}")
-SYMBOLS = "#*$%&|<>"
+# Small or caseless letters, white space, capitals, sentence punctuation and digits. All else is one more class.
+CHARACTER_CLASSES = (r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]", r"\s", r"\p{L}", r"""[.,;:'"()?\-‘’“”«»。、，]""", r"\p{N}")
+SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
+_WHITE_SPACE_CLASS = 1
+_PLACE_BITS = 31
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -57,8 +60,8 @@ def learn_references(documents: DataFrame, common_words: int = 16, min_reference
     Words are counted. A character class has its median share per document, which junk in the corpus does not shift.
     """
     texts = documents.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
-    text, bins = F.col("text"), range(len(CHARACTER_CLASSES) + 2)
-    shares = with_column_once(texts, "shares", _shares(_char_counts(text, words_of(text))))
+    text, bins = F.col("text"), range(len(CHARACTER_CLASSES) + 1)
+    shares = with_column_once(texts, "shares", _shares(_char_counts(text)))
     # Rounding leaves the exact median at most a thousand and one values to keep count of.
     medians = F.array(*(F.median(F.rint(F.col("shares")[place] * 1000)) / 1000 for place in bins))
     characters = shares.groupBy("lang").agg(medians.alias("char_shares"), F.count("*").alias("texts"))
@@ -91,12 +94,12 @@ def assess_quality(documents: DataFrame, references: References, limits: Limits
     text, reference = text_or_empty(), F.col(name)
     usual_chars = F.coalesce(reference.char_shares, F.lit(list(references.all_chars)))
 
-    def measures(words: Column) -> Column:
-        char_distance = jensen_shannon_distance(_char_counts(text, words), usual_chars)
+    def measures(words: Column, chars: Column) -> Column:
+        char_distance = jensen_shannon_distance(chars, usual_chars)
         word_distance = jensen_shannon_distance(_word_counts(words, reference.common_words), reference.word_counts)
         return F.struct(
-            *(value.cast("bigint").alias(measure) for measure, value in _base_measures(text, words).items()),
-            F.when(F.length(text) >= limits.char_test_from_chars, char_distance).alias("char_distance"),
+            *(value.cast("bigint").alias(measure) for measure, value in _base_measures(text, words, chars).items()),
+            F.when(_total(chars) >= limits.char_test_from_chars, char_distance).alias("char_distance"),
             F.when(F.size(words) >= limits.word_test_from_words, word_distance).alias("word_distance"),
         )
 
@@ -105,7 +108,8 @@ def assess_quality(documents: DataFrame, references: References, limits: Limits
         noise = F.try_divide(F.array_size(bins), 4 * log(2) * F.col("n_words"))
         return F.coalesce(F.col(distance) ** 2 > limit**2 + noise, F.lit(False))
 
-    measured = with_fields(attach_summary(documents, table, ["lang"], "doc_id"), let(words_of(text), measures))
+    found = let(words_of(text), lambda words: let(_char_counts(text), lambda chars: measures(words, chars)))
+    measured = with_fields(attach_summary(documents, table, ["lang"], "doc_id"), found)
     n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (n_words < limits.min_words) | (100 * n_repeated > limits.max_repeated_percent * n_words)
     odd_chars = exceeds("char_distance", limits.max_char_distance, usual_chars)
@@ -138,19 +142,23 @@ def _with_others(counts: Column, total: Column) -> Column:
     return let(counts.cast("array<double>"), lambda known: F.array_append(known, total - _total(known)))
 
 
-def _char_counts(text: Column, words: Column) -> Column:
-    """Each class is counted by removing it. The commonest go first, so that only one pattern reads most of the text."""
+def _char_counts(text: Column) -> Column:
+    """Each class is counted by removing it. Spaces and a to z go first, so only one pattern reads the whole text."""
 
-    def count(before: Column, after: Column, classes: Sequence[str]) -> Column:
-        def onward(rest: Column) -> Column:
-            removed = F.array(F.length(before) - F.length(rest))
-            if not classes:
-                return F.array_append(removed, F.length(rest))
-            return F.concat(removed, count(rest, F.regexp_replace(rest, f"{classes[0]}+", ""), classes[1:]))
+    def count(rest: Column, classes: Sequence[str]) -> Column:
+        if not classes:
+            return F.array(F.length(rest))
+        return let(
+            F.regexp_replace(rest, f"{classes[0]}+", ""),
+            lambda left: F.concat(F.array(F.length(rest) - F.length(left)), count(left, classes[1:])),
+        )
 
-        return let(after, onward)
+    def with_commonest(rest: Column) -> Column:
+        unspaced = F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
+        commonest = let(unspaced, lambda size: F.array(size - F.octet_length(rest), F.octet_length(text) - size))
+        return F.zip_with(count(rest, CHARACTER_CLASSES), commonest, lambda rare, common: rare + F.nvl(common, F.lit(0)))
 
-    return count(text, F.array_join(words, ""), CHARACTER_CLASSES)
+    return let(F.regexp_replace(text, "[a-z ]+", ""), with_commonest)
 
 
 def _word_counts(words: Column, common_words: Column) -> Column:
@@ -166,51 +174,53 @@ def _word_counts(words: Column, common_words: Column) -> Column:
     return _with_others(let(candidates, counts), F.size(words))
 
 
-def _base_measures(text: Column, words: Column) -> dict[str, Column]:
+def _base_measures(text: Column, words: Column, chars: Column) -> dict[str, Column]:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    plain = text
-    for symbol in SYMBOLS:
-        plain = F.replace(plain, F.lit(symbol), F.lit(""))
-    may_repeat = F.when(F.size(words) > REPEAT_WINDOW, _may_repeat(words))
     return {
         "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.octet_length(text) - F.octet_length(plain),
+        "word_chars": _total(chars) - chars[_WHITE_SPACE_CLASS],
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
-        "n_repeat_words": F.when(may_repeat, _repeated_words(words)).otherwise(0),
+        "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, _repeated_words(words)).otherwise(0),
     }
 
 
-def _may_repeat(words: Column) -> Column:
-    """Whether two windows have the same hash. In most texts none do, which spares them the exact count."""
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key, with which they begin, is also that of another. Sorting makes such values neighbours."""
 
-    def widened(hashes: Column, width: int) -> Column:
-        def joined(own: Column) -> Column:
-            following = F.slice(own, width + 1, F.size(own))
-            return F.zip_with(own, following, lambda left, right: F.shiftleft(left, width).bitwiseXOR(right))
+    def beside_twin(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, place: key(own).isin(*(key(F.get(ordered, place + s)) for s in (-1, 1))))
 
-        return hashes if width == REPEAT_WINDOW else widened(let(hashes, joined), 2 * width)
+    return let(F.sort_array(values), beside_twin)
 
-    windows = F.size(words) - (REPEAT_WINDOW - 1)
-    hashes = widened(F.transform(words, lambda word: F.xxhash64(word)), 1)
-    return F.size(F.array_distinct(F.slice(hashes, 1, windows))) < windows
 
+def _suspect_starts(words: Column) -> Column:
+    """The places of the windows that may repeat: those that agree with another in a hash of four of their words.
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together. Each then covers the words up to the next one, at most its own length."""
+    Hash and place are packed into one number, because numbers sort several times faster than windows of words.
+    """
 
-    def window(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start, REPEAT_WINDOW), " ").alias("words"), start.alias("start"))
+    def packed(pairs: Column) -> Column:
+        def pack(pair: Column, place: Column) -> Column:
+            spanning = pair.bitwiseXOR(F.shiftleft(pairs[place + (REPEAT_WINDOW - 3)], 1))
+            return F.shiftleft(spanning, _PLACE_BITS).bitwiseOR(place.cast("bigint"))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            return own.words.isin(F.get(ordered, place - 1).words, F.get(ordered, place + 1).words)
+        return F.transform(F.slice(pairs, 1, F.size(words) - (REPEAT_WINDOW - 1)), pack)
 
-        return F.sort_array(F.filter(ordered, has_twin).getField("start"))
+    two_apart = F.zip_with(words, F.slice(words, 3, F.size(words)), lambda word, other: F.xxhash64(word, other))
+    suspects = _with_twins(let(two_apart, packed), lambda number: F.shiftright(number, _PLACE_BITS))
+    return F.transform(suspects, lambda number: number.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int"))
+
+
+def _repeated_words(words: Column) -> Column:
+    """Suspect windows are compared in full. Each repeated one covers the words up to the next, at most its length."""
+
+    def window(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(REPEAT_WINDOW)))
         return _total(gaps)
 
-    windows = F.transform(F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1)), window)
-    return let(let(F.sort_array(windows), repeated_starts), covered)
+    repeated = _with_twins(F.transform(_suspect_starts(words), window), lambda own: own["words"])
+    return let(F.sort_array(repeated["start"]), covered)
