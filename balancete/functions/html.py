@@ -27,9 +27,11 @@ _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 
 _ANY_TAG = re.compile(rf"</?[a-z]{_TAG_REST}|<[!?][^>]*+>", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?""", _FLAGS)
-_COMMENT_OR_CODE = re.compile(rf"<(?:!--.*?(?:-->|\Z)|(script|style){_NAME_END}{_TAG_REST}(.*?)(?:</\1\s*>|\Z))", _FLAGS)
+_CODE = rf"(script|style){_NAME_END}{_TAG_REST}(.*?)(?:</\1\s*>|\Z)"
+_COMMENT_OR_CODE = re.compile(rf"<(?:!--.*?(?:-->|\Z)|{_CODE})", _FLAGS)
 _MENU_TAG = re.compile(rf"<(/?(?:select|optgroup|option)){_NAME_END}({_TAG_REST})", _FLAGS)
 _TABLE_TAG = re.compile(rf"<(/?t(?:d|r|h|head|body|foot|able)){_NAME_END}{_TAG_REST}", _FLAGS)
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _REFERENCE = re.compile(r"&(?:#x?[0-9a-f]+;?|([a-z0-9]+[;=]?))", _FLAGS)
 
 
@@ -67,7 +69,9 @@ def last_script(page: str) -> str:
 
 def text(markup: str) -> str:
     """The text of some markup: tags removed and references decoded."""
-    return "".join(map(unescape, _ANY_TAG.split(markup))) if "<" in markup else unescape(markup)
+    if "<" in markup:
+        return "".join(map(_decode, _ANY_TAG.split(markup)))
+    return _decode(markup) if "&" in markup else markup
 
 
 def find(markup: str, tag: str, attribute: str, value: str) -> tuple[dict[str, str | None], str]:
@@ -126,6 +130,11 @@ def _attributes(tag_rest: str) -> dict[str, str | None]:
     return found
 
 
+def _decode(encoded: str) -> str:
+    """Python refuses numbers of thousands of digits. Eight are enough to show that one is no code point."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", encoded) if "&#" in encoded else encoded)
+
+
 def _decode_in_attribute(reference: re.Match) -> str:
     """In an attribute only a whole name is a reference, so that a query such as ``?a=1&copy=2`` survives."""
-    return html5.get(reference[1], reference[0]) if reference[1] else unescape(reference[0])
+    return html5.get(reference[1], reference[0]) if reference[1] else _decode(reference[0])

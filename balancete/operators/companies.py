@@ -25,10 +25,19 @@ def resolve_issuers(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
     return lookup(requests, issuers, ["issuer"]).withColumn("resolved", F.col("id_empresa").isNotNull())
 
 
+def _with_first_entry(rows: DataFrame, catalogue: DataFrame, column: str) -> DataFrame:
+    first = earliest(catalogue.where("code_cvm IS NOT NULL"), ["code_cvm"], ["listing_pos"])
+    return lookup(rows, first.selectExpr("code_cvm AS id_empresa", column), ["id_empresa"])
+
+
 def with_segment(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add the ``segmento`` of the company's first catalogue entry, or null."""
-    first = earliest(catalogue.where("code_cvm IS NOT NULL"), ["code_cvm"], ["listing_pos"])
-    return lookup(rows, first.selectExpr("code_cvm AS id_empresa", "segmento"), ["id_empresa"])
+    return _with_first_entry(rows, catalogue, "segmento")
+
+
+def with_listed_name(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add as ``nome_empresa`` the trading name of the company's first catalogue entry, or null."""
+    return _with_first_entry(rows, catalogue, "trading_name AS nome_empresa")
 
 
 def with_details(companies: DataFrame, responses: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:

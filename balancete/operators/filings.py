@@ -176,11 +176,12 @@ def filed_values(crawl: Crawl) -> DataFrame:
     """Every value of the selected filings, unmerged. It has landed once both of its pages have."""
     landings = crawl.filing_pages.selectExpr("url AS filing_url", "fetched_at")
     values = _facts_of(lookup(select_filings(crawl), landings, ["filing_url"]), crawl)
-    return values.withColumn("landed_at", F.greatest("landed_at", "fetched_at")).drop("fetched_at", "kind", "filing_url")
+    landed = values.withColumn("landed_at", F.greatest("landed_at", "fetched_at"))
+    return landed.drop("fetched_at", "kind", "filing_url")
 
 
 def as_loads(values: DataFrame, last_batch: int, last_fact: int) -> DataFrame:
-    """Make each filing of ``filed_values`` a load of its own, numbered so that the last arrival is the ingest's choice."""
+    """Make each filing of ``filed_values`` a load of its own, numbered in the order in which an ingest applies them."""
     filing = [*COMPANY_YEAR, "filing_date"]
     loads = with_new_ids(values.select(*filing).distinct(), filing[:1], "batch_id", last_batch, filing[1:])
     statement = ["batch_id", "tipo_relatorio"]

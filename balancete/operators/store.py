@@ -104,11 +104,13 @@ def line_upserts(needed: DataFrame, lines: DataFrame, facts: DataFrame, after_id
     first_line = F.min(F.struct("id_dado", "id_relatorio", finite("valor").alias("valor"))).alias("stored")
     stored = lines.join(needed, "id_relatorio").groupBy(*line_key).agg(first_line)
     placed = lookup(facts.select(*FACT_KEY, "valor"), needed.where("id_relatorio = report"), REPORT_KEY)
-    updates = placed.join(stored, line_key).selectExpr(
+    # Both halves need the same columns of this join, so they share its shuffles.
+    matched = lookup(placed, stored, line_key)
+    updates = matched.where("stored IS NOT NULL").selectExpr(
         "stored.id_dado", "stored.id_relatorio", *FACT_KEY, "valor", "stored.valor AS old_valor", "false AS is_new"
     )
-    inserts = with_new_ids(placed.join(stored, line_key, "left_anti"), line_key, "id_dado", after_id).selectExpr(
-        "id_dado", "id_relatorio", *FACT_KEY, "valor", "double(NULL) AS old_valor", "true AS is_new"
+    inserts = with_new_ids(matched.where("stored IS NULL"), line_key, "id_dado", after_id).selectExpr(
+        "id_dado", "report AS id_relatorio", *FACT_KEY, "valor", "double(NULL) AS old_valor", "true AS is_new"
     )
     return union(updates, inserts)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from balancete.operators.companies import resolve_issuers
 from balancete.operators.filings import Landed
 from balancete.operators.listing import as_catalogue, read_listing_pages
-from balancete.operators.store import keyed_lines
+from balancete.operators.store import keyed_lines, of_companies
 from balancete.operators.trailing import trailing_indicators
 from balancete.sites import DEFAULT_SITES, Sites
 from balancete.sources.exchange import read_csv
@@ -21,16 +21,17 @@ from balancete.sources.tables import (
     LISTING_PAGES,
     REPORTS,
 )
-from balancete.sources.warehouse import Warehouse
+from balancete.sources.warehouse import Selection, Warehouse
 
 
 def store_of_companies(warehouse: Warehouse, companies: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """The store's reports and lines, optionally from the buckets of some companies only."""
+    """The store's reports and lines, to be joined. Given companies, just their reports and their buckets' lines."""
     if companies is None:
         return warehouse.read(REPORTS), warehouse.read(LINES)
+    selection = Selection(companies.select("id_empresa"))
     # Written out, the reports of a few companies are seen to be few, and lines are scanned for them without a shuffle.
-    reports = materialize(warehouse.read(REPORTS, within=companies.select("id_empresa")), "reports")
-    return reports, warehouse.read(LINES, within=reports.select("id_empresa", "id_relatorio"))
+    reports = materialize(of_companies(warehouse.read_around(REPORTS, selection), selection.values), "reports")
+    return reports, warehouse.read_around(LINES, selection)
 
 
 def stored_lines(warehouse: Warehouse, companies: DataFrame | None = None) -> DataFrame:

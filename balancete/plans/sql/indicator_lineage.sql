@@ -11,7 +11,8 @@ FROM (
            END AS periods
     FROM (
         SELECT id_empresa, data_fim AS t, year(t) AS y, (t - INTERVAL 1 YEAR)::DATE AS year_ago, metric,
-               [[make_date(y - 1, 1, 1), make_date(y - 1, 12, 31)], [make_date(y - 1, 4, 1), make_date(y, 3, 31)]] AS years,
+               [[make_date(y - 1, 1, 1), make_date(y - 1, 12, 31)],
+                [make_date(y - 1, 4, 1), make_date(y, 3, 31)]] AS years,
                unnest(if(kind = 'flow', ['A', 'B', 'C'], ['balance'])) AS term
         FROM ttm_metrics JOIN standard_registry ON true
     ) d

@@ -6,4 +6,5 @@ FROM (
     QUALIFY rank() OVER (PARTITION BY id_empresa, metric ORDER BY list_position(labels, descricao)) = 1
 )
 WHERE metric <> 'aplicacoes_financeiras' OR data_inicio IS NULL
-QUALIFY kind = 'flow' OR row_number() OVER (PARTITION BY id_empresa, metric, data_fim ORDER BY data_inicio NULLS FIRST) = 1
+QUALIFY kind = 'flow'
+    OR row_number() OVER (PARTITION BY id_empresa, metric, data_fim ORDER BY data_inicio NULLS FIRST) = 1

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from balancete.sources import files
 
+_ONE_PARTITION_BYTES = 64 << 10
+
 _application_folders: dict[tuple[str, str], str] = {}
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
@@ -58,13 +60,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     Compared with a cache this cuts the lineage, survives the loss of executors and tells the optimizer the true size.
     The last matters for a summary that is joined back to its large input: if it turns out small, the input is not
-    shuffled at all.
+    shuffled at all. A copy of a few kilobytes is declared to be one partition, which spares all shuffles of it too.
     """
     spark = rows.sparkSession
     location = scratch_location(spark, purpose)
     _short_lived.get([]).append(location)
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    written = spark.read.schema(rows.schema).parquet(location)
+    return written.coalesce(1) if files.size_of(spark, location) <= _ONE_PARTITION_BYTES else written
 
 
 @contextmanager

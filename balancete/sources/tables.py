@@ -228,7 +228,10 @@ LIVE_PAGES = Table(
     bucketed_by="url",
 )
 LIVE_LINKS = Table(
-    "live_links", "statement_url string, filing_url string", ("statement_url", "filing_url"), bucketed_by="statement_url"
+    "live_links",
+    "statement_url string, filing_url string",
+    ("statement_url", "filing_url"),
+    bucketed_by="statement_url",
 )
 LIVE_STATEMENT_FACTS = Table(
     "live_statement_facts",

@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,6 +56,17 @@ class _Folder:
     greatest_ids: Mapping[str, int] | None = None
 
 
+@dataclass
+class Selection:
+    """One column of wanted values of what tables are ``bucketed_by``. Its lanes are found once, and only if needed."""
+
+    values: DataFrame
+
+    @cached_property
+    def lanes(self) -> list[int]:
+        return self.values.agg(F.collect_set(_lane(*self.values.columns))).first()[0]
+
+
 class Warehouse:
     """The tables under ``output``, laid over a read-only ``source`` folder of ``<table>.parquet``.
 
@@ -95,10 +107,16 @@ class Warehouse:
         ``within`` holds values of columns that never change for a key, and only matching rows are returned. If it has
         the table's ``bucketed_by`` column, only their buckets are read.
         """
+        is_selective = within is not None and table.bucketed_by in within.columns
+        return self._read(table, Selection(within.select(table.bucketed_by)) if is_selective else None, within)
+
+    def read_around(self, table: Table, selection: Selection) -> DataFrame:
+        """The current rows of the selected values, mixed with others that may be outdated and must be joined away."""
+        return self._read(table, selection, None)
+
+    def _read(self, table: Table, selection: Selection | None, within: DataFrame | None) -> DataFrame:
         folders = self._folders(table)
-        lanes = None
-        if within is not None and table.bucketed_by in within.columns and any(folder.buckets for folder in folders):
-            lanes = within.agg(F.collect_set(_lane(table))).first()[0]
+        lanes = selection.lanes if selection and any(folder.buckets for folder in folders) else None
 
         def narrowed(schema: str, scanned: Sequence[_Folder]) -> DataFrame:
             rows = self._scan(schema, scanned, lanes)
@@ -205,7 +223,7 @@ class Warehouse:
             return rows.selectExpr(*columns)
         if table.bucketed_by not in rows.columns:
             rows = lookup(rows, self.read(table.parent).select(*table.parent.key, table.bucketed_by), table.parent.key)
-        return rows.withColumn("_lane", _lane(table)).selectExpr(*columns, "_lane")
+        return rows.withColumn("_lane", _lane(table.bucketed_by)).selectExpr(*columns, "_lane")
 
     def _write(self, table: Table, rows: DataFrame, version: int, kind: str) -> None:
         location = f"{self.output}/{table.name}/{version:06d}-{kind}"
@@ -216,13 +234,15 @@ class Warehouse:
             rows = rows.withColumn("bucket", F.col("_lane") % summary["buckets"])
             # Rebalancing splits the bucket of a hot company between tasks.
             rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "_lane")
-        if table.ids:
+        # Another system adds to a landed table, so its greatest ids cannot be remembered.
+        remembers_ids = table.ids and not table.landed
+        if remembers_ids:
             before = self._greatest_ids(table)
             rows = rows.observe(greatest, *(F.greatest(F.max(id_), F.lit(before[id_])).alias(id_) for id_ in table.ids))
 
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", not self._open_commit)
         writer.partitionBy(["bucket"] if table.bucketed_by else []).parquet(location)
-        if table.ids:
+        if remembers_ids:
             summary["greatest_ids"] = greatest.get
         if self._open_commit:
             summary["commit"] = self._open_commit
@@ -251,7 +271,7 @@ class Warehouse:
         return max((number for number, _ in self._versions(table)), default=0) + 1
 
     def _if_finished(self, version: int, location: str) -> _Folder | None:
-        """A folder counts once Spark has marked it or its joint commit exists. Without a summary it is scanned whole."""
+        """A folder counts once Spark has marked it or its joint commit exists. Without a summary it is read whole."""
         if location not in self._finished:
             summary = json.loads(files.read_bytes(self.spark, f"{location}/{_SUMMARY}") or "{}")
             mark = f"{self._output}/{summary.pop('commit')}" if "commit" in summary else f"{location}/_SUCCESS"
@@ -275,8 +295,8 @@ class Warehouse:
         return []
 
 
-def _lane(table: Table) -> Column:
-    return F.expr(f"int(pmod(xxhash64(string({table.bucketed_by})), {LANES}))")
+def _lane(column: str) -> Column:
+    return F.expr(f"int(pmod(xxhash64(string({column})), {LANES}))")
 
 
 def _is_among(column: str, numbers: Sequence[int]) -> str:

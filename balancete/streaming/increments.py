@@ -46,7 +46,8 @@ def landing_stream(spark: SparkSession, location: str, table: Table) -> DataFram
     rows = reader.parquet(location)
     root = urlsplit(files.qualified(spark, location)).path
     path = F.substring_index(F.col("_metadata.file_path"), root, -1)
-    return rows.select([F.coalesce(name, _partition_value(path, name).cast(kind)).alias(name) for name, kind in rows.dtypes])
+    filled = {name: F.coalesce(name, _partition_value(path, name).cast(data_type)) for name, data_type in rows.dtypes}
+    return rows.withColumns(filled)
 
 
 def _partition_value(path: Column, column: str) -> Column:

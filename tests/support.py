@@ -113,9 +113,16 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, (result.select(*columns) if columns else result).collect()), key=repr)
 
 
+def _with_lists_as_text(table: pa.Table) -> pa.Table:
+    """Arrow can neither sort nor compare lists."""
+    columns = [pa.array(map(repr, column.to_pylist())) if pa.types.is_list(column.type) else column for column in table]
+    return pa.table(columns, table.column_names)
+
+
 def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns and rows in any order, doubles being equal up to floating-point noise."""
     assert found.column_names == expected.column_names
+    found, expected = _with_lists_as_text(found), _with_lists_as_text(expected)
     expected = pa.table([column.cast(field.type) for column, field in zip(expected, found.schema)], found.column_names)
     doubles = [field.name for field in found.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(found.column_names, key=doubles.__contains__)]

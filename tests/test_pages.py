@@ -85,6 +85,7 @@ def test_character_references_are_decoded_as_in_html5(spark, tmp_path):
         "Servi&#231os": "Serviços",
         "e&sol;ou &AMP; &#150;": "e/ou & \N{EN DASH}",
         "Descri&ccedil;&atilde;o &#1114112;": "Descrição \N{REPLACEMENT CHARACTER}",
+        f"&#{'0' * 5000}231;&#{'9' * 5000};": "ç\N{REPLACEMENT CHARACTER}",
         "&amp;lt; &unknown;": "&lt; &unknown;",
     }
     amounts = ["1.234,50&nbsp", "1&period;234&comma;50"]
@@ -181,7 +182,8 @@ def test_facts_number_labels_and_drop_only_refused_columns(spark, tmp_path):
 def test_a_statement_of_any_width_is_printed_under_its_own_headers(spark):
     headers = ["Conta", "", "", *map(str, range(1200))]
     schema = "title string, headers array<string>, rows array<array<string>>"
-    sheets = pages.statement_sheets(frame(spark, schema, [(title, headers, [headers, ["1"]]) for title in "AB"]), ["title"])
+    statements = frame(spark, schema, [(title, headers, [headers, ["1"]]) for title in "AB"])
+    sheets = pages.statement_sheets(statements, ["title"])
     printed = pages.as_printed(sheets.where("title = 'A'"))
     assert printed.columns == headers and list(map(list, printed.collect())) == [headers, ["1"] + [None] * 1202]
     with pytest.raises(ValueError, match="one statement"):

@@ -52,9 +52,9 @@ def market(tmp_path_factory):
 
 
 def test_scorecard_has_each_company_once_with_its_newest_sound_figures(spark, market):
-    card = analysis.company_scorecard(spark, market).select("id_empresa", "segmento", "data_fim", "ebitda", "roic", "roe")
+    card = analysis.company_scorecard(spark, market)
     assert_rows(
-        card,
+        card.select("id_empresa", "segmento", "data_fim", "ebitda", "roic", "roe"),
         [
             (1, "Steel", END_23, 120, 0.1, 0.2),
             (2, "Steel", END_23, 100, 0.2, None),
@@ -162,7 +162,8 @@ def test_a_restatement_counts_only_once_it_has_landed(run):
     versions = [filed(1, 2021, 90, 2022, 2023), filed(2, 2022, 100, 2022, 2023), filed(3, 2022, 110, 2023, 2024)]
     known = run(indicators.point_in_time_ttm, {tables.FILED_FACTS: versions * 2})
     assert_rows(
-        known.select("known_on", "data_fim", "receita_liquida"), [(END_23, END_22, 100), (day("2024-12-31"), END_22, 110)]
+        known.select("known_on", "data_fim", "receita_liquida"),
+        [(END_23, END_22, 100), (day("2024-12-31"), END_22, 110)],
     )
     impact = run(indicators.restatement_impact, {tables.FILED_FACTS: versions})
     assert_rows(impact, [(1, END_22, 100, 110, 0, 0, None, None)])
@@ -203,7 +204,11 @@ def test_spellings_of_a_label_are_found(run):
     )
     assert_rows(
         run(labels.similar_labels, contents).drop("tipo_relatorio"),
-        [("Ativo Total", "ÁTIVO TOTAL2", 1), ("Ativo Total", "Ativo Total.", 0.9), ("Ativo Total.", "ÁTIVO TOTAL2", 0.9)],
+        [
+            ("Ativo Total", "ÁTIVO TOTAL2", 1),
+            ("Ativo Total", "Ativo Total.", 0.9),
+            ("Ativo Total.", "ÁTIVO TOTAL2", 0.9),
+        ],
     )
 
 
@@ -217,8 +222,8 @@ def test_balances_are_checked_against_their_claims_and_their_neighbours(run):
     assets = {2018: 10, 2019: 1000, 2020: 0, 2021: 10, 2022: 999}
     stored = [(1, ASSETS, None, day(f"{year}-12-31"), "Ativo Total", value) for year, value in assets.items()]
     stored += [(1, LIABILITIES, None, end, "Passivo Total", value) for end, value in ((END_21, 11), (END_22, 997.5))]
-    checked = run(quality.balance_check, store_of(stored)).where("year(data_fim) > 2019").select("difference", "verdict")
-    assert_rows(checked, [(None, "incomplete"), (-1, "balanced"), (1.5, "unbalanced")])
+    checked = run(quality.balance_check, store_of(stored)).where("year(data_fim) > 2019")
+    assert_rows(checked.select("difference", "verdict"), [(None, "incomplete"), (-1, "balanced"), (1.5, "unbalanced")])
     assert_rows(run(quality.unit_error_check, store_of(stored)), [(1, day("2019-12-31"), 1000, 10, 10, "high")])
 
 
@@ -239,8 +244,9 @@ def test_a_july_company_has_gaps_and_trailing_values_only_by_its_own_calendar(ru
     contents = store_of(stored + figures(2, "2022-01-01", "2022-03-31", receita_liquida=1, ativo_total=9))
     assert_rows(run(quality.fiscal_calendars, contents), [(1, 1, 7, False), (2, 0, None, None)])
     assert_rows(run(quality.filing_gaps, contents), [(1, INCOME, day("2021-10-01"), day("2022-03-31"), 2)])
+    trailing = run(indicators.ttm_indicators_any_calendar, contents)
     assert_rows(
-        run(indicators.ttm_indicators_any_calendar, contents).select("data_fim", "fiscal_year_start", "receita_liquida"),
+        trailing.select("data_fim", "fiscal_year_start", "receita_liquida"),
         [
             (day("2022-06-30"), day("2021-07-01"), 100),
             (day("2022-09-30"), day("2022-07-01"), 100 - 20 + 35),
@@ -254,8 +260,9 @@ def test_lineage_names_the_line_or_the_gap_behind_each_term(run):
     stored = annual(1, 2022, receita_liquida=90) + figures(1, "2023-04-01", str(june), receita_liquida=7, ativo_total=5)
     lineage = run(indicators.indicator_lineage, store_of(stored))
     assert rows_of(lineage.groupBy("data_fim").count()) == [(june, 26)]
+    found = lineage.where("id_dado IS NOT NULL")
     assert_rows(
-        lineage.where("id_dado IS NOT NULL").select("term", "id_dado", "source_start", "source_end", "valor", "fallback"),
+        found.select("term", "id_dado", "source_start", "source_end", "valor", "fallback"),
         [
             ("A", 1, day("2022-01-01"), END_22, 90, False),
             ("C", 2, day("2023-04-01"), june, 7, True),
