@@ -8,11 +8,13 @@ import pytest
 
 import corpus_pipeline
 from balancete.llm import queries
+from balancete.llm.__main__ import main
 from balancete.sources.scratch import materialize
-from tests.llm.corpus import split_words
+from tests.llm.corpus import DOCUMENTS, split_words, with_clutter
 from tests.llm.test_quality import base_measures
 from tests.llm.test_simhash import plain_fingerprint
 from tests.llm.test_token_records import plain_ids
+from tests.support import frame
 
 
 def by_id(rows):
@@ -59,8 +61,8 @@ def test_held_out_toxicity_is_right(spark, source, labels):
 def test_nearest_embeddings_have_recall(spark, source):
     vectors = np.array([row.embedding for row in by_id(queries.read_table(spark, source, "embeddings")).values()])
     found = {(row.query_id, row.vec_id) for row in queries.nearest_embeddings(spark, source).collect()}
-    nearest = {query: np.linalg.norm(vectors - vectors[query], axis=1).argsort() for query in range(0, len(vectors), 100)}
-    expected = {(query, other) for query, order in nearest.items() for other in order[1:11]}
+    distances = {query: np.linalg.norm(vectors - vectors[query], axis=1) for query in range(0, len(vectors), 100)}
+    expected = {(query, other) for query, row in distances.items() for other in row.argsort()[1:11]}
     assert len(found) == len(expected) and len(found & expected) >= 0.9 * len(expected)
 
 
@@ -91,7 +93,8 @@ def test_every_page_is_archived(spark, source):
 def test_every_stage_of_the_pipeline_takes_effect(spark, source, documents, labels):
     docs = queries.read_table(spark, source, "documents")
     # These two documents are made up for the test.
-    docs = docs.union(spark.createDataFrame([(-1, "123 456", "en", None, 7), (-2, None, None, None, None)], docs.schema))
+    letterless = [(-1, "123 456", "en", None, 7), (-2, None, None, None, None)]
+    docs = docs.union(spark.createDataFrame(letterless, docs.schema))
     docs = docs.withColumn("score", docs.doc_id)
     columns, kept = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
@@ -112,3 +115,38 @@ def test_the_pipeline_runs_on_empty_tables(spark, source, tmp_path):
     for table in ("documents", "labels"):
         queries.read_table(spark, source, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def blank_source(spark, tmp_path_factory):
+    """Four rows per table with nothing but nulls, empty values and a repeat, under many clashing columns."""
+    folder, keys = tmp_path_factory.mktemp("blank"), [None, 100, 100, 2]
+    contents = {
+        "documents": frame(spark, DOCUMENTS, [(key, key and "", None, None) for key in keys]),
+        "labels": frame(spark, "doc_id bigint, toxic int", [(key, key and key // 100) for key in keys]),
+        "pages": frame(spark, "page_id bigint, url string, html string", [(key, None, key and "") for key in keys]),
+    }
+    names = ["size", "draw", "target", "taken", "start", "held_out", "score", "fingerprint", "shard", "kept", "value"]
+    for table, rows in contents.items():
+        with_clutter(rows, names).write.parquet(str(folder / f"{table}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.source_mixture,
+        queries.token_files,
+        queries.document_languages,
+        queries.document_pieces,
+        queries.duplicate_components,
+        queries.document_shards,
+        queries.document_quality,
+        queries.archived_pages,
+        queries.document_toxicity,
+    ],
+)
+def test_every_row_of_a_blank_table_gets_a_result_on_the_command_line(spark, blank_source, tmp_path, query):
+    main([query.__name__, "--source", blank_source, "--save", str(tmp_path / "result")])
+    result = spark.read.parquet(str(tmp_path / "result")).collect()
+    assert len(result) == 4 and not any("clutter" in tuple(row) for row in result)

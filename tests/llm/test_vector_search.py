@@ -51,7 +51,8 @@ def test_the_graph_has_thinning_layers_without_loops_or_double_links():
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1]]
-    rows = [(1, [1, 0]), (1, [1, 0]), (3, [1, 0]), (2, [1, 0]), (5, [1, 2]), (4, [1, -2]), (6, [1, 0, 0]), (None, [1, 0])]
+    rows = [(1, [1, 0]), (1, [1, 0]), (3, [1, 0]), (2, [1, 0]), (5, [1, 2]), (4, [1, -2])]
+    rows += [(6, [1, 0, 0]), (None, [1, 0])]
     embeddings = frame(spark, EMBEDDINGS, rows + list(enumerate(unusable, 10)))
     embeddings = with_clutter(embeddings, ["score", "rank", "query_id", "block", "shard"])
     assert_rows(
