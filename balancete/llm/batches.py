@@ -76,8 +76,11 @@ def with_computed(
 
     @F.arrow_udf(schema)
     def computed(values: pa.Array) -> pa.Array:
-        results = (compute(values[span]) for span in spans(sizes_of(values), slice_size))
-        return pa.concat_arrays([pa.record_batch(list(result), arrow_schema).to_struct_array() for result in results])
+        results = []
+        for span in spans(sizes_of(values), slice_size):
+            results.append(pa.record_batch(list(compute(values[span])), arrow_schema).to_struct_array())
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return with_fields(rows, computed(argument))
 

@@ -50,7 +50,8 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
         return ids, pc.list_value_length(ids), parity, pc.equal(shared.value.decode(ids), texts)
 
     fields = "token_ids array<int>, n_tokens bigint, parity boolean, round_trip boolean"
-    return with_computed(documents, F.col("text").cast("string"), fields, encode, CACHED_SLICE_SIZE)
+    # A slice is held as text, as ids and as decoded text at once, so it is smaller than the cache would like.
+    return with_computed(documents, F.col("text").cast("string"), fields, encode, CACHED_SLICE_SIZE // 2)
 
 
 def decode_pieces(sequences: DataFrame, model_file: str) -> DataFrame:
