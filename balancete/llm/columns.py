@@ -17,8 +17,10 @@ def text_or_empty(column: str = "text") -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    """The runs of characters between ASCII white space. Most texts can be split at spaces, which is much faster."""
+    has_rare_space = F.greatest(*(text.contains(white_space) for white_space in "\t\v\f\r"))
+    at_spaces = F.array_remove(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "), "")
+    return F.when(has_rare_space, F.regexp_extract_all(text, F.lit(r"\S+"), 0)).otherwise(at_spaces)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

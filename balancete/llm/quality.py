@@ -5,6 +5,9 @@ others. Shouting, tables, markup and symbol noise show in the first; keyword lis
 the second. Both are compared by Jensen-Shannon distance, from 0 to 1. A short text's histograms are mostly chance, so
 each test needs a minimum length and allows for the noise of a sample beyond it.
 
+The texts are read twice, by ``common_words`` and ``with_profile``. The profiles are small: ``learn_references`` sums
+them up, for a whole corpus or a trusted part of it, and ``judge`` compares each with its reference.
+
 A null text counts as empty and fails the base rules. Whole texts are read, in time that grows as n log n. A document
 whose language is null or has too little reference text is compared with the characters of all languages, and not on
 words. Ties among common words go to the one that sorts first. Repeated rows all count towards the references and get
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from balancete.llm.columns import let, spare_name, text_or_empty, with_fields, words_of
 from balancete.llm.partitioning import attach_summary
-from balancete.operators.relational import top_per_key, with_column_once
+from balancete.operators.relational import top_per_key
 from balancete.sources.scratch import materialize
 
 # Small or caseless letters, white space, capitals, sentence punctuation and digits. All else is one more class.
@@ -48,73 +51,86 @@ class Limits:
 
 @dataclass(frozen=True)
 class References:
-    """``languages`` has ``lang``, ``char_shares``, ``common_words`` and ``word_counts``; ``all_chars`` spans them."""
+    """``languages`` has ``lang`` and the histograms ``chars`` and ``words``. ``all_chars`` is that of all languages."""
 
     languages: DataFrame
     all_chars: Sequence[float]
 
 
-def learn_references(documents: DataFrame, common_words: int = 16, min_reference_words: int = 2000) -> References:
-    """The histograms of each ``lang``, over all documents.
+def common_words(documents: DataFrame, count: int = 16, max_length: int = 4) -> DataFrame:
+    """Each ``lang`` with its ``common_words``: the most frequent short ones, which carry grammar rather than topic."""
+    words = documents.where("lang IS NOT NULL").select("lang", F.explode(words_of(text_or_empty())).alias("word"))
+    counts = words.where(F.length("word") <= max_length).groupBy("lang", "word").count()
+    commonest = top_per_key(counts, ["lang"], [F.desc("count"), "word"], count).groupBy("lang")
+    return materialize(commonest.agg(F.sort_array(F.collect_list("word")).alias("common_words")), "common-words")
 
-    Words are counted. A character class has its median share per document, which junk in the corpus does not shift.
-    """
-    texts = documents.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
-    text, bins = F.col("text"), range(len(CHARACTER_CLASSES) + 1)
-    shares = with_column_once(texts, "shares", _shares(_char_counts(text)))
-    # Rounding leaves the exact median at most a thousand and one values to keep count of.
-    medians = F.array(*(F.median(F.rint(F.col("shares")[place] * 1000)) / 1000 for place in bins))
-    characters = shares.groupBy("lang").agg(medians.alias("char_shares"), F.count("*").alias("texts"))
-    characters = materialize(characters, "character-references")
-    pooled = (F.coalesce(F.sum(F.col("char_shares")[place] * F.col("texts")), F.lit(0.0)) for place in bins)
-
-    words = texts.where("lang IS NOT NULL").select("lang", F.explode(words_of(text)).alias("word"))
-    counts = materialize(words.groupBy("lang", "word").count(), "word-counts")
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total")).where(F.col("total") >= min_reference_words)
-    commonest = top_per_key(counts, ["lang"], [F.desc("count"), "word"], common_words).groupBy("lang")
-    commonest = commonest.agg(F.expr("sort_array(collect_list(struct(place, word, count))) AS common"))
-    languages = characters.join(totals, "lang").join(commonest, "lang").select(
-        "lang",
-        "char_shares",
-        F.col("common.word").alias("common_words"),
-        _with_others(F.col("common.count"), F.col("total")).alias("word_counts"),
-    )
-    return References(materialize(languages, "references"), characters.agg(*pooled).first())
-
-
-def assess_quality(documents: DataFrame, references: References, limits: Limits = Limits()) -> DataFrame:
-    """Add the base measures and ``base_failed``, then ``char_distance``, ``word_distance`` and ``kept``.
+
+def with_profile(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add the base measures and two histograms, ``char_counts`` and, for a language in the vocabulary, ``word_counts``.
 
     The base measures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
-    earlier one) and ``n_repeat_words`` (words in a window of eight that occurs more than once). A distance is null
-    where its test does not apply. The texts are not shuffled unless there are very many languages.
+    earlier one) and ``n_repeat_words`` (words in a window of eight that occurs more than once). The texts are not
+    shuffled unless there are very many languages.
     """
-    name = spare_name(documents, "reference")
-    table = references.languages.select("lang", F.struct("char_shares", "common_words", "word_counts").alias(name))
-    text, reference = text_or_empty(), F.col(name)
-    usual_chars = F.coalesce(reference.char_shares, F.lit(list(references.all_chars)))
-
-    def measures(words: Column, chars: Column) -> Column:
-        char_distance = jensen_shannon_distance(chars, usual_chars)
-        word_distance = jensen_shannon_distance(_word_counts(words, reference.common_words), reference.word_counts)
-        return F.struct(
-            *(value.cast("bigint").alias(measure) for measure, value in _base_measures(text, words, chars).items()),
-            F.when(_total(chars) >= limits.char_test_from_chars, char_distance).alias("char_distance"),
-            F.when(F.size(words) >= limits.word_test_from_words, word_distance).alias("word_distance"),
-        )
+    working = [spare_name(documents, stem) for stem in ("common", "words", "windows")]
+    text, (common, words, windows) = text_or_empty(), map(F.col, working)
+    split = attach_summary(documents, vocabulary.withColumnRenamed("common_words", working[0]), ["lang"], "doc_id")
+    split = split.withColumn(working[1], words_of(text)).withColumn(working[2], _numbered_windows(words))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+
+    def profile(chars: Column) -> Column:
+        measures = {
+            "n_words": F.size(words),
+            "word_chars": _total(chars) - chars[_WHITE_SPACE_CLASS],
+            "n_symbols": F.when(F.element_at(chars, -1) > 0, F.regexp_count(text, F.lit(SYMBOL))).otherwise(0),
+            "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
+            "n_repeat_words": _repeated_words(words, windows),
+        }
+        counted = (value.cast("bigint").alias(name) for name, value in measures.items())
+        return F.struct(*counted, chars.alias("char_counts"), _word_counts(words, common).alias("word_counts"))
+
+    return with_fields(split, let(_char_counts(text), profile)).drop(*working)
+
+
+def learn_references(profiles: DataFrame, min_reference_words: int = 2000) -> References:
+    """The histograms of each language that has enough words. ``profiles`` should be a written table.
+
+    Words are summed. A character class has its median share per document, which junk in the corpus does not shift.
+    """
+
+    def per_bin(histogram: Column, summary: Column, by: Sequence[str], name: str) -> DataFrame:
+        bins = profiles.select(*by, F.posexplode(histogram).alias("bin", "value"))
+        summaries = bins.groupBy(*by, "bin").agg(summary.alias("value")).groupBy(*by)
+        return summaries.agg(F.sort_array(F.collect_list(F.struct("bin", "value")))["value"].alias(name))
+
+    # Rounding leaves the exact median at most a thousand and one values to keep count of.
+    shares, median = _shares(F.col("char_counts")), F.median(F.rint(F.col("value") * 1000))
+    words = per_bin(F.col("word_counts"), F.sum("value"), ["lang"], "words")
+    languages = per_bin(shares, median, ["lang"], "chars").join(words, "lang")
+    languages = materialize(languages.where(_total(F.col("words")) >= min_reference_words), "references")
+    return References(languages, per_bin(shares, median, [], "chars").first().chars)
+
+
+def judge(profiles: DataFrame, references: References, limits: Limits = Limits()) -> DataFrame:
+    """Add ``char_distance`` and ``word_distance``, null where a test does not apply, ``base_failed`` and ``kept``."""
+    name = spare_name(profiles, "reference")
+    table = references.languages.select("lang", F.struct("chars", "words").alias(name))
+    chars, words, n_words, usual = map(F.col, ("char_counts", "word_counts", "n_words", name))
+    usual_chars = F.coalesce(usual["chars"], F.lit(list(references.all_chars)))
+    char_distance = F.when(_total(chars) >= limits.char_test_from_chars, jensen_shannon_distance(chars, usual_chars))
+    word_distance = F.when(n_words >= limits.word_test_from_words, jensen_shannon_distance(words, usual["words"]))
+    distances = F.struct(char_distance.alias("char_distance"), word_distance.alias("word_distance"))
+    compared = with_fields(attach_summary(profiles, table, ["lang"], "doc_id"), distances).drop(name)
 
     def exceeds(distance: str, limit: float, bins: Column) -> Column:
         # Chance alone puts a sample of n words at a squared distance of about bins / (8 n ln 2). Twice that is allowed.
-        noise = F.try_divide(F.array_size(bins), 4 * log(2) * F.col("n_words"))
+        noise = F.try_divide(F.array_size(bins), 4 * log(2) * n_words)
         return F.coalesce(F.col(distance) ** 2 > limit**2 + noise, F.lit(False))
 
-    found = let(words_of(text), lambda words: let(_char_counts(text), lambda chars: measures(words, chars)))
-    measured = with_fields(attach_summary(documents, table, ["lang"], "doc_id"), found)
-    n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
-    base_failed = (n_words < limits.min_words) | (100 * n_repeated > limits.max_repeated_percent * n_words)
-    odd_chars = exceeds("char_distance", limits.max_char_distance, usual_chars)
-    odd_words = exceeds("word_distance", limits.max_word_distance, reference.word_counts)
-    return measured.withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_chars | odd_words)}).drop(name)
+    base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeated_percent * n_words)
+    odd_chars = exceeds("char_distance", limits.max_char_distance, chars)
+    odd_words = exceeds("word_distance", limits.max_word_distance, words)
+    return compared.withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_chars | odd_words)})
 
 
 def jensen_shannon_distance(histogram: Column, other: Column) -> Column:
@@ -138,10 +154,6 @@ def _shares(histogram: Column) -> Column:
     return let(histogram, divided)
 
 
-def _with_others(counts: Column, total: Column) -> Column:
-    return let(counts.cast("array<double>"), lambda known: F.array_append(known, total - _total(known)))
-
-
 def _char_counts(text: Column) -> Column:
     """Each class is counted by removing it. Spaces and a to z go first, so only one pattern reads the whole text."""
 
@@ -156,71 +168,59 @@ def _char_counts(text: Column) -> Column:
     def with_commonest(rest: Column) -> Column:
         unspaced = F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
         commonest = let(unspaced, lambda size: F.array(size - F.octet_length(rest), F.octet_length(text) - size))
-        return F.zip_with(count(rest, CHARACTER_CLASSES), commonest, lambda rare, common: rare + F.nvl(common, F.lit(0)))
+        return F.zip_with(count(rest, CHARACTER_CLASSES), commonest, lambda few, many: few + F.nvl(many, F.lit(0)))
 
     return let(F.regexp_replace(text, "[a-z ]+", ""), with_commonest)
 
 
-def _word_counts(words: Column, common_words: Column) -> Column:
+def _word_counts(words: Column, common: Column) -> Column:
     """How often each common word occurs, and then all other words together."""
 
-    def counts(common: Column) -> Column:
-        return F.transform(common_words, lambda word: F.size(common) - F.size(F.array_remove(common, word)))
-
     def short_enough(longest: Column) -> Column:
         return F.filter(words, lambda word: F.octet_length(word) <= longest)
 
-    candidates = let(F.array_max(F.transform(common_words, lambda word: F.octet_length(word))), short_enough)
-    return _with_others(let(candidates, counts), F.size(words))
-
+    def counts(candidates: Column) -> Column:
+        return F.transform(common, lambda word: F.size(candidates) - F.size(F.array_remove(candidates, word)))
 
-def _base_measures(text: Column, words: Column, chars: Column) -> dict[str, Column]:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    return {
-        "n_words": F.size(words),
-        "word_chars": _total(chars) - chars[_WHITE_SPACE_CLASS],
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-        "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
-        "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, _repeated_words(words)).otherwise(0),
-    }
+    candidates = let(F.array_max(F.transform(common, lambda word: F.octet_length(word))), short_enough)
+    return let(let(candidates, counts), lambda known: F.array_append(known, F.size(words) - _total(known).cast("int")))
 
 
-def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
-    """The values whose key, with which they begin, is also that of another. Sorting makes such values neighbours."""
+def _numbered_windows(words: Column) -> Column:
+    """A number for each window, in ascending order: a hash of four words that span it, followed by its place.
 
-    def beside_twin(ordered: Column) -> Column:
-        return F.filter(ordered, lambda own, place: key(own).isin(*(key(F.get(ordered, place + s)) for s in (-1, 1))))
-
-    return let(F.sort_array(values), beside_twin)
-
-
-def _suspect_starts(words: Column) -> Column:
-    """The places of the windows that may repeat: those that agree with another in a hash of four of their words.
-
-    Hash and place are packed into one number, because numbers sort several times faster than windows of words.
+    Numbers sort many times faster than windows of words do.
     """
 
-    def packed(pairs: Column) -> Column:
-        def pack(pair: Column, place: Column) -> Column:
-            spanning = pair.bitwiseXOR(F.shiftleft(pairs[place + (REPEAT_WINDOW - 3)], 1))
-            return F.shiftleft(spanning, _PLACE_BITS).bitwiseOR(place.cast("bigint"))
+    def numbers(pairs: Column) -> Column:
+        def number(pair: Column, place: Column) -> Column:
+            return F.shiftleft(F.xxhash64(pair, pairs[place + (REPEAT_WINDOW - 3)]), _PLACE_BITS) + place
 
-        return F.transform(F.slice(pairs, 1, F.size(words) - (REPEAT_WINDOW - 1)), pack)
+        return F.transform(F.slice(pairs, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))), number)
 
     two_apart = F.zip_with(words, F.slice(words, 3, F.size(words)), lambda word, other: F.xxhash64(word, other))
-    suspects = _with_twins(let(two_apart, packed), lambda number: F.shiftright(number, _PLACE_BITS))
-    return F.transform(suspects, lambda number: number.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int"))
+    return F.sort_array(F.flatten(F.transform(F.array(two_apart), numbers)))
+
+
+def _repeated_words(words: Column, windows: Column) -> Column:
+    """Windows of equal hash are compared in full. A repeated one covers the words up to the next, at most its own."""
 
+    def with_twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+        def is_beside_twin(own: Column, place: Column) -> Column:
+            return (key(own) == key(F.get(ordered, place + 1))) | (key(own) == key(F.get(ordered, place - 1)))
 
-def _repeated_words(words: Column) -> Column:
-    """Suspect windows are compared in full. Each repeated one covers the words up to the next, at most its length."""
+        return F.filter(ordered, is_beside_twin)
 
-    def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)).alias("words"), start.alias("start"))
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        # Outside generated code, ``slice`` would copy all the words for each window.
+        window = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.concat(window, F.lit("\n"), start.cast("string"))
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(REPEAT_WINDOW)))
         return _total(gaps)
 
-    repeated = _with_twins(F.transform(_suspect_starts(words), window), lambda own: own["words"])
-    return let(F.sort_array(repeated["start"]), covered)
+    suspects = F.transform(with_twins(windows, lambda number: F.shiftright(number, _PLACE_BITS)), spelled_out)
+    repeated = let(F.sort_array(suspects), lambda texts: with_twins(texts, lambda own: F.substring_index(own, "\n", 1)))
+    return let(F.sort_array(F.transform(repeated, lambda own: F.substring_index(own, "\n", -1).cast("int"))), covered)

@@ -115,7 +115,8 @@ def document_shards(spark: SparkSession, source: str, output: str | None = None)
 def document_quality(spark: SparkSession, source: str) -> DataFrame:
     """Every document's base measures, its distances from its language's reference, and whether it is kept."""
     documents = read_table(spark, source, "documents")
-    assessed = quality.assess_quality(documents, quality.learn_references(documents))
+    profiles = materialize(quality.with_profile(documents, quality.common_words(documents)).drop("text"), "profiles")
+    assessed = quality.judge(profiles, quality.learn_references(profiles))
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return assessed.select("doc_id", *measures, "base_failed", "kept", "char_distance", "word_distance")
 

@@ -12,12 +12,18 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, split_words, texts_fra
 from tests.support import frame, rows_of
 
 
+def judge_by(reference_documents):
+    vocabulary = quality.common_words(reference_documents)
+    references = quality.learn_references(quality.with_profile(reference_documents, vocabulary))
+    return lambda documents: quality.judge(quality.with_profile(documents, vocabulary), references)
+
+
 @pytest.fixture(scope="module")
-def references(spark):
+def assess(spark):
     generator = random.Random(14)
     rows = [(0, prose(generator, 200, lang), lang, None) for lang in ["aa", "bb"] * 40]
     rows += [(0, prose(generator, 50).upper(), "aa", None)] * 15 + [(0, "rare", "cc", None), (None, None, None, None)]
-    return quality.learn_references(frame(spark, DOCUMENTS, rows))
+    return judge_by(frame(spark, DOCUMENTS, rows))
 
 
 def base_measures(text):
@@ -31,20 +37,20 @@ def base_measures(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
-def test_base_measures_match_brute_force(spark, references):
+def test_base_measures_match_brute_force(spark, assess):
     generator = random.Random(15)
     pieces = ["a ", "a ", "a ", "b\n", "b\r\n", "\n", "😀|#\t"]
     texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "a " * 50_000, prose(generator, 50_000) + " " + prose(generator, 9) * 2]
     texts += ["".join(generator.choices(pieces, k=generator.randrange(90))) for _ in range(300)]
     documents = with_clutter(texts_frame(spark, texts), ["kept", "N_WORDS", "word_counts", "char_distance"])
-    assessed = quality.assess_quality(documents, references)
+    assessed = assess(documents)
     columns = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
     found = assessed.select(*columns, "kept").collect()
     assert [row[:-1] for row in found] == list(map(base_measures, texts))
     assert not any(row.kept and row.base_failed for row in found) and not uses_python(assessed)
 
 
-def test_unusual_characters_or_words_fail_and_short_texts_are_spared(spark, references):
+def test_unusual_characters_or_words_fail_and_short_texts_are_spared(spark, assess):
     generator = random.Random(16)
     clean, foreign = prose(generator, 300), prose(generator, 300, "bb")
     cases = {
@@ -60,7 +66,7 @@ def test_unusual_characters_or_words_fail_and_short_texts_are_spared(spark, refe
         "no language, shouted": (foreign.upper(), None, False),
     }
     documents = frame(spark, DOCUMENTS, [(None, text, lang, name) for name, (text, lang, _) in cases.items()])
-    found = {row.source: row for row in quality.assess_quality(documents, references).collect()}
+    found = {row.source: row for row in assess(documents).collect()}
     assert {name: row.kept for name, row in found.items()} == {name: case[2] for name, case in cases.items()}
     assert found["clean"].char_distance < 0.05
     assert found["short"].word_distance is None and found["rare language"].word_distance is None
@@ -73,9 +79,9 @@ def test_the_distance_is_that_of_the_definition(spark):
     assert found == [0, 1, pytest.approx(math.sqrt(1.5 - 0.75 * math.log2(3))), None, None]
 
 
-def test_without_references_only_the_base_rules_apply(spark):
-    nothing = texts_frame(spark, [])
-    unlearned = quality.learn_references(nothing)
-    assert quality.assess_quality(nothing, unlearned).isEmpty()
+@pytest.mark.parametrize("texts", [[], [None, ""]])
+def test_without_references_only_the_base_rules_apply(spark, texts):
+    assess = judge_by(texts_frame(spark, texts))
+    assert assess(texts_frame(spark, [])).isEmpty()
     documents = texts_frame(spark, [" ".join(map(str, range(300))), "short"])
-    assert rows_of(quality.assess_quality(documents, unlearned), "doc_id", "kept") == [(0, True), (1, False)]
+    assert rows_of(assess(documents), "doc_id", "kept") == [(0, True), (1, False)]
