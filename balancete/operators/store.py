@@ -101,8 +101,9 @@ def line_upserts(needed: DataFrame, lines: DataFrame, facts: DataFrame, after_id
     gets a new line with an id above ``after_id``. Only the new lines are sorted to be numbered.
     """
     line_key = ["report", "descricao"]
-    first_line = F.min(F.struct("id_dado", "id_relatorio", finite("valor").alias("valor"))).alias("stored")
-    stored = lines.join(needed, "id_relatorio").groupBy(*line_key).agg(first_line)
+    candidates = lines.join(needed, "id_relatorio").withColumn("valor", finite("valor"))
+    first_line = f"min(id_dado) AS id_dado, min_by(id_relatorio, id_dado) AS id_relatorio, {FIRST_VALUE} AS valor"
+    stored = candidates.groupBy(*line_key).agg(F.expr(f"struct({first_line}) AS stored"))
     placed = lookup(facts.select(*FACT_KEY, "valor"), needed.where("id_relatorio = report"), REPORT_KEY)
     # Both halves need the same columns of this join, so they share its shuffles.
     matched = lookup(placed, stored, line_key)
