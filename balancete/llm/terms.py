@@ -16,7 +16,7 @@ from balancete.llm.batches import text_buffers, texts_from
 
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 
-_ASCII_SEPARATORS_TO_SPACE = np.array([byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)], "u1")
+_ASCII_SEPARATORS_TO_SPACE = np.uint8([byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)])
 _OTHER_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 
 

@@ -78,7 +78,7 @@ class ToxicityModel:
         score = float(_logistic(self.slope * (shares @ weights) + self.intercept))
         vocabulary = self.terms.vocabulary
         cues = [vocabulary[term].as_py() for term in vector.terms if term < len(vocabulary)]
-        evidence = zip(*(column[weights > 0].tolist() for column in (self.example_ids[found], cosines, shares, weights)))
+        evidence = zip(*(field[weights > 0].tolist() for field in (self.example_ids[found], cosines, shares, weights)))
         return score, int(score >= 0.5), cues, list(evidence)
 
 

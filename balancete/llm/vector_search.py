@@ -23,7 +23,6 @@ from balancete.llm.batches import expand_ranges, map_batches, offsets_of
 from balancete.llm.hnsw import Graph
 from balancete.llm.partitioning import task_count
 from balancete.operators.relational import top_per_key
-from balancete.shipping import ship_package
 
 _INDEX_FIELDS = (
     "shard bigint, dimensions int, links int, layer_sizes array<bigint>, neighbours array<int>, "
@@ -71,7 +70,6 @@ def search_index(
     ``index`` should be a written table, since it is read twice. Queries have ``vec_id`` and ``embedding``, and
     ``exclude_self`` leaves out the row with a query's own id. A wider ``beam`` is slower and misses less.
     """
-    ship_package(index.sparkSession)
     blocks, block_count = _in_blocks(queries, block_size)
     shard_count = (index.agg(F.max("shard")).first()[0] or 0) + 1
     # One meeting of a block with a shard is seconds of work on a few megabytes, so meetings are dealt out singly.
@@ -92,14 +90,14 @@ def search_index(
 
 def _in_blocks(embeddings: DataFrame, size: int) -> tuple[DataFrame, int]:
     """The usable vectors as rows of ``block``, ``dimensions`` and about ``size`` ``members``, and the block count."""
-    usable = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(
-        "vec_id IS NOT NULL AND forall(embedding, x -> abs(double(x)) < double('inf')) AND exists(embedding, x -> x != 0)"
-    )
+    usable = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding").where("vec_id IS NOT NULL")
+    usable = usable.where("forall(embedding, x -> abs(double(x)) < double('inf')) AND exists(embedding, x -> x != 0)")
     blocks = max(1, -(-usable.count() // size))
     distinct = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     placed = distinct.selectExpr("*", f"pmod(xxhash64(vec_id), {blocks}) AS block", "size(embedding) AS dimensions")
     dealt = placed.repartitionById(min(blocks, task_count(embeddings)), F.col("block").cast("int"))
-    return dealt.groupBy("block", "dimensions").agg(F.expr("collect_list(struct(vec_id, embedding)) AS members")), blocks
+    members = F.expr("collect_list(struct(vec_id, embedding)) AS members")
+    return dealt.groupBy("block", "dimensions").agg(members), blocks
 
 
 def _unpack(members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
