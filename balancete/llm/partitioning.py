@@ -49,8 +49,10 @@ def attach_salted(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_
     return attach(salted, copies, [*key, salt]).drop(salt)
 
 
-def attach_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], spread_by: Column | str) -> DataFrame:
+def attach_summary(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], spread_by: Column | str, max_rows: int | None = None
+) -> DataFrame:
     """``attach`` for a written table that is usually short: broadcast if it proves to be, and salted otherwise."""
-    if summary.count() <= BROADCAST_ROWS:
+    if summary.count() <= (max_rows or BROADCAST_ROWS):
         return attach(rows, F.broadcast(summary), key)
     return attach_salted(rows, summary, key, spread_by)

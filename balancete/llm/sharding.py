@@ -21,6 +21,8 @@ from balancete.sources.scratch import materialize
 
 # The multiplier of the published algorithm's 64-bit linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
+# A block's start is three numbers, so this many are still some tens of megabytes.
+_BROADCAST_BLOCKS = 1_000_000
 
 
 def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -63,7 +65,7 @@ def assign_slots(documents: DataFrame, shards: int, key: str = "doc_id", seed: i
     earlier = Window.partitionBy("shard").orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     counts = placed.groupBy("shard", block).count()
     starts = counts.select("shard", block, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(first_slot))
-    placed = attach_summary(placed, materialize(starts, "first-slots"), ["shard", block], draw)
+    placed = attach_summary(placed, materialize(starts, "first-slots"), ["shard", block], draw, _BROADCAST_BLOCKS)
     turn = F.row_number().over(Window.partitionBy("shard", block).orderBy(draw, "doc_id", "text"))
     return placed.withColumn("slot", F.col(first_slot) + turn - 1).drop(block, first_slot)
 
