@@ -13,9 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from balancete.llm.columns import with_fields
+from balancete.session import set_defaults
 from balancete.shipping import ship_package
 
-SLICE_SIZE = 4 << 20
+SLICE_SIZE = 2 << 20
+
+# A batch and its results are held several times over, in the JVM and in Python. Spark's own limit suits short rows.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "5m"}
 
 
 def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -68,8 +72,10 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns declared in ``fields``. ``compute`` gives one array for each from a slice of the argument.
 
-    Only the argument travels to Python; the rest of the row stays in the JVM.
+    Only the argument travels to Python; the rest of the row stays in the JVM. Unless the session has a limit of its
+    own for the bytes in an Arrow batch, it gets a small one.
     """
+    set_defaults(rows.sparkSession, _BATCH_SETTINGS)
     ship_package(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
@@ -88,10 +94,14 @@ def with_computed(
 def map_batches(
     rows: DataFrame, fields: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]]
 ) -> DataFrame:
-    """Replace each partition by what ``compute`` yields from its batches: one array for each of ``fields`` at a time."""
+    """Replace each partition by what ``compute`` yields from its batches: each time, one array per field."""
     ship_package(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
-    return rows.mapInArrow(
-        lambda batches: (pa.record_batch(list(result), arrow_schema) for result in compute(batches)), schema
-    )
+
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in compute(batches):
+            yield pa.record_batch(list(result), arrow_schema)
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(computed, schema)

@@ -33,6 +33,7 @@ from balancete.llm.word_cache import CACHED_SLICE_SIZE, WordCache, join_ids
 
 MARKER = "▁"
 
+_CACHE_BYTES = 32 << 20
 _Piece = ModelProto.SentencePiece
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -170,7 +171,7 @@ class PieceCodec:
         bare = ModelProto(pieces=self._model.pieces, trainer_spec=self._model.trainer_spec)
         bare.normalizer_spec.add_dummy_prefix = bare.normalizer_spec.remove_extra_whitespaces = False
         witness = SentencePieceProcessor(model_proto=bare.SerializeToString(), num_threads=max(threads, 1))
-        return WordCache(partial(_encode_words, _rebuild_tokenizer(self._model), witness))
+        return WordCache(partial(_encode_words, _rebuild_tokenizer(self._model), witness), _CACHE_BYTES)
 
     @cached_property
     def _kinds(self) -> np.ndarray:
