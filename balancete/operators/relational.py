@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 # New ids are handed out in this many independent lanes, so that no task numbers more than its share of the rows.
 ID_LANES = 1 << 16
+ID_LANE = "_lane"
 
 ROWS_PER_SALT = 1000
 LOOKUP_SALTS = 1024
@@ -102,9 +103,19 @@ def with_new_ids(
     these cannot collide, and unlike a global row number they need no common order. A few rows may share a key if
     they differ in ``rising_with``; their ids then rise with those columns.
     """
-    lanes = rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(ID_LANES)))
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*key, *rising_with)).cast("bigint") - 1
-    return lanes.withColumn(id_column, turn * ID_LANES + F.col("_lane") + (after + 1)).drop("_lane")
+    return with_id_lane(rows, key).withColumn(id_column, next_id([*key, *rising_with], after)).drop(ID_LANE)
+
+
+def with_id_lane(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``ID_LANE``, a hash of the key."""
+    return rows.withColumn(ID_LANE, F.pmod(F.xxhash64(*key), F.lit(ID_LANES)))
+
+
+def next_id(order: Sequence[str], after: int, takes_id: Column | None = None) -> Column:
+    """The next id above ``after`` in a row's ``ID_LANE``. Given ``takes_id``, other rows use up none."""
+    so_far = Window.partitionBy(ID_LANE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    turn = (F.count("*") if takes_id is None else F.count_if(takes_id)).over(so_far) - 1
+    return turn * ID_LANES + F.col(ID_LANE) + (after + 1)
 
 
 def with_total_before(

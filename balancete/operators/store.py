@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.numbers import finite
-from balancete.operators.relational import lookup, union, with_new_ids
+from balancete.operators.relational import ID_LANE, lookup, next_id, union, with_id_lane, with_new_ids
 from balancete.statements import BALANCE_SHEETS, FACT_KEY, REPORT_KEY
 
 # The store does not enforce the fact key. Where lines share one, the line inserted first counts.
@@ -81,16 +81,24 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
 def needed_reports(reports: DataFrame, facts: DataFrame, after_id: int) -> DataFrame:
     """The reports that the facts belong in: the stored ones, and those marked ``is_new`` that must be inserted.
 
-    A new report gets an id above ``after_id`` and its first ``landed_at`` as audit time. Repeated reports count as
-    one, whose ``report`` is the lowest of their ids.
+    A new report gets an id above ``after_id`` and its first ``landed_at`` as audit time; a stored one comes without
+    its audit time. Repeated reports count as one, whose ``report`` is the lowest of their ids.
     """
-    needed = facts.groupBy(*REPORT_KEY).agg(F.min("landed_at").alias("ultima_atualizacao"))
-    stored = lookup(reports, needed, REPORT_KEY, "left_semi")
-    firsts = stored.groupBy(*REPORT_KEY).agg(F.min("id_relatorio").alias("report"))
-    new = with_new_ids(lookup(needed, firsts, REPORT_KEY, "left_anti"), REPORT_KEY, "id_relatorio", after_id)
-    return union(
-        lookup(stored, firsts, REPORT_KEY, "inner").selectExpr("*", "false AS is_new"),
-        new.selectExpr("*", "id_relatorio AS report", "true AS is_new"),
+    arrivals = facts.selectExpr(*REPORT_KEY, "landed_at", "true AS is_needed")
+    mentions = arrivals.unionByName(reports.select(*REPORT_KEY, "id_relatorio"), allowMissingColumns=True)
+    keys = mentions.groupBy(*REPORT_KEY, "id_relatorio").agg(
+        F.expr("min(landed_at) AS ultima_atualizacao"), F.expr("count(is_needed) > 0 AS is_arrival")
+    )
+    # A key's rows share a lane, so the one shuffle that numbers the new reports also finds the stored ones.
+    same_key = Window.partitionBy(ID_LANE, *REPORT_KEY)
+    lanes = with_id_lane(keys, REPORT_KEY).repartition(ID_LANE)
+    compared = lanes.withColumns(
+        {"report": F.min("id_relatorio").over(same_key), "is_needed": F.max("is_arrival").over(same_key)}
+    )
+    needed = compared.where("is_needed AND is_arrival = (report IS NULL)").withColumnRenamed("is_arrival", "is_new")
+    numbered = needed.withColumn("report", F.coalesce("report", next_id(REPORT_KEY, after_id, F.col("is_new"))))
+    return numbered.selectExpr(
+        "if(is_new, report, id_relatorio) AS id_relatorio", *REPORT_KEY, "ultima_atualizacao", "report", "is_new"
     )
 
 
@@ -100,20 +108,21 @@ def line_upserts(needed: DataFrame, lines: DataFrame, facts: DataFrame, after_id
     The facts have distinct keys. A stored fact is overwritten in the very line that ``stored_facts`` reads; any other
     gets a new line with an id above ``after_id``. Only the new lines are sorted to be numbered.
     """
-    line_key = ["report", "descricao"]
-    candidates = lines.join(needed, "id_relatorio").withColumn("valor", finite("valor"))
-    first_line = f"min(id_dado) AS id_dado, min_by(id_relatorio, id_dado) AS id_relatorio, {FIRST_VALUE} AS valor"
-    stored = candidates.groupBy(*line_key).agg(F.expr(f"struct({first_line}) AS stored"))
-    placed = lookup(facts.select(*FACT_KEY, "valor"), needed.where("id_relatorio = report"), REPORT_KEY)
-    # Both halves need the same columns of this join, so they share its shuffles.
-    matched = lookup(placed, stored, line_key)
-    updates = matched.where("stored IS NOT NULL").selectExpr(
-        "stored.id_dado", "stored.id_relatorio", *FACT_KEY, "valor", "stored.valor AS old_valor", "false AS is_new"
-    )
-    inserts = with_new_ids(matched.where("stored IS NULL"), line_key, "id_dado", after_id).selectExpr(
-        "id_dado", "report AS id_relatorio", *FACT_KEY, "valor", "double(NULL) AS old_valor", "true AS is_new"
+    stored = report_lines(needed, lines).selectExpr(*FACT_KEY, "id_dado", "id_relatorio", "valor")
+    incoming = facts.selectExpr(*FACT_KEY, "valor AS new_valor", "true AS is_incoming")
+    # One hash aggregation both finds each fact's line and pairs it with the new value, so nothing is sorted or joined.
+    paired = stored.unionByName(incoming, allowMissingColumns=True).groupBy(*FACT_KEY)
+    state = (
+        f"min(id_dado) AS id_dado, min_by(id_relatorio, id_dado) AS id_relatorio, {FIRST_VALUE} AS old_valor, "
+        "max(new_valor) AS valor, max(is_incoming) AS is_incoming"
     )
-    return union(updates, inserts)
+    # Behind a generator both halves need the same aggregate, so they share its shuffle.
+    matched = paired.agg(F.expr(f"array(struct({state})) AS state")).select(*FACT_KEY, F.inline("state"))
+    updates = matched.where("is_incoming AND id_relatorio IS NOT NULL").withColumn("is_new", F.lit(False))
+    firsts = needed.where("id_relatorio = report").select(*REPORT_KEY, "id_relatorio")
+    placed = lookup(matched.where("id_relatorio IS NULL").drop("id_relatorio"), firsts, REPORT_KEY)
+    inserts = with_new_ids(placed, ["id_relatorio", "descricao"], "id_dado", after_id).withColumn("is_new", F.lit(True))
+    return union(updates, inserts).select("id_dado", "id_relatorio", *FACT_KEY, "valor", "old_valor", "is_new")
 
 
 def facts_after_merge(reports: DataFrame, lines: DataFrame, upserts: DataFrame) -> DataFrame:
