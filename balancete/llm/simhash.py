@@ -28,6 +28,7 @@ from balancete.llm.batches import map_batches, with_computed
 from balancete.llm.columns import spare_name, text_or_empty
 from balancete.llm.partitioning import attach_salted, attach_summary, task_count
 from balancete.operators.graph import contract_to_stars
+from balancete.operators.relational import earliest
 from balancete.sources.scratch import materialize
 
 TILE_SIZE = 8192
@@ -72,23 +73,43 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int =
     Fingerprints link if they differ in at most ``radius`` bits. ``root`` is the least fingerprint and ``component_id``
     the least id that can be reached over links. ``text_hash`` tells apart rows that share an id.
     """
-    printed = with_fingerprint(documents.select("doc_id", "text"), shingle_words, seed)
-    members = materialize(printed.select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint"), "simhashes")
-    stars = contract_to_stars(spanning_links(members, radius)).selectExpr("high AS fingerprint", "low AS root")
-    rooted = attach_salted(members, stars, ["fingerprint"], "doc_id")
+    members = _members(documents, shingle_words, seed)
+    rooted = attach_salted(members, _roots(members, radius), ["fingerprint"], "doc_id")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "components")
     return attach_salted(rooted, rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), ["root"], "doc_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int = 4, seed: int = 42) -> DataFrame:
-    """Keep exactly one row of each component: one with its least id."""
-    firsts = near_duplicates(documents, shingle_words, radius, seed).where("doc_id <=> component_id")
-    identity, turn = spare_name(documents, "identity"), spare_name(documents, "turn")
-    kept = firsts.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias(identity)).drop("root")
-    identified = documents.withColumn(identity, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    repeats = F.row_number().over(Window.partitionBy(identity).orderBy(identity))
-    survivors = identified.join(kept, identity, "left_semi").withColumn(turn, repeats)
-    return survivors.where(F.col(turn) == 1).drop(identity, turn)
+    """Keep exactly one row of each component: one with its least id.
+
+    The choice is made on ids and hashes alone. The texts are shuffled once, to meet it, and only a chosen row that is
+    itself repeated goes on to be thinned out.
+    """
+    members = _members(documents, shingle_words, seed)
+    first = spare_name(documents, "first")
+    firsts = materialize(_firsts(members, _roots(members, radius)), "firsts").toDF(first)
+    chosen = F.col(first)
+    kept = documents.join(firsts, [F.col("doc_id").eqNullSafe(chosen.doc_id), F.xxhash64("text") == chosen.text_hash])
+    thinned = earliest(kept.where(chosen.is_repeated), [first], [first])
+    return kept.where(~chosen.is_repeated).union(thinned).drop(first)
+
+
+def _members(documents: DataFrame, shingle_words: int, seed: int) -> DataFrame:
+    printed = with_fingerprint(documents.select("doc_id", "text"), shingle_words, seed)
+    return materialize(printed.select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint"), "simhashes")
+
+
+def _roots(members: DataFrame, radius: int) -> DataFrame:
+    """Each fingerprint that is connected to a lesser one, with the least of those as its ``root``."""
+    return contract_to_stars(spanning_links(members, radius)).selectExpr("high AS fingerprint", "low AS root")
+
+
+def _firsts(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``first`` member of each component. Copies are reduced to one before the join, so it has no hot key."""
+    rows = members.groupBy("fingerprint", "doc_id", "text_hash").agg(F.expr("count(*) > 1 AS is_repeated"))
+    first = F.expr("min(struct(doc_id IS NULL AS lacks_id, doc_id, text_hash, is_repeated)) AS first")
+    rooted = rows.groupBy("fingerprint").agg(first).join(roots, "fingerprint", "left")
+    return rooted.groupBy(F.coalesce("root", "fingerprint")).agg(F.min("first").alias("first")).select("first")
 
 
 def spanning_links(

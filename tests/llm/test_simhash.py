@@ -1,5 +1,7 @@
 """Fingerprints and components against brute force."""
 
+import contextlib
+import io
 import random
 import re
 from itertools import combinations
@@ -7,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from balancete.llm import simhash
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, split_words, texts_frame, with_clutter
@@ -87,5 +90,22 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert rows_of(kept, "doc_id", "text") == sorted([(2, a), (None, b), (2, c), (6, ""), (3, d)], key=repr)
 
 
+def test_texts_are_shuffled_once_and_a_much_repeated_row_is_split_between_tasks(spark, tmp_path):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = cluster.range(0, 40_000, 1, 8).selectExpr("least(id, 300) AS doc_id", "id AS arrival")
+    rows.withColumn("text", F.sha2(F.col("doc_id").cast("string"), 256)).write.parquet(str(tmp_path / "documents"))
+
+    kept = simhash.drop_near_duplicates(cluster.read.parquet(str(tmp_path / "documents")))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(301))
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        kept.explain()
+    plan = printed.getvalue().partition("== Initial Plan ==")[0]
+    assert "skew=true" in plan
+    assert len(re.findall(r"- Exchange hashpartitioning\(.*xxhash64\(text", plan)) == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert simhash.drop_near_duplicates(texts_frame(spark, [])).isEmpty()
