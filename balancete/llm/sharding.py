@@ -54,11 +54,14 @@ def with_shard(rows: DataFrame, shards: int, key: str = "doc_id", name: str = "s
 def assign_slots(documents: DataFrame, shards: int, key: str = "doc_id", seed: int = 0) -> DataFrame:
     """Add ``shard`` and ``slot``, which numbers each shard's documents from 0 in a seeded order.
 
-    That order is cut into blocks, which are counted first and numbered separately. No task sees a whole shard, or all
-    documents of a hot key.
+    That order follows from a document's id or, without one, from its text. It is cut into blocks, which are counted
+    first and numbered separately. No task sees a whole shard, all documents of a hot key or all those without an id.
     """
     block, first_slot = spare_name(documents, "block"), spare_name(documents, "first_slot")
-    draw = seeded_draw(seed, "doc_id")
+    # A null adds nothing to a hash. So where all rows have ids, the same blocks can be counted without reading texts.
+    lacks_id = F.col("doc_id").isNull()
+    stand_in = F.lit(None) if documents.where(lacks_id).isEmpty() else F.when(lacks_id, F.col("text"))
+    draw = seeded_draw(seed, "doc_id", stand_in)
     blocks_per_shard = -(-8 * task_count(documents) // max(shards, 1))
     placed = with_shard(documents, shards, key).withColumn(block, draw_block(draw, blocks_per_shard))
 

@@ -44,6 +44,15 @@ def test_written_shards_hold_every_row_in_gapless_slots(spark, tmp_path):
     assert rows_of(sharding.assign_slots(documents.repartition(5), 4), *columns) == rows_of(written, *columns)
 
 
+def test_documents_without_ids_are_numbered_by_many_tasks(spark):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    documents = cluster.range(3000).selectExpr("if(id < 300, id, NULL) AS doc_id", "string(id) AS text")
+    placed = sharding.assign_slots(documents, 2).selectExpr("shard", "slot", "spark_partition_id() AS task").collect()
+    assert len({(row.shard, row.slot) for row in placed}) == 3000
+    assert max(Counter(row.task for row in placed).values()) < 1000
+
+
 def test_a_shard_follows_from_the_key_alone(spark):
     documents = texts_frame(spark, ["a", "b", None] * 40)
     assert sharding.with_shard(documents, 50, key="text").select("text", "shard").distinct().count() == 3
