@@ -36,10 +36,12 @@ def start_ingest_refresh(warehouse: Warehouse, filed: DataFrame, interval: str |
     """
 
     def apply(increment: DataFrame) -> None:
-        arrived = materialize(resolve(increment, BY_FILING), "arrived")
-        touched = arrived.select("id_empresa").distinct()
+        arrived = materialize(resolve(increment.drop("conta"), BY_FILING), "arrived")
+        touched = materialize(arrived.select("id_empresa").distinct(), "touched")
         warehouse.upsert(LIVE_FACTS, arrived)
-        load_filed_values(warehouse, arrived.join(warehouse.read(LIVE_FACTS, within=touched), "fact_id", "left_semi"))
+        # Only ids are compared. While few values are late, the others are not shuffled to be told apart from them.
+        late = arrived.select("fact_id").join(warehouse.read(LIVE_FACTS, within=touched), "fact_id", "left_anti")
+        load_filed_values(warehouse, arrived.join(materialize(late, "late"), "fact_id", "left_anti"))
         # A restated value also moves later dates and can change the choice of label, so whole histories are redone.
         warehouse.upsert(LIVE_INDICATORS, refresh_indicators(warehouse, touched), clear=touched)
 

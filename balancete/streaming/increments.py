@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from balancete.session import set_defaults
+from balancete.session import fit_tasks, set_defaults
 from balancete.sources import files
 from balancete.sources.scratch import short_lived_copies
 from balancete.sources.tables import Table
@@ -36,6 +36,7 @@ def landing_stream(spark: SparkSession, location: str, table: Table) -> DataFram
 
     Files are read where they lie, whatever their number and layout, and a restart takes up every one that is new.
     """
+    fit_tasks(spark, files.size_of(spark, location))
     reader = spark.readStream.schema(table.schema).options(
         maxBytesPerTrigger=BYTES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")),
         # By default Spark ignores a file that was written over a week before the newest one it has seen.

@@ -107,6 +107,15 @@ def test_lines_read_by_report_have_every_change_applied(cluster, warehouse):
     assert_rows(found, warehouse.read(tables.LINES).collect())
 
 
+def test_streamed_values_reach_the_merge_unshuffled_if_none_is_late(cluster, warehouse, monkeypatch):
+    seen = []
+    monkeypatch.setattr("balancete.sources.scratch._ONE_PARTITION_BYTES", 0)
+    monkeypatch.setattr(filed_values, "load_filed_values", lambda _, winners: seen.append(shuffled_rows(winners)))
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    filed_values.stream_ingest_refresh(cluster, warehouse.source)
+    assert seen == [0]
+
+
 def test_facts_of_new_reports_are_numbered_without_their_report_key(cluster, warehouse, monkeypatch):
     numbered = []
 
