@@ -116,6 +116,11 @@ def test_streamed_values_reach_the_merge_unshuffled_if_none_is_late(cluster, war
     assert seen == [0]
 
 
+def test_stored_lines_become_facts_in_one_shuffle(warehouse):
+    stored = store.stored_facts(warehouse.read(tables.REPORTS), warehouse.read(tables.LINES))
+    assert N_LINES <= shuffled_rows(stored) < 1.1 * N_LINES
+
+
 def test_facts_of_new_reports_are_numbered_without_their_report_key(cluster, warehouse, monkeypatch):
     numbered = []
 
