@@ -266,7 +266,8 @@ class Warehouse:
             before = self._greatest_ids(table)
             rows = rows.observe(greatest, *(F.greatest(F.max(id_), F.lit(before[id_])).alias(id_) for id_ in table.ids))
 
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", not self._open_commit)
+        writer = rows.write.options(**files.PARQUET_OPTIONS)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", not self._open_commit)
         writer.partitionBy(["bucket"] if table.bucketed_by else []).parquet(location)
         if remembers_ids:
             summary["greatest_ids"] = greatest.get

@@ -132,3 +132,8 @@ def test_facts_of_new_reports_are_numbered_without_their_report_key(cluster, war
     upserts = prepare_merge(warehouse, incoming(cluster, "Nova"), tables.EXPORTED_REPORTS, tables.EXPORTED_LINES)
     assert numbered == [["id_relatorio", "descricao", "valor"]]
     assert_rows(upserts.select("id_empresa", "descricao", "valor", "is_new"), [(1, "Nova", 3, True)])
+
+
+def test_exported_tables_are_compressed_tightly(warehouse):
+    warehouse.replace(tables.EXPORTED_LINES, warehouse.read(tables.LINES))
+    assert {file.split(".")[-2] for file in warehouse.read(tables.EXPORTED_LINES).inputFiles()} == {"zstd"}
