@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.operators.relational import lookup, lookup_if_keyed, union
+from balancete.operators.relational import lookup, union
 from balancete.operators.store import broken_ids, is_balance_sheet
 from balancete.statements import REPORT_KEY
 
 SURVIVES = "outcome IN ('kept', 'moved')"
 
 _OUTCOME = """
-    CASE WHEN survivor.id_dado != id_dado THEN 'superseded'
+    CASE WHEN merged_id IS NULL THEN 'no_report'
+         WHEN descricao IS NULL THEN 'no_label'
+         WHEN survivor.id_dado != id_dado THEN 'superseded'
          WHEN merged_id != id_relatorio THEN 'moved'
          ELSE 'kept' END"""
 
@@ -36,17 +38,33 @@ def merge_lines(lines: DataFrame, merged_reports: DataFrame) -> DataFrame:
     """Add to each line its ``outcome`` and, if it has a report and a label, the merged report and its ``survivor``.
 
     Of a merged report's lines with one label, the survivor is the first by original start, null first, and then by id.
+    Lines are shuffled once, to their report, and again only if that merges with another. They keep its ``id_empresa``.
     """
-    places = merged_reports.selectExpr("id_relatorio", "data_inicio AS old_start", "merged_id", "merged_start")
-    placed = lookup_if_keyed(lines, places, "id_relatorio", "id_dado")
-    key = ["merged_id", "descricao"]
-    keyed = placed.dropna(subset=key)
-    survivors = keyed.groupBy(*key).agg(F.expr("min(struct(old_start, id_dado, valor)) AS survivor"))
-    unkeyed = placed.where("merged_id IS NULL OR descricao IS NULL").selectExpr(
-        *lines.columns, "nvl2(merged_id, 'no_label', 'no_report') AS outcome"
+    targets = merged_reports.where("reason = 'merged'").selectExpr("merged_id AS id_relatorio", "true AS is_target")
+    places = merged_reports.join(targets.distinct(), "id_relatorio", "left").selectExpr(
+        "id_relatorio",
+        "id_empresa",
+        "data_inicio AS old_start",
+        "merged_id",
+        "merged_start",
+        "nvl(is_target, merged_id != id_relatorio) AS is_merged",
+    )
+    placed = lines.where("id_relatorio IS NOT NULL").join(places, "id_relatorio", "left")
+
+    def with_survivor(rows: DataFrame, report: str) -> DataFrame:
+        first = F.expr("min(struct(old_start, id_dado, valor))").over(Window.partitionBy(report, "descricao"))
+        return rows.withColumn("survivor", first)
+
+    alone = with_survivor(placed.where("is_merged IS NOT true"), "id_relatorio")
+    merged = with_survivor(placed.where("is_merged"), "merged_id")
+    every = union(alone, merged).unionByName(lines.where("id_relatorio IS NULL"), allowMissingColumns=True)
+    keyed = "merged_id IS NOT NULL AND descricao IS NOT NULL"
+    return every.selectExpr(
+        *lines.columns,
+        "id_empresa",
+        *(f"if({keyed}, {column}, NULL) AS {column}" for column in ("merged_id", "merged_start", "survivor")),
+        f"{_OUTCOME} AS outcome",
     )
-    judged = lookup(keyed, survivors, key).withColumn("outcome", F.expr(_OUTCOME)).drop("old_start")
-    return judged.unionByName(unkeyed, allowMissingColumns=True)
 
 
 def count_faults(reports: DataFrame, lines: DataFrame) -> int:

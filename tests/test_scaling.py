@@ -137,3 +137,8 @@ def test_facts_of_new_reports_are_numbered_without_their_report_key(cluster, war
 def test_exported_tables_are_compressed_tightly(warehouse):
     warehouse.replace(tables.EXPORTED_LINES, warehouse.read(tables.LINES))
     assert {file.split(".")[-2] for file in warehouse.read(tables.EXPORTED_LINES).inputFiles()} == {"zstd"}
+
+
+def test_a_repair_shuffles_the_lines_of_sound_reports_once(warehouse):
+    merged = repair.merge_lines(warehouse.read(tables.LINES), repair.merge_reports(warehouse.read(tables.REPORTS)))
+    assert shuffled_rows(merged) < 1.1 * N_LINES
