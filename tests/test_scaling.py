@@ -142,3 +142,9 @@ def test_exported_tables_are_compressed_tightly(warehouse):
 def test_a_repair_shuffles_the_lines_of_sound_reports_once(warehouse):
     merged = repair.merge_lines(warehouse.read(tables.LINES), repair.merge_reports(warehouse.read(tables.REPORTS)))
     assert shuffled_rows(merged) < 1.1 * N_LINES
+
+
+def test_the_store_is_read_back_after_a_merge_in_one_shuffle(cluster, warehouse):
+    merged = store_after_merge(warehouse, merge_into_store(warehouse, incoming(cluster, "Conta 0", "Nova")))
+    assert shuffled_rows(merged) < 1.1 * N_LINES
+    assert_rows(merged.groupBy("merge_action").count(), [("inserted", 1), ("updated", 1), ("kept", N_LINES - 1)])
