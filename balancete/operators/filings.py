@@ -11,12 +11,20 @@ from pyspark.sql import functions as F
 from balancete.functions.dates import parse_date_part
 from balancete.functions.documents import parse_object
 from balancete.operators import pages
-from balancete.operators.relational import latest, lookup, lookup_if_keyed, union, with_column_once, with_new_ids
+from balancete.operators.relational import (
+    latest,
+    latest_by_group,
+    lookup,
+    lookup_if_keyed,
+    union,
+    with_column_once,
+    with_new_ids,
+)
 from balancete.operators.responses import lookup_responses, page_responses, under
 from balancete.operators.store import is_balance_sheet
 from balancete.sites import DEFAULT_SITES, Sites
 from balancete.sources.scratch import materialize
-from balancete.statements import ANNUAL, ASSETS, FACT_KEY, QUARTERLY, STATEMENTS
+from balancete.statements import ANNUAL, ASSETS, COMPANY_STATEMENT, FACT_KEY, QUARTERLY, STATEMENTS
 
 COMPANY_YEAR = ("id_empresa", "fiscal_year")
 
@@ -168,8 +176,9 @@ def _facts_of(filings: DataFrame, crawl: Crawl) -> DataFrame:
 
 def crawled_facts(crawl: Crawl) -> DataFrame:
     """The selected filings' values, one per fact key."""
-    facts = _facts_of(select_filings(crawl), crawl)
-    return latest(facts, FACT_KEY, _FILING_ORDER).select(*FACT_KEY, "valor", "landed_at")
+    values = _facts_of(select_filings(crawl), crawl).select(*FACT_KEY, *_FILING_ORDER, "valor", "landed_at")
+    facts = latest_by_group(materialize(values, "crawled-values"), COMPANY_STATEMENT, FACT_KEY, _FILING_ORDER)
+    return facts.drop(*_FILING_ORDER)
 
 
 def filed_values(crawl: Crawl) -> DataFrame:

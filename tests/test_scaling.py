@@ -148,3 +148,10 @@ def test_the_store_is_read_back_after_a_merge_in_one_shuffle(cluster, warehouse)
     merged = store_after_merge(warehouse, merge_into_store(warehouse, incoming(cluster, "Conta 0", "Nova")))
     assert shuffled_rows(merged) < 1.1 * N_LINES
     assert_rows(merged.groupBy("merge_action").count(), [("inserted", 1), ("updated", 1), ("kept", N_LINES - 1)])
+
+
+def test_a_crawl_keeps_the_facts_of_a_statement_together(cluster, small_source, monkeypatch):
+    monkeypatch.setattr("balancete.sources.scratch._ONE_PARTITION_BYTES", 0)
+    landed = Warehouse(cluster, small_source)
+    crawl = filings.follow_requests(resolved_requests(landed), landed_documents(landed))
+    assert is_kept_together(filings.crawled_facts(crawl))
