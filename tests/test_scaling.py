@@ -155,3 +155,7 @@ def test_a_crawl_keeps_the_facts_of_a_statement_together(cluster, small_source,
     landed = Warehouse(cluster, small_source)
     crawl = filings.follow_requests(resolved_requests(landed), landed_documents(landed))
     assert is_kept_together(filings.crawled_facts(crawl))
+
+
+def test_versions_are_counted_and_ranked_in_one_shuffle(warehouse):
+    assert shuffled_rows(restatements.resolve_by_arrival(warehouse.read(tables.FILED_FACTS))) < 1.1 * N_LINES
