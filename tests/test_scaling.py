@@ -159,3 +159,8 @@ def test_a_crawl_keeps_the_facts_of_a_statement_together(cluster, small_source,
 
 def test_versions_are_counted_and_ranked_in_one_shuffle(warehouse):
     assert shuffled_rows(restatements.resolve_by_arrival(warehouse.read(tables.FILED_FACTS))) < 1.1 * N_LINES
+
+
+def test_filed_values_become_payloads_in_one_shuffle(warehouse):
+    documents = payloads.export_payloads(warehouse.read(tables.FILED_FACTS), warehouse.read(tables.COMPANIES))
+    assert shuffled_rows(documents) < 1.1 * N_LINES
