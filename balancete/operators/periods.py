@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.metrics import METRIC_NAMES, METRICS_BY_NAME, STANDARD_METRICS, Registry
+from balancete.metrics import METRIC_NAMES, METRICS_BY_NAME, STANDARD_METRICS, Registry, labels_of
 from balancete.operators.formulas import DEFAULT_CONVENTIONS, Conventions, Ratio, invested_capital, with_derived_amounts
 from balancete.operators.series import line_number, lines_by_period, with_metric_labels
 from balancete.operators.store import has_period, keyed_lines, report_lines, with_aligned_start
@@ -68,6 +68,13 @@ def _summed_inputs(lines: DataFrame, metrics: Registry) -> DataFrame:
     return numbered.groupBy(*PERIOD_KEY).agg(*sums)
 
 
+def _metric_lines_and_traces(lines: DataFrame) -> DataFrame:
+    """The lines that feed a metric. The others only show that a report has lines, so a blank one stands for them."""
+    others = lines.where(F.col("descricao").isNull() | ~F.col("descricao").isin(labels_of(STANDARD_METRICS)))
+    traces = others.selectExpr("id_relatorio", "nvl2(descricao, '', NULL) AS descricao").distinct()
+    return with_metric_labels(lines).unionByName(traces, allowMissingColumns=True)
+
+
 def period_inputs(reports: DataFrame, lines: DataFrame) -> DataFrame:
     """The 14 metrics side by side for each exact period, under their first labels only and null where missing."""
     inputs = _aligned_inputs(with_metric_labels(keyed_lines(reports, lines)), if_missing="NULL")
@@ -110,6 +117,7 @@ def period_view(
     By default this is the view that existing dashboards were built on, defects included: repeated lines all add up,
     balances sit in other rows than flows, and four formulas are wrong. ``corrected`` repairs all of that.
     """
+    lines = _metric_lines_and_traces(lines)
     divide = conventions.divide
     formulas = {
         "margem_liquida": divide("resultado_liquido", "receita_liquida"),

@@ -164,3 +164,10 @@ def test_versions_are_counted_and_ranked_in_one_shuffle(warehouse):
 def test_filed_values_become_payloads_in_one_shuffle(warehouse):
     documents = payloads.export_payloads(warehouse.read(tables.FILED_FACTS), warehouse.read(tables.COMPANIES))
     assert shuffled_rows(documents) < 1.1 * N_LINES
+
+
+@pytest.mark.parametrize("corrected", [False, True])
+def test_lines_that_feed_no_metric_make_a_period_without_being_shuffled(warehouse, corrected):
+    view = periods.period_view(*map(warehouse.read, (tables.COMPANIES, tables.REPORTS, tables.LINES)), corrected)
+    assert shuffled_rows(view) < 0.1 * N_LINES
+    assert_rows(view.select("id_empresa", "ativo_total"), [(company, 0) for company in range(4)])
