@@ -171,3 +171,7 @@ def test_lines_that_feed_no_metric_make_a_period_without_being_shuffled(warehous
     view = periods.period_view(*map(warehouse.read, (tables.COMPANIES, tables.REPORTS, tables.LINES)), corrected)
     assert shuffled_rows(view) < 0.1 * N_LINES
     assert_rows(view.select("id_empresa", "ativo_total"), [(company, 0) for company in range(4)])
+
+
+def test_newest_filings_are_chosen_statement_by_statement(warehouse):
+    assert is_kept_together(restatements.resolve_by_filing(warehouse.read(tables.FILED_FACTS)))
