@@ -175,3 +175,7 @@ def test_lines_that_feed_no_metric_make_a_period_without_being_shuffled(warehous
 
 def test_newest_filings_are_chosen_statement_by_statement(warehouse):
     assert is_kept_together(restatements.resolve_by_filing(warehouse.read(tables.FILED_FACTS)))
+
+
+def test_labels_are_learned_from_small_splits(warehouse, monkeypatch):
+    assert_read_in_many_tasks(learning.stored_label_groups, warehouse, tables.FILED_FACTS, monkeypatch)
