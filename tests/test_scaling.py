@@ -179,3 +179,13 @@ def test_newest_filings_are_chosen_statement_by_statement(warehouse):
 
 def test_labels_are_learned_from_small_splits(warehouse, monkeypatch):
     assert_read_in_many_tasks(learning.stored_label_groups, warehouse, tables.FILED_FACTS, monkeypatch)
+
+
+def test_histories_take_one_shuffle(warehouse):
+    assert shuffled_rows(restatements.value_history(warehouse.read(tables.FILED_FACTS))) < 1.1 * N_LINES
+
+
+@pytest.mark.parametrize("name", ["restatements_by_arrival", "restatements_by_filing", "restatement_history"])
+def test_crowded_statements_are_resolved_like_the_others(spark, odd_source, monkeypatch, name):
+    monkeypatch.setattr(relational, "CROWDED_GROUP_ROWS", 20)
+    assert_specified(getattr(facts, name)(spark, odd_source), odd_source, name)
