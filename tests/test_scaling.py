@@ -189,3 +189,7 @@ def test_histories_take_one_shuffle(warehouse):
 def test_crowded_statements_are_resolved_like_the_others(spark, odd_source, monkeypatch, name):
     monkeypatch.setattr(relational, "CROWDED_GROUP_ROWS", 20)
     assert_specified(getattr(facts, name)(spark, odd_source), odd_source, name)
+
+
+def test_the_store_is_audited_in_small_splits(warehouse, monkeypatch):
+    assert_read_in_many_tasks(quality.store_integrity_audit, warehouse, tables.LINES, monkeypatch)
