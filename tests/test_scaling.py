@@ -193,3 +193,8 @@ def test_crowded_statements_are_resolved_like_the_others(spark, odd_source, monk
 
 def test_the_store_is_audited_in_small_splits(warehouse, monkeypatch):
     assert_read_in_many_tasks(quality.store_integrity_audit, warehouse, tables.LINES, monkeypatch)
+
+
+def test_aliases_are_sought_in_small_splits_and_shuffle_partitions(cluster, warehouse, monkeypatch):
+    assert_read_in_many_tasks(labels.alias_candidates, warehouse, tables.LINES, monkeypatch)
+    assert int(cluster.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) == session.SHUFFLE_PARTITION_BYTES
