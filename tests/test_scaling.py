@@ -198,3 +198,9 @@ def test_the_store_is_audited_in_small_splits(warehouse, monkeypatch):
 def test_aliases_are_sought_in_small_splits_and_shuffle_partitions(cluster, warehouse, monkeypatch):
     assert_read_in_many_tasks(labels.alias_candidates, warehouse, tables.LINES, monkeypatch)
     assert int(cluster.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) == session.SHUFFLE_PARTITION_BYTES
+
+
+def test_pages_are_held_as_python_objects_a_slice_at_a_time(monkeypatch):
+    monkeypatch.setattr(html, "SLICE_CHARACTERS", 4)
+    pages = pa.array(["ab", None, "cd", "efghi", ""])
+    assert list(html._extracted_slices(pages, len)) == [[2, None, 2], [5], [0]]
