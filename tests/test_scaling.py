@@ -6,6 +6,7 @@ import pytest
 from balancete import session
 from balancete.functions import html
 from balancete.jobs.store import merge_into_store, prepare_merge, store_after_merge
+from balancete.models import account_groups
 from balancete.operators import filings, payloads, periods, relational, repair, restatements, store
 from balancete.plans import facts, labels, learning, quality
 from balancete.plans.inputs import landed_documents, resolved_requests
@@ -62,6 +63,25 @@ def shuffled_rows(query):
     return below(query._jdf.queryExecution().executedPlan())
 
 
+def rows_held_by_readers(query):
+    """Run a query and count the rows that leave a sort or a hash table in the tasks that read its files."""
+
+    def below(node, held):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan(), 0)
+        if name.endswith("QueryStage"):
+            return below(node.plan(), 0)
+        if name.startswith("Scan"):
+            return held
+        if name.endswith(("Aggregate", "WindowGroupLimit")):
+            held += node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(n), held) for n in range(node.children().size()))
+
+    query.collect()
+    return below(query._jdf.queryExecution().executedPlan(), 0)
+
+
 def is_kept_together(rows):
     places = rows.selectExpr(*COMPANY_STATEMENT, "spark_partition_id()").collect()
     return len(set(places)) == len({place[:2] for place in places}) > 0
@@ -204,3 +224,9 @@ def test_pages_are_held_as_python_objects_a_slice_at_a_time(monkeypatch):
     monkeypatch.setattr(html, "SLICE_CHARACTERS", 4)
     pages = pa.array(["ab", None, "cd", "efghi", ""])
     assert list(html._extracted_slices(pages, len)) == [[2, None, 2], [5], [0]]
+
+
+def test_the_tasks_that_read_filed_values_do_not_sort_them_for_their_codes(warehouse):
+    coded = account_groups.coded_labels(warehouse.read(tables.FILED_FACTS))
+    assert rows_held_by_readers(coded) < 0.1 * N_LINES
+    assert_rows(coded, [(fact[0], ASSETS, fact[4], "1") for fact in STORED])
