@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from balancete.functions.dates import quarter_number, quarter_start
 from balancete.functions.numbers import finite
 from balancete.metrics import TOTAL_ASSETS, TOTAL_CLAIMS
-from balancete.operators.relational import latest, lookup, union
+from balancete.operators.relational import by_group, latest, lookup, union
 from balancete.operators.restatements import LOAD_ORDER, newest_loads
 from balancete.operators.series import is_main_line, metric_series
 from balancete.operators.store import is_balance_sheet
@@ -34,17 +34,24 @@ def _problems(rows: DataFrame, id_column: str, repeated: str, checks: dict[str,
 
 
 def _with_first_id(rows: DataFrame, candidates: DataFrame, key: list[str], id_column: str) -> DataFrame:
-    """Add the lowest id of the row's key wherever several candidates share that key."""
-    groups = candidates.groupBy(*key).agg(F.min(id_column).alias("first_id"), F.count("*").alias("n_rows"))
+    """Add the lowest id of the row's key wherever several candidates share that key.
+
+    Nearly all keys are distinct, so counting them where they are read would hold a whole row group and save nothing.
+    They are counted after a shuffle by the key's first column.
+    """
+    counts = F.min(id_column).alias("first_id"), F.count("*").alias("n_rows")
+    groups = by_group(candidates, key[:1], lambda some: some.groupBy(*key).agg(*counts))
     return lookup(rows, materialize(groups.where("n_rows > 1"), "repeated-keys"), key)
 
 
 def integrity_problems(companies: DataFrame, reports: DataFrame, lines: DataFrame) -> DataFrame:
     """The reports and lines that break the store's natural keys or point to nothing, one row per problem."""
+    # Ids compress so well that millions of them would be broadcast without the hint.
+    referenced = materialize(lines.select("id_relatorio").distinct(), "referenced-reports").hint("merge")
     checked_reports = (
         _with_first_id(reports, reports, list(REPORT_KEY), "id_relatorio")
         .join(companies.selectExpr("id_empresa", "true AS has_company"), "id_empresa", "left")
-        .join(lines.selectExpr("id_relatorio", "true AS has_lines").distinct(), "id_relatorio", "left")
+        .join(referenced.selectExpr("id_relatorio", "true AS has_lines"), "id_relatorio", "left")
     )
     report_checks = {
         "report_no_company": "has_company IS NULL",
@@ -52,13 +59,15 @@ def integrity_problems(companies: DataFrame, reports: DataFrame, lines: DataFram
         "report_no_lines": "has_lines IS NULL",
     }
     line_key = ["id_relatorio", "descricao"]
+    # Few reports are missing, so the lines can be checked against those without being shuffled and sorted.
+    missing = materialize(referenced.join(reports, "id_relatorio", "left_anti"), "missing-reports")
     checked_lines = (
         _with_first_id(lines, lines.dropna(subset=line_key), line_key, "id_dado")
-        .join(reports.selectExpr("id_relatorio", "true AS has_report"), "id_relatorio", "left")
+        .join(missing.selectExpr("id_relatorio", "true AS lacks_report"), "id_relatorio", "left")
         .withColumn("valor", finite("valor"))
     )
     line_checks = {
-        "line_no_report": "has_report IS NULL",
+        "line_no_report": "id_relatorio IS NULL OR lacks_report",
         "line_no_label": "descricao IS NULL",
         "line_no_value": "valor IS NULL",
     }

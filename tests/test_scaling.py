@@ -10,7 +10,7 @@ from balancete.models import account_groups
 from balancete.operators import filings, payloads, periods, relational, repair, restatements, store
 from balancete.plans import facts, labels, learning, quality
 from balancete.plans.inputs import landed_documents, resolved_requests
-from balancete.sources import tables
+from balancete.sources import scratch, tables
 from balancete.sources.warehouse import Warehouse
 from balancete.statements import ASSETS, COMPANY_STATEMENT
 from balancete.streaming import filed_values
@@ -82,6 +82,18 @@ def rows_held_by_readers(query):
     return below(query._jdf.queryExecution().executedPlan(), 0)
 
 
+def materialized_by(operators, monkeypatch):
+    """A list that receives every intermediate result that a module of operators writes from now on."""
+    steps = []
+
+    def materialize(rows, purpose):
+        steps.append(rows)
+        return scratch.materialize(rows, purpose)
+
+    monkeypatch.setattr(f"balancete.operators.{operators}.materialize", materialize)
+    return steps
+
+
 def is_kept_together(rows):
     places = rows.selectExpr(*COMPANY_STATEMENT, "spark_partition_id()").collect()
     return len(set(places)) == len({place[:2] for place in places}) > 0
@@ -230,3 +242,15 @@ def test_the_tasks_that_read_filed_values_do_not_sort_them_for_their_codes(wareh
     coded = account_groups.coded_labels(warehouse.read(tables.FILED_FACTS))
     assert rows_held_by_readers(coded) < 0.1 * N_LINES
     assert_rows(coded, [(fact[0], ASSETS, fact[4], "1") for fact in STORED])
+
+
+def test_the_tasks_that_read_lines_do_not_hold_them_to_find_repeats(cluster, warehouse, monkeypatch):
+    steps = materialized_by("quality", monkeypatch)
+    problems = quality.store_integrity_audit(cluster, warehouse.source)
+    assert sum(map(rows_held_by_readers, [*steps, problems])) < 0.1 * N_LINES
+    assert_rows(problems, [])
+
+
+def test_crowded_reports_and_companies_are_audited_like_the_others(cluster, odd_source, monkeypatch):
+    monkeypatch.setattr(relational, "CROWDED_GROUP_ROWS", 3)
+    assert_specified(quality.store_integrity_audit(cluster, odd_source), odd_source, "store_integrity_audit")
