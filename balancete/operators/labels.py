@@ -16,8 +16,14 @@ from balancete.sources.scratch import materialize
 LABEL = ["tipo_relatorio", "descricao"]
 
 
-def alias_candidates(facts: DataFrame, metrics: Registry = STANDARD_METRICS, threshold: float = 0.5) -> DataFrame:
-    """Stored labels that feed no metric but are spelled almost like a label of one in the same statement."""
+def alias_candidates(
+    facts: DataFrame, metrics: Registry = STANDARD_METRICS, threshold: float = 0.5, lines: DataFrame | None = None
+) -> DataFrame:
+    """Stored labels that feed no metric but are spelled almost like a label of one in the same statement.
+
+    Every distinct label is compared first, and companies are counted only for those that come near. Given the
+    ``lines`` that the facts are made of, labels are listed from them, so that no other line has to meet its report.
+    """
     registered = [
         {"metric": metric.name, "tipo_relatorio": metric.statement, "descricao": label}
         for metric in metrics
@@ -28,19 +34,24 @@ def alias_candidates(facts: DataFrame, metrics: Registry = STANDARD_METRICS, thr
     spelling = trigrams(normal_form(F.col("descricao")))
 
     # The registry is a short list in memory, so it is safe to broadcast.
-    unmapped = (
-        facts.groupBy(*LABEL)
-        .agg(F.countDistinct("id_empresa").alias("n_companies"))
-        .join(F.broadcast(registry), LABEL, "left_anti")
-        .withColumn("spelling", spelling)
-    )
     targets = registry.select("metric", "tipo_relatorio", spelling.alias("target"))
+    labels = (facts if lines is None else lines).select("descricao").dropna().distinct()
     scored = (
-        unmapped.join(F.broadcast(targets), "tipo_relatorio")
+        labels.withColumn("spelling", spelling)
+        .crossJoin(F.broadcast(targets))
+        .join(F.broadcast(registry), LABEL, "left_anti")
+        .select("metric", *LABEL, jaccard(F.col("spelling"), F.col("target")).alias("similarity"))
+    )
+    near = materialize(scored.where(F.col("similarity") >= threshold), "near-labels")
+    return (
+        facts.join(near, "descricao", "left_semi")
+        .groupBy(*LABEL)
+        .agg(F.countDistinct("id_empresa").alias("n_companies"))
+        .join(near, LABEL)
         .groupBy("metric", "descricao", "n_companies")
-        .agg(F.max(jaccard(F.col("spelling"), F.col("target"))).alias("similarity"))
+        .agg(F.max("similarity").alias("similarity"))
+        .select("metric", "descricao", "similarity", "n_companies")
     )
-    return scored.where(F.col("similarity") >= threshold).select("metric", "descricao", "similarity", "n_companies")
 
 
 def similar_labels(facts: DataFrame, threshold: float = 0.85) -> DataFrame:

@@ -12,7 +12,8 @@ from balancete.sources.warehouse import Warehouse
 
 def alias_candidates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stored labels spelled almost like a standard metric's, which exact matching silently misses."""
-    return labels.alias_candidates(stored_lines(Warehouse(spark, source, output)))
+    warehouse = Warehouse(spark, source, output)
+    return labels.alias_candidates(stored_lines(warehouse), lines=warehouse.read(LINES))
 
 
 def similar_labels(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from balancete.plans import facts, labels, learning, quality
 from balancete.plans.inputs import landed_documents, resolved_requests
 from balancete.sources import scratch, tables
 from balancete.sources.warehouse import Warehouse
-from balancete.statements import ASSETS, COMPANY_STATEMENT
+from balancete.statements import ASSETS, COMPANY_STATEMENT, LIABILITIES
 from balancete.streaming import filed_values
 from tests.support import (
     FACT_SCHEMA,
@@ -254,3 +254,14 @@ def test_the_tasks_that_read_lines_do_not_hold_them_to_find_repeats(cluster, war
 def test_crowded_reports_and_companies_are_audited_like_the_others(cluster, odd_source, monkeypatch):
     monkeypatch.setattr(relational, "CROWDED_GROUP_ROWS", 3)
     assert_specified(quality.store_integrity_audit(cluster, odd_source), odd_source, "store_integrity_audit")
+
+
+def test_companies_are_counted_only_for_labels_that_come_near_a_metric(cluster, tmp_path, monkeypatch):
+    misspelled = [(company, ASSETS, None, END, "ATIVO TOTAL", 1.0) for company in (1, 1, 2)]
+    elsewhere = (3, LIABILITIES, None, END, "ATIVO TOTAL", 1.0)
+    source = write_source(tmp_path, store_of([*STORED, *misspelled, elsewhere]))
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    steps = materialized_by("labels", monkeypatch)
+    candidates = labels.alias_candidates(cluster, source)
+    assert sum(map(shuffled_rows, [*steps, candidates])) < 0.3 * N_LINES
+    assert_rows(candidates, [("ativo_total", "ATIVO TOTAL", 1.0, 2)])
